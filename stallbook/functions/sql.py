@@ -1,0 +1,47 @@
+"""Small pieces of Spark SQL that many jobs share."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping
+from datetime import datetime
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def exprs(*sql: str) -> list[Column]:
+    """Columns for methods such as `agg`, which do not take SQL text."""
+    return [F.expr(text) for text in sql]
+
+
+def text_literal(text: str) -> str:
+    """`text` as a string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def text_array(texts: Iterable[str]) -> str:
+    """An array of string literals, which may be empty."""
+    return f"cast(array({', '.join(map(text_literal, texts))}) AS array<string>)"
+
+
+def time_literal(moment: datetime) -> str:
+    """A wall-clock time in whole seconds, whatever the session's time zone."""
+    return f"TIMESTAMP_NTZ '{moment.replace(tzinfo=None).isoformat(' ', 'seconds')}'"
+
+
+def over(partition: Iterable[str], order: Iterable[str] = (), frame: str = "") -> str:
+    """A window clause."""
+    ordering = ", ".join(order)
+    clauses = (f"PARTITION BY {', '.join(partition)}", ordering and f"ORDER BY {ordering}", frame)
+    return f"OVER ({' '.join(filter(None, clauses))})"
+
+
+def all_filled(columns: Iterable[str]) -> str:
+    """True when none of the columns is null."""
+    return "(" + " AND ".join(f"{column} IS NOT NULL" for column in columns) + ")"
+
+
+def labels_where(conditions: Mapping[str, str]) -> str:
+    """An array of the labels whose condition is true, in the order given."""
+    cases = (f"if({test}, {text_literal(label)}, NULL)" for label, test in conditions.items())
+    return f"array_compact(array({', '.join(cases)}))"
