@@ -244,6 +244,36 @@ SALES_LEGACY = replace(
 # Fact rows kept as they come, without a key.
 WEEKLY_FACT_LOG = replace(WEEKLY_FACT, name="weekly_fact_log", key=(), updatable=False)
 
+SELLER_TOTALS = TableSpec(
+    name="seller_totals",
+    fields=(
+        *_copied(WEEKLY_FACT, "marketplace", "seller_id", "start_date"),
+        Field("fact_rows", "bigint"),
+        *_typed("decimal(38,2)", "revenue", "sales"),
+    ),
+    key=("marketplace", "seller_id", "start_date"),
+    partition_by="start_date",
+    updatable=True,
+    audited=False,
+)
+
+CURRENT_LISTINGS = TableSpec(
+    name="current_listings",
+    fields=(
+        *_copied(SALES_WEEKLY, *PRODUCT_KEY, "start_date", "end_date", "is_available"),
+        *_copied(SALES_WEEKLY, "category_rank", "price", "seller_id_mode", "created_datetime"),
+    ),
+    key=PRODUCT_KEY,
+    partition_by="marketplace",
+    updatable=True,
+    audited=False,
+)
+
+# Products that have new sales rows, queued for a refresh of the dimension.
+PRODUCT_BACKLOG = TableSpec(
+    name="product_backlog", fields=_copied(SALES_WEEKLY, *PRODUCT_KEY), audited=False
+)
+
 # A landing folder packed into a table, as snapshots hold it.
 LANDING_FILES = TableSpec(
     name="landing_files",

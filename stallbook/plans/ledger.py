@@ -32,6 +32,12 @@ def ledger_partition_values(files: DataFrame) -> DataFrame:
     return files.selectExpr("*", f"struct({', '.join(parts)}) AS ledger_key")
 
 
+def ledger_entries(files: DataFrame) -> DataFrame:
+    """The ledger row of each file, stamped with the file's `loaded_at`. Files may share a key."""
+    keyed = ledger_partition_values(files).selectExpr("ledger_key.*", "loaded_at")
+    return stamp_audit(keyed, "loaded_at").drop("loaded_at")
+
+
 def pending_files(files: DataFrame, ledger: DataFrame, match_folder: bool = False) -> DataFrame:
     """The manifest's files that the ledger does not list.
 
@@ -50,5 +56,4 @@ def record_loads(ledger: Table, files: DataFrame) -> int:
 
     Call it only once their rows are stored. Stored entries never change.
     """
-    entries = ledger_partition_values(files).selectExpr("ledger_key.*", "loaded_at")
-    return append_new_keys(ledger, stamp_audit(entries, "loaded_at"), order=["loaded_at"])
+    return append_new_keys(ledger, ledger_entries(files), order=["created_datetime"])

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 
@@ -76,13 +77,16 @@ def load_table(
     files: DataFrame,
     file_count: int,
     rules: LoadRules = STANDARD,
+    scan: Callable[[DataFrame], DataFrame] | None = None,
 ) -> list[Stored]:
     """Store the records of `file_count` validated files, each of which has a `loaded_at`.
 
-    The files are not entered in the ledger. Loading them again adds nothing.
+    The files are not entered in the ledger, and loading them again adds nothing. `scan` turns a
+    batch of files into their records, for a caller that has read some of them already.
     """
+    scan = scan or partial(scan_csv, landing=landing, split_bytes=rules.split_bytes)
     return [
-        store_records(warehouse, feed, scan_csv(batch, landing, rules.split_bytes), batch, rules)
+        store_records(warehouse, feed, scan(batch), batch, rules)
         for batch in _batches(files, file_count, rules.files_per_batch)
     ]
 

@@ -37,6 +37,17 @@ def product_weeks(sales: DataFrame) -> DataFrame:
     return best_row_per_key(sales, [*PRODUCT_KEY, "start_date"], order)
 
 
+def product_days(sales: DataFrame) -> DataFrame:
+    """`product_weeks` with `day`, the start date as a number for range frames."""
+    return product_weeks(sales).selectExpr("*", "unix_date(start_date) AS day")
+
+
+def days_away(column: str, days: int) -> str:
+    """The product's value exactly `days` later, or earlier if negative; null without such a row."""
+    edge = f"{abs(days)} {'PRECEDING' if days < 0 else 'FOLLOWING'}"
+    return f"max({column}) {over(PRODUCT_KEY, ['day'], f'RANGE BETWEEN {edge} AND {edge}')}"
+
+
 def current_listings(latest: DataFrame) -> DataFrame:
     """Each product's newest snapshot row; `is_current` if that is its marketplace's newest too."""
     others = [name for name in latest.columns if name not in PRODUCT_KEY]
@@ -105,10 +116,10 @@ def product_trends(sales: DataFrame) -> DataFrame:
 
     def change(column: str, result_type: str) -> str:
         widened = f"cast({column} AS {result_type})"
-        return f"cast({widened} - {_days_away(column, -7)} AS {result_type})"
+        return f"cast({widened} - {days_away(column, -7)} AS {result_type})"
 
     four_weeks = over(PRODUCT_KEY, ["day"], "RANGE 21 PRECEDING")
-    return _by_day(sales).selectExpr(
+    return product_days(sales).selectExpr(
         *PRODUCT_KEY,
         "start_date",
         "sales",
@@ -127,7 +138,7 @@ def product_attribute_history(sales: DataFrame) -> DataFrame:
     """A slowly changing dimension: one row per period of unchanged description and sellers."""
     tracked = ["brand", "name", "image_url", BREADCRUMB, "seller_id_mode"]
     openings = (
-        _by_day(sales)
+        product_days(sales)
         .selectExpr(*PRODUCT_KEY, "day", "start_date", f"struct({', '.join(tracked)}) AS state")
         .selectExpr(
             "*",
@@ -151,12 +162,12 @@ def stockout_spells(sales: DataFrame) -> DataFrame:
     """Each product's unbroken stretches of weeks out of stock; a missing week breaks one."""
     continues = f"lag(is_available) {_HISTORY} = 0 AND lag(day) {_HISTORY} = day - 7"
     weeks_out = (
-        _by_day(sales)
+        product_days(sales)
         .selectExpr(
             "*",
             f"({continues}) IS NOT TRUE AS opens",
-            f"{_days_away('sales', -7)} AS sales_before",
-            f"({_days_away('is_available', 7)} != 0) IS TRUE AS restocked",
+            f"{days_away('sales', -7)} AS sales_before",
+            f"({days_away('is_available', 7)} != 0) IS TRUE AS restocked",
         )
         .where("is_available = 0")
         .selectExpr("*", f"count_if(opens) {_HISTORY} AS spell")
@@ -196,13 +207,3 @@ def sales_spikes(sales: DataFrame, factor: int = 5, min_rows: int = 8) -> DataFr
             f"{share_of('sales', 'median_sales')} AS spike_ratio",
         )
     )
-
-
-def _by_day(sales: DataFrame) -> DataFrame:
-    return product_weeks(sales).selectExpr("*", "unix_date(start_date) AS day")
-
-
-def _days_away(column: str, days: int) -> str:
-    """The product's value exactly `days` later, or earlier if negative; null without such a row."""
-    edge = f"{abs(days)} {'PRECEDING' if days < 0 else 'FOLLOWING'}"
-    return f"max({column}) {over(PRODUCT_KEY, ['day'], f'RANGE BETWEEN {edge} AND {edge}')}"
