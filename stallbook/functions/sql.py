@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping
 from datetime import datetime
 
@@ -15,8 +16,8 @@ def exprs(*sql: str) -> list[Column]:
 
 
 def text_literal(text: str) -> str:
-    """`text` as a string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """`text` as a string literal. Braces are escaped, or Spark would substitute `${name}`."""
+    return "'" + re.sub(r"[\\'{]", r"\\\g<0>", text) + "'"
 
 
 def text_array(texts: Iterable[str]) -> str:

@@ -48,7 +48,9 @@ def term_weights(products: DataFrame, smoothing: float) -> DataFrame:
 
     A term's share in each root is smoothed towards the prior by `smoothing` imagined products.
     Roots that never had the term then all get the same weight, which can be left out, so the model
-    stays sparse. Weights are decimals, whose sums do not depend on the order of addition.
+    stays sparse. A term counts in proportion to the share of its commonest root, which keeps the
+    many words that occur everywhere from drowning the few that tell. Weights are decimals, whose
+    sums do not depend on the order of addition.
     """
     priors = (
         products.groupBy(*ROOT_KEY)
@@ -56,11 +58,13 @@ def term_weights(products: DataFrame, smoothing: float) -> DataFrame:
         .selectExpr(*ROOT_KEY, f"count / sum(count) {over(['marketplace'])} AS prior")
     )
     seen = products.selectExpr(*ROOT_KEY, f"explode({terms('name')}) AS term")
+    same_term = over(["marketplace", "term"])
+    purity = f"max(count) {same_term} / sum(count) {same_term}"
     evidence = (
         seen.groupBy(*ROOT_KEY, "term")
         .count()
         .join(priors, list(ROOT_KEY))
-        .selectExpr(*ROOT_KEY, "term", f"log1p(count / ({smoothing} * prior)) AS weight")
+        .selectExpr(*ROOT_KEY, "term", f"{purity} * log1p(count / ({smoothing} * prior)) AS weight")
     )
     return evidence.union(priors.selectExpr(*ROOT_KEY, _ANY_TITLE, "ln(prior)")).selectExpr(
         "marketplace", "term", "root_category_id AS root", "cast(weight AS decimal(8,5)) AS weight"

@@ -40,6 +40,7 @@ READER_OPTIONS = {
     "multiLine": True,
     "lineSep": "\n",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "_ragged",
     "recursiveFileLookup": True,

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from stallbook import storage
 from stallbook.catalog import LOAD_LEDGER, SALES_WEEKLY, Field, TableSpec, rejects_of
 from stallbook.functions.sql import exprs, text_array, text_literal
-from stallbook.plans.ingest import triage_files
+from stallbook.plans.ingest import quarantine_files, triage_files
 from stallbook.plans.ledger import ledger_entries, pending_files, record_loads
 from stallbook.plans.loading import FILE_ORDER, STANDARD, LoadRules, load_table
 from stallbook.plans.marts import upsert_product
@@ -74,6 +74,8 @@ class FeedStream:
         """
         self.warehouse.ensure_tables([self.feed, rejects_of(self.feed), LOAD_LEDGER])
         triage = triage_files(self._pending(arrivals), self.landing, self.rules)
+        if self.rules.quarantine:
+            quarantine_files(self.warehouse, self.landing, triage.files)
         if triage.to_load.get(self.feed.name):
             admitted = triage.admitted([self.feed])
 

@@ -56,3 +56,18 @@ def warehouse(spark, tmp_path):
 @pytest.fixture
 def landing(tmp_path):
     return tmp_path / "landing"
+
+
+@pytest.fixture
+def settings(spark):
+    """Change session settings for the length of one test."""
+    earlier = {}
+
+    def change(new):
+        for name, value in new.items():
+            earlier.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in earlier.items():
+        spark.conf.set(name, value)
