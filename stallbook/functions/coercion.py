@@ -14,6 +14,7 @@ import re
 from dataclasses import dataclass
 
 from stallbook.catalog import Field
+from stallbook.functions.sql import first_label, let
 
 _NUMBER = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -27,6 +28,9 @@ _NEGLIGIBLE, _ENORMOUS = "1e-40", "1e40"
 
 @dataclass(frozen=True)
 class _Limits:
+    """A number type's range. Any number with up to `safe_digits` before its point fits."""
+
+    safe_digits: int
     places: int
     low: str
     high: str
@@ -35,13 +39,20 @@ class _Limits:
 def _limits(number_type: str) -> _Limits:
     if number_type in _INTEGER_BITS:
         bound = 2 ** (_INTEGER_BITS[number_type] - 1)
-        return _Limits(0, str(-bound), str(bound - 1))
+        return _Limits(len(str(bound)) - 1, 0, str(-bound), str(bound - 1))
     decimal = re.fullmatch(r"decimal\((\d+), ?(\d+)\)", number_type)
     if decimal is None:
         raise ValueError(f"no lenient conversion to {number_type}")
     precision, places = map(int, decimal.groups())
     high = f"{'9' * (precision - places)}.{'9' * places}"
-    return _Limits(places, f"-{high}", high)
+    return _Limits(precision - places, places, f"-{high}", high)
+
+
+def _is_plain(text: str, number_type: str) -> str:
+    """Whether a cast takes the text as it is. Nearly all values are, and they skip the repair."""
+    limits = _limits(number_type)
+    fraction = rf"(?:\.[0-9]{{1,{limits.places}}})?" if limits.places else ""
+    return rf"{text} RLIKE r'\A-?[0-9]{{1,{limits.safe_digits}}}{fraction}\z'"
 
 
 def _numeric_prefix(text: str) -> str:
@@ -61,13 +72,14 @@ def _fitted(prefix: str, number_type: str) -> str:
 
 def to_number(text: str, number_type: str) -> str:
     """Text as an int, bigint or decimal: `$5` gives 0, `1,299` gives 1 and `1.2e3` gives 1200."""
-    prefix, limits = _numeric_prefix(text), _limits(number_type)
-    low, high = (f"cast('{bound}' AS {number_type})" for bound in (limits.low, limits.high))
-    return f"""CASE
-        WHEN {_is_zero(prefix)} THEN cast(0 AS {number_type})
-        WHEN {prefix} IS NOT NULL THEN
-            coalesce({_fitted(prefix, number_type)}, if(startswith({prefix}, '-'), {low}, {high}))
+    limits = _limits(number_type)
+    bound = f"cast(if(startswith(prefix, '-'), '{limits.low}', '{limits.high}') AS {number_type})"
+    repaired = f"""CASE
+        WHEN {_is_zero('prefix')} THEN cast(0 AS {number_type})
+        WHEN prefix IS NOT NULL THEN coalesce({_fitted('prefix', number_type)}, {bound})
     END"""
+    repair = let("prefix", _numeric_prefix(text), repaired)
+    return f"if({_is_plain(text, number_type)}, cast({text} AS {number_type}), {repair})"
 
 
 def to_calendar(text: str, calendar_type: str) -> str:
@@ -107,21 +119,27 @@ def with_key_default(value: str, field: Field) -> str:
 
 def coercion_warning(text: str, field: Field, in_key: bool) -> str:
     """The first way in which lenient typing alters a value, or null if it keeps the value."""
-    cases = {"defaulted": f"{text} IS NULL"} if in_key and has_key_default(field) else {}
     if field.type == "string":
-        cases["truncated"] = f"{coerce(text, field)} != {text}"
+        warning = first_label({"truncated": f"{coerce(text, field)} != {text}"})
     elif field.type in _CALENDAR_TYPES:
-        cases["bad_date"] = f"{text} IS NOT NULL AND {coerce(text, field)} IS NULL"
+        warning = first_label({"bad_date": f"{coerce(text, field)} IS NULL"})
     elif field.type == "boolean":
-        cases["bad_boolean"] = rf"NOT {text} RLIKE r'(?i)\A(?:true|false|0|1)\z'"
+        warning = first_label({"bad_boolean": rf"NOT {text} RLIKE r'(?i)\A(?:true|false|0|1)\z'"})
     else:
-        prefix = _numeric_prefix(text)
-        cases["no_number"] = f"{prefix} = ''"
-        cases["trailing_text"] = f"{prefix} != ltrim({text})"
-        cases["clamped"] = f"NOT {_is_zero(prefix)} AND {_fitted(prefix, field.type)} IS NULL"
-        cases["rounded"] = f"{_places_needed(text)} > {_limits(field.type).places}"
-    branches = " ".join(f"WHEN {test} THEN '{warning}'" for warning, test in cases.items())
-    return f"CASE {branches} END"
+        warning = _number_warning(text, field.type)
+    for_null = "'defaulted'" if in_key and has_key_default(field) else "NULL"
+    return f"if({text} IS NULL, {for_null}, {warning})"
+
+
+def _number_warning(text: str, number_type: str) -> str:
+    checks = {
+        "no_number": "prefix = ''",
+        "trailing_text": f"prefix != ltrim({text})",
+        "clamped": f"NOT {_is_zero('prefix')} AND {_fitted('prefix', number_type)} IS NULL",
+        "rounded": f"{_places_needed('prefix')} > {_limits(number_type).places}",
+    }
+    warning = let("prefix", _numeric_prefix(text), first_label(checks))
+    return f"if({_is_plain(text, number_type)}, NULL, {warning})"
 
 
 def _places_needed(number: str) -> str:

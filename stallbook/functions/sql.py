@@ -30,6 +30,15 @@ def time_literal(moment: datetime) -> str:
     return f"TIMESTAMP_NTZ '{moment.replace(tzinfo=None).isoformat(' ', 'seconds')}'"
 
 
+def let(name: str, value: str, body: str) -> str:
+    """`body` with `name` standing for `value`, which is computed once.
+
+    Spark interprets the body instead of generating code for it. That suits a long expression that
+    few rows reach: written out for many columns, it would be too large for the JVM to compile.
+    """
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def over(partition: Iterable[str], order: Iterable[str] = (), frame: str = "") -> str:
     """A window clause."""
     ordering = ", ".join(order)
@@ -42,6 +51,12 @@ def all_filled(columns: Iterable[str]) -> str:
     return "(" + " AND ".join(f"{column} IS NOT NULL" for column in columns) + ")"
 
 
+def first_label(conditions: Mapping[str, str], otherwise: str | None = None) -> str:
+    """The first label whose condition is true."""
+    cases = " ".join(f"WHEN {test} THEN {text_literal(label)}" for label, test in conditions.items())
+    return f"CASE {cases} ELSE {'NULL' if otherwise is None else text_literal(otherwise)} END"
+
+
 def labels_where(conditions: Mapping[str, str]) -> str:
     """An array of the labels whose condition is true, in the order given."""
     cases = (f"if({test}, {text_literal(label)}, NULL)" for label, test in conditions.items())

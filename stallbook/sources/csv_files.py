@@ -22,12 +22,13 @@ from pyspark.sql.types import StructType
 from stallbook import storage
 from stallbook.catalog import TableSpec
 from stallbook.functions.paths import partition_value
-from stallbook.functions.sql import exprs, over, text_array
+from stallbook.functions.sql import exprs, over, text_array, text_literal
 from stallbook.sources import file_tasks
 
-SPLIT_BYTES = 64 << 20
+# The most that one task reads of a file, and the least that is worth a task of its own.
+SPLIT_BYTES, MIN_SPLIT_BYTES = 64 << 20, 4 << 20
 
-# A file's column bindings take about 1 kB, so this many can be sent to every executor.
+# A file's name and column bindings take about 1 kB, so one process can hold those of this many.
 BROADCAST_FILES = 20_000
 
 # How the feeds spell null, quoted or not.
@@ -56,7 +57,9 @@ def read_headers(files: DataFrame, landing: str) -> DataFrame:
     """Add each file's `header`, the names in its first record, or else a `read_error`."""
     root = storage.qualify(files.sparkSession, landing)
     schema = StructType([*files.schema, *from_arrow_schema(file_tasks.HEADERS)])
-    return _spread(files, "path").mapInArrow(partial(file_tasks.add_headers, root), schema)
+    # Rows that only name work are tiny, and Spark would give them all to one task.
+    spread = files.repartition(files.sparkSession.sparkContext.defaultParallelism, "path")
+    return spread.mapInArrow(partial(file_tasks.add_headers, root), schema)
 
 
 def suits_spark_reader(split_bytes: int = SPLIT_BYTES) -> str:
@@ -72,11 +75,18 @@ def suits_spark_reader(split_bytes: int = SPLIT_BYTES) -> str:
 def scan_csv(files: DataFrame, landing: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """The data records of the given files, which `read_headers` has seen.
 
-    Ordinary files take one scan by Spark's CSV source per folder layout; as with any file source,
-    their names pass through this process. The others are read in ranges of `split_bytes`.
+    Ordinary files take one scan by Spark's CSV source per folder layout. A file above `split_bytes`
+    or above one core's share of all bytes is read in ranges. So are all files if there are too many
+    for their names to pass through this process, as those of a file source must.
     """
     spark = files.sparkSession
-    root = storage.qualify(spark, landing)
+    root, cores = storage.qualify(spark, landing), spark.sparkContext.defaultParallelism
+    file_count, total_bytes = files.agg(*exprs("count(*)", "coalesce(sum(size_bytes), 0)")).first()
+    tasks = max(cores, total_bytes // SPLIT_BYTES)
+    split_bytes = min(split_bytes, max(total_bytes // cores, MIN_SPLIT_BYTES))
+    if not 0 < file_count <= BROADCAST_FILES:
+        return _scan_ranges(files, root, split_bytes, tasks)
+
     ordinary = suits_spark_reader(split_bytes)
     layouts: dict[str | None, list[str]] = defaultdict(list)
     named = files.selectExpr("path", f"if({ordinary}, array_join(expected, ','), NULL)")
@@ -84,8 +94,8 @@ def scan_csv(files: DataFrame, landing: str, split_bytes: int = SPLIT_BYTES) ->
         layouts[layout].append(f"{root}/{path}")
 
     scans = []
-    if layouts.pop(None, None) or not layouts:
-        scans.append(_scan_ranges(files.where(f"NOT {ordinary}"), root, split_bytes))
+    if layouts.pop(None, None):
+        scans.append(_scan_ranges(files.where(f"NOT {ordinary}"), root, split_bytes, tasks))
     for layout, locations in layouts.items():
         columns = (layout or "_unused").split(",")
         reader = spark.read.format("csv").schema(text_schema(columns)).options(**READER_OPTIONS)
@@ -95,10 +105,10 @@ def scan_csv(files: DataFrame, landing: str, split_bytes: int = SPLIT_BYTES) ->
 
 def with_path(rows: DataFrame, root: str) -> DataFrame:
     """Add the `path` of each row's file below the qualified `root`, as the manifest spells it."""
-    decoded = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
-    without_scheme = f"regexp_replace({decoded}, '^[^:]*:/*', '')"
-    root_length = len(root.partition(":")[2].lstrip("/"))
-    return rows.selectExpr("*", f"substring({without_scheme}, {root_length + 2}) AS path")
+    uri, folder = "_metadata.file_path", f"/{root.partition(':')[2].lstrip('/')}/"
+    decoded = f"if(contains({uri}, '%'), url_decode(replace({uri}, '+', '%2B')), {uri})"
+    below = f"substring(_file, instr(_file, {text_literal(folder)}) + {len(folder)})"
+    return rows.selectExpr("*", f"{decoded} AS _file", f"{below} AS path").drop("_file")
 
 
 def to_records(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -110,16 +120,16 @@ def to_records(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     cells = f"array({', '.join(columns)})"
     unquoted = r"""regexp_replace(_ragged, r'(?<![^,])"[^"]*+(?:""[^"]*+)*+"', '')"""
     count = f"if(_ragged IS NULL, {len(columns)}, regexp_count({unquoted}, ',') + 1)"
-    fields = rf"""transform(slice({cells}, 1, _count), (cell, place) -> CASE
-        WHEN place = _count - 1 AND endswith(cell, '\r') THEN left(cell, length(cell) - 1)
-        ELSE coalesce(cell, '')
-    END)"""
+    complete = ", ".join(f"coalesce({cell}, '')" for cell in [*columns[:-1], _chomped(columns[-1])])
+    ragged = f"""transform(
+        slice({cells}, 1, _count),
+        (cell, place) -> coalesce(if(place = _count - 1, {_chomped('cell')}, cell), '')
+    )"""
+    fields = f"if(_ragged IS NULL, array({complete}), {ragged}) AS fields"
     return (
         rows.selectExpr("*", f"{count} AS _count")
-        .where(rf"if(_count = 1, array_join({cells}, '') != '\r', true)")
-        .selectExpr(
-            "path", "0L AS part", "monotonically_increasing_id() AS ordinal", f"{fields} AS fields"
-        )
+        .where(rf"if(_count = 1, concat_ws('', {', '.join(columns)}) != '\r', true)")
+        .selectExpr("path", "0L AS part", "monotonically_increasing_id() AS ordinal", fields)
     )
 
 
@@ -147,14 +157,12 @@ def attach_partitions(
     )
     if file_count is not None and file_count <= BROADCAST_FILES:
         bindings = F.broadcast(bindings)
-    is_null = f"array_contains({text_array(NULL_MARKERS)}, field)"
-    columns = (
-        f"coalesce(get(_from_path, {index}), get(_values, get(_place, {index}))) AS {name}"
-        for index, name in enumerate(feed.declared)
-    )
+    field, markers = "get(fields, place)", ", ".join(map(text_literal, NULL_MARKERS))
+    value = f"coalesce(from_path, if({field} IN ({markers}), NULL, {field}))"
+    columns = (f"get(_values, {index}) AS {name}" for index, name in enumerate(feed.declared))
     return (
         records.join(bindings, "path")
-        .selectExpr("*", f"transform(fields, field -> if({is_null}, NULL, field)) AS _values")
+        .selectExpr("*", f"zip_with(_from_path, _place, (from_path, place) -> {value}) AS _values")
         .selectExpr(*records.columns, *carry, *columns)
     )
 
@@ -176,7 +184,7 @@ def number_records(records: DataFrame, among: DataFrame | None = None) -> DataFr
     return numbered.selectExpr("* EXCEPT (_shift)", "ordinal + _shift AS record_no")
 
 
-def _scan_ranges(files: DataFrame, root: str, split_bytes: int) -> DataFrame:
+def _scan_ranges(files: DataFrame, root: str, split_bytes: int, tasks: int) -> DataFrame:
     """Read byte ranges in parallel, after finding out which of them begin inside a quoted field.
 
     A first pass learns what each range does to the quote state: it keeps it, flips it, or ends in
@@ -189,7 +197,7 @@ def _scan_ranges(files: DataFrame, root: str, split_bytes: int) -> DataFrame:
     before = over(["path"], ["start"], "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
     settled = "if(open_if_closed = open_if_open, int(open_if_open) + flips, NULL)"
     located = (
-        _spread(ranges, "path", "start")
+        ranges.repartition(tasks)
         .mapInArrow(partial(file_tasks.add_quote_states, root), schema)
         .selectExpr("*", f"count_if(open_if_closed AND NOT open_if_open) {before} AS flips")
         .selectExpr(
@@ -197,11 +205,11 @@ def _scan_ranges(files: DataFrame, root: str, split_bytes: int) -> DataFrame:
             f"(coalesce(last({settled}, true) {before}, 0) + flips) % 2 = 1 AS in_quotes",
         )
     )
-    return _spread(located, "path", "start").mapInArrow(
+    return located.repartition(tasks).mapInArrow(
         partial(file_tasks.read_records, root), from_arrow_schema(file_tasks.RECORDS)
     )
 
 
-def _spread(work: DataFrame, *key: str) -> DataFrame:
-    """Use every core. Rows that only name work are tiny, and Spark would give them to one task."""
-    return work.repartition(work.sparkSession.sparkContext.defaultParallelism, *key)
+def _chomped(cell: str) -> str:
+    """A record's last cell without the CR of a CRLF."""
+    return rf"if(endswith({cell}, '\r'), left({cell}, length({cell}) - 1), {cell})"
