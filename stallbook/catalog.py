@@ -269,9 +269,17 @@ CURRENT_LISTINGS = TableSpec(
     audited=False,
 )
 
-# Products that have new sales rows, queued for a refresh of the dimension.
-PRODUCT_BACKLOG = TableSpec(
-    name="product_backlog", fields=_copied(SALES_WEEKLY, *PRODUCT_KEY), audited=False
+# The sales row that describes each product so far, with the columns that the dimension uses.
+CHOSEN_SALES = TableSpec(
+    name="chosen_sales",
+    fields=(
+        *_copied(SALES_WEEKLY, *SALES_WEEKLY.key, "brand", "name", "image_url"),
+        *_copied(SALES_WEEKLY, "breadcrumb_path_category_ids", "first_date_available"),
+        *_copied(SALES_WEEKLY, "seller_id_mode", "seller_types"),
+    ),
+    key=PRODUCT_KEY,
+    partition_by="marketplace",
+    updatable=True,
 )
 
 # A landing folder packed into a table, as snapshots hold it.

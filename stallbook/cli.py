@@ -19,11 +19,11 @@ from stallbook.plans import backfill
 from stallbook.plans.cleaning import unify_brands
 from stallbook.plans.ingest import plan_run
 from stallbook.plans.loading import SAFE, STANDARD, LoadRules
-from stallbook.plans.schedule import scheduled_run
 from stallbook.plans.validation import failure_reason
 from stallbook.queries.registry import named_queries
+from stallbook.schedule import scheduled_run
 from stallbook.session import start_session
-from stallbook.sinks.jdbc import Database, DatabaseTable, export_jdbc
+from stallbook.sinks.jdbc import Database, DatabaseTable, export_jdbc, upsert_jdbc
 from stallbook.streaming.files import stream_refresh
 from stallbook.warehouse import Warehouse
 
@@ -88,11 +88,12 @@ def _clean(args: Namespace) -> int:
 
 
 def _export(args: Namespace) -> int:
-    """Insert the keys of a table that a relational database lacks."""
+    """Bring a relational database's copy of a table up to date."""
     warehouse, spec = _warehouse(args), _TABLES[args.table]
     properties = json.loads(args.properties.read_text()) if args.properties else {}
     target = DatabaseTable(warehouse.spark, spec, Database(args.url, properties, args.connections))
-    print(f"{export_jdbc(target, warehouse.table(spec).read())} rows delivered")
+    deliver = upsert_jdbc if spec.updatable else export_jdbc
+    print(f"{deliver(target, warehouse.table(spec).read())} rows delivered")
     return OK
 
 
@@ -119,7 +120,7 @@ def _parser() -> ArgumentParser:
     loads = ArgumentParser(add_help=False, parents=[tables])
     loads.add_argument("--landing", required=True, help="the folder that the vendor delivers to")
     loads.add_argument("--safe", action="store_true", help="bind by name, tell files by folder")
-    loads.add_argument("--quarantine", action="store_true", help="set bad files aside, load the rest")
+    loads.add_argument("--quarantine", action="store_true", help="set bad files aside and go on")
 
     parser = ArgumentParser(prog="stallbook", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -131,7 +132,9 @@ def _parser() -> ArgumentParser:
         return own
 
     run = add("run", _run, loads)
-    run.add_argument("--run-at", type=datetime.fromisoformat, default=_now(), help="default: now, UTC")
+    run.add_argument(
+        "--run-at", type=datetime.fromisoformat, default=_now(), help="default: now, in UTC"
+    )
     add("validate", _validate, loads)
     stream = add("stream", _stream, loads)
     stream.add_argument("--progress", required=True, help="where the stream keeps its place")

@@ -53,8 +53,9 @@ def all_filled(columns: Iterable[str]) -> str:
 
 def first_label(conditions: Mapping[str, str], otherwise: str | None = None) -> str:
     """The first label whose condition is true."""
-    cases = " ".join(f"WHEN {test} THEN {text_literal(label)}" for label, test in conditions.items())
-    return f"CASE {cases} ELSE {'NULL' if otherwise is None else text_literal(otherwise)} END"
+    cases = (f"WHEN {test} THEN {text_literal(label)}" for label, test in conditions.items())
+    fallback = "NULL" if otherwise is None else text_literal(otherwise)
+    return f"CASE {' '.join(cases)} ELSE {fallback} END"
 
 
 def labels_where(conditions: Mapping[str, str]) -> str:

@@ -66,6 +66,7 @@ def ridge_weights(
 
     The penalty keeps the weights defined, and near 0, when there are few rows or none.
     """
-    products = (f"coalesce(sum(double({a}) * ({b})), 0)" for a in features for b in (*features, outcome))
+    columns = [*features, outcome]
+    products = (f"coalesce(sum(double({a}) * ({b})), 0)" for a in features for b in columns)
     sums = np.array(rows.agg(*exprs(*products)).first()).reshape(len(features), -1)
     return np.linalg.solve(sums[:, :-1] + penalty * np.eye(len(features)), sums[:, -1]).tolist()

@@ -28,7 +28,8 @@ def ancestors(nodes: DataFrame, scope: Sequence[str]) -> DataFrame:
     horizon = 1
     while not (farthest := reached.where(f"distance = {horizon}")).isEmpty():
         onward = reached.where("distance > 0").withColumnRenamed("node", "via")
-        beyond = farthest.selectExpr(*scope, "node", "ancestor AS via").join(onward, [*scope, "via"])
+        halfway = farthest.selectExpr(*scope, "node", "ancestor AS via")
+        beyond = halfway.join(onward, [*scope, "via"])
         ways = reached.union(beyond.selectExpr(*pair, f"distance + {horizon}"))
         reached = checkpoint(ways.groupBy(pair).agg(*exprs("min(distance) AS distance")))
         horizon *= 2
@@ -42,7 +43,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     MapReduce and Beyond" (2014), until only stars remain. The number of edges never grows, long
     chains shrink geometrically, and a hub's neighbours are never gathered in one task.
     """
-    edges = checkpoint(edges.selectExpr("greatest(a, b) AS node", "least(a, b) AS other").distinct())
+    downward = edges.selectExpr("greatest(a, b) AS node", "least(a, b) AS other")
+    edges = checkpoint(downward.distinct())
     links = edges.where("node != other")
     while not _forms_stars(links):
         links = checkpoint(_small_star(_large_star(links)))

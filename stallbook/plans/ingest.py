@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 
 from stallbook import storage
 from stallbook.catalog import FEEDS, LOAD_LEDGER, QUARANTINE, TableSpec, rejects_of
-from stallbook.functions.sql import exprs, text_array, text_literal, time_literal
-from stallbook.operators.columns import stamp_audit
+from stallbook.functions.sql import exprs, first_label, text_array, text_literal, time_literal
+from stallbook.operators.columns import stamp_audit, with_columns
 from stallbook.plans.ledger import pending_files, record_loads
 from stallbook.plans.loading import STANDARD, LoadRules, Stored, load_table
 from stallbook.plans.validation import failure_reason, validate_headers, validation_gate
@@ -71,14 +71,13 @@ class IngestReport:
             f"{text_literal(name)}, {sum(batch.rows_added for batch in batches)}L"
             for name, batches in self.stored.items()
         )
-        outcomes = self.triage.files.groupBy("table_name").agg(
-            *exprs("count_if(outcome = 'loaded') AS loaded", "count_if(outcome = 'skipped') AS left")
-        )
+        counts = (f"count_if(outcome = '{name}') AS {name}" for name in ("loaded", "skipped"))
+        outcomes = self.triage.files.groupBy("table_name").agg(*exprs(*counts))
         gate = validation_gate(self.feeds, self.manifest, self.ledger_before, self.triage.files)
         return gate.join(outcomes, "table_name", "left").selectExpr(
             *gate.columns,
             "coalesce(loaded, 0) AS loaded_files",
-            "coalesce(left, 0) AS skipped_files",
+            "coalesce(skipped, 0) AS skipped_files",
             f"map({added})[table_name] AS rows_added",
         )
 
@@ -106,14 +105,13 @@ def triage_files(pending: DataFrame, landing: str, rules: LoadRules = STANDARD)
     blocked = tuple(feed.table_name for feed in feeds if feed.failed and not rules.quarantine)
     for name in blocked:
         log.warning("%s is blocked: a pending file has a bad header", name)
-    outcome = f"""CASE
-        WHEN array_contains({text_array(blocked)}, table_name) THEN 'blocked'
-        WHEN NOT passed THEN 'quarantined'
-        WHEN NOT {usable} THEN 'skipped'
-        ELSE 'loaded'
-    END"""
+    obstacles = {
+        "blocked": f"array_contains({text_array(blocked)}, table_name)",
+        "quarantined": "NOT passed",
+        "skipped": f"NOT {usable}",
+    }
     return Triage(
-        files=checked.selectExpr("*", f"{outcome} AS outcome"),
+        files=with_columns(checked, outcome=first_label(obstacles, otherwise="loaded")),
         blocked=blocked,
         to_load={feed.table_name: feed.usable for feed in feeds if feed.table_name not in blocked},
     )
@@ -176,7 +174,7 @@ def quarantine_files(warehouse: Warehouse, landing: str, files: DataFrame) -> No
     The landing folder is left as it is, so a file that is mended there loads in the next run.
     """
     table = warehouse.table(QUARANTINE)
-    failing = files.where("outcome = 'quarantined'").selectExpr("*", f"{failure_reason()} AS reason")
+    failing = with_columns(files.where("outcome = 'quarantined'"), reason=failure_reason())
     new = failing.join(table.read(), list(QUARANTINE.key), "left_anti")
     source = storage.qualify(warehouse.spark, landing)
     copy = partial(file_tasks.copy_files, source, f"{warehouse.location}/{QUARANTINE_FOLDER}")

@@ -11,6 +11,7 @@ from stallbook.functions.coercion import coerce
 from stallbook.functions.paths import partition_value
 from stallbook.functions.sql import text_literal
 from stallbook.operators.columns import stamp_audit
+from stallbook.operators.joins import lookup
 from stallbook.sinks.tables import Table
 from stallbook.sinks.writes import append_new_keys
 
@@ -45,7 +46,8 @@ def pending_files(files: DataFrame, ledger: DataFrame, match_folder: bool = Fals
     With `match_folder` the folder values must agree too.
     """
     if not match_folder:
-        return files.join(ledger, ["table_name", "file_name"], "left_anti")
+        name = ["table_name", "file_name"]
+        return lookup(files, ledger.select(name).distinct(), name, "left_anti")
     recorded = ledger.selectExpr(f"struct({', '.join(LOAD_LEDGER.key)}) AS ledger_key")
     keyed = ledger_partition_values(files)
     return keyed.join(recorded, "ledger_key", "left_anti").drop("ledger_key")

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from stallbook.catalog import TableSpec, rejects_of
 from stallbook.functions.coercion import has_key_default
@@ -21,9 +21,12 @@ from stallbook.sources.csv_files import (
     SPLIT_BYTES,
     attach_partitions,
     number_records,
+    read_headers,
+    record_shifts,
     scan_csv,
+    scan_numbered,
 )
-from stallbook.sources.listing import load_order
+from stallbook.sources.listing import discover_files, load_order
 from stallbook.warehouse import Warehouse
 
 # Of several records with one key, the first in this order is stored.
@@ -70,6 +73,14 @@ class Stored:
     record_counts: DataFrame | None = None
 
 
+def scan_feed(spark: SparkSession, landing: str, feed: TableSpec) -> DataFrame:
+    """Every record of a feed's loadable files, loaded or not, with its declared columns as text."""
+    loadable = discover_files(spark, landing, [feed]).where("loadable")
+    files = checkpoint(read_headers(loadable, landing))
+    text = attach_partitions(scan_numbered(files, landing), files, feed, file_count=files.count())
+    return text.select("path", "record_no", *feed.declared)
+
+
 def load_table(
     warehouse: Warehouse,
     landing: str,
@@ -147,7 +158,7 @@ def _rejection_reason(feed: TableSpec) -> str:
 
 
 def _keep_rejects(warehouse: Warehouse, feed: TableSpec, typed: DataFrame) -> None:
-    rejects = number_records(typed.where("reason IS NOT NULL"), among=typed)
+    rejects = number_records(typed.where("reason IS NOT NULL"), record_shifts(typed))
     append_new_keys(warehouse.table(rejects_of(feed)), stamp_audit(rejects, "loaded_at"))
 
 

@@ -150,8 +150,7 @@ def upsert_weekly(
     """Merge sales rows, unique on their key, into the stored fact; see `upsert` for the rest."""
     table = warehouse.table(WEEKLY_FACT)
     table.create_if_missing()
-    touched = table.partitions_touched_by(sales) if partitions is None else partitions
-    return upsert(table, build_weekly_fact(sales), partitions=touched)
+    return upsert(table, build_weekly_fact(sales), partitions=partitions)
 
 
 def append_weekly(table: Table, sales: DataFrame) -> int:

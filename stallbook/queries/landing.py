@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from stallbook.catalog import FEEDS, LANDING_FILES, LOAD_LEDGER, SALES_WEEKLY
 from stallbook.operators.columns import coerce_types
 from stallbook.plans import ledger, validation
+from stallbook.plans.loading import scan_feed
 from stallbook.reports import deliveries
-from stallbook.scratch import checkpoint
 from stallbook.sources import csv_files
 from stallbook.sources.listing import discover_files, load_order, route_files
 from stallbook.sources.snapshot import read_table, restore_landing
@@ -30,7 +30,8 @@ def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_partition_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger entry under which each feed file is, or would be, recorded."""
-    return ledger.ledger_partition_values(_inventory(spark, data_dir)).select("path", "ledger_key.*")
+    keyed = ledger.ledger_partition_values(_inventory(spark, data_dir))
+    return keyed.select("path", "ledger_key.*")
 
 
 def pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,12 +85,7 @@ def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_sales_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the loadable weekly sales files as text, with the values from its path."""
-    landing = restore_landing(spark, data_dir, [SALES_WEEKLY])
-    loadable = discover_files(spark, landing, [SALES_WEEKLY]).where("loadable")
-    files = checkpoint(csv_files.read_headers(loadable, landing))
-    records = csv_files.number_records(checkpoint(csv_files.scan_csv(files, landing)))
-    text = csv_files.attach_partitions(records, files, SALES_WEEKLY, file_count=files.count())
-    return text.selectExpr("path", "record_no", *SALES_WEEKLY.declared)
+    return scan_feed(spark, restore_landing(spark, data_dir, [SALES_WEEKLY]), SALES_WEEKLY)
 
 
 def coerce_sales_types(spark: SparkSession, data_dir: str) -> DataFrame:

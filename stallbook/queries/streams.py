@@ -23,11 +23,12 @@ from stallbook.catalog import (
 )
 from stallbook.functions.money import totals
 from stallbook.functions.sql import exprs
-from stallbook.plans.marts import upsert_product, upsert_weekly
+from stallbook.plans.marts import upsert_weekly
 from stallbook.scratch import new_location
 from stallbook.session import run_together
-from stallbook.sources.snapshot import empty_warehouse, read_table, restore
+from stallbook.sources.snapshot import empty_warehouse, read_table, restore, restore_tables
 from stallbook.streaming import files, sales
+from stallbook.streaming.refresh import refresh_product_dim
 from stallbook.streaming.replay import replay_deliveries
 from stallbook.streaming.runner import staged_sales_stream
 from stallbook.warehouse import Warehouse
@@ -55,7 +56,12 @@ def stream_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_weekly_fact(spark: SparkSession, data_dir: str, *, deliveries: int = 2) -> DataFrame:
     """The weekly fact, kept up to date while the staged sales arrive."""
-    warehouse = _with_history(spark, data_dir, upsert_weekly)
+    warehouse, history = empty_warehouse(spark), read_table(spark, data_dir, SALES_WEEKLY)
+    run_together(
+        spark,
+        partial(warehouse.table(SALES_WEEKLY).append, history),
+        partial(upsert_weekly, warehouse, history),
+    )
     job = partial(sales.accept_sales, followers=[sales.update_weekly_fact])
     _replay(warehouse, data_dir, deliveries, job)
     return warehouse.table(WEEKLY_FACT).read()
@@ -63,10 +69,10 @@ def stream_weekly_fact(spark: SparkSession, data_dir: str, *, deliveries: int =
 
 def stream_product_dim(spark: SparkSession, data_dir: str, *, deliveries: int = 2) -> DataFrame:
     """The product dimension once the products with newly streamed sales have been refreshed."""
-    warehouse = _with_history(spark, data_dir, upsert_product)
-    job = partial(sales.accept_sales, followers=[sales.queue_products])
-    _replay(warehouse, data_dir, deliveries, job)
-    sales.refresh_queued_products(warehouse, new_location(spark, "progress"))
+    warehouse = restore_tables(spark, data_dir, [SALES_WEEKLY])
+    refresh_product_dim(warehouse)
+    _replay(warehouse, data_dir, deliveries, sales.accept_sales)
+    refresh_product_dim(warehouse, touched_only=True)
     return warehouse.table(PRODUCT_DIM).read()
 
 
@@ -87,16 +93,6 @@ def stream_current_listings(
     return warehouse.table(CURRENT_LISTINGS).read()
 
 
-def _with_history(
-    spark: SparkSession, data_dir: str, derive: Callable[[Warehouse, DataFrame], object]
-) -> Warehouse:
-    """A private warehouse with the stored weekly sales and one table derived from them."""
-    warehouse, history = empty_warehouse(spark), read_table(spark, data_dir, SALES_WEEKLY)
-    copy = partial(warehouse.table(SALES_WEEKLY).append, history)
-    run_together(spark, copy, partial(derive, warehouse, history))
-    return warehouse
-
-
 def _replay(
     warehouse: Warehouse,
     data_dir: str,

@@ -92,10 +92,11 @@ def named_category_paths(sales: DataFrame, latest: DataFrame) -> DataFrame:
         *PRODUCT_KEY, f"posexplode_outer({breadcrumb}) AS (place, token)"
     )
     step = "if(token IS NULL, NULL, struct(place, coalesce(category_name, token) AS label))"
+    labels = f"sort_array(collect_list({step})).label"
     paths = (
         steps.join(names, ["marketplace", "token"], "left")
         .groupBy(*PRODUCT_KEY)
-        .agg(*exprs(f"sort_array(collect_list({step})).label AS labels", "count(is_known) AS known"))
+        .agg(*exprs(f"{labels} AS labels", "count(is_known) AS known"))
     )
     return paths.selectExpr(
         *PRODUCT_KEY,

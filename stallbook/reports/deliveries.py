@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from stallbook.catalog import LOAD_LEDGER, TableSpec
 from stallbook.functions.coercion import coercion_warning
-from stallbook.functions.sql import exprs, text_literal
+from stallbook.functions.sql import exprs, first_label, text_literal
 from stallbook.operators.joins import lookup
 from stallbook.plans.ledger import ledger_partition_values
 
@@ -20,12 +20,12 @@ def header_drift(checked: DataFrame) -> DataFrame:
     `checked` is `validate_headers` of files that have an `arrived_at`. A 'reordered' layout is the
     dangerous one: it passes validation, and binding by position then fills the wrong columns.
     """
+    verdict = first_label({"exact": "header = expected", "reordered": "passed"}, "invalid")
     layout = exprs(
         "table_name",
         "array_join(path_pairs.key, '/') AS path_keys",
         "array_join(header, '|') AS header",
-        """CASE WHEN header = expected THEN 'exact' WHEN passed THEN 'reordered' ELSE 'invalid' END
-           AS verdict""",
+        f"{verdict} AS verdict",
     )
     usage = exprs(
         "count(*) AS file_count",

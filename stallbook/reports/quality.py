@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from stallbook.catalog import MEASURES, ROOT_KEY, SALES_LATEST, SALES_WEEKLY
 from stallbook.functions.money import TOTAL_TYPE, allocate_equally, total
-from stallbook.functions.sql import exprs, labels_where, over, text_literal
+from stallbook.functions.sql import exprs, first_label, labels_where, over, text_literal
 from stallbook.functions.tokens import first_token
 from stallbook.operators.joins import lookup
 from stallbook.operators.ranking import best_row_per_key, cumulative_counts, exact_quantile
@@ -135,12 +135,12 @@ def allocation_reconciliation(sales: DataFrame) -> DataFrame:
             "*", f"coalesce({allocate_equally('revenue', 'divisor')} * sellers, 0) AS allocated"
         )
     )
-    cause = """CASE
-        WHEN seller_id_mode IS NULL THEN 'null_list'
-        WHEN sellers < divisor THEN 'lost_token'
-        WHEN allocated != revenue THEN 'rounding'
-        ELSE 'none'
-    END"""
+    causes = {
+        "null_list": "seller_id_mode IS NULL",
+        "lost_token": "sellers < divisor",
+        "rounding": "allocated != revenue",
+    }
+    cause = first_label(causes, otherwise="none")
     return rows.groupBy(*exprs(*ROOT_KEY, f"{cause} AS cause")).agg(
         *exprs(
             "count(*) AS source_rows",

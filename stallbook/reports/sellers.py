@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from stallbook.catalog import MEASURE_TYPE, MEASURES, PRODUCT_KEY, ROOT_KEY
-from stallbook.functions.money import TOTAL_TYPE, share_of, total, totals
+from stallbook.functions.money import share_of, total, totals
 from stallbook.functions.sql import exprs, over
 from stallbook.functions.tokens import named_tokens
 from stallbook.operators.graphs import connected_components
@@ -46,7 +46,8 @@ def seller_monthly_revenue(fact: DataFrame) -> DataFrame:
     months_apart = "12 * (year(end_date) - year(start_date)) + month(end_date) - month(start_date)"
     return (
         fact.where("revenue IS NOT NULL AND end_date >= start_date")
-        .selectExpr("*", "trunc(start_date, 'month') AS first_month", f"{months_apart} AS last_step")
+        .selectExpr("*", "trunc(start_date, 'month') AS first_month")
+        .selectExpr("*", f"{months_apart} AS last_step")
         .selectExpr("*", "explode(sequence(0, last_step)) AS step")
         .selectExpr("*", "add_months(first_month, step) AS month_start", f"{amount} AS amount")
         .groupBy("marketplace", "seller_id", "month_start")
@@ -156,7 +157,7 @@ def seller_overlap(sales: DataFrame) -> DataFrame:
     ranges = holdings.groupBy("marketplace", "owner").count()
     pairs = shared_items(holdings, ["marketplace"])
     for side in "ab":
-        own = ranges.selectExpr("marketplace", f"owner AS owner_{side}", f"count AS products_{side}")
+        own = ranges.withColumnsRenamed({"owner": f"owner_{side}", "count": f"products_{side}"})
         pairs = lookup(pairs, own, ["marketplace", f"owner_{side}"])
     return pairs.selectExpr(
         "marketplace",

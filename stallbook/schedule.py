@@ -4,29 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping
 from datetime import datetime
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stallbook.catalog import FEEDS, SALES_WEEKLY, TABLES, WEEKLY_FACT, Field, TableSpec
+from stallbook.catalog import FEEDS, TABLES, TableSpec
 from stallbook.functions.money import total
 from stallbook.functions.sql import exprs, text_array, text_literal
 from stallbook.plans.ingest import ingest_all
 from stallbook.plans.loading import STANDARD, LoadRules
-from stallbook.plans.marts import upsert_product, upsert_weekly
-from stallbook.scratch import checkpoint
-from stallbook.session import run_together
-from stallbook.sinks.tables import Table
+from stallbook.streaming.refresh import refresh_derived_tables
 from stallbook.warehouse import Warehouse
 
-# The size that each partition of sales_weekly had whenever the fact was built from it.
-_BUILT_FROM = TableSpec(
-    name="built_from",
-    fields=(Field("week", "string"), Field("source_rows", "bigint")),
-    key=("week", "source_rows"),
-    audited=False,
-)
-
 
 def scheduled_run(
     spark: SparkSession, landing: str, location: str, run_at: datetime, rules: LoadRules = STANDARD
@@ -41,33 +30,10 @@ def scheduled_run(
     warehouse.ensure_tables()
     before = {spec: warehouse.table(spec).read() for spec in TABLES}
     report = ingest_all(warehouse, landing, run_at, FEEDS, rules)
-    run_together(
-        spark,
-        partial(upsert_product, warehouse, warehouse.table(SALES_WEEKLY).read()),
-        partial(refresh_weekly_fact, warehouse),
-    )
+    refresh_derived_tables(warehouse)
     return _describe_tables(warehouse, before, report.triage.blocked)
 
 
-def refresh_weekly_fact(warehouse: Warehouse) -> int:
-    """Upsert the weeks whose sales have grown since the fact was last built from them.
-
-    sales_weekly only grows, so a week with an unchanged row count is unchanged, and counting reads
-    no column. The counts are noted inside the fact's folder, after the upsert has succeeded.
-    """
-    sales, fact = warehouse.table(SALES_WEEKLY), warehouse.table(WEEKLY_FACT)
-    built_from = Table(warehouse.spark, _BUILT_FROM, f"{fact.location}/{_BUILT_FROM.name}")
-    sizes = sales.read().groupBy(*exprs(f"{sales.partition_name} AS week"))
-    sizes = sizes.agg(*exprs("count(*) AS source_rows"))
-    grown = checkpoint(sizes.join(built_from.read(), list(_BUILT_FROM.key), "left_anti"))
-    weeks = [row.week for row in grown.collect()]
-    if not weeks:
-        return 0
-    changed = upsert_weekly(warehouse, sales.read(weeks), partitions=weeks)
-    built_from.append(grown)
-    return changed
-
-
 def _describe_tables(
     warehouse: Warehouse, before: Mapping[TableSpec, DataFrame], blocked: Collection[str]
 ) -> DataFrame:

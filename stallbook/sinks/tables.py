@@ -49,6 +49,14 @@ class Table:
         touched = rows.selectExpr(self.partition_name).distinct().collect()
         return [name for (name,) in touched if name in stored]
 
+    def partitions_holding(self, rows: DataFrame) -> list[str]:
+        """The partitions that already hold a key of `rows`. Only key columns are read."""
+        touched = self.partitions_touched_by(rows)
+        if not touched:
+            return []
+        held = rows.join(self.read(touched), list(self.spec.key), "left_semi")
+        return self.partitions_touched_by(held)
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows stored now, unaffected by later writes. A missing table reads as empty.
 

@@ -1,8 +1,4 @@
-"""Keyed writes. They read only the partitions that they touch.
-
-Each takes `partitions`, the names of those partitions or of more. A caller that knows them saves
-a pass over the rows.
-"""
+"""Keyed writes. They read only the partitions that they touch."""
 
 from __future__ import annotations
 
@@ -16,19 +12,14 @@ from stallbook.scratch import staged
 from stallbook.sinks.tables import RevisedTable, Table
 
 
-def append_new_keys(
-    table: Table,
-    rows: DataFrame,
-    order: Sequence[str] | None = None,
-    partitions: Collection[str] | None = None,
-) -> int:
+def append_new_keys(table: Table, rows: DataFrame, order: Sequence[str] | None = None) -> int:
     """Append the first row by `order` of each key that the table lacks, and return how many.
 
     Keys must be filled. Stored rows never change, so repeating the call adds nothing. Leave
     `order` out when rows with one key are copies.
     """
     key = table.spec.key
-    stored = table.read(table.partitions_touched_by(rows) if partitions is None else partitions)
+    stored = table.read(table.partitions_touched_by(rows))
     return table.append(new_keys(rows, stored, key, order or key))
 
 
@@ -51,9 +42,12 @@ def upsert(
     `rows` must be unique on the table's key. Nulls overwrite, the `preserve` columns keep their
     stored values, and nothing is deleted. A partition is rewritten only if one of its rows
     changes; elsewhere new keys are appended, and a repeated upsert writes nothing.
+
+    Whole rows are compared only in the partitions that hold one of the keys. A caller that expects
+    many stored keys can name those `partitions`, or more, and save the pass that finds them.
     """
-    touched = table.partitions_touched_by(rows) if partitions is None else partitions
-    if set(touched).isdisjoint(table.partitions()):
+    contested = table.partitions_holding(rows) if partitions is None else partitions
+    if not contested:
         return table.append(rows)
 
     key = list(table.spec.key)
@@ -62,7 +56,7 @@ def upsert(
         "count(*) AS changed",
         f"collect_set(if(is_update, {table.partition_name}, NULL)) AS rewritten",
     )
-    changes = changed_rows(rows.selectExpr(*table.spec.columns), table.read(touched), key, preserve)
+    changes = changed_rows(rows.select(*table.spec.columns), table.read(contested), key, preserve)
     with staged(changes.observe(found, *metrics).drop("is_update")) as changes:
         changed, rewritten = found.get["changed"], found.get["rewritten"]
         if changed:

@@ -23,6 +23,8 @@ from stallbook import storage
 from stallbook.catalog import TableSpec
 from stallbook.functions.paths import partition_value
 from stallbook.functions.sql import exprs, over, text_array, text_literal
+from stallbook.operators.joins import lookup
+from stallbook.scratch import checkpoint, save
 from stallbook.sources import file_tasks
 
 # The most that one task reads of a file, and the least that is worth a task of its own.
@@ -133,6 +135,15 @@ def to_records(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def join_files(
+    records: DataFrame, files: DataFrame, file_count: int | None, how: str = "inner"
+) -> DataFrame:
+    """Join records to their files, which are broadcast if there are known to be few of them."""
+    if file_count is not None and file_count <= BROADCAST_FILES:
+        return records.join(F.broadcast(files), "path", how)
+    return lookup(records, files, ["path"], how)
+
+
 def attach_partitions(
     records: DataFrame,
     files: DataFrame,
@@ -145,8 +156,8 @@ def attach_partitions(
     """Add the feed's declared columns as text, and the `carry` columns of each record's file.
 
     A column named by a path key takes the path's value. The others take the fields in declared
-    order, or `by_name` in the order of the file's header; absent fields are null. The files are
-    broadcast if `file_count` shows that they are few.
+    order, or `by_name` in the order of the file's header; absent fields are null. `file_count` is
+    the most files that there can be.
     """
     declared, names = text_array(feed.declared), "header" if by_name else "expected"
     bindings = files.selectExpr(
@@ -155,33 +166,39 @@ def attach_partitions(
         f"transform({declared}, name -> {partition_value('path_pairs', 'name')}) AS _from_path",
         f"transform({declared}, name -> int(array_position({names}, name)) - 1) AS _place",
     )
-    if file_count is not None and file_count <= BROADCAST_FILES:
-        bindings = F.broadcast(bindings)
     field, markers = "get(fields, place)", ", ".join(map(text_literal, NULL_MARKERS))
     value = f"coalesce(from_path, if({field} IN ({markers}), NULL, {field}))"
     columns = (f"get(_values, {index}) AS {name}" for index, name in enumerate(feed.declared))
     return (
-        records.join(bindings, "path")
+        join_files(records, bindings, file_count)
         .selectExpr("*", f"zip_with(_from_path, _place, (from_path, place) -> {value}) AS _values")
         .selectExpr(*records.columns, *carry, *columns)
     )
 
 
-def number_records(records: DataFrame, among: DataFrame | None = None) -> DataFrame:
-    """Add `record_no`, which counts a file's records from 1, without sorting any file.
+def record_shifts(records: DataFrame) -> DataFrame:
+    """Per `path` and `part`, the `shift` that turns an ordinal into a record's number.
 
-    `among` is all records of the files, if `records` is only some. Both must come from one stored
-    copy, because ordinals differ from scan to scan.
+    Ordinals differ from scan to scan, so the shifts fit only the stored copy that they came from.
     """
     earlier = f"sum(size) {over(['path'], ['part'])} - size"
-    shifts = (
-        (records if among is None else among)
-        .groupBy("path", "part")
+    return (
+        records.groupBy("path", "part")
         .agg(*exprs("min(ordinal) AS first", "count(*) AS size"))
-        .selectExpr("path", "part", f"{earlier} - first + 1 AS _shift")
+        .selectExpr("path", "part", f"{earlier} - first + 1 AS shift")
     )
-    numbered = records.join(shifts, ["path", "part"])
-    return numbered.selectExpr("* EXCEPT (_shift)", "ordinal + _shift AS record_no")
+
+
+def number_records(records: DataFrame, shifts: DataFrame) -> DataFrame:
+    """Add `record_no`, which counts a file's records from 1, without sorting any file."""
+    shifted = records.join(shifts, ["path", "part"])
+    return shifted.selectExpr("* EXCEPT (shift)", "ordinal + shift AS record_no")
+
+
+def scan_numbered(files: DataFrame, landing: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """`scan_csv` with `record_no`. Once Spark knows the shifts' size it can spare the shuffle."""
+    records = checkpoint(scan_csv(files, landing, split_bytes))
+    return number_records(records, save(record_shifts(records)))
 
 
 def _scan_ranges(files: DataFrame, root: str, split_bytes: int, tasks: int) -> DataFrame:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 import threading
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -57,17 +58,22 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 
 def load(spark: SparkSession, reader: DataFrameReader, locations: Iterable[str]) -> DataFrame:
-    """Point a reader at many literal locations.
+    """Point a reader at many literal locations."""
+    with _listing_lock, coarse_listing(spark):
+        return reader.load([escape_glob(location) for location in locations])
 
-    Spark would look each of them up in a task of its own, which for small files costs more than
-    reading them. Unless the session says otherwise, the lookup gets one task per core.
+
+@contextmanager
+def coarse_listing(spark: SparkSession) -> Iterator[None]:
+    """Let file sources look their files up in one task per core, unless the session says otherwise.
+
+    Spark would use one task per file, which for small files costs more than reading them.
     """
-    patterns = [escape_glob(location) for location in locations]
-    with _listing_lock:
-        if spark.conf.get(_LISTING_TASKS, None) is not None:
-            return reader.load(patterns)
-        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
-        try:
-            return reader.load(patterns)
-        finally:
-            spark.conf.unset(_LISTING_TASKS)
+    if spark.conf.get(_LISTING_TASKS, None) is not None:
+        yield
+        return
+    spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_LISTING_TASKS)

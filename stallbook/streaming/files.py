@@ -13,12 +13,11 @@ from stallbook.functions.sql import exprs, text_array, text_literal
 from stallbook.plans.ingest import quarantine_files, triage_files
 from stallbook.plans.ledger import ledger_entries, pending_files, record_loads
 from stallbook.plans.loading import FILE_ORDER, STANDARD, LoadRules, load_table
-from stallbook.plans.marts import upsert_product
-from stallbook.plans.schedule import refresh_weekly_fact
 from stallbook.scratch import checkpoint, staged
 from stallbook.sinks.tables import Table
 from stallbook.sources import csv_files
 from stallbook.sources.listing import discover_files
+from stallbook.streaming.refresh import refresh_derived_tables, refresh_weekly_fact
 from stallbook.streaming.runner import drain, file_stream
 from stallbook.warehouse import Warehouse
 
@@ -126,15 +125,14 @@ class FeedStream:
             (last,) = files.where("streamed").agg(*exprs(f"max({order})")).first()
             if last is None:
                 return 0
-
-            def scan(batch: DataFrame) -> DataFrame:
-                rest = csv_files.scan_csv(
-                    batch.where("NOT streamed"), self.landing, self.rules.split_bytes
-                )
-                return records.join(batch.where("streamed"), "path", "left_semi").unionByName(rest)
-
             horizon = f"struct(TIMESTAMP_NTZ '{last.loaded_at}', {text_literal(last.path)})"
-            return self._load(files.where(f"{order} <= {horizon}"), scan)
+            return self._load(files.where(f"{order} <= {horizon}"), partial(self._scan, records))
+
+    def _scan(self, records: DataFrame, files: DataFrame) -> DataFrame:
+        """The records of a batch of files: from the stream's `records`, or else read afresh."""
+        streamed, rest = files.where("streamed").select("path"), files.where("NOT streamed")
+        at_hand = csv_files.join_files(records, streamed, self.rules.files_per_batch, "left_semi")
+        return at_hand.unionByName(csv_files.scan_csv(rest, self.landing, self.rules.split_bytes))
 
     def _load(self, files: DataFrame, scan: Callable[[DataFrame], DataFrame] | None = None) -> int:
         count = files.count()
@@ -153,11 +151,9 @@ def stream_refresh(
 ) -> bool:
     """Stream weekly sales files in and keep both derived tables up to date; see `FeedStream.run`.
 
-    The fact follows every batch. The dimension is refreshed once, at the end: it never deletes, so
-    a row that led only for one batch would leave its sellers behind for good.
+    The fact follows every batch, and the dimension is refreshed once, at the end.
     """
     stream = FeedStream(warehouse, landing, SALES_WEEKLY, progress, rules)
     passed = stream.run(arrivals, after_batch=partial(refresh_weekly_fact, warehouse))
-    refresh_weekly_fact(warehouse)
-    upsert_product(warehouse, warehouse.table(SALES_WEEKLY).read())
+    refresh_derived_tables(warehouse)
     return passed

@@ -1,0 +1,64 @@
+"""Bring the derived tables up to date from the sales stored since their last refresh.
+
+sales_weekly only grows, so its new rows are its new files, and a file stream hands each of them
+over once. The cost of a refresh therefore follows the new rows and not the length of the history.
+A table keeps its stream's progress in its own folder, so one that is dropped is rebuilt in full.
+"""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.sql import DataFrame
+
+from stallbook.catalog import CHOSEN_SALES, PRODUCT_KEY, SALES_WEEKLY, WEEKLY_FACT, TableSpec
+from stallbook.plans.marts import chosen_rows, upsert_product, upsert_weekly
+from stallbook.session import run_together
+from stallbook.streaming.runner import drain, parquet_stream
+from stallbook.warehouse import Warehouse
+
+
+def refresh_derived_tables(warehouse: Warehouse) -> None:
+    """Refresh the product dimension and the weekly fact side by side."""
+    run_together(
+        warehouse.spark,
+        partial(refresh_product_dim, warehouse),
+        partial(refresh_weekly_fact, warehouse),
+    )
+
+
+def refresh_weekly_fact(warehouse: Warehouse) -> None:
+    """Upsert the fact rows of the new sales."""
+    copied = [name for name in SALES_WEEKLY.columns if name in WEEKLY_FACT.columns]
+    sales = _new_sales(warehouse).select(*copied, "seller_id_mode")
+    drain(sales, _progress(warehouse, WEEKLY_FACT), partial(upsert_weekly, warehouse))
+
+
+def refresh_product_dim(warehouse: Warehouse, touched_only: bool = False) -> None:
+    """Upsert every product, or only those with new sales, as its whole history describes it.
+
+    A row that lost once can never win again, so the new sales only have to compete with the rows
+    kept in chosen_sales. Call this when loading has caught up, not after each batch: the dimension
+    never deletes, so a row that led only for a while would leave its sellers behind for good.
+    """
+    chosen = warehouse.table(CHOSEN_SALES)
+
+    def take_in(sales: DataFrame) -> None:
+        contenders = chosen.read().unionByName(sales)
+        chosen.revise(chosen_rows(contenders), replacing=chosen.partitions())
+        if touched_only:
+            touched = sales.select(*PRODUCT_KEY).distinct()
+            upsert_product(warehouse, chosen.read().join(touched, list(PRODUCT_KEY), "left_semi"))
+
+    new_sales = _new_sales(warehouse).select(*CHOSEN_SALES.columns)
+    drain(new_sales, _progress(warehouse, CHOSEN_SALES), take_in)
+    if not touched_only:
+        upsert_product(warehouse, chosen.read())
+
+
+def _new_sales(warehouse: Warehouse) -> DataFrame:
+    return parquet_stream(warehouse.spark, warehouse.table(SALES_WEEKLY).location, SALES_WEEKLY)
+
+
+def _progress(warehouse: Warehouse, spec: TableSpec) -> str:
+    return f"{warehouse.table(spec).location}/_progress"

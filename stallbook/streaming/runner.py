@@ -8,23 +8,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from stallbook import storage
-from stallbook.catalog import SALES_STAGED
+from stallbook.catalog import SALES_STAGED, TableSpec
 
 
-def file_stream(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
+def file_stream(
+    spark: SparkSession, schema: str, files_per_batch: int | None = None
+) -> DataStreamReader:
     """A reader that takes every new file. By default Spark drops those dated a week back."""
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
+def parquet_stream(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
+    """The rows of the Parquet files that appear in a folder, which is created if it is missing."""
+    storage.make_folder(spark, folder)
+    return file_stream(spark, spec.schema).parquet(storage.escape_glob(folder))
+
+
 def staged_sales_stream(spark: SparkSession, inbox: str) -> DataFrame:
     """Typed sales, shaped like sales_staged, as Parquet files appear in a folder.
 
     Deliveries must appear in load order. All that are waiting form one batch, within which the
     order columns decide, so it does not matter how a delivery is cut into files.
     """
-    storage.make_folder(spark, inbox)
-    return file_stream(spark, SALES_STAGED.schema, None).parquet(storage.escape_glob(inbox))
+    return parquet_stream(spark, inbox, SALES_STAGED)
 
 
 def drain(
@@ -34,9 +41,15 @@ def drain(
     output_mode: str = "append",
 ) -> None:
     """Hand over what has arrived since the state saved in `progress`, then return."""
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", progress)
-    query = writer.foreachBatch(lambda rows, _: handle_batch(rows)).trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    writer = (
+        stream.writeStream.outputMode(output_mode)
+        .option("checkpointLocation", progress)
+        .foreachBatch(lambda rows, _batch_id: handle_batch(rows))
+        .trigger(availableNow=True)
+    )
+    with storage.coarse_listing(stream.sparkSession):
+        query = writer.start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()

@@ -11,10 +11,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 
-from stallbook import storage
 from stallbook.catalog import (
     CURRENT_LISTINGS,
-    PRODUCT_BACKLOG,
     PRODUCT_KEY,
     SALES_UNKEYED,
     SALES_WEEKLY,
@@ -25,11 +23,11 @@ from stallbook.functions.money import totals
 from stallbook.functions.sql import exprs
 from stallbook.operators.keys import new_keys
 from stallbook.plans.backfill import HAS_WEEKLY_KEY
-from stallbook.plans.marts import build_weekly_fact, upsert_product, upsert_weekly
+from stallbook.plans.marts import build_weekly_fact, upsert_weekly
 from stallbook.scratch import staged
 from stallbook.session import run_together
 from stallbook.sinks.writes import append_new_keys, upsert
-from stallbook.streaming.runner import drain, file_stream
+from stallbook.streaming.runner import drain
 from stallbook.warehouse import Warehouse
 
 # Takes the rows that are about to enter sales_weekly and the names of their partitions.
@@ -48,9 +46,9 @@ def accept_sales(
     drain(stream, progress, partial(_accept_batch, warehouse, followers))
 
 
-def update_weekly_fact(warehouse: Warehouse, accepted: DataFrame, weeks: list[str]) -> None:
+def update_weekly_fact(warehouse: Warehouse, accepted: DataFrame, _weeks: list[str]) -> None:
     """A follower that upserts the fact rows of new sales."""
-    upsert_weekly(warehouse, accepted, partitions=weeks)
+    upsert_weekly(warehouse, accepted)
 
 
 def update_seller_totals(warehouse: Warehouse, accepted: DataFrame, weeks: list[str]) -> None:
@@ -61,28 +59,6 @@ def update_seller_totals(warehouse: Warehouse, accepted: DataFrame, weeks: list[
     warehouse.table(SELLER_TOTALS).revise(summed, replacing=weeks)
 
 
-def queue_products(warehouse: Warehouse, accepted: DataFrame, _weeks: list[str]) -> None:
-    """A follower that notes which products `refresh_queued_products` has to look at."""
-    warehouse.table(PRODUCT_BACKLOG).append(accepted.select(*PRODUCT_KEY).distinct())
-
-
-def refresh_queued_products(warehouse: Warehouse, progress: str) -> None:
-    """Upsert the products queued since the last call, each chosen from its whole history.
-
-    Call it when the sales stream has caught up, not after each batch: the dimension never deletes,
-    so a row that led only for a while would leave its sellers behind.
-    """
-    backlog = warehouse.table(PRODUCT_BACKLOG)
-    backlog.create_if_missing()
-
-    def refresh(products: DataFrame) -> None:
-        history = warehouse.table(SALES_WEEKLY).read()
-        upsert_product(warehouse, history.join(products, list(PRODUCT_KEY), "left_semi"))
-
-    reader = file_stream(warehouse.spark, PRODUCT_BACKLOG.schema, files_per_batch=None)
-    drain(reader.parquet(storage.escape_glob(backlog.location)), progress, refresh)
-
-
 def keep_current_listings(warehouse: Warehouse, stream: DataFrame, progress: str) -> None:
     """Keep each product's newest week in current_listings; of equal weeks, the first report.
 
@@ -109,7 +85,7 @@ def keep_current_listings(warehouse: Warehouse, stream: DataFrame, progress: str
 def _accept_batch(warehouse: Warehouse, followers: Sequence[Follower], rows: DataFrame) -> None:
     table, keyed = warehouse.table(SALES_WEEKLY), rows.where(HAS_WEEKLY_KEY)
     stored = table.read(table.partitions_touched_by(keyed))
-    fresh = new_keys(keyed, stored, SALES_WEEKLY.key, STAGED_ORDER).selectExpr(*SALES_WEEKLY.columns)
+    fresh = new_keys(keyed, stored, SALES_WEEKLY.key, STAGED_ORDER).select(*SALES_WEEKLY.columns)
     found = Observation()
     touched = exprs(f"collect_set({table.partition_name}) AS weeks")
     with staged(fresh.observe(found, *touched)) as accepted:

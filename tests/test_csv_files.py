@@ -6,7 +6,8 @@ import pytest
 
 from stallbook.catalog import LANDING_FILES, Field, TableSpec
 from stallbook.scratch import checkpoint
-from stallbook.sources.csv_files import attach_partitions, number_records, read_headers, scan_csv
+from stallbook.sources import csv_files
+from stallbook.sources.csv_files import attach_partitions, read_headers, scan_csv, scan_numbered
 from stallbook.sources.listing import discover_files, load_order
 from stallbook.sources.snapshot import unpack_files
 from tests.awkward import as_csv
@@ -22,7 +23,7 @@ def files_in(spark, landing):
 
 
 def records_in(spark, landing, **options):
-    return number_records(checkpoint(scan_csv(files_in(spark, landing), str(landing), **options)))
+    return scan_numbered(files_in(spark, landing), str(landing), **options)
 
 
 def test_a_missing_landing_folder_holds_nothing(spark, landing):
@@ -91,6 +92,16 @@ def test_a_large_file_is_shared_among_tasks(spark, landing):
     assert len(per_task) > 1 or spark.sparkContext.defaultParallelism == 1
 
 
+def test_too_many_files_to_name_are_read_and_bound_all_the_same(spark, landing, monkeypatch):
+    monkeypatch.setattr(csv_files, "BROADCAST_FILES", 2)
+    for key in "123":
+        write_file(landing, f"notes/k={key}/f.csv", "a,b,c\nx,y,z\n")
+    files = files_in(spark, landing)
+    text = attach_partitions(scan_csv(files, str(landing)), files, NOTES, file_count=3)
+    assert values(text, *NOTES.declared) == [(key, "x", "y", "z") for key in "123"]
+    assert not text.inputFiles()
+
+
 @pytest.mark.parametrize(
     ("by_name", "expected"),
     [

@@ -97,7 +97,8 @@ def test_a_value_gets_the_first_warning_that_applies(spark):
 
 
 def test_shares_are_rounded_half_away_from_zero(spark):
-    cases = {"0.29": Decimal("0.15"), "2.01": Decimal("1.01"), "-0.05": Decimal("-0.03"), None: None}
+    halves = {"0.29": "0.15", "2.01": "1.01", "-0.05": "-0.03"}
+    cases = {amount: Decimal(half) for amount, half in halves.items()} | {None: None}
     check(spark, allocate_equally("cast(x AS decimal(20,2))", "2"), cases)
 
 
@@ -139,4 +140,5 @@ def test_text_survives_as_a_literal(spark):
 
 
 def test_terms_cover_scripts_without_spaces(spark):
-    check(spark, terms("x"), {"Große TASSE, tasse!": ["große", "tasse"], "電子辞": ["電子辞", "電子", "子辞"]})
+    cases = {"Große TASSE, tasse!": ["große", "tasse"], "電子辞": ["電子辞", "電子", "子辞"]}
+    check(spark, terms("x"), cases)

@@ -6,7 +6,9 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from stallbook import schedule
 from stallbook.catalog import (
     LOAD_LEDGER,
     PRODUCT_DIM,
@@ -19,8 +21,9 @@ from stallbook.catalog import (
     TableSpec,
     rejects_of,
 )
-from stallbook.plans import ingest, schedule
+from stallbook.plans import ingest
 from stallbook.plans.loading import SAFE, STANDARD, LoadRules
+from stallbook.streaming import refresh
 from tests.support import USUAL_FOLDER, deliver, sale, values, write_file
 
 FIRST_RUN, SECOND_RUN = datetime(2025, 1, 16), datetime(2025, 1, 19)
@@ -114,7 +117,8 @@ def test_a_run_that_fails_before_the_ledger_is_repeated_safely(warehouse, landin
         load(warehouse, landing)
     load(warehouse, landing, SECOND_RUN)
     assert stored(warehouse, SALES_WEEKLY, "asin", "created_datetime") == [("A", FIRST_RUN)]
-    assert stored(warehouse, LOAD_LEDGER, "file_name", "created_datetime") == [("a.csv", SECOND_RUN)]
+    entries = stored(warehouse, LOAD_LEDGER, "file_name", "created_datetime")
+    assert entries == [("a.csv", SECOND_RUN)]
     assert stored(warehouse, rejects_of(SALES_WEEKLY), "record_no", "reason", "fields[0]") == [
         (2, "no valid start_date", "2025-02-30")
     ]
@@ -155,11 +159,12 @@ def test_scheduled_runs_write_only_what_is_new(spark, warehouse, landing, monkey
     assert data_files(warehouse) == written
 
     deliver(landing, "b.csv", [sale("A", 1, revenue="5", seller_id_mode="Z")], NEXT_FOLDER)
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(schedule, "upsert_weekly", fail)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="is down"):
+        patch.setattr(refresh, "upsert_weekly", fail)
         run()
     run()
     assert stored(warehouse, WEEKLY_FACT, "week") == ["02", "02", "02", "03"]
-    assert stored(warehouse, PRODUCT_DIM, "seller_id", "seller_num") == [("X", 3), ("Y", 3), ("Z", 1)]
-    new_fact_files = {path for path in data_files(warehouse) - written if "weekly_fact" in path.parts}
-    assert not any("start_date=2025-01-06" in path.parts for path in new_fact_files)
+    sellers = stored(warehouse, PRODUCT_DIM, "seller_id", "seller_num")
+    assert sellers == [("X", 3), ("Y", 3), ("Z", 1)]
+    new_files = data_files(warehouse) - written
+    assert not any({"weekly_fact", "start_date=2025-01-06"} <= set(f.parts) for f in new_files)

@@ -103,7 +103,8 @@ def test_the_forecast_beats_repeating_last_week_without_seeing_the_target(spark,
 
     target = forecast.first().target_date
     blind = forecast_weekly_sales(sales.where(f"start_date < DATE '{target}'"), target)
-    assert [row[-1] for row in values(blind)] == pytest.approx([row[-1] for row in values(forecast)])
+    expected = [row[-1] for row in values(forecast)]
+    assert [row[-1] for row in values(blind)] == pytest.approx(expected)
 
 
 def test_without_history_the_forecast_repeats_last_week(spark):

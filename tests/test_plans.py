@@ -42,7 +42,8 @@ def test_new_keys_shuffle_each_side_once(sales):
 
 def test_reports_read_only_the_columns_they_use(spark, small_snapshot, settings):
     settings({"spark.sql.maxMetadataStringLength": "2000"})
-    schemas = re.findall(r"ReadSchema: (.*)", final_plan(sellers.top_sellers(spark, small_snapshot)))
+    plan = final_plan(sellers.top_sellers(spark, small_snapshot))
+    schemas = re.findall(r"ReadSchema: (.*)", plan)
     used = {"marketplace", "root_category_id", "asin", "revenue", "seller_id_mode"}
     assert {column for schema in schemas for column in re.findall(r"(\w+):", schema)} == used
 
@@ -50,7 +51,8 @@ def test_reports_read_only_the_columns_they_use(spark, small_snapshot, settings)
 def test_a_write_lists_only_the_partitions_it_touches(spark, small_snapshot, sales):
     table = restore_tables(spark, small_snapshot, [SALES_WEEKLY]).table(SALES_WEEKLY)
     week = sales.first().start_date
-    files = table.read(table.partitions_touched_by(sales.where(sales.start_date == week))).inputFiles()
+    touched = table.partitions_touched_by(sales.where(sales.start_date == week))
+    files = table.read(touched).inputFiles()
     assert files and all(f"start_date={week}" in file for file in files)
 
 

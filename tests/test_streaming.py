@@ -16,13 +16,14 @@ from stallbook.catalog import (
     SELLER_TOTALS,
     WEEKLY_FACT,
 )
-from stallbook.plans.loading import STANDARD, LoadRules
-from stallbook.plans.marts import upsert_product, upsert_weekly
+from stallbook.plans.loading import LoadRules
+from stallbook.plans.marts import upsert_weekly
 from stallbook.queries.statements import duckdb_sql
 from stallbook.sinks.tables import Table
 from stallbook.sources.snapshot import read_table, restore
 from stallbook.streaming import sales
 from stallbook.streaming.files import FeedStream
+from stallbook.streaming.refresh import refresh_product_dim
 from stallbook.streaming.replay import replay_deliveries
 from stallbook.streaming.runner import staged_sales_stream
 from tests.support import USUAL_FOLDER, assert_same_result, deliver, run_sql, sale, values
@@ -69,11 +70,11 @@ def test_both_derived_tables_survive_failed_batches(
     history = read_table(spark, awkward_snapshot, SALES_WEEKLY)
     warehouse.table(SALES_WEEKLY).append(history)
     upsert_weekly(warehouse, history)
-    upsert_product(warehouse, history)
+    refresh_product_dim(warehouse)
     fail_around_append(monkeypatch, SALES_WEEKLY.name)
-    followers = [sales.update_weekly_fact, sales.queue_products]
+    followers = [sales.update_weekly_fact]
     replay(warehouse, awkward_snapshot, tmp_path, sales.accept_sales, 2, followers=followers)
-    sales.refresh_queued_products(warehouse, str(tmp_path / "queue"))
+    refresh_product_dim(warehouse, touched_only=True)
     assert_table_is(warehouse, SALES_WEEKLY, awkward_snapshot, "append_new_keys")
     assert_table_is(warehouse, WEEKLY_FACT, awkward_snapshot, "stream_weekly_fact")
     assert_table_is(warehouse, PRODUCT_DIM, awkward_snapshot, "stream_product_dim")
@@ -119,7 +120,7 @@ def test_a_resumed_stream_takes_old_files_and_reused_names_once_unblocked(
     warehouse, landing, tmp_path
 ):
     def run():
-        return FeedStream(warehouse, str(landing), SALES_WEEKLY, str(tmp_path / "p"), STANDARD).run()
+        return FeedStream(warehouse, str(landing), SALES_WEEKLY, str(tmp_path / "progress")).run()
 
     assert run()
     deliver(landing, "data.csv", [sale("A")])
