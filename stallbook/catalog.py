@@ -6,16 +6,17 @@ Every loader and writer takes a `TableSpec`, so a new feed needs a new spec and
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from decimal import Decimal
 
 
 @dataclass(frozen=True)
 class Field:
-    """A column. `width` limits text, in characters; `default` is a SQL literal."""
+    """A column. `width` limits text, in characters; `default` stands in for no value."""
 
     name: str
     type: str
     width: int | None = None
-    default: str | None = None
+    default: str | int | None = None
 
 
 AUDIT_FIELDS = (
@@ -101,11 +102,15 @@ def _without_week_label(spec: TableSpec) -> tuple[Field, ...]:
 
 # Money and units: in total, sold by the marketplace itself (1p) and sold by others (3p).
 MEASURES = ("revenue", "revenue_1p", "revenue_3p", "sales", "sales_1p", "sales_3p")
-MEASURE_TYPE = "decimal(20,2)"
+MEASURE_TYPE, TOTAL_TYPE = "decimal(20,2)", "decimal(38,2)"
 ROOT_KEY = ("marketplace", "root_category_id")
 PRODUCT_KEY = (*ROOT_KEY, "asin")
-CATEGORY_LEVELS = 7
-SELLER_ID = Field("seller_id", "string", width=100, default="''")
+BREADCRUMB = "breadcrumb_path_category_ids"
+CATEGORY_IDS = tuple(f"category_id{level}" for level in range(7))
+SELLER_ID = Field("seller_id", "string", width=100, default="")
+
+# The price that lenient typing leaves behind when the feed's value was too large.
+CLAMPED_PRICE = Decimal("99999999.99")
 
 # The four feeds: column order, types, keys and folder names are fixed by the data vendor.
 SALES_WEEKLY = TableSpec(
@@ -123,7 +128,7 @@ SALES_WEEKLY = TableSpec(
         Field("price", "decimal(10,2)"),
         Field("review_count", "bigint"),
         Field("ratings", "decimal(3,1)"),
-        *_text(1000, "breadcrumb_path_category_ids", "ranking_category_ids"),
+        *_text(1000, BREADCRUMB, "ranking_category_ids"),
         Field("first_date_available", "timestamp_ntz"),
         *_typed(MEASURE_TYPE, *MEASURES),
         *_text(1000, "seller_ids", "seller_id_mode"),
@@ -179,16 +184,18 @@ LOAD_LEDGER = TableSpec(
     name="load_ledger",
     fields=(
         Field("table_name", "string", 100),
-        Field("marketplace", "string", 50, default="'0'"),
-        Field("root_category_id", "bigint", default="-1"),
-        Field("year", "int", default="0"),
-        Field("week", "string", 10, default="'0'"),
+        Field("marketplace", "string", 50, default="0"),
+        Field("root_category_id", "bigint", default=-1),
+        Field("year", "int", default=0),
+        Field("week", "string", 10, default="0"),
         Field("file_name", "string", 255),
     ),
     key=("table_name", "marketplace", "root_category_id", "year", "week", "file_name"),
 )
 
-# data_type is the cleaning status: 0 as derived from the feed, 1 once cleaned.
+# The dimension's data_type is its cleaning status.
+UNCLEANED, CLEANED = 0, 1
+
 PRODUCT_DIM = TableSpec(
     name="product_dim",
     fields=(
@@ -196,11 +203,11 @@ PRODUCT_DIM = TableSpec(
         SELLER_ID,
         *_copied(SALES_WEEKLY, "brand", "name", "image_url"),
         *_text(1000, "category_name", "category_path"),
-        *_typed("bigint", *(f"category_id{level}" for level in range(CATEGORY_LEVELS))),
+        *_typed("bigint", *CATEGORY_IDS),
         SALES_WEEKLY.field("first_date_available"),
-        Field("seller_num", "int", default="0"),
+        Field("seller_num", "int", default=0),
         SALES_WEEKLY.field("seller_types"),
-        Field("data_type", "int", default="0"),
+        Field("data_type", "int", default=UNCLEANED),
     ),
     key=(*PRODUCT_KEY, "seller_id"),
     partition_by="marketplace",
@@ -249,7 +256,7 @@ SELLER_TOTALS = TableSpec(
     fields=(
         *_copied(WEEKLY_FACT, "marketplace", "seller_id", "start_date"),
         Field("fact_rows", "bigint"),
-        *_typed("decimal(38,2)", "revenue", "sales"),
+        *_typed(TOTAL_TYPE, "revenue", "sales"),
     ),
     key=("marketplace", "seller_id", "start_date"),
     partition_by="start_date",
@@ -274,7 +281,7 @@ CHOSEN_SALES = TableSpec(
     name="chosen_sales",
     fields=(
         *_copied(SALES_WEEKLY, *SALES_WEEKLY.key, "brand", "name", "image_url"),
-        *_copied(SALES_WEEKLY, "breadcrumb_path_category_ids", "first_date_available"),
+        *_copied(SALES_WEEKLY, BREADCRUMB, "first_date_available"),
         *_copied(SALES_WEEKLY, "seller_id_mode", "seller_types"),
     ),
     key=PRODUCT_KEY,

@@ -53,7 +53,7 @@ def _validate(args: Namespace) -> int:
     """Check the headers of the pending files and change nothing."""
     plan = plan_run(_warehouse(args), args.landing, _now(), rules=_rules(args))
     _show(plan.by_feed().drop("rows_added").withColumnRenamed("loaded_files", "files_to_load"))
-    _show(plan.triage.files.where("NOT passed").selectExpr("path", f"{failure_reason()} AS reason"))
+    _show(plan.triage.files.where("NOT passed").select("path", failure_reason().alias("reason")))
     return BLOCKED if plan.triage.blocked else OK
 
 
@@ -167,7 +167,7 @@ def _rules(args: Namespace) -> LoadRules:
 
 
 def _now() -> datetime:
-    return datetime.now(timezone.utc)
+    return datetime.now(timezone.utc).replace(microsecond=0)
 
 
 def _show(rows: DataFrame) -> None:

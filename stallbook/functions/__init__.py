@@ -1,6 +1 @@
-"""Scalar expressions.
-
-Each function takes and returns Spark SQL text, for `selectExpr`, `where`, `expr` or `spark.sql`.
-Typing a wide table takes over a thousand expression nodes; as text they reach the JVM in one call
-per column instead of several calls per node.
-"""
+"""Scalar expressions. Like Spark's own functions, each takes columns or their names."""

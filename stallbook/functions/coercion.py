@@ -13,8 +13,11 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from stallbook.catalog import Field
-from stallbook.functions.sql import first_label, let
+from stallbook.functions.basics import ColumnOrName, as_column, first_label, let
 
 _NUMBER = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -23,85 +26,42 @@ _INTEGER_BITS = {"int": 32, "bigint": 64}
 _CALENDAR_TYPES = ("date", "timestamp_ntz")
 
 # No column tells magnitudes beyond these apart, and an exact cast of 1e-99999999 would take hours.
-_NEGLIGIBLE, _ENORMOUS = "1e-40", "1e40"
-
-
-@dataclass(frozen=True)
-class _Limits:
-    """A number type's range. Any number with up to `safe_digits` before its point fits."""
-
-    safe_digits: int
-    places: int
-    low: str
-    high: str
-
-
-def _limits(number_type: str) -> _Limits:
-    if number_type in _INTEGER_BITS:
-        bound = 2 ** (_INTEGER_BITS[number_type] - 1)
-        return _Limits(len(str(bound)) - 1, 0, str(-bound), str(bound - 1))
-    decimal = re.fullmatch(r"decimal\((\d+), ?(\d+)\)", number_type)
-    if decimal is None:
-        raise ValueError(f"no lenient conversion to {number_type}")
-    precision, places = map(int, decimal.groups())
-    high = f"{'9' * (precision - places)}.{'9' * places}"
-    return _Limits(precision - places, places, f"-{high}", high)
-
+_NEGLIGIBLE, _ENORMOUS = 1e-40, 1e40
 
-def _is_plain(text: str, number_type: str) -> str:
-    """Whether a cast takes the text as it is. Nearly all values are, and they skip the repair."""
-    limits = _limits(number_type)
-    fraction = rf"(?:\.[0-9]{{1,{limits.places}}})?" if limits.places else ""
-    return rf"{text} RLIKE r'\A-?[0-9]{{1,{limits.safe_digits}}}{fraction}\z'"
 
-
-def _numeric_prefix(text: str) -> str:
-    return rf"regexp_extract({text}, r'\A *({_NUMBER})')"
-
-
-def _is_zero(prefix: str) -> str:
-    return f"({prefix} = '' OR abs(try_cast({prefix} AS double)) < {_NEGLIGIBLE})"
+def coerce(text: ColumnOrName, field: Field, lenient: bool = True) -> Column:
+    """Text as the field's type. Unless `lenient`, a bad number or boolean is null, not 0."""
+    if field.type == "string":
+        return as_column(text) if field.width is None else F.substring(text, 1, field.width)
+    if field.type in _CALENDAR_TYPES:
+        return to_calendar(text, field.type)
+    if not lenient:
+        return as_column(text).try_cast(field.type)
+    return to_boolean(text) if field.type == "boolean" else to_number(text, field.type)
 
 
-def _fitted(prefix: str, number_type: str) -> str:
-    """The rounded number, or null when it does not fit the type."""
-    rounded = f"try_cast({prefix} AS decimal(38,{_limits(number_type).places}))"
-    fitted = f"try_cast({rounded} AS {number_type})"
-    return f"if(abs(try_cast({prefix} AS double)) < {_ENORMOUS}, {fitted}, NULL)"
+def to_number(text: ColumnOrName, number_type: str) -> Column:
+    """Text as an int, bigint or decimal: `$5` gives 0, `1,299` gives 1 and `1.2e3` gives 1200."""
+    text, kind = as_column(text), _NumberType.named(number_type)
 
+    def repaired(prefix: Column) -> Column:
+        bound = F.when(prefix.startswith("-"), kind.low).otherwise(kind.high).cast(number_type)
+        zero = F.lit(0).cast(number_type)
+        return F.when(_is_zero(prefix), zero).otherwise(F.coalesce(kind.fit(prefix), bound))
 
-def to_number(text: str, number_type: str) -> str:
-    """Text as an int, bigint or decimal: `$5` gives 0, `1,299` gives 1 and `1.2e3` gives 1200."""
-    limits = _limits(number_type)
-    bound = f"cast(if(startswith(prefix, '-'), '{limits.low}', '{limits.high}') AS {number_type})"
-    repaired = f"""CASE
-        WHEN {_is_zero('prefix')} THEN cast(0 AS {number_type})
-        WHEN prefix IS NOT NULL THEN coalesce({_fitted('prefix', number_type)}, {bound})
-    END"""
-    repair = let("prefix", _numeric_prefix(text), repaired)
-    return f"if({_is_plain(text, number_type)}, cast({text} AS {number_type}), {repair})"
+    repair = let(_numeric_prefix(text), repaired)
+    return F.when(kind.needs_repair(text), repair).otherwise(text.try_cast(number_type))
 
 
-def to_calendar(text: str, calendar_type: str) -> str:
+def to_calendar(text: ColumnOrName, calendar_type: str) -> Column:
     """Text as a date or timestamp. Dates drop the time; timestamps default to midnight."""
-    well_formed = rf"{text} RLIKE r'\A{_DAY}(?:[ T]{_TIME})?\z'"
-    return f"if({well_formed}, try_cast({text} AS {calendar_type}), NULL)"
+    text = as_column(text)
+    return F.when(text.rlike(rf"\A{_DAY}(?:[ T]{_TIME})?\z"), text.try_cast(calendar_type))
 
 
-def to_boolean(text: str) -> str:
+def to_boolean(text: ColumnOrName) -> Column:
     """Text as a boolean. `false` needs no case of its own, as it holds no number."""
-    return rf"({text} RLIKE r'(?i)\Atrue\z' OR {to_number(text, 'int')} != 0)"
-
-
-def coerce(text: str, field: Field, lenient: bool = True) -> str:
-    """Text as the field's type. Unless `lenient`, a bad number or boolean is null, not 0."""
-    if field.type == "string":
-        return text if field.width is None else f"substring({text}, 1, {field.width})"
-    if field.type in _CALENDAR_TYPES:
-        return to_calendar(text, field.type)
-    if not lenient:
-        return f"try_cast({text} AS {field.type})"
-    return to_boolean(text) if field.type == "boolean" else to_number(text, field.type)
+    return as_column(text).rlike(r"(?i)\Atrue\z") | (to_number(text, "int") != 0)
 
 
 def has_key_default(field: Field) -> bool:
@@ -109,43 +69,88 @@ def has_key_default(field: Field) -> bool:
     return field.type not in _CALENDAR_TYPES
 
 
-def with_key_default(value: str, field: Field) -> str:
+def with_key_default(value: ColumnOrName, field: Field) -> Column:
     """A typed value for a key column, in which null text becomes '' and a null number 0."""
     if not has_key_default(field):
-        return value
-    zero = "''" if field.type == "string" else f"cast(0 AS {field.type})"
-    return f"coalesce({value}, {zero})"
+        return as_column(value)
+    return F.coalesce(value, F.lit("" if field.type == "string" else 0).cast(field.type))
 
 
-def coercion_warning(text: str, field: Field, in_key: bool) -> str:
+def coercion_warning(text: ColumnOrName, field: Field, in_key: bool) -> Column:
     """The first way in which lenient typing alters a value, or null if it keeps the value."""
+    text = as_column(text)
     if field.type == "string":
-        warning = first_label({"truncated": f"{coerce(text, field)} != {text}"})
+        warning = F.when(coerce(text, field) != text, "truncated")
     elif field.type in _CALENDAR_TYPES:
-        warning = first_label({"bad_date": f"{coerce(text, field)} IS NULL"})
+        warning = F.when(coerce(text, field).isNull(), "bad_date")
     elif field.type == "boolean":
-        warning = first_label({"bad_boolean": rf"NOT {text} RLIKE r'(?i)\A(?:true|false|0|1)\z'"})
+        warning = F.when(~text.rlike(r"(?i)\A(?:true|false|0|1)\z"), "bad_boolean")
     else:
-        warning = _number_warning(text, field.type)
-    for_null = "'defaulted'" if in_key and has_key_default(field) else "NULL"
-    return f"if({text} IS NULL, {for_null}, {warning})"
+        warning = _number_warning(text, _NumberType.named(field.type))
+    for_null = "defaulted" if in_key and has_key_default(field) else None
+    return F.when(text.isNull(), for_null).otherwise(warning)
+
+
+@dataclass(frozen=True)
+class _NumberType:
+    """A number type and its range. Any number with up to `safe_digits` before its point fits."""
+
+    name: str
+    safe_digits: int
+    places: int
+    low: str
+    high: str
+
+    @classmethod
+    def named(cls, name: str) -> _NumberType:
+        if name in _INTEGER_BITS:
+            bound = 2 ** (_INTEGER_BITS[name] - 1)
+            return cls(name, len(str(bound)) - 1, 0, str(-bound), str(bound - 1))
+        decimal = re.fullmatch(r"decimal\((\d+), ?(\d+)\)", name)
+        if decimal is None:
+            raise ValueError(f"no lenient conversion to {name}")
+        precision, places = map(int, decimal.groups())
+        high = f"{'9' * (precision - places)}.{'9' * places}"
+        return cls(name, precision - places, places, f"-{high}", high)
+
+    def needs_repair(self, text: Column) -> Column:
+        """False for text that a cast takes as it is, which nearly all text is."""
+        whole = f"[0-9]{{1,{self.safe_digits}}}" if self.safe_digits else "0"
+        fraction = rf"(?:\.[0-9]{{1,{self.places}}})?" if self.places else ""
+        return ~text.rlike(rf"\A-?{whole}{fraction}\z")
+
+    def fit(self, prefix: Column) -> Column:
+        """The rounded number, or null when it is out of range."""
+        rounded = prefix.try_cast(f"decimal(38,{self.places})")
+        return F.when(F.abs(prefix.try_cast("double")) < _ENORMOUS, rounded.try_cast(self.name))
+
+
+def _numeric_prefix(text: Column) -> Column:
+    return F.regexp_extract(text, rf"\A *({_NUMBER})", 1)
+
+
+def _is_zero(prefix: Column) -> Column:
+    return (prefix == "") | (F.abs(prefix.try_cast("double")) < _NEGLIGIBLE)
+
 
+def _number_warning(text: Column, kind: _NumberType) -> Column:
+    def warning(prefix: Column) -> Column:
+        return first_label(
+            {
+                "no_number": prefix == "",
+                "trailing_text": prefix != F.ltrim(text),
+                "clamped": ~_is_zero(prefix) & kind.fit(prefix).isNull(),
+                "rounded": _places_needed(prefix) > kind.places,
+            }
+        )
 
-def _number_warning(text: str, number_type: str) -> str:
-    checks = {
-        "no_number": "prefix = ''",
-        "trailing_text": f"prefix != ltrim({text})",
-        "clamped": f"NOT {_is_zero('prefix')} AND {_fitted('prefix', number_type)} IS NULL",
-        "rounded": f"{_places_needed('prefix')} > {_limits(number_type).places}",
-    }
-    warning = let("prefix", _numeric_prefix(text), first_label(checks))
-    return f"if({_is_plain(text, number_type)}, NULL, {warning})"
+    return F.when(kind.needs_repair(text), let(_numeric_prefix(text), warning))
 
 
-def _places_needed(number: str) -> str:
+def _places_needed(number: Column) -> Column:
     """The decimal place of the last non-zero digit, read off the text; null for a zero."""
-    digits = f"regexp_replace({number}, '[eE].*|[^0-9]', '')"
-    written = f"length(regexp_extract({number}, '[.]([0-9]*)'))"
-    closing_zeros = f"(length({digits}) - nullif(length(trim(TRAILING '0' FROM {digits})), 0))"
-    exponent = f"coalesce(double(nullif(regexp_extract({number}, '[eE]([+-]?[0-9]+)'), '')), 0)"
-    return f"{written} - {closing_zeros} - {exponent}"
+    digits = F.regexp_replace(number, "[eE].*|[^0-9]", "")
+    significant = F.nullifzero(F.length(F.rtrim(digits, F.lit("0"))))
+    written_places = F.length(F.regexp_extract(number, r"\.([0-9]*)", 1))
+    exponent = F.regexp_extract(number, "[eE](.*)", 1).try_cast("double")
+    return written_places - (F.length(digits) - significant) - F.zeroifnull(exponent)

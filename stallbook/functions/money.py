@@ -2,28 +2,34 @@
 
 from __future__ import annotations
 
-TOTAL_TYPE = "decimal(38,2)"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from stallbook.catalog import MEASURE_TYPE, TOTAL_TYPE
+from stallbook.functions.basics import ColumnOrName, as_column
 
-def allocate_equally(amount: str, parts: str, result_type: str = "decimal(20,2)") -> str:
+
+def allocate_equally(amount: ColumnOrName, parts: ColumnOrName) -> Column:
     """One of `parts` equal shares, rounded half away from zero; the remainder goes to nobody.
 
     Most amounts have a single taker, and those skip the costly decimal division.
     """
-    whole, share = f"cast({amount} AS {result_type})", f"cast({amount} / {parts} AS {result_type})"
-    return f"if({parts} = 1, {whole}, {share})"
+    amount, parts = as_column(amount), as_column(parts)
+    share = (amount / parts).cast(MEASURE_TYPE)
+    return F.when(parts == 1, amount.cast(MEASURE_TYPE)).otherwise(share)
 
 
-def total(amount: str) -> str:
+def total(amount: ColumnOrName) -> Column:
     """The exact sum of an amount, null when every value is."""
-    return f"cast(sum({amount}) AS {TOTAL_TYPE})"
+    return F.sum(amount).cast(TOTAL_TYPE)
 
 
-def totals(*columns: str) -> list[str]:
+def totals(*columns: str) -> list[Column]:
     """The `total` of each column, under the column's own name."""
-    return [f"{total(column)} AS {column}" for column in columns]
+    return [total(name).alias(name) for name in columns]
 
 
-def share_of(part: str, whole: str) -> str:
+def share_of(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """`part / whole` as a double, null unless the whole is positive."""
-    return f"if({whole} > 0, double({part}) / double({whole}), NULL)"
+    part, whole = as_column(part), as_column(whole)
+    return F.when(whole > 0, part.cast("double") / whole.cast("double"))

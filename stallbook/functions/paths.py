@@ -2,32 +2,39 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def base_name(path: str) -> str:
+from stallbook.functions.basics import ColumnOrName, as_column
+
+
+def base_name(path: ColumnOrName) -> Column:
     """The text after the last slash."""
-    return f"substring_index({path}, '/', -1)"
+    return F.substring_index(path, "/", -1)
 
 
-def partition_pairs(path: str) -> str:
+def partition_pairs(path: ColumnOrName) -> Column:
     """An array of (key, value) structs, in path order. A value ends at a second `=`."""
-    return f"""transform(
-        filter(split({path}, '/'), segment -> contains(segment, '=')),
-        segment -> struct(split_part(segment, '=', 1) AS key, split_part(segment, '=', 2) AS value)
-    )"""
+
+    def as_pair(segment: Column) -> Column:
+        parts = F.split(segment, "=")
+        return F.struct(parts[0].alias("key"), parts[1].alias("value"))
+
+    return F.transform(F.filter(F.split(path, "/"), lambda segment: segment.contains("=")), as_pair)
 
 
-def partition_items(path: str, item: str = "key") -> str:
-    """An array of just the keys or just the values, in path order."""
+def partition_items(pairs: ColumnOrName, item: str = "key") -> Column:
+    """An array of just the keys or just the values of `partition_pairs`."""
     if item not in ("key", "value"):
         raise ValueError(f"item must be 'key' or 'value', not {item!r}")
-    return f"{partition_pairs(path)}.{item}"
+    return as_column(pairs)[item]
 
 
-def partition_value(pairs: str, key: str) -> str:
+def partition_value(pairs: ColumnOrName, key: Column) -> Column:
     """The value of `key` among `partition_pairs`: the last if it repeats, null if it is absent."""
-    return f"try_element_at(filter({pairs}, pair -> pair.key = {key}), -1).value"
+    return F.try_element_at(F.filter(pairs, lambda pair: pair["key"] == key), F.lit(-1))["value"]
 
 
-def has_malformed_segment(path: str) -> str:
+def has_malformed_segment(path: ColumnOrName) -> Column:
     """True when some segment holds more than one `=`."""
-    return f"({path} RLIKE '=[^/]*=')"
+    return as_column(path).rlike("=[^/]*=")

@@ -5,56 +5,61 @@ None of these uses a lambda, so the stages that call them keep whole-stage code
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def tokens(text: str) -> str:
+from stallbook.functions.basics import ColumnOrName, as_column
+
+
+def tokens(text: ColumnOrName) -> Column:
     """Every token, empty ones included. Empty text has one token; null has no array."""
-    return rf"split({text}, r'\|', -1)"
+    return F.split(text, r"\|")
 
 
-def token_count(text: str) -> str:
+def token_count(text: ColumnOrName) -> Column:
     """The number of separators plus one; null for null."""
-    return f"array_size({tokens(text)})"
+    return F.array_size(tokens(text))
 
 
-def first_token(text: str) -> str:
+def first_token(text: ColumnOrName) -> Column:
     """The text before the first separator."""
-    return f"substring_index({text}, '|', 1)"
+    return F.substring_index(text, "|", 1)
 
 
-def last_token(text: str) -> str:
+def last_token(text: ColumnOrName) -> Column:
     """The text after the last separator."""
-    return f"substring_index({text}, '|', -1)"
+    return F.substring_index(text, "|", -1)
 
 
-def remaining_tokens(text: str) -> str:
+def remaining_tokens(text: ColumnOrName) -> Column:
     """The text after the first separator, empty if there is none."""
-    return rf"regexp_replace({text}, r'\A[^|]*\|?', '')"
+    return F.regexp_replace(text, r"\A[^|]*\|?", "")
 
 
-def named_tokens(text: str) -> str:
+def named_tokens(text: ColumnOrName) -> Column:
     """The distinct non-empty tokens; an empty array for null."""
-    filled = f"coalesce({text}, '')"
-    return f"array_remove(array_distinct({tokens(filled)}), '')"
+    return F.array_remove(F.array_distinct(tokens(F.coalesce(text, F.lit("")))), "")
 
 
-def listed_tokens(text: str) -> str:
+def listed_tokens(text: ColumnOrName) -> Column:
     """The tokens of a list in which a final separator closes the last token and opens none."""
-    return tokens(f"if(endswith({text}, '|'), left({text}, length({text}) - 1), {text})")
+    return tokens(F.regexp_replace(text, r"\|\z", ""))
 
 
-def key_tokens(text: str, width: int) -> str:
+def key_tokens(text: ColumnOrName, width: int) -> Column:
     """The `listed_tokens` as a key column holds them: cut to `width`, distinct and never null."""
-    surplus = rf"r'([^|]{{{width}}})[^|]+|\|\z'"
-    needs_trimming = f"octet_length({text}) > {width} OR endswith({text}, '|')"
-    trimmed = f"if({needs_trimming}, regexp_replace({text}, {surplus}, '$1'), coalesce({text}, ''))"
-    return f"array_distinct({tokens(trimmed)})"
+    text = as_column(text)
+    needs_trimming = (F.octet_length(text) > width) | text.endswith("|")
+    trimmed = F.regexp_replace(text, rf"([^|]{{{width}}})[^|]+|\|\z", "$1")
+    return F.array_distinct(tokens(F.coalesce(F.when(needs_trimming, trimmed), text, F.lit(""))))
 
 
-def format_path(text: str) -> str:
+def format_path(text: ColumnOrName) -> Column:
     """A breadcrumb for reading: `10|20` becomes `10 > 20`."""
-    return f"replace({text}, '|', ' > ')"
+    return F.replace(text, F.lit("|"), F.lit(" > "))
 
 
-def path_levels(text: str, depth: int) -> list[str]:
-    """The first `depth` tokens of a breadcrumb, one expression each, null past its end."""
-    return [f"get({tokens(text)}, {level})" for level in range(depth)]
+def path_levels(text: ColumnOrName, depth: int) -> list[Column]:
+    """The first `depth` tokens of a breadcrumb, one column each, null past its end."""
+    levels = tokens(text)
+    return [F.get(levels, level) for level in range(depth)]

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from stallbook.functions.basics import ColumnOrName
+
 _UNSPACED_SCRIPTS = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]"
 
 
-def plain_words(text: str) -> str:
+def plain_words(text: ColumnOrName) -> Column:
     """The text's words in lower case, with single spaces between them and no punctuation."""
-    return rf"trim(regexp_replace(lower({text}), r'[^\p{{L}}\p{{M}}\p{{N}}]+', ' '))"
+    return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}\p{N}]+", " "))
 
 
-def terms(text: str) -> str:
+def terms(text: ColumnOrName) -> Column:
     """The distinct words of a text, and its character pairs in scripts written without spaces."""
-    pairs = f"regexp_extract_all({text}, r'(?=({_UNSPACED_SCRIPTS}{{2}}))')"
-    return f"array_remove(array_union(split({plain_words(text)}, ' '), {pairs}), '')"
+    pairs = F.regexp_extract_all(text, F.lit(f"(?=({_UNSPACED_SCRIPTS}{{2}}))"))
+    return F.array_remove(F.array_union(F.split(plain_words(text), " "), pairs), "")

@@ -7,11 +7,13 @@ its own products' titles do not use it, and a commoner stem lies within one edit
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from stallbook.catalog import PRODUCT_KEY
-from stallbook.functions.sql import exprs
+from stallbook.functions.basics import descending
 from stallbook.functions.words import plain_words
+from stallbook.operators.joins import lookup
 from stallbook.operators.ranking import best_row_per_key
 from stallbook.scratch import save
 
@@ -21,81 +23,86 @@ SUFFIXES = ("official", "store", "shop", "ltd", "limited", "inc", "llc", "gmbh",
 # Without a title to vouch for the correction, a stem must be this long and this much rarer.
 MIN_LENGTH, MIN_RATIO = 5, 4
 
-_STEM = rf"regexp_replace({plain_words('brand')}, r'(?: (?:{'|'.join(SUFFIXES)}))+\z', '')"
-
 
 def brand_spellings(products: DataFrame) -> DataFrame:
     """One row per `brand` that holds a word, with the `unified_brand` that should replace it.
 
     The replacement is the commonest spelling of the brand's stem, or of that stem's correction.
     """
-    titled = products.select(*PRODUCT_KEY, "brand", "name").distinct()
-    stemmed = titled.selectExpr("brand", f"{_STEM} AS stem", f"{plain_words('name')} AS title")
-    opening = "substring_index(title, ' ', size(split(stem, ' ')))"
-    title_says = f"""CASE
-        WHEN contains(' ' || title || ' ', ' ' || stem || ' ') THEN stem
-        WHEN levenshtein(stem, {opening}, 2) > 0 THEN {opening}
-    END"""
-    usage = stemmed.groupBy(*exprs("brand", "stem", f"{title_says} AS title_says")).count()
-    usage = save(usage).where("stem != ''")
-
-    spellings = usage.groupBy(*exprs("stem AS right_stem", "trim(brand) AS unified_brand")).agg(
-        *exprs("sum(count) AS products")
+    usage, spelling = _usage(products), F.col("unified_brand")
+    spellings = usage.groupBy("stem", F.trim("brand").alias("unified_brand")).agg(
+        F.sum("count").alias("products")
     )
-    is_one_case = "unified_brand IN (lower(unified_brand), upper(unified_brand))"
-    preference = ["products DESC", "length(unified_brand)", is_one_case, "unified_brand"]
-    return (
+    is_one_case = spelling.isin(F.lower(spelling), F.upper(spelling))
+    preference = [F.desc("products"), F.length(spelling), is_one_case, spelling]
+    corrected = (
         usage.select("brand", "stem")
         .distinct()
         .join(_corrections(usage), "stem", "left")
-        .selectExpr("brand", "coalesce(correction, stem) AS right_stem")
-        .join(best_row_per_key(spellings, ["right_stem"], preference), "right_stem")
-        .select("brand", "unified_brand")
+        .select("brand", F.coalesce("correction", "stem").alias("stem"))
+    )
+    return lookup(corrected, best_row_per_key(spellings, ["stem"], preference), ["stem"]).select(
+        "brand", "unified_brand"
+    )
+
+
+def _usage(products: DataFrame) -> DataFrame:
+    """The `count` of products per `brand`, `stem` and the stem that their title says."""
+    stem, title, space = F.col("stem"), F.col("title"), F.lit(" ")
+    suffixes = rf"(?: (?:{'|'.join(SUFFIXES)}))+\z"
+    mentioned = F.concat(space, title, space).contains(F.concat(space, stem, space))
+    opening = F.array_join(F.slice(F.split(title, " "), 1, F.size(F.split(stem, " "))), " ")
+    title_says = F.when(mentioned, stem).when(F.levenshtein(stem, opening, 2) > 0, opening)
+    usage = (
+        products.select(*PRODUCT_KEY, "brand", "name")
+        .distinct()
+        .withColumn("stem", F.regexp_replace(plain_words("brand"), suffixes, ""))
+        .withColumn("title", plain_words("name"))
+        .groupBy("brand", stem, title_says.alias("title_says"))
+        .count()
     )
+    return save(usage).where(stem != "")
 
 
 def _corrections(usage: DataFrame) -> DataFrame:
     """The misspelt stems, each with its `correction`. Corrections do not chain."""
     stems = usage.groupBy("stem").agg(
-        *exprs("sum(count) AS products", "bool_or(title_says <=> stem) AS in_titles")
+        F.sum("count").alias("products"),
+        F.bool_or(F.equal_null("title_says", "stem")).alias("in_titles"),
     )
-    suspects = stems.where("NOT in_titles").selectExpr("stem", "products")
-    targets = stems.selectExpr("stem AS correction", "products AS support", "in_titles")
+    suspects = stems.where("NOT in_titles").select("stem", "products")
+    targets = stems.toDF("correction", "support", "in_titles")
     vouched_for = (
-        usage.selectExpr("stem", "title_says AS correction")
+        usage.select("stem", F.col("title_says").alias("correction"))
         .join(suspects, "stem")
         .join(targets.where("in_titles"), "correction")
-        .selectExpr("stem", "correction", "support", "true AS by_title")
+        .select("stem", "correction", "support", F.lit(True).alias("by_title"))
     )
     # Two stems share a pattern exactly if they are one edit apart. Only a pattern's commonest stem
     # can be the best correction, so it alone is kept and no pairs are compared.
-    commonest = best_row_per_key(
-        _with_edit_patterns(targets, "correction"), ["pattern"], ["support DESC", "correction"]
-    )
+    patterns = _with_edit_patterns(targets, "correction")
+    commonest = best_row_per_key(patterns, ["pattern"], [F.desc("support"), "correction"])
     outnumbered = (
-        _with_edit_patterns(suspects.where(f"length(stem) >= {MIN_LENGTH}"), "stem")
+        _with_edit_patterns(suspects.where(F.length("stem") >= MIN_LENGTH), "stem")
         .join(commonest, "pattern")
-        .where(f"support >= {MIN_RATIO} * products")
-        .selectExpr("stem", "correction", "support", "false")
+        .where(F.col("support") >= F.col("products") * MIN_RATIO)
+        .select("stem", "correction", "support", F.lit(False))
     )
-    order = ["by_title DESC", "support DESC", "correction"]
+    order = [*descending("by_title", "support"), "correction"]
     best = save(best_row_per_key(vouched_for.union(outnumbered), ["stem"], order))
-    misspelt = best.selectExpr("stem AS correction")
+    misspelt = best.select(F.col("stem").alias("correction"))
     return best.join(misspelt, "correction", "left_anti").select("stem", "correction")
 
 
 def _with_edit_patterns(rows: DataFrame, text: str) -> DataFrame:
     """One row per way to replace a character, insert one, or swap two neighbours in `text`."""
-    head, this, following = (
-        f"left({text}, place - 1)",
-        f"substr({text}, place, 1)",
-        f"substr({text}, place + 1, 1)",
-    )
-    swapped = f"'<' || least({this}, {following}) || greatest({this}, {following})"
-    patterns = f"""array(
-        {head} || '*' || substr({text}, place + 1),
-        {head} || '*' || substr({text}, place),
-        {head} || {swapped} || substr({text}, place + 2)
-    )"""
-    placed = rows.selectExpr("*", f"explode(sequence(1, length({text}) + 1)) AS place")
-    return placed.selectExpr(*rows.columns, f"explode({patterns}) AS pattern")
+    place, anything = F.col("place"), F.lit("*")
+
+    def spliced(middle: Column, removed: int) -> Column:
+        return F.concat(F.left(text, place - 1), middle, F.substr(text, place + removed))
+
+    neighbours = F.substring(text, place, 1), F.substring(text, place + 1, 1)
+    either_way = F.concat(F.lit("<"), F.least(*neighbours), F.greatest(*neighbours))
+    patterns = F.array(spliced(anything, 0), spliced(anything, 1), spliced(either_way, 2))
+    placed = rows.withColumn("place", F.explode(F.sequence(F.lit(1), F.length(text) + 1)))
+    return placed.select(*rows.columns, F.explode(patterns).alias("pattern"))

@@ -4,26 +4,23 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from stallbook.catalog import PRODUCT_KEY, ROOT_KEY, SALES_WEEKLY
-from stallbook.functions.sql import exprs
-from stallbook.reports.quality import CLAMPED_PRICE
+from stallbook.catalog import CLAMPED_PRICE, PRODUCT_KEY, ROOT_KEY, SALES_WEEKLY
 from stallbook.scratch import save
 
 
 def sales_rank_curve(sales: DataFrame) -> DataFrame:
     """Per root category, the least-squares line of log units on log rank."""
-    points = "ln(sales), ln(category_rank)"
+    points = F.ln("sales"), F.ln("category_rank")
     roots = sales.where("category_rank > 0 AND sales > 0").groupBy(*ROOT_KEY)
     lines = roots.agg(
-        *exprs(
-            "count(*) AS row_count",
-            f"regr_slope({points}) AS slope",
-            f"regr_intercept({points}) AS intercept",
-            f"if(min(sales) < max(sales), regr_r2({points}), NULL) AS r_squared",
-            "min(category_rank) < max(category_rank) AS is_determined",
-        )
+        F.count("*").alias("row_count"),
+        F.regr_slope(*points).alias("slope"),
+        F.regr_intercept(*points).alias("intercept"),
+        F.when(_varies("sales"), F.regr_r2(*points)).alias("r_squared"),
+        _varies("category_rank").alias("is_determined"),
     )
     return lines.where("is_determined").drop("is_determined")
 
@@ -34,22 +31,20 @@ def price_elasticity(sales: DataFrame) -> DataFrame:
     Measuring each product against its own means keeps differences between cheap and dear products
     out of the slope.
     """
-    points = "ln(sales), ln(price)"
-    priced = sales.where(f"sales > 0 AND price > 0 AND price < {CLAMPED_PRICE}")
+    points = F.ln("sales"), F.ln("price")
+    priced = sales.where("sales > 0 AND price > 0").where(F.col("price") < CLAMPED_PRICE)
     products = priced.groupBy(*PRODUCT_KEY).agg(
-        *exprs(
-            "count(*) AS rows",
-            f"regr_sxy({points}) AS sxy",
-            f"regr_sxx({points}) AS sxx",
-            "min(price) < max(price) AS was_repriced",
-        )
+        F.count("*").alias("rows"),
+        F.regr_sxy(*points).alias("sxy"),
+        F.regr_sxx(*points).alias("sxx"),
+        _varies("price").alias("was_repriced"),
     )
-    pooled = exprs(
-        "count(*) AS product_count",
-        "sum(rows) AS row_count",
-        "try_divide(sum(sxy), sum(sxx)) AS elasticity",
+    roots = products.where("was_repriced").groupBy(*ROOT_KEY)
+    return roots.agg(
+        F.count("*").alias("product_count"),
+        F.sum("rows").alias("row_count"),
+        F.try_divide(F.sum("sxy"), F.sum("sxx")).alias("elasticity"),
     )
-    return products.where("was_repriced").groupBy(*ROOT_KEY).agg(*pooled)
 
 
 def estimate_missing_sales(sales: DataFrame, holdout_from: date, min_rows: int = 20) -> DataFrame:
@@ -59,31 +54,40 @@ def estimate_missing_sales(sales: DataFrame, holdout_from: date, min_rows: int =
     whose group has fewer than `min_rows` uses its marketplace's line, or else that of its stock
     state. An estimate reads none of its row's measures, and stays within what training saw.
     """
-    ranked = sales.where("category_rank > 0").selectExpr(
-        "*", "is_available <=> 0 AS sold_out", "ln(category_rank) AS log_rank"
-    )
-    held_out = f"start_date >= DATE '{holdout_from.isoformat()}'"
+    log_units, log_rank = F.log1p("sales"), F.ln("category_rank")
+    held_out = F.col("start_date") >= holdout_from
+    sold_out = F.col("is_available").eqNullSafe(0)
+    ranked = sales.where("category_rank > 0").withColumn("sold_out", sold_out)
+
     group = ["sold_out", *ROOT_KEY]
-    slope = "coalesce(regr_slope(log1p(sales), log_rank), 0)"
-    line = f"""struct(
-        {slope} AS slope,
-        avg(log1p(sales)) - {slope} * avg(log_rank) AS intercept,
-        max(log1p(sales)) AS ceiling
-    )"""
-    lines = (
-        ranked.where(f"sales >= 0 AND NOT {held_out}")
+    slope = F.zeroifnull(F.regr_slope(log_units, log_rank))
+    fitted = F.struct(
+        slope.alias("slope"),
+        (F.avg(log_units) - slope * F.avg(log_rank)).alias("intercept"),
+        F.max(log_units).alias("ceiling"),
+    )
+    lines = save(
+        ranked.where((F.col("sales") >= 0) & ~held_out)
         .rollup(group)
-        .agg(*exprs(f"{line} AS line", "count(*) AS rows", "bit_count(grouping_id()) AS rolled_up"))
+        .agg(
+            fitted.alias("line"),
+            F.count("*").alias("rows"),
+            F.bit_count(F.grouping_id()).alias("rolled_up"),
+        )
+        .where((F.col("rows") >= min_rows) | F.isnull("marketplace"))
     )
-    lines = save(lines.where(f"rows >= {min_rows} OR marketplace IS NULL"))
 
-    wanted = ranked.where(f"sales IS NULL OR {held_out}")
+    wanted = ranked.where(F.isnull("sales") | held_out)
     choices = [f"line_{rolled_up}" for rolled_up in range(len(group))]
     for rolled_up, choice in enumerate(choices):
         key = group[: len(group) - rolled_up]
-        level = lines.where(f"rolled_up = {rolled_up}").selectExpr(*key, f"line AS {choice}")
-        wanted = wanted.join(level, key, "left")
-    log_units = "greatest(least(line.intercept + line.slope * log_rank, line.ceiling), 0)"
-    return wanted.selectExpr("*", f"coalesce({', '.join(choices)}) AS line").selectExpr(
-        *SALES_WEEKLY.key, "sales", f"expm1({log_units}) AS estimated_sales"
-    )
+        level = lines.where(F.col("rolled_up") == rolled_up)
+        wanted = wanted.join(level.select(*key, F.col("line").alias(choice)), key, "left")
+    line = F.coalesce(*choices)
+    predicted = F.least(line["intercept"] + line["slope"] * log_rank, line["ceiling"])
+    estimate = F.expm1(F.greatest(predicted, F.lit(0)))
+    return wanted.select(*SALES_WEEKLY.key, "sales", estimate.alias("estimated_sales"))
+
+
+def _varies(column: str) -> Column:
+    return F.min(column) < F.max(column)

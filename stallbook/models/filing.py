@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from stallbook.catalog import PRODUCT_KEY, ROOT_KEY
-from stallbook.functions.sql import exprs, over
 from stallbook.functions.words import terms
 from stallbook.scratch import save
 
 # A term that every title has. Its weight is the prior, which decides when no word is known.
-_ANY_TITLE = "''"
+_ANY_TITLE = ""
 
 
 def suggest_root_category(sales: DataFrame, new_from: date, smoothing: float = 2.0) -> DataFrame:
@@ -20,27 +20,22 @@ def suggest_root_category(sales: DataFrame, new_from: date, smoothing: float = 2
 
     Naive Bayes per marketplace, trained on the older products. A product goes by its first title.
     """
-    when_titled = "if(name != '', struct(start_date, end_date, year, week), NULL)"
+    when_titled = F.when(F.col("name") != "", F.struct("start_date", "end_date", "year", "week"))
     products = sales.groupBy(*PRODUCT_KEY).agg(
-        *exprs(
-            f"min_by(name, {when_titled}) AS name",
-            f"min(start_date) >= DATE '{new_from.isoformat()}' AS is_new",
-        )
+        F.min_by("name", when_titled).alias("name"),
+        (F.min("start_date") >= new_from).alias("is_new"),
     )
     titled = save(products.where("name IS NOT NULL"))
-    weights = term_weights(titled.where("NOT is_new"), smoothing)
-    new = titled.where("is_new")
-    clues = new.selectExpr(
-        *PRODUCT_KEY, f"explode(array_append({terms('name')}, {_ANY_TITLE})) AS term"
-    )
+    new = titled.where("is_new").drop("is_new")
     suggestions = (
-        clues.join(weights, ["marketplace", "term"])
+        new.withColumn("term", F.explode(F.array_append(terms("name"), _ANY_TITLE)))
+        .join(term_weights(titled.where("NOT is_new"), smoothing), ["marketplace", "term"])
         .groupBy(*PRODUCT_KEY, "root")
-        .agg(*exprs("sum(weight) AS score"))
+        .agg(F.sum("weight").alias("score"))
         .groupBy(*PRODUCT_KEY)
-        .agg(*exprs("min_by(root, struct(-score, root)) AS suggested_root_id"))
+        .agg(F.min_by("root", F.struct(-F.col("score"), "root")).alias("suggested_root_id"))
     )
-    return new.join(suggestions, list(PRODUCT_KEY)).drop("is_new")
+    return new.join(suggestions, list(PRODUCT_KEY))
 
 
 def term_weights(products: DataFrame, smoothing: float) -> DataFrame:
@@ -52,20 +47,19 @@ def term_weights(products: DataFrame, smoothing: float) -> DataFrame:
     many words that occur everywhere from drowning the few that tell. Weights are decimals, whose
     sums do not depend on the order of addition.
     """
-    priors = (
-        products.groupBy(*ROOT_KEY)
-        .count()
-        .selectExpr(*ROOT_KEY, f"count / sum(count) {over(['marketplace'])} AS prior")
-    )
-    seen = products.selectExpr(*ROOT_KEY, f"explode({terms('name')}) AS term")
-    same_term = over(["marketplace", "term"])
-    purity = f"max(count) {same_term} / sum(count) {same_term}"
+    count, same_term = F.col("count"), Window.partitionBy("marketplace", "term")
+    prior = count / F.sum(count).over(Window.partitionBy("marketplace"))
+    priors = products.groupBy(*ROOT_KEY).count().select(*ROOT_KEY, prior.alias("prior"))
+    purity = F.max(count).over(same_term) / F.sum(count).over(same_term)
     evidence = (
-        seen.groupBy(*ROOT_KEY, "term")
+        products.select(*ROOT_KEY, F.explode(terms("name")).alias("term"))
+        .groupBy(*ROOT_KEY, "term")
         .count()
         .join(priors, list(ROOT_KEY))
-        .selectExpr(*ROOT_KEY, "term", f"{purity} * log1p(count / ({smoothing} * prior)) AS weight")
+        .select(*ROOT_KEY, "term", purity * F.log1p(count / (smoothing * F.col("prior"))))
     )
-    return evidence.union(priors.selectExpr(*ROOT_KEY, _ANY_TITLE, "ln(prior)")).selectExpr(
-        "marketplace", "term", "root_category_id AS root", "cast(weight AS decimal(8,5)) AS weight"
+    return (
+        evidence.union(priors.select(*ROOT_KEY, F.lit(_ANY_TITLE), F.ln("prior")))
+        .toDF("marketplace", "root", "term", "weight")
+        .withColumn("weight", F.col("weight").cast("decimal(8,5)"))
     )

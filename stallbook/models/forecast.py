@@ -6,23 +6,13 @@ from collections.abc import Sequence
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from stallbook.catalog import PRODUCT_KEY
-from stallbook.functions.sql import exprs, over
-from stallbook.reports.products import days_away, product_days
+from stallbook.reports.products import days_away, last_four_weeks, product_history, product_weeks
 from stallbook.scratch import checkpoint
 
-# What explains next week's change in log units: the pull back to the product's usual and recent
-# levels, and the recovery from a week without any sales.
-_FEATURES = (
-    "1",
-    "if(units > 0, usual - units, 0)",
-    "if(units > 0, recent - units, 0)",
-    "if(units > 0, 0, 1)",
-    "if(units > 0, 0, usual)",
-)
-
 
 def forecast_weekly_sales(sales: DataFrame, target_date: date | None = None) -> DataFrame:
     """Units in the week from `target_date` for the products that reported the week before.
@@ -30,43 +20,53 @@ def forecast_weekly_sales(sales: DataFrame, target_date: date | None = None) ->
     One linear model is fitted over all products, on weeks before the target only. The target is
     by default the newest week, so that `actual_sales` shows how good the forecast is.
     """
-    target_date = target_date or sales.agg(*exprs("max(start_date)")).first()[0] or date.min
-    target = f"DATE '{target_date.isoformat()}'"
-    so_far = over(PRODUCT_KEY, ["day"])
-    four_weeks = over(PRODUCT_KEY, ["day"], "RANGE 21 PRECEDING")
-    weeks = product_days(sales).where("sales >= 0").selectExpr("*", "log1p(sales) AS units")
+    target = F.lit(target_date or sales.agg(F.max("start_date")).first()[0])
+    units, selling_level = F.col("units"), F.avg(F.nullifzero("units"))
+    weeks = product_weeks(sales).where("sales >= 0").withColumn("units", F.log1p("sales"))
     examples = checkpoint(
-        weeks.selectExpr(
+        weeks.select(
             *PRODUCT_KEY,
-            "date_add(start_date, 7) AS target_date",
-            "sales AS previous_sales",
-            f"{days_away('sales', 7)} AS actual_sales",
-            "units",
-            f"coalesce(avg(nullif(units, 0)) {so_far}, 0) AS usual",
-            f"coalesce(avg(nullif(units, 0)) {four_weeks}, 0) AS recent",
-            f"max(units) {so_far} AS peak",
+            F.date_add("start_date", 7).alias("target_date"),
+            F.col("sales").alias("previous_sales"),
+            days_away("sales", 7).alias("actual_sales"),
+            units,
+            F.zeroifnull(selling_level.over(product_history())).alias("usual"),
+            F.zeroifnull(selling_level.over(last_four_weeks())).alias("recent"),
+            F.max(units).over(product_history()).alias("peak"),
         )
     )
-    past = examples.where(f"target_date < {target} AND actual_sales IS NOT NULL")
-    weights = ridge_weights(past, _FEATURES, "log1p(actual_sales) - units")
-    change = " + ".join(f"{weight!r}D * {feature}" for weight, feature in zip(weights, _FEATURES))
-    return examples.where(f"target_date = {target}").selectExpr(
+    past = examples.where((F.col("target_date") < target) & F.isnotnull("actual_sales"))
+    features = _features()
+    weights = ridge_weights(past, features, F.log1p("actual_sales") - units)
+    predicted = units + sum(feature * weight for feature, weight in zip(features, weights))
+    forecast = F.expm1(F.least(F.greatest(predicted, F.lit(0)), F.col("peak") + 1))
+    return examples.where(F.col("target_date") == target).select(
         *PRODUCT_KEY,
         "target_date",
         "previous_sales",
         "actual_sales",
-        f"expm1(least(greatest(units + {change}, 0), peak + 1)) AS forecast_sales",
+        forecast.alias("forecast_sales"),
     )
 
 
 def ridge_weights(
-    rows: DataFrame, features: Sequence[str], outcome: str, penalty: float = 1.0
+    rows: DataFrame, features: Sequence[Column], outcome: Column, penalty: float = 1.0
 ) -> list[float]:
     """Ridge regression in one pass: Spark sums the products, and the small system is solved here.
 
     The penalty keeps the weights defined, and near 0, when there are few rows or none.
     """
-    columns = [*features, outcome]
-    products = (f"coalesce(sum(double({a}) * ({b})), 0)" for a in features for b in columns)
-    sums = np.array(rows.agg(*exprs(*products)).first()).reshape(len(features), -1)
+    products = (F.zeroifnull(F.sum(a * b)) for a in features for b in (*features, outcome))
+    sums = np.array(rows.agg(*products).first()).reshape(len(features), -1)
     return np.linalg.solve(sums[:, :-1] + penalty * np.eye(len(features)), sums[:, -1]).tolist()
+
+
+def _features() -> list[Column]:
+    """What explains next week's change in log units.
+
+    Units are pulled back to the product's usual and recent levels, or recover from a blank week.
+    """
+    units, usual, recent = F.col("units"), F.col("usual"), F.col("recent")
+    sold = (units > 0).cast("double")
+    blank = 1 - sold
+    return [F.lit(1.0), sold * (usual - units), sold * (recent - units), blank, blank * usual]

@@ -8,14 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.catalog import AUDIT_COLUMNS, TableSpec
+from stallbook.functions.basics import ColumnOrName, as_column
 from stallbook.functions.coercion import coerce, with_key_default
 
 
-def with_columns(rows: DataFrame, **sql: str) -> DataFrame:
-    """Add or replace columns, each given as SQL text."""
-    return rows.withColumns({name: F.expr(text) for name, text in sql.items()})
-
-
 def coerce_types(rows: DataFrame, spec: TableSpec, lenient: bool = True) -> DataFrame:
     """Turn the declared columns from text into their types; other columns pass through.
 
@@ -23,7 +19,7 @@ def coerce_types(rows: DataFrame, spec: TableSpec, lenient: bool = True) -> Data
     """
     typed = {field.name: coerce(field.name, field, lenient) for field in spec.fields}
     keyed = {name: with_key_default(typed[name], spec.field(name)) for name in spec.key}
-    return with_columns(rows, **(typed | keyed))
+    return rows.withColumns(typed | keyed)
 
 
 def apply_defaults(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -32,19 +28,19 @@ def apply_defaults(rows: DataFrame, spec: TableSpec) -> DataFrame:
     An explicit null outside the key stays null.
     """
     absent = {
-        field.name: f"cast({field.default or 'NULL'} AS {field.type})"
+        field.name: F.lit(field.default).cast(field.type)
         for field in spec.fields
         if field.name not in rows.columns
     }
     keyed = {name: with_key_default(absent.get(name, name), spec.field(name)) for name in spec.key}
-    return with_columns(rows, **(absent | keyed))
+    return rows.withColumns(absent | keyed)
 
 
-def stamp_audit(rows: DataFrame, load_time: str) -> DataFrame:
-    """Set both audit columns to `load_time`, which is a literal or a column."""
-    return with_columns(rows, **dict.fromkeys(AUDIT_COLUMNS, load_time))
+def stamp_audit(rows: DataFrame, load_time: ColumnOrName) -> DataFrame:
+    """Set both audit columns to `load_time`."""
+    return rows.withColumns(dict.fromkeys(AUDIT_COLUMNS, as_column(load_time)))
 
 
 def keep_originals(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Copy each column to `<column>_org`, ahead of a step that changes it."""
-    return with_columns(rows, **{f"{column}_org": column for column in columns})
+    return rows.withColumns({f"{name}_org": F.col(name) for name in columns})

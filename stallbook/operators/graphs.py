@@ -5,8 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from stallbook.functions.sql import exprs
 from stallbook.operators.joins import lookup
 from stallbook.scratch import checkpoint
 
@@ -18,20 +18,20 @@ def ancestors(nodes: DataFrame, scope: Sequence[str]) -> DataFrame:
     at a parent that is null or absent, and a loop lists each member once. `is_root` marks the
     ancestors whose parent is null. Each step doubles the distance covered.
     """
-    pair = [*scope, "node", "ancestor", "is_root"]
-    selves = nodes.selectExpr(*scope, "node", "node AS ancestor", "parent IS NULL AS is_root")
-    links = nodes.selectExpr(*scope, "node", "parent AS ancestor").where("node != ancestor")
+    pair, distance = [*scope, "node", "ancestor", "is_root"], F.col("distance")
+    selves = nodes.withColumns({"ancestor": F.col("node"), "is_root": F.isnull("parent")})
+    links = nodes.where("node != parent").withColumnRenamed("parent", "ancestor")
     parents = links.join(selves.drop("node"), [*scope, "ancestor"])
     reached = checkpoint(
-        selves.selectExpr(*pair, "0 AS distance").union(parents.selectExpr(*pair, "1"))
+        selves.select(*pair, F.lit(0).alias("distance")).union(parents.select(*pair, F.lit(1)))
     )
     horizon = 1
-    while not (farthest := reached.where(f"distance = {horizon}")).isEmpty():
-        onward = reached.where("distance > 0").withColumnRenamed("node", "via")
-        halfway = farthest.selectExpr(*scope, "node", "ancestor AS via")
-        beyond = halfway.join(onward, [*scope, "via"])
-        ways = reached.union(beyond.selectExpr(*pair, f"distance + {horizon}"))
-        reached = checkpoint(ways.groupBy(pair).agg(*exprs("min(distance) AS distance")))
+    while not (farthest := reached.where(distance == horizon)).isEmpty():
+        halfway = farthest.select(*scope, "node", F.col("ancestor").alias("via"))
+        onward = reached.where(distance > 0).withColumnRenamed("node", "via")
+        beyond = halfway.join(onward, [*scope, "via"]).select(*pair, distance + horizon)
+        shortest = reached.union(beyond).groupBy(pair).agg(F.min(distance).alias("distance"))
+        reached = checkpoint(shortest)
         horizon *= 2
     return reached
 
@@ -43,38 +43,43 @@ def connected_components(edges: DataFrame) -> DataFrame:
     MapReduce and Beyond" (2014), until only stars remain. The number of edges never grows, long
     chains shrink geometrically, and a hub's neighbours are never gathered in one task.
     """
-    downward = edges.selectExpr("greatest(a, b) AS node", "least(a, b) AS other")
-    edges = checkpoint(downward.distinct())
-    links = edges.where("node != other")
+    downward = edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other"))
+    downward = checkpoint(downward.distinct())
+    links = downward.where("node != other")
     while not _forms_stars(links):
         links = checkpoint(_small_star(_large_star(links)))
-    alone = edges.selectExpr("explode(array(node, other)) AS node").selectExpr("node", "node")
-    return links.union(alone).groupBy("node").agg(*exprs("min(other) AS component"))
+    alone = _both_ways(downward).select("node", "node")
+    return links.union(alone).groupBy("node").agg(F.min("other").alias("component"))
+
+
+def _reversed(links: DataFrame) -> DataFrame:
+    return links.select(F.col("other").alias("node"), F.col("node").alias("other"))
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
-    return links.selectExpr("stack(2, node, other, other, node) AS (node, other)")
+    return links.union(_reversed(links))
 
 
 def _with_least_neighbour(links: DataFrame, among: DataFrame) -> DataFrame:
-    least = among.groupBy("node").agg(*exprs("least(node, min(other)) AS least"))
+    least = among.groupBy("node").agg(F.least("node", F.min("other")).alias("least"))
     return lookup(links, least, ["node"])
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each node's greater neighbours at the least node of its neighbourhood."""
-    upward = links.selectExpr("other AS node", "node AS other")
-    pointed = _with_least_neighbour(upward, among=_both_ways(links))
-    return pointed.selectExpr("other AS node", "least AS other").distinct()
+    pointed = _with_least_neighbour(_reversed(links), among=_both_ways(links))
+    return pointed.select(F.col("other").alias("node"), F.col("least").alias("other")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Point each node and its lesser neighbours at the least of them."""
     pointed = _with_least_neighbour(links, among=links)
-    return pointed.selectExpr("if(other = least, node, other) AS node", "least AS other").distinct()
+    moved = F.when(F.col("other") == F.col("least"), F.col("node")).otherwise(F.col("other"))
+    return pointed.select(moved.alias("node"), F.col("least").alias("other")).distinct()
 
 
 def _forms_stars(links: DataFrame) -> bool:
     """In a star, a node with a lesser neighbour has no other neighbour."""
-    degrees = _both_ways(links).groupBy("node").agg(*exprs("count(*) AS n", "min(other) AS least"))
-    return degrees.where("least < node AND n > 1").isEmpty()
+    neighbours = _both_ways(links).groupBy("node")
+    degrees = neighbours.agg(F.count("*").alias("degree"), F.min("other").alias("least"))
+    return degrees.where("least < node AND degree > 1").isEmpty()

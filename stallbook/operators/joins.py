@@ -4,21 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
-
-from stallbook.functions.sql import over
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join `rows` to a table that was itself just grouped by `key`, which has one type in both.
+    """Join `rows` to a `table` that is unique on `key`, in a way that lets Spark split hot keys.
 
-    Adaptive execution splits a hot key only when both sides of a join come straight from a
-    shuffle, and a table grouped by the key is not shuffled again. Joining on a hash of the key as
-    well restores that shuffle, at the cost of moving the smaller side once more. Spark still
-    broadcasts the table when it measures it to be small.
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle and nothing
+    later relies on the join's partitioning. A table that was just grouped by the key breaks the
+    first condition, and grouping the result by it breaks the second. Joining on a hash of the key
+    as well meets both. Spark still broadcasts the table when it measures it to be small. The key
+    must have the same types on both sides.
     """
-    digest = f"xxhash64({', '.join(key)}) AS _digest"
-    left, right = rows.selectExpr("*", digest), table.selectExpr("*", digest)
+    digest = F.xxhash64(*key)
+    left, right = rows.withColumn("_digest", digest), table.withColumn("_digest", digest)
     return left.join(right, ["_digest", *key], how).drop("_digest")
 
 
@@ -29,11 +29,13 @@ def as_of_join(rows: DataFrame, history: DataFrame, key: Sequence[str], time: st
     merged into one timeline per key, so no row is paired with the versions that it skips.
     """
     added = [name for name in history.columns if name not in (*key, time)]
-    versions = history.selectExpr(*key, time, f"struct({', '.join(added)}) AS _version")
-    timeline = rows.unionByName(versions, allowMissingColumns=True)
-    so_far = over(key, [time, "_version IS NULL"], "ROWS UNBOUNDED PRECEDING")
+    versions = history.select(*key, time, F.struct(*added).alias("_version"))
+    is_row = F.isnull("_version")
+    timeline = Window.partitionBy(*key).orderBy(time, is_row)
+    so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        timeline.selectExpr("*", f"last(_version, true) {so_far} AS _current")
-        .where("_version IS NULL")
-        .selectExpr(*rows.columns, "_current.*")
+        rows.unionByName(versions, allowMissingColumns=True)
+        .withColumn("_current", F.last("_version", ignorenulls=True).over(so_far))
+        .where(is_row)
+        .select(*rows.columns, "_current.*")
     )

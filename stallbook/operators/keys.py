@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from stallbook.functions.sql import all_filled, exprs
+from stallbook.functions.basics import all_filled
 from stallbook.operators.ranking import best_row_per_key
 
 
@@ -29,18 +30,17 @@ def changed_rows(
     Both sides must be unique on `key`. An update takes every column from `rows`, nulls included,
     except those in `preserve`. Rows that would change nothing are left out.
     """
-    overwritten = ", ".join(name for name in rows.columns if name not in (*key, *preserve))
-    before = stored.selectExpr(
-        *key,
-        "true AS _found",
-        f"struct({overwritten}) AS _stored",
-        *(f"{name} AS _stored_{name}" for name in preserve),
-    )
-    kept = {name: f"if(_found, _stored_{name}, {name}) AS {name}" for name in preserve}
+    overwritten = F.struct(*(name for name in rows.columns if name not in (*key, *preserve)))
+    before = F.struct(overwritten.alias("_overwritten"), *preserve).alias("_before")
+    is_update = F.isnotnull("_before")
+    kept = {
+        name: F.when(is_update, F.col("_before")[name]).otherwise(F.col(name)) for name in preserve
+    }
     return (
-        rows.join(before, list(key), "left")
-        .where(f"NOT _stored <=> struct({overwritten})")
-        .selectExpr(*(kept.get(name, name) for name in rows.columns), "_found IS TRUE AS is_update")
+        rows.join(stored.select(*key, before), list(key), "left")
+        .where(~F.equal_null("_before._overwritten", overwritten))
+        .withColumns(kept)
+        .select(*rows.columns, is_update.alias("is_update"))
     )
 
 
@@ -54,7 +54,7 @@ def check_primary_key(
     versions = rows.groupBy(*key, *values).count()
     return (
         versions.groupBy(*key)
-        .agg(*exprs("sum(count) AS row_count", "count(*) AS version_count"))
-        .selectExpr("*", f"NOT {all_filled(key)} AS has_null_key")
+        .agg(F.sum("count").alias("row_count"), F.count("*").alias("version_count"))
+        .withColumn("has_null_key", ~all_filled(key))
         .where("row_count > 1 OR has_null_key")
     )

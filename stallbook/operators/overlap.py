@@ -5,8 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from stallbook.functions.sql import exprs
 from stallbook.operators.joins import lookup
 
 
@@ -14,32 +14,34 @@ def shared_items(holdings: DataFrame, scope: Sequence[str], block_size: int = 25
     """How many items each two owners share: `owner_a` < `owner_b` and `shared`, at least 1.
 
     `holdings` has distinct rows of `scope`, `owner` and `item`. Only pairs that belong in the
-    result are ever formed. The owners of a crowded item are hashed into blocks of about
-    `block_size`, and each pair of blocks is a tile of its own, so no task holds a whole item and
-    the counts are combined before they are shuffled.
+    result are ever formed, but the result itself grows with the square of an item's owners. Those
+    of a crowded item are hashed into blocks of about `block_size`, and each pair of blocks is a
+    tile of its own, so no task holds a whole item and counts are combined before they are shuffled.
     """
-    item = [*scope, "item"]
-    sizes = holdings.groupBy(item).agg(*exprs("count(*) AS owners")).where("owners > 1")
-    blocked = lookup(holdings, sizes, item).selectExpr(
-        "*", f"ceil(owners / {block_size}) AS blocks", "pmod(xxhash64(owner), blocks) AS block"
-    )
-    placed = blocked.selectExpr("*", "explode(sequence(0L, blocks - 1)) AS facing").selectExpr(
-        *item, "owner", "block", "least(block, facing) AS low", "greatest(block, facing) AS high"
+    item, owner, block = [*scope, "item"], F.col("owner"), F.col("block")
+    sizes = holdings.groupBy(item).count().where("count > 1")
+    blocks = F.ceil(F.col("count") / block_size)
+    placed = (
+        lookup(holdings, sizes, item)
+        .withColumn("block", F.pmod(F.xxhash64(owner), blocks))
+        .withColumn("facing", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .withColumns({"low": F.least(block, "facing"), "high": F.greatest(block, "facing")})
     )
     # Tiles are small to ship but slow to expand, so a fixed count stops Spark from merging them.
     tasks = int(holdings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tile = [*item, "low", "high"]
-    sides = exprs(
-        "collect_list(if(block = low, owner, NULL)) AS rows",
-        "collect_list(if(block = high, owner, NULL)) AS columns",
-    )
-    return (
+    tiles = (
         placed.repartition(tasks, *tile)
         .groupBy(tile)
-        .agg(*sides)
-        .selectExpr(*scope, "low = high AS on_diagonal", "columns", "explode(rows) AS x")
-        .selectExpr(*scope, "on_diagonal", "x", "explode(columns) AS y")
-        .where("x < y OR NOT on_diagonal")
-        .groupBy(*exprs(*scope, "least(x, y) AS owner_a", "greatest(x, y) AS owner_b"))
-        .agg(*exprs("count(*) AS shared"))
+        .agg(
+            F.collect_list(F.when(block == F.col("low"), owner)).alias("rows"),
+            F.collect_list(F.when(block == F.col("high"), owner)).alias("columns"),
+        )
+    )
+    return (
+        tiles.withColumn("x", F.explode("rows"))
+        .withColumn("y", F.explode("columns"))
+        .where("x < y OR low != high")
+        .groupBy(*scope, F.least("x", "y").alias("owner_a"), F.greatest("x", "y").alias("owner_b"))
+        .agg(F.count("*").alias("shared"))
     )

@@ -4,53 +4,57 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from stallbook.functions.sql import exprs, over
+from stallbook.functions.basics import ColumnOrName
 from stallbook.scratch import checkpoint
 
+Order = Sequence[ColumnOrName]
+
 
 def top_per_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], size: int, name: str = "place"
+    rows: DataFrame, key: Sequence[str], order: Order, size: int, name: str = "place"
 ) -> DataFrame:
     """The first `size` rows of each key by `order`, numbered from 1 in column `name`.
 
     Spark applies the limit on both sides of the shuffle, so a hot key sends only `size` rows per
     input partition.
     """
-    numbered = rows.selectExpr("*", f"row_number() {over(key, order)} AS {name}")
-    return numbered.where(f"{name} <= {size}")
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.withColumn(name, place).where(F.col(name) <= size)
 
 
-def best_row_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+def best_row_per_key(rows: DataFrame, key: Sequence[str], order: Order) -> DataFrame:
     """The first row of each key by `order`, as a whole: its nulls are not filled from others."""
     return top_per_key(rows, key, order, 1, "_place").drop("_place")
 
 
 def running_total(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], weight: str, bucket: str
+    rows: DataFrame, group: Sequence[str], order: Order, weight: Column, bucket: Column
 ) -> DataFrame:
     """Add `weight_before`, the weight of the group's earlier rows, and `group_weight`.
 
     `bucket` cuts a group into stretches and must never decrease along `order`. Each stretch is
     summed on its own, and only the stretch totals of a group meet in one task.
     """
-    stretch = [*group, "_bucket"]
-    bucketed = rows.selectExpr("*", f"{bucket} AS _bucket", f"{weight} AS _weight")
+    stretch, bucketed = [*group, "_bucket"], rows.withColumn("_bucket", bucket)
+    whole_group, subtotal = Window.partitionBy(*group), F.col("_subtotal")
     offsets = (
-        bucketed.groupBy(*stretch)
-        .agg(*exprs("sum(_weight) AS _subtotal"))
-        .selectExpr(
+        bucketed.groupBy(stretch)
+        .agg(F.sum(weight).alias("_subtotal"))
+        .select(
             *stretch,
-            f"sum(_subtotal) {over(group, ['_bucket'])} - _subtotal AS _offset",
-            f"sum(_subtotal) {over(group)} AS group_weight",
+            (F.sum(subtotal).over(whole_group.orderBy("_bucket")) - subtotal).alias("_offset"),
+            F.sum(subtotal).over(whole_group).alias("group_weight"),
         )
     )
-    within = over(stretch, order, "ROWS UNBOUNDED PRECEDING")
+    within = Window.partitionBy(stretch).orderBy(*order)
+    so_far = F.sum(weight).over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (
         bucketed.join(offsets, stretch)
-        .selectExpr("*", f"_offset + sum(_weight) {within} - _weight AS weight_before")
-        .drop("_bucket", "_weight", "_offset")
+        .withColumn("weight_before", F.col("_offset") + so_far - weight)
+        .drop("_bucket", "_offset")
     )
 
 
@@ -61,10 +65,9 @@ def number_rows(
 
     The range boundaries come from a sample, so they are pinned before they are used twice.
     """
-    ranged = rows.repartitionByRange(*group, *order)
-    pinned = checkpoint(ranged.selectExpr("*", "spark_partition_id() AS _range"))
-    counted = running_total(pinned, group, order, weight="1", bucket="_range")
-    return counted.selectExpr(*rows.columns, f"weight_before + 1 AS {name}")
+    ranged = rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
+    counted = running_total(checkpoint(ranged), group, order, F.lit(1), bucket=F.col("_range"))
+    return counted.select(*rows.columns, (F.col("weight_before") + 1).alias(name))
 
 
 def cumulative_counts(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
@@ -73,14 +76,15 @@ def cumulative_counts(rows: DataFrame, group: Sequence[str], value: str) -> Data
     `rows_so_far` counts the group's rows up to this value and `group_rows` all of them. Only
     distinct rows are sorted, so select just the columns that are needed.
     """
-    histogram = rows.groupBy(*rows.columns).count()
-    return histogram.selectExpr(
-        "*",
-        f"sum(count) {over(group, [value])} AS rows_so_far",
-        f"sum(count) {over(group)} AS group_rows",
-    )
+    whole_group = Window.partitionBy(*group)
+    running = {
+        "rows_so_far": F.sum("count").over(whole_group.orderBy(value)),
+        "group_rows": F.sum("count").over(whole_group),
+    }
+    return rows.groupBy(*rows.columns).count().withColumns(running)
 
 
-def exact_quantile(value: str, percent: int) -> str:
+def exact_quantile(value: str, percent: int) -> Column:
     """An aggregate over `cumulative_counts`: the least value that covers `percent` of the rows."""
-    return f"min(if(rows_so_far * 100 >= group_rows * {percent}, {value}, NULL))"
+    covers = F.col("rows_so_far") * 100 >= F.col("group_rows") * percent
+    return F.min(F.when(covers, F.col(value)))

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 SLICE_COUNT = 1024
 
 
-def slice_of(column: str, slice_count: int = SLICE_COUNT) -> str:
+def slice_of(column: str, slice_count: int = SLICE_COUNT) -> Column:
     """The slice of a text value. MD5 keeps it the same in every Spark version and other engines."""
-    return f"int(bigint(conv(left(md5({column}), 8), 16, 10)) % {slice_count})"
+    leading_bits = F.conv(F.substring(F.md5(column), 1, 8), 16, 10).cast("bigint")
+    return (leading_bits % slice_count).cast("int")
 
 
 def scan_key_slice(
@@ -21,4 +23,4 @@ def scan_key_slice(
     wanted = sorted(set(slices))
     if not wanted or wanted[0] < 0 or wanted[-1] >= slice_count:
         raise ValueError(f"give at least one slice, each from 0 to {slice_count - 1}")
-    return rows.where(f"{slice_of(column, slice_count)} IN ({', '.join(map(str, wanted))})")
+    return rows.where(slice_of(column, slice_count).isin(wanted))

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from stallbook.catalog import PRODUCT_DIM
+from pyspark.sql import functions as F
+
+from stallbook.catalog import CLEANED, PRODUCT_DIM
 from stallbook.models.brands import brand_spellings
-from stallbook.operators.columns import with_columns
 from stallbook.operators.joins import lookup
-from stallbook.plans.marts import CLEANED
 from stallbook.sinks.writes import upsert
 from stallbook.warehouse import Warehouse
 
@@ -15,9 +15,7 @@ def unify_brands(warehouse: Warehouse) -> int:
     """Give each brand one spelling and mark every row as cleaned; returns the rows changed."""
     table = warehouse.table(PRODUCT_DIM)
     products = table.read()
-    cleaned = with_columns(
-        lookup(products, brand_spellings(products), ["brand"], "left"),
-        brand="coalesce(unified_brand, brand)",
-        data_type=str(CLEANED),
+    cleaned = lookup(products, brand_spellings(products), ["brand"], "left").withColumns(
+        {"brand": F.coalesce("unified_brand", "brand"), "data_type": F.lit(CLEANED)}
     )
     return upsert(table, cleaned, partitions=table.partitions())

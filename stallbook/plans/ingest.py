@@ -13,11 +13,12 @@ from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stallbook import storage
 from stallbook.catalog import FEEDS, LOAD_LEDGER, QUARANTINE, TableSpec, rejects_of
-from stallbook.functions.sql import exprs, first_label, text_array, text_literal, time_literal
-from stallbook.operators.columns import stamp_audit, with_columns
+from stallbook.functions.basics import first_label, wall_clock
+from stallbook.operators.columns import stamp_audit
 from stallbook.plans.ledger import pending_files, record_loads
 from stallbook.plans.loading import STANDARD, LoadRules, Stored, load_table
 from stallbook.plans.validation import failure_reason, validate_headers, validation_gate
@@ -51,8 +52,8 @@ class Triage:
 
     def admitted(self, feeds: Sequence[TableSpec]) -> DataFrame:
         """The files that the given feeds load."""
-        names = text_array(feed.name for feed in feeds)
-        return self.files.where(f"outcome = 'loaded' AND array_contains({names}, table_name)")
+        in_feeds = F.col("table_name").isin([feed.name for feed in feeds])
+        return self.files.where(in_feeds & (F.col("outcome") == "loaded"))
 
 
 @dataclass(frozen=True)
@@ -67,18 +68,20 @@ class IngestReport:
 
     def by_feed(self) -> DataFrame:
         """`validation_gate`, with the files that each feed loaded or skipped and its new rows."""
-        added = ", ".join(
-            f"{text_literal(name)}, {sum(batch.rows_added for batch in batches)}L"
+        outcome, feed = F.col("outcome"), F.col("table_name")
+        outcomes = self.triage.files.groupBy(feed).agg(
+            F.count_if(outcome == "loaded").alias("loaded_files"),
+            F.count_if(outcome == "skipped").alias("skipped_files"),
+        )
+        added = (
+            F.when(feed == name, sum(batch.rows_added for batch in batches))
             for name, batches in self.stored.items()
         )
-        counts = (f"count_if(outcome = '{name}') AS {name}" for name in ("loaded", "skipped"))
-        outcomes = self.triage.files.groupBy("table_name").agg(*exprs(*counts))
-        gate = validation_gate(self.feeds, self.manifest, self.ledger_before, self.triage.files)
-        return gate.join(outcomes, "table_name", "left").selectExpr(
-            *gate.columns,
-            "coalesce(loaded, 0) AS loaded_files",
-            "coalesce(skipped, 0) AS skipped_files",
-            f"map({added})[table_name] AS rows_added",
+        return (
+            validation_gate(self.feeds, self.manifest, self.ledger_before, self.triage.files)
+            .join(outcomes, "table_name", "left")
+            .fillna(0)
+            .withColumn("rows_added", F.coalesce(*added).cast("bigint"))
         )
 
     def by_file(self) -> DataFrame:
@@ -89,29 +92,30 @@ class IngestReport:
         outcomes = self.triage.files.select("path", "table_name", "outcome")
         if tallies:
             outcomes = outcomes.join(reduce(DataFrame.union, tallies), "path", "left")
-        counts = (
-            f"if(outcome = 'loaded', coalesce({name if tallies else 'NULL'}, 0L), NULL) AS {name}"
+        is_loaded = F.col("outcome") == "loaded"
+        counts = {
+            name: F.when(is_loaded, F.zeroifnull(name) if tallies else 0).cast("bigint")
             for name in _RECORD_COUNTS
-        )
-        return outcomes.selectExpr("path", "table_name", "outcome", *counts)
+        }
+        return outcomes.withColumns(counts)
 
 
 def triage_files(pending: DataFrame, landing: str, rules: LoadRules = STANDARD) -> Triage:
     """Validate pending files and decide the outcome of each, before anything is loaded."""
-    usable = "sound_path" if rules.allow_bare_files else "loadable"
+    passed, usable = F.col("passed"), F.col("sound_path" if rules.allow_bare_files else "loadable")
     checked = checkpoint(validate_headers(pending, landing))
-    counts = exprs("count_if(NOT passed) AS failed", f"count_if(passed AND {usable}) AS usable")
+    counts = F.count_if(~passed).alias("failed"), F.count_if(passed & usable).alias("usable")
     feeds = checked.groupBy("table_name").agg(*counts).collect()
     blocked = tuple(feed.table_name for feed in feeds if feed.failed and not rules.quarantine)
     for name in blocked:
         log.warning("%s is blocked: a pending file has a bad header", name)
     obstacles = {
-        "blocked": f"array_contains({text_array(blocked)}, table_name)",
-        "quarantined": "NOT passed",
-        "skipped": f"NOT {usable}",
+        "blocked": F.col("table_name").isin(list(blocked)),
+        "quarantined": ~passed,
+        "skipped": ~usable,
     }
     return Triage(
-        files=with_columns(checked, outcome=first_label(obstacles, otherwise="loaded")),
+        files=checked.withColumn("outcome", first_label(obstacles, otherwise="loaded")),
         blocked=blocked,
         to_load={feed.table_name: feed.usable for feed in feeds if feed.table_name not in blocked},
     )
@@ -128,7 +132,7 @@ def plan_run(
     ledger = warehouse.table(LOAD_LEDGER).read()
     manifest = discover_files(warehouse.spark, landing, feeds)
     pending = pending_files(manifest, ledger, rules.match_folder)
-    timed = pending.selectExpr("*", f"{time_literal(run_at)} AS loaded_at")
+    timed = pending.withColumn("loaded_at", wall_clock(run_at))
     nothing = {feed.name: () for feed in feeds}
     return IngestReport(feeds, manifest, ledger, triage_files(timed, landing, rules), nothing)
 
@@ -174,7 +178,7 @@ def quarantine_files(warehouse: Warehouse, landing: str, files: DataFrame) -> No
     The landing folder is left as it is, so a file that is mended there loads in the next run.
     """
     table = warehouse.table(QUARANTINE)
-    failing = with_columns(files.where("outcome = 'quarantined'"), reason=failure_reason())
+    failing = files.where("outcome = 'quarantined'").withColumn("reason", failure_reason())
     new = failing.join(table.read(), list(QUARANTINE.key), "left_anti")
     source = storage.qualify(warehouse.spark, landing)
     copy = partial(file_tasks.copy_files, source, f"{warehouse.location}/{QUARANTINE_FOLDER}")

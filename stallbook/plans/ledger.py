@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from stallbook.catalog import LOAD_LEDGER, TableSpec
+from stallbook.catalog import LOAD_LEDGER, Field, TableSpec
 from stallbook.functions.coercion import coerce
 from stallbook.functions.paths import partition_value
-from stallbook.functions.sql import text_literal
 from stallbook.operators.columns import stamp_audit
 from stallbook.operators.joins import lookup
 from stallbook.sinks.tables import Table
@@ -18,24 +18,24 @@ from stallbook.sinks.writes import append_new_keys
 
 def scan_ledger(ledger: DataFrame, feeds: Sequence[TableSpec]) -> DataFrame:
     """The ledger's entries for the given feeds."""
-    return ledger.where(f"table_name IN ({', '.join(text_literal(feed.name) for feed in feeds)})")
+    return ledger.where(F.col("table_name").isin([feed.name for feed in feeds]))
 
 
 def ledger_partition_values(files: DataFrame) -> DataFrame:
     """Add `ledger_key`: each file's table, folder values or their stand-ins, and base name."""
-    parts = []
-    for field in LOAD_LEDGER.fields:
+
+    def key_value(field: Field) -> Column:
         if field.default is None:
-            parts.append(field.name)
-        else:
-            written = partition_value("path_pairs", text_literal(field.name))
-            parts.append(f"coalesce({coerce(written, field)}, {field.default}) AS {field.name}")
-    return files.selectExpr("*", f"struct({', '.join(parts)}) AS ledger_key")
+            return F.col(field.name)
+        written = partition_value("path_pairs", F.lit(field.name))
+        return F.coalesce(coerce(written, field), F.lit(field.default)).alias(field.name)
+
+    return files.withColumn("ledger_key", F.struct(*map(key_value, LOAD_LEDGER.fields)))
 
 
 def ledger_entries(files: DataFrame) -> DataFrame:
     """The ledger row of each file, stamped with the file's `loaded_at`. Files may share a key."""
-    keyed = ledger_partition_values(files).selectExpr("ledger_key.*", "loaded_at")
+    keyed = ledger_partition_values(files).select("ledger_key.*", "loaded_at")
     return stamp_audit(keyed, "loaded_at").drop("loaded_at")
 
 
@@ -48,7 +48,7 @@ def pending_files(files: DataFrame, ledger: DataFrame, match_folder: bool = Fals
     if not match_folder:
         name = ["table_name", "file_name"]
         return lookup(files, ledger.select(name).distinct(), name, "left_anti")
-    recorded = ledger.selectExpr(f"struct({', '.join(LOAD_LEDGER.key)}) AS ledger_key")
+    recorded = ledger.select(F.struct(*LOAD_LEDGER.key).alias("ledger_key"))
     keyed = ledger_partition_values(files)
     return keyed.join(recorded, "ledger_key", "left_anti").drop("ledger_key")
 

@@ -7,10 +7,11 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from stallbook.catalog import TableSpec, rejects_of
+from stallbook.functions.basics import first_label
 from stallbook.functions.coercion import has_key_default
-from stallbook.functions.sql import exprs
 from stallbook.operators.columns import coerce_types, stamp_audit
 from stallbook.operators.keys import new_keys
 from stallbook.scratch import checkpoint, staged
@@ -111,7 +112,10 @@ def store_records(
     """
     table = warehouse.table(feed)
     seen = Observation()
-    metrics = exprs("count(reason) AS rejected", f"collect_set({table.partition_name}) AS touched")
+    metrics = (
+        F.count("reason").alias("rejected"),
+        F.collect_set(table.partition_name).alias("touched"),
+    )
     with staged(_typed(records, files, feed, rules).observe(seen, *metrics)) as typed:
         stored = table.read(seen.get["touched"])
         fresh = new_keys(typed.where("reason IS NULL"), stored, feed.key, _RECORD_ORDER)
@@ -144,32 +148,24 @@ def _typed(records: DataFrame, files: DataFrame, feed: TableSpec, rules: LoadRul
         carry=["loaded_at"],
         file_count=rules.files_per_batch,
     )
+    dates = (name for name in feed.key if not has_key_default(feed.field(name)))
     return (
         coerce_types(text, feed, rules.lenient)
-        .selectExpr("*", f"{_rejection_reason(feed)} AS reason")
-        .selectExpr("* EXCEPT (fields)", "if(reason IS NULL, NULL, fields) AS fields")
+        .withColumn("reason", first_label({f"no valid {name}": F.isnull(name) for name in dates}))
+        .withColumn("fields", F.when(F.isnotnull("reason"), F.col("fields")))
     )
 
 
-def _rejection_reason(feed: TableSpec) -> str:
-    dates = [name for name in feed.key if not has_key_default(feed.field(name))]
-    reasons = [f"if({name} IS NULL, 'no valid {name}', NULL)" for name in dates]
-    return f"coalesce({', '.join([*reasons, 'string(NULL)'])})"
-
-
 def _keep_rejects(warehouse: Warehouse, feed: TableSpec, typed: DataFrame) -> None:
     rejects = number_records(typed.where("reason IS NOT NULL"), record_shifts(typed))
     append_new_keys(warehouse.table(rejects_of(feed)), stamp_audit(rejects, "loaded_at"))
 
 
 def _count_records(typed: DataFrame, fresh: DataFrame) -> DataFrame:
-    events = typed.selectExpr("path", "if(reason IS NULL, 'typed', 'rejected') AS event").union(
-        fresh.selectExpr("path", "'added'")
-    )
-    counts = exprs(
-        "count_if(event != 'added') AS records",
-        "count_if(event = 'rejected') AS rejected",
-        "count_if(event = 'typed') - count_if(event = 'added') AS duplicates",
-        "count_if(event = 'added') AS added",
+    records = typed.groupBy("path").agg(
+        F.count("*").alias("records"), F.count("reason").alias("rejected")
     )
-    return checkpoint(events.groupBy("path").agg(*counts))
+    added = fresh.groupBy("path").agg(F.count("*").alias("added"))
+    duplicates = F.col("records") - F.col("rejected") - F.col("added")
+    counts = records.join(added, "path", "left").fillna(0)
+    return checkpoint(counts.select(*records.columns, duplicates.alias("duplicates"), "added"))

@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from stallbook.catalog import (
     AUDIT_COLUMNS,
-    CATEGORY_LEVELS,
-    MEASURE_TYPE,
+    BREADCRUMB,
+    CATEGORY_IDS,
     MEASURES,
     PRODUCT_DIM,
     PRODUCT_KEY,
     SELLER_ID,
+    UNCLEANED,
     WEEKLY_FACT,
 )
+from stallbook.functions.basics import descending
 from stallbook.functions.coercion import to_number
 from stallbook.functions.money import allocate_equally
-from stallbook.functions.sql import exprs, over
 from stallbook.functions.tokens import (
     first_token,
     format_path,
@@ -25,86 +27,95 @@ from stallbook.functions.tokens import (
     path_levels,
     token_count,
 )
-from stallbook.operators.columns import keep_originals, with_columns
+from stallbook.operators.columns import keep_originals
 from stallbook.operators.ranking import best_row_per_key
 from stallbook.sinks.tables import Table
 from stallbook.sinks.writes import upsert
 from stallbook.warehouse import Warehouse
 
-BREADCRUMB = "breadcrumb_path_category_ids"
-
-# A product is described by the first of its rows in this order. The three texts decide, which
+# A product is described by its greatest row in these columns. The three texts decide, which
 # favours filled values over the newest ones; the rest of the key only breaks ties.
-PRODUCT_CHOICE = tuple(
-    f"{column} DESC NULLS LAST"
-    for column in (BREADCRUMB, "seller_id_mode", "image_url")
-    + ("start_date", "end_date", "year", "week")
-)
+CHOICE = (BREADCRUMB, "seller_id_mode", "image_url", "start_date", "end_date", "year", "week")
+
+
+def seller_count() -> Column:
+    """How many featured sellers a sales row lists.
+
+    Empty and repeated tokens count although they get no row of their own, so their shares are
+    lost; `reports.quality.allocation_reconciliation` shows how much.
+    """
+    return token_count("seller_id_mode")
 
-# Empty and repeated tokens count here although they get no row of their own, so their shares are
-# lost; `reports.quality.allocation_reconciliation` shows how much.
-SELLER_COUNT = token_count("seller_id_mode")
-STORED_SELLERS = key_tokens("seller_id_mode", SELLER_ID.width)
 
-UNCLEANED, CLEANED = 0, 1
+def stored_sellers() -> Column:
+    """A sales row's featured sellers as a key holds them: distinct, cut, and '' when unknown."""
+    return key_tokens("seller_id_mode", SELLER_ID.width)
 
 
 def explode_sellers(sales: DataFrame, keyed: bool = True) -> DataFrame:
     """One row per featured seller, as `seller_id`; every input row gives at least one.
 
-    For a `keyed` table sellers are distinct, cut to their width and '' when unknown. Otherwise
-    they come as listed, repeats and null included.
+    Unless they are meant for a `keyed` table, sellers come as listed, repeats and null included.
     """
-    sellers = STORED_SELLERS if keyed else listed_tokens("seller_id_mode")
-    return sales.selectExpr("*", f"explode_outer({sellers}) AS seller_id")
+    sellers = stored_sellers() if keyed else listed_tokens("seller_id_mode")
+    return sales.withColumn("seller_id", F.explode_outer(sellers))
 
 
 def build_weekly_fact(sales: DataFrame, keyed: bool = True) -> DataFrame:
     """Split each row's measures equally among its sellers and keep the originals. No shuffle."""
-    counted = keep_originals(sales, MEASURES).selectExpr("*", f"{SELLER_COUNT} AS seller_num")
-    shares = {name: allocate_equally(name, "seller_num", MEASURE_TYPE) for name in MEASURES}
-    return explode_sellers(with_columns(counted, **shares), keyed).selectExpr(*WEEKLY_FACT.columns)
+    counted = keep_originals(sales, MEASURES).withColumn("seller_num", seller_count())
+    shares = counted.withColumns({name: allocate_equally(name, "seller_num") for name in MEASURES})
+    return explode_sellers(shares, keyed).select(*WEEKLY_FACT.columns)
 
 
 def chosen_rows(sales: DataFrame) -> DataFrame:
     """The one sales row that describes each product."""
-    return best_row_per_key(sales, PRODUCT_KEY, PRODUCT_CHOICE)
+    return best_row_per_key(sales, PRODUCT_KEY, descending(*CHOICE))
 
 
 def chosen_breadcrumbs(sales: DataFrame) -> DataFrame:
     """The breadcrumb of each of the `chosen_rows`. It leads the choice, so it is the greatest."""
-    return sales.groupBy(*PRODUCT_KEY).agg(*exprs(f"max({BREADCRUMB}) AS {BREADCRUMB}"))
+    return sales.groupBy(*PRODUCT_KEY).agg(F.max(BREADCRUMB).alias(BREADCRUMB))
 
 
 def with_category_ids(rows: DataFrame) -> DataFrame:
     """Flatten the breadcrumb into `category_id0` and up: 0 for a bad token, null past the end."""
-    names = [f"category_id{level}" for level in range(CATEGORY_LEVELS)]
-    as_text = with_columns(rows, **dict(zip(names, path_levels(BREADCRUMB, CATEGORY_LEVELS))))
-    return with_columns(as_text, **{name: to_number(name, "bigint") for name in names})
+    as_text = rows.withColumns(dict(zip(CATEGORY_IDS, path_levels(BREADCRUMB, len(CATEGORY_IDS)))))
+    return as_text.withColumns({name: to_number(name, "bigint") for name in CATEGORY_IDS})
 
 
 def reset_status(products: DataFrame) -> DataFrame:
     """Mark rows as not cleaned, as every row is that was just derived from the feed."""
-    return with_columns(products, data_type=str(UNCLEANED))
+    return products.withColumn("data_type", F.lit(UNCLEANED))
+
+
+def describe_products(chosen: DataFrame) -> DataFrame:
+    """Add the dimension's derived columns to chosen rows. `category_name` is the root's id."""
+    derived = {
+        "category_name": first_token(BREADCRUMB),
+        "category_path": format_path(BREADCRUMB),
+        "seller_num": seller_count(),
+    }
+    return reset_status(with_category_ids(chosen).withColumns(derived))
 
 
 def build_product_dim(sales: DataFrame) -> DataFrame:
     """One row per product and seller of its chosen row, with the category path flattened."""
-    return _describe(chosen_rows(sales)).selectExpr(*PRODUCT_DIM.columns)
+    return explode_sellers(describe_products(chosen_rows(sales))).select(*PRODUCT_DIM.columns)
 
 
 def preview_products(sales: DataFrame) -> DataFrame:
     """The product rows before the dimension's types and key tidy them up."""
-    levels = path_levels(BREADCRUMB, CATEGORY_LEVELS)
-    return explode_sellers(chosen_rows(sales), keyed=False).selectExpr(
+    levels = path_levels(BREADCRUMB, len(CATEGORY_IDS))
+    return explode_sellers(chosen_rows(sales), keyed=False).select(
         *PRODUCT_DIM.key,
         "brand",
         "name",
         "image_url",
-        f"{format_path(BREADCRUMB)} AS category_path",
-        f"{first_token(BREADCRUMB)} AS category",
-        *(f"{token} AS category_id_{level}" for level, token in enumerate(levels)),
-        f"{SELLER_COUNT} AS seller_num",
+        format_path(BREADCRUMB).alias("category_path"),
+        first_token(BREADCRUMB).alias("category"),
+        *(token.alias(f"category_id_{level}") for level, token in enumerate(levels)),
+        seller_count().alias("seller_num"),
         "seller_types",
         *AUDIT_COLUMNS,
     )
@@ -116,31 +127,32 @@ def replay_product_dim(sales: DataFrame) -> DataFrame:
     No refresh is actually repeated. A row was chosen at some time exactly if it was loaded on an
     earlier day than every row that beats it, so one sort per product finds them all.
     """
-    days = sales.selectExpr("*", "date(created_datetime) AS load_day")
-    contenders = best_row_per_key(days, [*PRODUCT_KEY, "load_day"], PRODUCT_CHOICE)
-    best_first = over(PRODUCT_KEY, PRODUCT_CHOICE, "ROWS UNBOUNDED PRECEDING")
-    once_chosen = contenders.selectExpr(
-        "*",
-        f"load_day = min(load_day) {best_first} AS was_chosen",
-        f"row_number() {best_first} = 1 AS is_current",
-    ).where("was_chosen")
-    whole_key = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    newest_first = ["load_day DESC"]
-    versions = with_columns(
-        _describe(once_chosen),
-        created_datetime=f"last(created_datetime) {over(PRODUCT_DIM.key, newest_first, whole_key)}",
-        age=f"row_number() {over(PRODUCT_DIM.key, newest_first)}",
+    days = sales.withColumn("load_day", F.to_date("created_datetime"))
+    best_first = Window.partitionBy(*PRODUCT_KEY).orderBy(descending(*CHOICE))
+    once_chosen = (
+        best_row_per_key(days, [*PRODUCT_KEY, "load_day"], descending(*CHOICE))
+        .select(
+            "*",
+            (F.col("load_day") == F.min("load_day").over(best_first)).alias("was_chosen"),
+            (F.row_number().over(best_first) == 1).alias("is_current"),
+        )
+        .where("was_chosen")
     )
-    return versions.where("age = 1").selectExpr(*PRODUCT_DIM.columns, "is_current")
+    oldest_first = Window.partitionBy(*PRODUCT_DIM.key).orderBy("load_day")
+    merged = {
+        "created_datetime": F.first("created_datetime").over(oldest_first),
+        "is_last": F.lead("load_day").over(oldest_first).isNull(),
+    }
+    versions = explode_sellers(describe_products(once_chosen)).withColumns(merged)
+    return versions.where("is_last").select(*PRODUCT_DIM.columns, "is_current")
 
 
 def upsert_product(warehouse: Warehouse, sales: DataFrame) -> int:
-    """Refresh the stored dimension from the whole history of the products in `sales`.
+    """Refresh the stored dimension for the products in `sales`, which must hold their best rows.
 
     Refreshed rows lose their cleaning status. Rows of former sellers stay as they are.
     """
     table = warehouse.table(PRODUCT_DIM)
-    table.create_if_missing()
     return upsert(table, build_product_dim(sales), partitions=table.partitions())
 
 
@@ -148,21 +160,9 @@ def upsert_weekly(
     warehouse: Warehouse, sales: DataFrame, partitions: list[str] | None = None
 ) -> int:
     """Merge sales rows, unique on their key, into the stored fact; see `upsert` for the rest."""
-    table = warehouse.table(WEEKLY_FACT)
-    table.create_if_missing()
-    return upsert(table, build_weekly_fact(sales), partitions=partitions)
+    return upsert(warehouse.table(WEEKLY_FACT), build_weekly_fact(sales), partitions=partitions)
 
 
 def append_weekly(table: Table, sales: DataFrame) -> int:
     """Add the fact rows of any sales rows to a table without a key; nothing is merged."""
     return table.append(build_weekly_fact(sales, keyed=False))
-
-
-def _describe(chosen: DataFrame) -> DataFrame:
-    described = with_category_ids(chosen).selectExpr(
-        "*",
-        f"{first_token(BREADCRUMB)} AS category_name",
-        f"{format_path(BREADCRUMB)} AS category_path",
-        f"{SELLER_COUNT} AS seller_num",
-    )
-    return explode_sellers(reset_status(described))

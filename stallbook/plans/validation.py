@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from stallbook.catalog import TableSpec
-from stallbook.functions.sql import exprs, text_array
+from stallbook.functions.basics import text_array
 from stallbook.plans.ledger import scan_ledger
 from stallbook.sources.csv_files import read_headers
 
@@ -19,13 +20,13 @@ def header_diff(files: DataFrame) -> DataFrame:
 
     Case and white space matter; order does not.
     """
-    repeats = "filter(header, (name, place) -> array_position(header, name) <= place)"
-    return files.selectExpr(
-        "*",
-        "sort_array(array_except(expected, header)) AS missing_names",
-        "sort_array(array_except(header, expected)) AS extra_names",
-        f"sort_array(array_distinct({repeats})) AS repeated_names",
-    ).selectExpr("*", f"size(concat({', '.join(HEADER_FAULTS)})) = 0 AS passed")
+    repeats = F.filter("header", lambda name, place: F.array_position("header", name) <= place)
+    faults = {
+        "missing_names": F.sort_array(F.array_except("expected", "header")),
+        "extra_names": F.sort_array(F.array_except("header", "expected")),
+        "repeated_names": F.sort_array(F.array_distinct(repeats)),
+    }
+    return files.withColumns(faults).withColumn("passed", F.size(F.concat(*HEADER_FAULTS)) == 0)
 
 
 def validate_headers(files: DataFrame, landing: str) -> DataFrame:
@@ -33,13 +34,13 @@ def validate_headers(files: DataFrame, landing: str) -> DataFrame:
     return header_diff(read_headers(files, landing))
 
 
-def failure_reason() -> str:
-    """SQL for one line that tells a person why a file failed `validate_headers`."""
+def failure_reason() -> Column:
+    """One line that tells a person why a file failed `validate_headers`."""
     faults = (
-        f"if(size({fault}) > 0, '{fault}: ' || array_join({fault}, '|'), NULL)"
+        F.when(F.size(fault) > 0, F.concat(F.lit(f"{fault}: "), F.array_join(fault, "|")))
         for fault in HEADER_FAULTS
     )
-    return f"coalesce(read_error, concat_ws('; ', {', '.join(faults)}))"
+    return F.coalesce("read_error", F.concat_ws("; ", *faults))
 
 
 def validation_gate(
@@ -50,19 +51,17 @@ def validation_gate(
     `checked` is `validate_headers` of the pending files. The ledger also lists files that have
     left the landing folder, so the counts need not add up.
     """
-    names = text_array(feed.name for feed in feeds)
+    names, kind = text_array(feed.name for feed in feeds), F.col("kind")
     items = (
-        manifest.sparkSession.sql(f"SELECT explode({names}) AS table_name, 'feed' AS kind")
-        .union(manifest.selectExpr("table_name", "'file'"))
-        .union(scan_ledger(ledger, feeds).selectExpr("table_name", "'entry'"))
-        .union(checked.selectExpr("table_name", "if(passed, 'passed', 'failed')"))
+        manifest.select("table_name", F.lit("file").alias("kind"))
+        .union(scan_ledger(ledger, feeds).select("table_name", F.lit("entry")))
+        .union(checked.select("table_name", F.when(F.col("passed"), "passed").otherwise("failed")))
+        .union(manifest.sparkSession.tvf.explode(names).select("col", F.lit("feed")))
     )
-    return items.groupBy("table_name").agg(
-        *exprs(
-            "count_if(kind = 'file') AS total_files",
-            "count_if(kind = 'entry') AS ledger_rows",
-            "count_if(kind IN ('passed', 'failed')) AS pending_files",
-            "count_if(kind = 'failed') AS failed_files",
-            "count_if(kind = 'failed') = 0 AS passed",
-        )
+    counts = items.groupBy("table_name").agg(
+        F.count_if(kind == "file").alias("total_files"),
+        F.count_if(kind == "entry").alias("ledger_rows"),
+        F.count_if(kind.isin("passed", "failed")).alias("pending_files"),
+        F.count_if(kind == "failed").alias("failed_files"),
     )
+    return counts.withColumn("passed", F.col("failed_files") == 0)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stallbook.catalog import PRODUCT_DIM, SALES_WEEKLY
 from stallbook.models import demand, filing, forecast
@@ -63,6 +64,6 @@ def unify_brand_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = empty_warehouse(spark)
     upsert_product(warehouse, read_table(spark, data_dir, SALES_WEEKLY))
     table = warehouse.table(PRODUCT_DIM)
-    before = table.read().selectExpr(*PRODUCT_DIM.key, "brand AS original_brand")
+    before = table.read().select(*PRODUCT_DIM.key, F.col("brand").alias("original_brand"))
     unify_brands(warehouse)
     return table.read().join(before, list(PRODUCT_DIM.key))

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stallbook.catalog import FEEDS, LANDING_FILES, LOAD_LEDGER, SALES_WEEKLY
+from stallbook.functions.paths import partition_items
 from stallbook.operators.columns import coerce_types
 from stallbook.plans import ledger, validation
 from stallbook.plans.loading import scan_feed
@@ -16,12 +18,12 @@ from stallbook.sources.snapshot import read_table, restore_landing
 
 def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's CSV files with the keys and values in their paths, numbered in load order."""
-    return load_order(discover_files(spark, restore_landing(spark, data_dir))).selectExpr(
+    return load_order(discover_files(spark, restore_landing(spark, data_dir))).select(
         "path",
         "table_name",
         "file_name",
-        "array_join(path_pairs.key, '/') AS path_keys",
-        "array_join(path_pairs.value, '/') AS path_values",
+        F.array_join(partition_items("path_pairs", "key"), "/").alias("path_keys"),
+        F.array_join(partition_items("path_pairs", "value"), "/").alias("path_values"),
         "loadable",
         "size_bytes",
         "load_order",
@@ -44,11 +46,11 @@ def pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feed file's header beside the columns that its path leads one to expect."""
     landing = restore_landing(spark, data_dir)
-    return csv_files.read_headers(discover_files(spark, landing), landing).selectExpr(
+    return csv_files.read_headers(discover_files(spark, landing), landing).select(
         "path",
         "table_name",
-        "array_join(header, '|') AS header",
-        "array_join(expected, '|') AS expected_columns",
+        F.array_join("header", "|").alias("header"),
+        F.array_join("expected", "|").alias("expected_columns"),
     )
 
 
@@ -57,9 +59,9 @@ def validate_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = restore_landing(spark, data_dir)
     entries = read_table(spark, data_dir, LOAD_LEDGER)
     pending = ledger.pending_files(discover_files(spark, landing), entries)
-    faults = (f"array_join({fault}, '|') AS {fault}" for fault in validation.HEADER_FAULTS)
+    faults = (F.array_join(fault, "|").alias(fault) for fault in validation.HEADER_FAULTS)
     checked = validation.validate_headers(pending, landing)
-    return checked.selectExpr("path", "table_name", "passed", *faults)
+    return checked.select("path", "table_name", "passed", *faults)
 
 
 def validation_gate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stallbook.catalog import PRODUCT_DIM, SALES_STAGED, SALES_WEEKLY, WEEKLY_FACT, WEEKLY_FACT_LOG
 from stallbook.functions.money import totals
-from stallbook.functions.sql import exprs
 from stallbook.operators.slices import SLICE_COUNT, slice_of
 from stallbook.plans import backfill, marts
 from stallbook.reports import products
@@ -74,5 +74,7 @@ def sliced_backfill(
     warehouse, sales = empty_warehouse(spark), read_table(spark, data_dir, SALES_WEEKLY)
     for slices in runs:
         backfill.backfill_weekly_fact(warehouse, sales, slices)
-    summary = exprs(f"{slice_of('asin')} AS slice_no", "count(*) AS fact_rows", *totals("sales"))
-    return warehouse.table(WEEKLY_FACT).read().groupBy("asin").agg(*summary)
+    asins = warehouse.table(WEEKLY_FACT).read().groupBy("asin")
+    return asins.agg(
+        slice_of("asin").alias("slice_no"), F.count("*").alias("fact_rows"), *totals("sales")
+    )

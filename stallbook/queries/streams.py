@@ -10,6 +10,7 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stallbook.catalog import (
     CURRENT_LISTINGS,
@@ -22,7 +23,6 @@ from stallbook.catalog import (
     WEEKLY_FACT,
 )
 from stallbook.functions.money import totals
-from stallbook.functions.sql import exprs
 from stallbook.plans.marts import upsert_weekly
 from stallbook.scratch import new_location
 from stallbook.session import run_together
@@ -49,8 +49,8 @@ def stream_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     files.stream_refresh(warehouse, landing, new_location(spark, "progress"), arrivals=arrivals)
     fact = warehouse.table(WEEKLY_FACT).read().groupBy(*ROOT_KEY)
     dimension = warehouse.table(PRODUCT_DIM).read().groupBy(*ROOT_KEY)
-    return dimension.agg(*exprs("count(*) AS dimension_rows")).join(
-        fact.agg(*exprs("count(*) AS fact_rows", *totals("revenue"))), list(ROOT_KEY), "full"
+    return dimension.agg(F.count("*").alias("dimension_rows")).join(
+        fact.agg(F.count("*").alias("fact_rows"), *totals("revenue")), list(ROOT_KEY), "full"
     )
 
 

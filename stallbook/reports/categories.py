@@ -2,27 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from stallbook.catalog import CATEGORY_LEVELS, CATEGORY_TREE, PRODUCT_KEY
+from stallbook.catalog import BREADCRUMB, CATEGORY_IDS, CATEGORY_TREE, PRODUCT_KEY
+from stallbook.functions.basics import descending, labels_where
 from stallbook.functions.money import total, totals
-from stallbook.functions.sql import exprs, labels_where, over
 from stallbook.functions.tokens import last_token, tokens
 from stallbook.operators.graphs import ancestors
 from stallbook.operators.joins import as_of_join, lookup
 from stallbook.operators.ranking import best_row_per_key
-from stallbook.plans.marts import BREADCRUMB, chosen_breadcrumbs, with_category_ids
+from stallbook.plans.marts import chosen_breadcrumbs, with_category_ids
 from stallbook.reports.market import product_week_totals
 
 _CATEGORY = ["marketplace", "category_id"]
-_LEAF = f"coalesce({last_token(BREADCRUMB)}, '') AS leaf"
+
+# What it is called when a category stays but one of these columns changes.
+_WATCHED = {"renamed": "category_name", "moved": "preceding_category_id", "activity": "active"}
 
 
 def current_tree(latest: DataFrame) -> DataFrame:
     """Each marketplace's newest snapshot in the category snapshot feed."""
     snapshot = ["marketplace", "end_date", "start_date"]
     snapshots = latest.select(snapshot).distinct()
-    newest = best_row_per_key(snapshots, ["marketplace"], ["end_date DESC", "start_date DESC"])
+    newest = best_row_per_key(snapshots, ["marketplace"], descending("end_date", "start_date"))
     return lookup(latest, newest, snapshot, "left_semi")
 
 
@@ -31,160 +34,174 @@ def category_ancestors(latest: DataFrame) -> DataFrame:
 
     The vendor's path, level and root columns go stale when a category moves, so they are ignored.
     """
-    nodes = current_tree(latest).selectExpr(
-        "marketplace", "category_id AS node", "preceding_category_id AS parent"
-    )
-    return ancestors(nodes, ["marketplace"]).selectExpr(
-        "marketplace", "node AS category_id", "ancestor AS ancestor_id", "distance", "is_root"
+    links = current_tree(latest).select(*_CATEGORY, "preceding_category_id")
+    return (
+        ancestors(links.toDF("marketplace", "node", "parent"), ["marketplace"])
+        .withColumnsRenamed({"node": "category_id", "ancestor": "ancestor_id"})
+        .select(*_CATEGORY, "ancestor_id", "distance", "is_root")
     )
 
 
 def category_subtree_revenue(sales: DataFrame, latest: DataFrame) -> DataFrame:
     """All-time revenue rolled up the current tree, so history follows categories that moved."""
-    leaves = sales.groupBy(*exprs("marketplace", _LEAF)).agg(
-        *exprs("count(*) AS row_count", "sum(revenue) AS revenue")
-    )
-    members = category_ancestors(latest).selectExpr("*", "string(category_id) AS leaf")
+    revenue = F.zeroifnull("revenue")
     return (
-        members.join(leaves, ["marketplace", "leaf"], "left")
-        .groupBy(*exprs("marketplace", "ancestor_id AS category_id"))
+        category_ancestors(latest)
+        .withColumn("leaf", _id_as_text())
+        .join(_leaf_totals(sales), ["marketplace", "leaf"], "left")
+        .groupBy("marketplace", F.col("ancestor_id").alias("category_id"))
         .agg(
-            *exprs(
-                "count(*) AS subtree_categories",
-                "sum(coalesce(row_count, 0)) AS subtree_rows",
-                f"{total('if(distance = 0, coalesce(revenue, 0), 0)')} AS own_revenue",
-                f"{total('coalesce(revenue, 0)')} AS subtree_revenue",
-            )
+            F.count("*").alias("subtree_categories"),
+            F.sum(F.zeroifnull("row_count")).alias("subtree_rows"),
+            total(F.when(F.col("distance") == 0, revenue).otherwise(0)).alias("own_revenue"),
+            total(revenue).alias("subtree_revenue"),
         )
     )
 
 
 def category_level_rollup(sales: DataFrame) -> DataFrame:
-    """Weekly totals for every category at each of the product dimension's levels."""
-    levels = ", ".join(f"category_id{level}" for level in range(CATEGORY_LEVELS))
-    paths = with_category_ids(chosen_breadcrumbs(sales)).selectExpr(
-        *PRODUCT_KEY, f"array({levels}) AS levels"
+    """Weekly totals for every category at each of the product dimension's levels.
+
+    Products with the same path are summed before they fan out into levels. Only an asin that sits
+    under several roots can reach a category twice, so only such an asin keeps its name until then.
+    """
+    week, item = ["marketplace", "start_date"], ["marketplace", "asin"]
+    cell, sums = [*week, "level_no", "category_id"], totals("revenue", "sales")
+    products = chosen_breadcrumbs(sales)
+    paths = with_category_ids(lookup(products, products.groupBy(item).count(), item)).select(
+        *PRODUCT_KEY,
+        F.array(*CATEGORY_IDS).alias("levels"),
+        F.when(F.col("count") > 1, F.col("asin")).alias("shared_asin"),
     )
-    cell = ["marketplace", "start_date", "level_no", "category_id"]
-    sums = totals("revenue", "sales")
-    # An asin may sit under several roots. Gathering its rows before they fan out into levels lets
-    # it be counted once per cell without shuffling seven times as many rows.
+    distinct_asins = F.when(F.isnull("shared_asin"), F.sum("products")).otherwise(1)
     return (
         product_week_totals(sales)
         .join(paths, list(PRODUCT_KEY), "left")
-        .repartition("marketplace", "start_date", "asin")
-        .selectExpr("*", "posexplode_outer(levels) AS (level_no, category_id)")
+        .groupBy(*week, "levels", "shared_asin")
+        .agg(F.count("*").alias("products"), *sums)
+        .select("*", F.posexplode_outer("levels").alias("level_no", "category_id"))
         .where("category_id IS NOT NULL")
-        .groupBy(*cell, "asin")
-        .agg(*exprs(*sums))
+        .groupBy(*cell, "shared_asin")
+        .agg(distinct_asins.alias("products"), *sums)
         .groupBy(cell)
-        .agg(*exprs("count(*) AS product_count", *sums))
+        .agg(F.sum("products").alias("product_count"), *sums)
     )
 
 
 def named_category_paths(sales: DataFrame, latest: DataFrame) -> DataFrame:
     """Each product's breadcrumb with ids replaced by their names in the current tree."""
-    names = current_tree(latest).selectExpr(
-        "marketplace", "string(category_id) AS token", "category_name", "true AS is_known"
-    )
-    breadcrumb = tokens(f"nullif({BREADCRUMB}, '')")
-    steps = chosen_breadcrumbs(sales).selectExpr(
-        *PRODUCT_KEY, f"posexplode_outer({breadcrumb}) AS (place, token)"
-    )
-    step = "if(token IS NULL, NULL, struct(place, coalesce(category_name, token) AS label))"
-    labels = f"sort_array(collect_list({step})).label"
+    names = current_tree(latest).select(*_CATEGORY, "category_name", _id_as_text().alias("token"))
+    breadcrumb = tokens(F.nullif(BREADCRUMB, F.lit("")))
+    step = F.struct("place", F.coalesce("category_name", "token").alias("label"))
+    steps = F.sort_array(F.collect_list(F.when(F.isnotnull("token"), step)))
     paths = (
-        steps.join(names, ["marketplace", "token"], "left")
+        chosen_breadcrumbs(sales)
+        .select(*PRODUCT_KEY, F.posexplode_outer(breadcrumb).alias("place", "token"))
+        .join(names, ["marketplace", "token"], "left")
         .groupBy(*PRODUCT_KEY)
-        .agg(*exprs(f"{labels} AS labels", "count(is_known) AS known"))
+        .agg(steps["label"].alias("labels"), F.count("category_id").alias("known"))
     )
-    return paths.selectExpr(
+    depth = F.size("labels")
+    return paths.select(
         *PRODUCT_KEY,
-        "if(size(labels) > 0, array_join(labels, ' > '), NULL) AS named_path",
-        "try_element_at(labels, -1) AS leaf_name",
-        "size(labels) AS token_count",
-        "int(size(labels) - known) AS unknown_count",
+        F.when(depth > 0, F.array_join("labels", " > ")).alias("named_path"),
+        F.try_element_at("labels", F.lit(-1)).alias("leaf_name"),
+        depth.alias("token_count"),
+        (depth - F.col("known")).cast("int").alias("unknown_count"),
     )
 
 
 def category_revenue_as_of(sales: DataFrame, tree: DataFrame) -> DataFrame:
     """Weekly revenue per leaf category, under the name and parent that it had at the time."""
-    weeks = sales.groupBy(*exprs("marketplace", "end_date", _LEAF)).agg(
-        *exprs("count(*) AS row_count", *totals("revenue"))
-    )
-    history = _one_row_per_snapshot(tree).selectExpr(
+    history = _one_row_per_snapshot(tree).select(
         "marketplace",
-        "string(category_id) AS leaf",
+        _id_as_text().alias("leaf"),
         "end_date",
-        "end_date AS snapshot_end_date",
+        F.col("end_date").alias("snapshot_end_date"),
         "category_name",
         "preceding_category_id",
     )
-    return as_of_join(weeks, history, ["marketplace", "leaf"], "end_date")
+    return as_of_join(_leaf_totals(sales, "end_date"), history, ["marketplace", "leaf"], "end_date")
 
 
 def category_tree_changes(tree: DataFrame) -> DataFrame:
     """The categories added, removed, renamed, moved or switched between successive snapshots."""
     snapshot = ["marketplace", "end_date"]
-    in_order = over(["marketplace"], ["end_date"])
+    in_order = Window.partitionBy("marketplace").orderBy("end_date")
     calendar = (
         tree.select(snapshot)
         .distinct()
-        .selectExpr("*", f"lag(end_date) {in_order} AS prior", f"lead(end_date) {in_order} AS next")
+        .withColumn("prior", F.lag("end_date").over(in_order))
+        .withColumn("next", F.lead("end_date").over(in_order))
     )
-    watched = {"renamed": "category_name", "moved": "preceding_category_id", "activity": "active"}
-    history = over(_CATEGORY, ["end_date"])
-    versions = lookup(_one_row_per_snapshot(tree), calendar, snapshot, "left").selectExpr(
+    history = Window.partitionBy(_CATEGORY).orderBy("end_date")
+    versions = lookup(_one_row_per_snapshot(tree), calendar, snapshot, "left").select(
         "*",
-        f"lag(struct(end_date, {', '.join(watched.values())})) {history} AS old",
-        f"lead(end_date) {history} AS next_seen",
-    )
-
-    def change(kind: str, when: str, old: str, new: str, dates=("prior", "end_date")) -> str:
-        return f"""if({when}, struct(
-            {dates[1]} AS end_date, category_id, '{kind}' AS change_type,
-            {dates[0]} AS previous_end_date, string({old}) AS old_value, string({new}) AS new_value
-        ), NULL)"""
+        F.lag(F.struct("end_date", *_WATCHED.values())).over(history).alias("old"),
+        F.lead("end_date").over(history).alias("next_seen"),
+    )
+
+    def change(kind: str, old: Column, new: Column, since: str, until: str) -> Column:
+        return F.struct(
+            F.col(until).alias("end_date"),
+            "category_id",
+            F.lit(kind).alias("change_type"),
+            F.col(since).alias("previous_end_date"),
+            old.cast("string").alias("old_value"),
+            new.cast("string").alias("new_value"),
+        )
 
+    name, absent = F.col("category_name"), F.lit(None)
+    appeared, vanished = ~F.equal_null("old.end_date", "prior"), ~F.equal_null("next_seen", "next")
     changes = [
-        change("added", "NOT old.end_date <=> prior", "NULL", "category_name"),
-        change("removed", "NOT next_seen <=> next", "category_name", "NULL", ("end_date", "next")),
-        *(
-            change(kind, f"old.end_date = prior AND NOT old.{name} <=> {name}", f"old.{name}", name)
-            for kind, name in watched.items()
-        ),
+        F.when(appeared, change("added", absent, name, "prior", "end_date")),
+        F.when(vanished, change("removed", name, absent, "end_date", "next")),
     ]
-    return versions.selectExpr("marketplace", f"inline(array_compact(array({', '.join(changes)})))")
+    stayed = F.col("old.end_date") == F.col("prior")
+    for kind, column in _WATCHED.items():
+        old, new = F.col("old")[column], F.col(column)
+        differs = stayed & ~F.equal_null(old, new)
+        changes.append(F.when(differs, change(kind, old, new, "prior", "end_date")))
+    return versions.select("marketplace", F.inline(F.array_compact(F.array(changes))))
 
 
 def category_tree_check(tree: DataFrame) -> DataFrame:
     """One row per category and way in which its links, level, path or child count disagree."""
     snapshot = [name for name in CATEGORY_TREE.key if name != "category_id"]
-    parents = tree.selectExpr(
+    parent_id = F.col("preceding_category_id")
+    parents = tree.select(
         *snapshot,
-        "category_id AS preceding_category_id",
-        "struct(category_tree_level AS level, path_by_id AS path) AS parent",
-    )
-    children = tree.groupBy(*exprs(*snapshot, "preceding_category_id AS category_id")).agg(
-        *exprs("count(*) AS children")
-    )
-    is_root = "preceding_category_id IS NULL"
-    problems = labels_where(
-        {
-            "orphan": f"NOT {is_root} AND parent IS NULL",
-            "own_parent": "preceding_category_id = category_id",
-            "wrong_level": f"category_tree_level != if({is_root}, 0, parent.level + 1L)",
-            "wrong_path": f"path_by_id != if({is_root}, '', parent.path || '|') || category_id",
-            "wrong_count": "subcategory_count != coalesce(children, 0)",
-        }
-    )
+        F.col("category_id").alias("preceding_category_id"),
+        F.struct("category_tree_level", "path_by_id").alias("parent"),
+    )
+    children = tree.groupBy(*snapshot, parent_id.alias("category_id")).count()
+    is_root = parent_id.isNull()
+    level = F.when(is_root, 0).otherwise(F.col("parent.category_tree_level").cast("bigint") + 1)
+    way_down = F.when(is_root, "").otherwise(F.concat("parent.path_by_id", F.lit("|")))
+    problems = {
+        "orphan": ~is_root & F.isnull("parent"),
+        "own_parent": parent_id == F.col("category_id"),
+        "wrong_level": F.col("category_tree_level") != level,
+        "wrong_path": F.col("path_by_id") != F.concat(way_down, _id_as_text()),
+        "wrong_count": F.col("subcategory_count") != F.zeroifnull("count"),
+    }
     return (
         tree.join(children, list(CATEGORY_TREE.key), "left")
         .join(parents, [*snapshot, "preceding_category_id"], "left")
-        .selectExpr(*CATEGORY_TREE.key, f"explode({problems}) AS problem")
+        .select(*CATEGORY_TREE.key, F.explode(labels_where(problems)).alias("problem"))
     )
 
 
+def _id_as_text() -> Column:
+    return F.col("category_id").cast("string")
+
+
+def _leaf_totals(sales: DataFrame, *period: str) -> DataFrame:
+    leaf = F.coalesce(last_token(BREADCRUMB), F.lit("")).alias("leaf")
+    leaves = sales.groupBy("marketplace", *period, leaf)
+    return leaves.agg(F.count("*").alias("row_count"), *totals("revenue"))
+
+
 def _one_row_per_snapshot(tree: DataFrame) -> DataFrame:
     """A snapshot delivered under two week labels counts under the greater."""
-    return best_row_per_key(tree, [*_CATEGORY, "end_date"], ["year DESC", "week DESC"])
+    return best_row_per_key(tree, [*_CATEGORY, "end_date"], descending("year", "week"))

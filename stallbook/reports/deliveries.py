@@ -6,10 +6,12 @@ from collections import defaultdict
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stallbook.catalog import LOAD_LEDGER, TableSpec
+from stallbook.functions.basics import first_label, text_array
 from stallbook.functions.coercion import coercion_warning
-from stallbook.functions.sql import exprs, first_label, text_literal
+from stallbook.functions.paths import partition_items
 from stallbook.operators.joins import lookup
 from stallbook.plans.ledger import ledger_partition_values
 
@@ -20,19 +22,18 @@ def header_drift(checked: DataFrame) -> DataFrame:
     `checked` is `validate_headers` of files that have an `arrived_at`. A 'reordered' layout is the
     dangerous one: it passes validation, and binding by position then fills the wrong columns.
     """
-    verdict = first_label({"exact": "header = expected", "reordered": "passed"}, "invalid")
-    layout = exprs(
+    verdicts = {"exact": F.col("header") == F.col("expected"), "reordered": F.col("passed")}
+    layouts = checked.groupBy(
         "table_name",
-        "array_join(path_pairs.key, '/') AS path_keys",
-        "array_join(header, '|') AS header",
-        f"{verdict} AS verdict",
+        F.array_join(partition_items("path_pairs", "key"), "/").alias("path_keys"),
+        F.array_join("header", "|").alias("header"),
+        first_label(verdicts, otherwise="invalid").alias("verdict"),
     )
-    usage = exprs(
-        "count(*) AS file_count",
-        "min(arrived_at) AS first_arrived_at",
-        "max(arrived_at) AS last_arrived_at",
+    return layouts.agg(
+        F.count("*").alias("file_count"),
+        F.min("arrived_at").alias("first_arrived_at"),
+        F.max("arrived_at").alias("last_arrived_at"),
     )
-    return checked.groupBy(*layout).agg(*usage)
 
 
 def ledger_reconciliation(manifest: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -42,19 +43,21 @@ def ledger_reconciliation(manifest: DataFrame, ledger: DataFrame) -> DataFrame:
     was recorded under another folder, so the standard rules will never load it.
     """
     key, name = list(LOAD_LEDGER.key), ["table_name", "file_name"]
-    files = ledger_partition_values(manifest).selectExpr("ledger_key.*", "path")
-    both = files.unionByName(ledger.select(*key, "created_datetime"), allowMissingColumns=True)
-    keys = both.groupBy(*key).agg(
-        *exprs("count(path) AS file_count", "min(created_datetime) AS loaded_at")
+    keys = (
+        ledger_partition_values(manifest)
+        .select("ledger_key.*", "path")
+        .unionByName(ledger.select(*key, "created_datetime"), allowMissingColumns=True)
+        .groupBy(key)
+        .agg(F.count("path").alias("file_count"), F.min("created_datetime").alias("loaded_at"))
     )
-    used_names = ledger.selectExpr(*name, "true AS name_is_used").distinct()
-    status = """CASE
-        WHEN loaded_at IS NOT NULL THEN if(file_count > 0, 'loaded', 'cleared')
-        WHEN name_is_used THEN 'shadowed'
-        ELSE 'pending'
-    END"""
-    return lookup(keys, used_names, name, "left").selectExpr(
-        *key, f"{status} AS status", "file_count", "loaded_at"
+    used_names = ledger.select(*name, F.lit(True).alias("name_is_used")).distinct()
+    statuses = {
+        "cleared": F.col("file_count") == 0,
+        "loaded": F.isnotnull("loaded_at"),
+        "shadowed": F.col("name_is_used"),
+    }
+    return lookup(keys, used_names, name, "left").select(
+        *key, first_label(statuses, otherwise="pending").alias("status"), "file_count", "loaded_at"
     )
 
 
@@ -63,18 +66,18 @@ def load_warnings(text: DataFrame, feed: TableSpec) -> DataFrame:
 
     `text` holds `path`, `record_no` and the feed's declared columns as text.
     """
-    alike = defaultdict(list)
-    for field in feed.fields:
-        alike[replace(field, name="value"), field.name in feed.key].append(text_literal(field.name))
-    checks = " ".join(
-        f"WHEN column_name IN ({', '.join(names)}) THEN {coercion_warning('value', field, in_key)}"
-        for (field, in_key), names in alike.items()
+    typed_alike = defaultdict(list)
+    for place, field in enumerate(feed.fields):
+        typed_alike[replace(field, name="value"), field.name in feed.key].append(place)
+    checks = (
+        F.when(F.col("place").isin(places), coercion_warning("value", field, in_key))
+        for (field, in_key), places in typed_alike.items()
     )
-    cells = ", ".join(f"{text_literal(name)}, {name}" for name in feed.declared)
+    cells = F.posexplode(F.array(*feed.declared)).alias("place", "value")
     return (
-        text.selectExpr("path", "record_no", f"explode(map({cells})) AS (column_name, value)")
-        .selectExpr("*", f"CASE {checks} END AS warning")
+        text.select("path", "record_no", cells)
+        .withColumn("warning", F.coalesce(*checks))
         .where("warning IS NOT NULL")
-        .groupBy("path", "column_name", "warning")
-        .agg(*exprs("count(*) AS value_count", "min(record_no) AS first_record_no"))
+        .groupBy("path", F.get(text_array(feed.declared), "place").alias("column_name"), "warning")
+        .agg(F.count("*").alias("value_count"), F.min("record_no").alias("first_record_no"))
     )

@@ -6,38 +6,42 @@ more rows than the calendar has weeks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from stallbook.catalog import PRODUCT_KEY, ROOT_KEY
+from stallbook.functions.basics import first_label
 from stallbook.functions.money import share_of, totals
-from stallbook.functions.sql import exprs, over
 from stallbook.operators.joins import lookup
 from stallbook.plans.marts import chosen_rows
 
-# Names the subtotal level of a row grouped by some of root_category_id and start_date.
-GRAIN = """CASE
-    WHEN grouping(root_category_id) = 0 THEN if(grouping(start_date) = 0, 'root_week', 'root')
-    ELSE if(grouping(start_date) = 0, 'week', 'marketplace')
-END AS grain"""
+ROOT_WEEK = [*ROOT_KEY, "start_date"]
 
 
-def product_week_totals(sales: DataFrame, *extra: str) -> DataFrame:
+def grain() -> Column:
+    """An aggregate that names the subtotal level of a row grouped by some of `ROOT_WEEK`."""
+    by_root, by_week = F.grouping("root_category_id") == 0, F.grouping("start_date") == 0
+    levels = {"root_week": by_root & by_week, "root": by_root, "week": by_week}
+    return first_label(levels, otherwise="marketplace").alias("grain")
+
+
+def product_week_totals(sales: DataFrame, *extra: Column) -> DataFrame:
     """Undivided revenue and units, and any `extra` aggregates, per product and start_date."""
-    weeks = sales.groupBy(*PRODUCT_KEY, "start_date")
-    return weeks.agg(*exprs(*totals("revenue", "sales"), *extra))
+    return sales.groupBy(*PRODUCT_KEY, "start_date").agg(*totals("revenue", "sales"), *extra)
 
 
 def brand_share(sales: DataFrame) -> DataFrame:
     """Each brand's weekly revenue and share of its root category, by the dimension's brand."""
-    market = [*ROOT_KEY, "start_date"]
-    brands = chosen_rows(sales).selectExpr(*PRODUCT_KEY, "coalesce(brand, '') AS brand")
-    branded = product_week_totals(sales).join(brands, list(PRODUCT_KEY), "left")
-    per_brand = branded.groupBy(*market, "brand").agg(
-        *exprs("count(*) AS product_count", *totals("revenue", "sales"))
+    brands = chosen_rows(sales).select(*PRODUCT_KEY, F.coalesce("brand", F.lit("")).alias("brand"))
+    per_brand = (
+        product_week_totals(sales)
+        .join(brands, list(PRODUCT_KEY), "left")
+        .groupBy(*ROOT_WEEK, "brand")
+        .agg(F.count("*").alias("product_count"), *totals("revenue", "sales"))
     )
-    markets = sales.groupBy(market).agg(*exprs("sum(revenue) AS market_revenue"))
-    return lookup(per_brand, markets, market, "left").selectExpr(
-        *per_brand.columns, f"{share_of('revenue', 'market_revenue')} AS revenue_share"
+    markets = sales.groupBy(ROOT_WEEK).agg(F.sum("revenue").alias("market_revenue"))
+    return lookup(per_brand, markets, ROOT_WEEK, "left").select(
+        *per_brand.columns, share_of("revenue", "market_revenue").alias("revenue_share")
     )
 
 
@@ -46,37 +50,29 @@ def channel_mix(sales: DataFrame) -> DataFrame:
 
     Subtotals are rolled up from the finest totals, so the sales are aggregated only once.
     """
-    finest = ["marketplace", "root_category_id", "start_date"]
     revenues = totals("revenue", "revenue_1p", "revenue_3p")
-    cells = sales.groupBy(finest).agg(*exprs("count(*) AS row_count", *revenues))
-    grains = [finest, list(ROOT_KEY), ["marketplace", "start_date"], ["marketplace"]]
-    rolled = cells.groupingSets(grains, *finest).agg(
-        *exprs("sum(row_count) AS row_count", *revenues, GRAIN)
-    )
-    own, others = "coalesce(revenue_1p, 0)", "coalesce(revenue_3p, 0)"
-    return rolled.selectExpr(
-        "grain", "* EXCEPT (grain)", f"{share_of(own, f'{own} + {others}')} AS share_1p"
+    cells = sales.groupBy(ROOT_WEEK).agg(F.count("*").alias("row_count"), *revenues)
+    grains = [ROOT_WEEK, list(ROOT_KEY), ["marketplace", "start_date"], ["marketplace"]]
+    own, others = F.zeroifnull("revenue_1p"), F.zeroifnull("revenue_3p")
+    return (
+        cells.groupingSets(grains, *ROOT_WEEK)
+        .agg(grain(), F.sum("row_count").alias("row_count"), *revenues)
+        .select("grain", *cells.columns, share_of(own, own + others).alias("share_1p"))
     )
 
 
 def launch_cohorts(sales: DataFrame) -> DataFrame:
     """Weekly revenue by the quarter in which products were launched; null for an unknown launch."""
-    weeks = product_week_totals(sales, "min(first_date_available) AS launch").selectExpr(
+    product, cohort = Window.partitionBy(*PRODUCT_KEY), ["marketplace", "launch_quarter"]
+    weeks = product_week_totals(sales, F.min("first_date_available").alias("launch")).select(
         "*",
-        f"trunc(date(min(launch) {over(PRODUCT_KEY)}), 'quarter') AS launch_quarter",
-        f"start_date = min(start_date) {over(PRODUCT_KEY)} AS is_debut",
+        F.trunc(F.min("launch").over(product).cast("date"), "quarter").alias("launch_quarter"),
+        (F.col("start_date") == F.min("start_date").over(product)).alias("is_debut"),
     )
-    cohort = ["marketplace", "launch_quarter"]
     cells = weeks.groupBy(*cohort, "start_date").agg(
-        *exprs(
-            "count(*) AS product_count", "count_if(is_debut) AS debuts", *totals("revenue", "sales")
-        )
-    )
-    return cells.selectExpr(
-        *cohort,
-        "start_date",
-        "product_count",
-        f"sum(debuts) {over(cohort)} AS cohort_size",
-        "revenue",
-        "sales",
+        F.count("*").alias("product_count"),
+        F.count_if("is_debut").alias("debuts"),
+        *totals("revenue", "sales"),
     )
+    cohort_size = F.sum("debuts").over(Window.partitionBy(cohort)).alias("cohort_size")
+    return cells.select(*cohort, "start_date", "product_count", cohort_size, "revenue", "sales")

@@ -6,12 +6,12 @@ the calendar bounds them however often a product is repeated.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from stallbook.catalog import PRODUCT_KEY, ROOT_KEY, SALES_WEEKLY, WEEKLY_FACT
-from stallbook.functions.money import TOTAL_TYPE, share_of
-from stallbook.functions.sql import exprs, over
-from stallbook.functions.tokens import format_path
+from stallbook.catalog import BREADCRUMB, PRODUCT_KEY, SALES_WEEKLY, TOTAL_TYPE, WEEKLY_FACT
+from stallbook.functions.basics import descending
+from stallbook.functions.money import share_of
 from stallbook.operators.joins import lookup
 from stallbook.operators.ranking import (
     best_row_per_key,
@@ -19,49 +19,50 @@ from stallbook.operators.ranking import (
     exact_quantile,
     top_per_key,
 )
-from stallbook.plans.marts import (
-    BREADCRUMB,
-    STORED_SELLERS,
-    build_weekly_fact,
-    chosen_rows,
-    with_category_ids,
-)
+from stallbook.plans.marts import build_weekly_fact, chosen_rows, describe_products, stored_sellers
+from stallbook.reports.market import ROOT_WEEK
 from stallbook.scratch import save
 
-_HISTORY = over(PRODUCT_KEY, ["day"])
+# Wide enough for the difference of any two bigint values.
+_COUNT_CHANGE_TYPE = "decimal(20,0)"
 
 
 def product_weeks(sales: DataFrame) -> DataFrame:
-    """One row per product and start_date: the longest period, then the greatest week label."""
-    order = ["end_date DESC", "year DESC", "week DESC"]
-    return best_row_per_key(sales, [*PRODUCT_KEY, "start_date"], order)
+    """One row per product and start_date: the longest period, then the greatest week label.
+
+    `day` is the start date as a number, for the range frames of `product_history`.
+    """
+    order = descending("end_date", "year", "week")
+    weeks = best_row_per_key(sales, [*PRODUCT_KEY, "start_date"], order)
+    return weeks.withColumn("day", F.unix_date("start_date"))
 
 
-def product_days(sales: DataFrame) -> DataFrame:
-    """`product_weeks` with `day`, the start date as a number for range frames."""
-    return product_weeks(sales).selectExpr("*", "unix_date(start_date) AS day")
+def product_history() -> WindowSpec:
+    """A window over one product's `product_weeks`, in time order."""
+    return Window.partitionBy(*PRODUCT_KEY).orderBy("day")
 
 
-def days_away(column: str, days: int) -> str:
+def last_four_weeks() -> WindowSpec:
+    """The part of `product_history` from three weeks back up to this week."""
+    return product_history().rangeBetween(-21, Window.currentRow)
+
+
+def days_away(column: str, days: int) -> Column:
     """The product's value exactly `days` later, or earlier if negative; null without such a row."""
-    edge = f"{abs(days)} {'PRECEDING' if days < 0 else 'FOLLOWING'}"
-    return f"max({column}) {over(PRODUCT_KEY, ['day'], f'RANGE BETWEEN {edge} AND {edge}')}"
+    return F.max(column).over(product_history().rangeBetween(days, days))
 
 
 def current_listings(latest: DataFrame) -> DataFrame:
     """Each product's newest snapshot row; `is_current` if that is its marketplace's newest too."""
-    others = [name for name in latest.columns if name not in PRODUCT_KEY]
-    newest = latest.groupBy(*PRODUCT_KEY).agg(
-        *exprs(
-            f"max_by(struct({', '.join(others)}), struct(end_date, start_date)) AS newest",
-            "count(*) AS snapshot_count",
-        )
-    )
-    frontier = latest.groupBy("marketplace").agg(*exprs("max(end_date) AS last_end_date"))
-    listings = newest.selectExpr(*PRODUCT_KEY, "newest.*", "snapshot_count")
-    return lookup(listings, frontier, ["marketplace"]).selectExpr(
-        *latest.columns, "snapshot_count", "end_date = last_end_date AS is_current"
+    newest = F.max_by(F.struct(*latest.columns), F.struct("end_date", "start_date"))
+    listings = (
+        latest.groupBy(*PRODUCT_KEY)
+        .agg(newest.alias("newest"), F.count("*").alias("snapshot_count"))
+        .select("newest.*", "snapshot_count")
     )
+    frontier = latest.groupBy("marketplace").agg(F.max("end_date").alias("last_end_date"))
+    is_current = (F.col("end_date") == F.col("last_end_date")).alias("is_current")
+    return lookup(listings, frontier, ["marketplace"]).select(*listings.columns, is_current)
 
 
 def enrich_weekly_fact(sales: DataFrame) -> DataFrame:
@@ -71,17 +72,16 @@ def enrich_weekly_fact(sales: DataFrame) -> DataFrame:
     revenue and joining it by seller would lose some. One row per product does neither.
     """
     description = ["brand", "name", "category_path", "category_id1"]
-    products = with_category_ids(chosen_rows(sales)).selectExpr(
-        "*", f"{format_path(BREADCRUMB)} AS category_path", f"{STORED_SELLERS} AS sellers"
+    products = describe_products(chosen_rows(sales)).select(
+        *PRODUCT_KEY, *description, stored_sellers().alias("sellers")
     )
-    described = products.selectExpr(*PRODUCT_KEY, *description, "sellers")
-    return lookup(build_weekly_fact(sales), described, PRODUCT_KEY, "left").selectExpr(
+    return lookup(build_weekly_fact(sales), products, PRODUCT_KEY, "left").select(
         *WEEKLY_FACT.key,
         "price",
         "revenue",
         "sales",
         *description,
-        "array_contains(sellers, seller_id) AS seller_in_dimension",
+        F.array_contains("sellers", F.col("seller_id")).alias("seller_in_dimension"),
     )
 
 
@@ -91,119 +91,117 @@ def top_products(sales: DataFrame, size: int = 10) -> DataFrame:
     No week is sorted in full. A leader's earlier place is the number of products that were not
     behind it then, and each product is compared with at most `size` leaders.
     """
-    chart = [*ROOT_KEY, "start_date"]
-    entry = [*chart, "asin"]
+    entry, standing = [*ROOT_WEEK, "asin"], F.struct(-F.col("revenue"), "asin")
     earning = product_weeks(sales).where("revenue IS NOT NULL")
-    leaders = top_per_key(earning, chart, ["revenue DESC", "asin"], size)
-    leaders = save(leaders.selectExpr(*chart, "place", "asin", "name", "revenue", "sales"))
-
-    week_before = earning.selectExpr(
-        *ROOT_KEY, "date_add(start_date, 7) AS start_date", "asin", "revenue"
+    leaders = top_per_key(earning, ROOT_WEEK, [F.desc("revenue"), "asin"], size)
+    leaders = save(leaders.select(*ROOT_WEEK, "place", "asin", "name", "revenue", "sales"))
+
+    week_before = earning.withColumn("start_date", F.date_add("start_date", 7))
+    charts = (
+        week_before.join(leaders, entry, "left_semi")
+        .groupBy(ROOT_WEEK)
+        .agg(F.collect_list(standing).alias("leaders"))
     )
-    standings = week_before.join(leaders, entry, "left_semi")
-    rivals = week_before.selectExpr(*chart, "asin AS rival", "revenue AS rival_revenue")
     places = (
-        rivals.join(standings, chart)
-        .where("rival_revenue > revenue OR rival_revenue = revenue AND rival <= asin")
-        .groupBy(entry)
-        .agg(*exprs("int(count(*)) AS previous_place"))
+        lookup(week_before, charts, ROOT_WEEK)
+        .select(*ROOT_WEEK, standing.alias("rival"), F.explode("leaders").alias("leader"))
+        .where("rival <= leader")
+        .groupBy(*ROOT_WEEK, "leader.asin")
+        .agg(F.count("*").cast("int").alias("previous_place"))
     )
-    return leaders.join(places, entry, "left").selectExpr(*leaders.columns, "previous_place")
+    return leaders.join(places, entry, "left").select(*leaders.columns, "previous_place")
 
 
 def product_trends(sales: DataFrame) -> DataFrame:
     """Each product's changes since exactly a week before, and its sales over four weeks."""
 
-    def change(column: str, result_type: str) -> str:
-        widened = f"cast({column} AS {result_type})"
-        return f"cast({widened} - {days_away(column, -7)} AS {result_type})"
+    def change(column: str, result_type: str) -> Column:
+        return (F.col(column).cast(result_type) - days_away(column, -7)).cast(result_type)
 
-    four_weeks = over(PRODUCT_KEY, ["day"], "RANGE 21 PRECEDING")
-    return product_days(sales).selectExpr(
+    return product_weeks(sales).select(
         *PRODUCT_KEY,
         "start_date",
         "sales",
         "price",
         "category_rank",
-        f"{change('sales', TOTAL_TYPE)} AS sales_change",
-        f"{change('price', TOTAL_TYPE)} AS price_change",
-        f"{change('category_rank', 'decimal(20,0)')} AS rank_change",
-        f"{change('review_count', 'decimal(20,0)')} AS review_change",
-        f"cast(sum(sales) {four_weeks} AS {TOTAL_TYPE}) AS trailing_sales",
-        f"count(sales) {four_weeks} AS trailing_weeks",
+        change("sales", TOTAL_TYPE).alias("sales_change"),
+        change("price", TOTAL_TYPE).alias("price_change"),
+        change("category_rank", _COUNT_CHANGE_TYPE).alias("rank_change"),
+        change("review_count", _COUNT_CHANGE_TYPE).alias("review_change"),
+        F.sum("sales").over(last_four_weeks()).cast(TOTAL_TYPE).alias("trailing_sales"),
+        F.count("sales").over(last_four_weeks()).alias("trailing_weeks"),
     )
 
 
 def product_attribute_history(sales: DataFrame) -> DataFrame:
     """A slowly changing dimension: one row per period of unchanged description and sellers."""
-    tracked = ["brand", "name", "image_url", BREADCRUMB, "seller_id_mode"]
+    history = product_history()
+    state = F.struct("brand", "name", "image_url", BREADCRUMB, "seller_id_mode")
     openings = (
-        product_days(sales)
-        .selectExpr(*PRODUCT_KEY, "day", "start_date", f"struct({', '.join(tracked)}) AS state")
-        .selectExpr(
+        product_weeks(sales)
+        .select(*PRODUCT_KEY, "day", "start_date", state.alias("state"))
+        .select(
             "*",
-            f"state <=> lag(state) {_HISTORY} AS is_unchanged",
-            f"row_number() {_HISTORY} AS week_no",
-            f"count(*) {over(PRODUCT_KEY)} AS weeks",
+            F.equal_null("state", F.lag("state").over(history)).alias("is_unchanged"),
+            F.row_number().over(history).alias("week_no"),
+            F.count("*").over(Window.partitionBy(*PRODUCT_KEY)).alias("weeks"),
         )
         .where("NOT is_unchanged")
     )
-    return openings.selectExpr(
+    next_opening = F.coalesce(F.lead("week_no").over(history), F.col("weeks") + 1)
+    return openings.select(
         *PRODUCT_KEY,
-        f"row_number() {_HISTORY} AS version_no",
-        "start_date AS valid_from",
-        f"lead(start_date) {_HISTORY} AS valid_to",
-        f"coalesce(lead(week_no) {_HISTORY}, weeks + 1) - week_no AS week_count",
+        F.row_number().over(history).alias("version_no"),
+        F.col("start_date").alias("valid_from"),
+        F.lead("start_date").over(history).alias("valid_to"),
+        (next_opening - F.col("week_no")).alias("week_count"),
         "state.*",
     )
 
 
 def stockout_spells(sales: DataFrame) -> DataFrame:
     """Each product's unbroken stretches of weeks out of stock; a missing week breaks one."""
-    continues = f"lag(is_available) {_HISTORY} = 0 AND lag(day) {_HISTORY} = day - 7"
-    weeks_out = (
-        product_days(sales)
-        .selectExpr(
+    history = product_history()
+    was_out = F.lag("is_available").over(history) == 0
+    continues = was_out & (F.lag("day").over(history) == F.col("day") - 7)
+    return (
+        product_weeks(sales)
+        .select(
             "*",
-            f"({continues}) IS NOT TRUE AS opens",
-            f"{days_away('sales', -7)} AS sales_before",
-            f"({days_away('is_available', 7)} != 0) IS TRUE AS restocked",
+            F.when(continues, False).otherwise(True).alias("opens"),
+            days_away("sales", -7).alias("sales_before"),
+            (F.zeroifnull(days_away("is_available", 7)) != 0).alias("restocked"),
         )
         .where("is_available = 0")
-        .selectExpr("*", f"count_if(opens) {_HISTORY} AS spell")
-    )
-    spells = weeks_out.groupBy(*PRODUCT_KEY, "spell").agg(
-        *exprs(
-            "min(start_date) AS first_start_date",
-            "max(start_date) AS last_start_date",
-            "count(*) AS week_count",
-            "min_by(sales_before, day) AS sales_before",
-            "max_by(restocked, day) AS restocked",
+        .withColumn("spell", F.count_if("opens").over(history))
+        .groupBy(*PRODUCT_KEY, "spell")
+        .agg(
+            F.min("start_date").alias("first_start_date"),
+            F.max("start_date").alias("last_start_date"),
+            F.count("*").alias("week_count"),
+            F.min_by("sales_before", "day").alias("sales_before"),
+            F.max_by("restocked", "day").alias("restocked"),
         )
+        .drop("spell")
     )
-    return spells.drop("spell")
 
 
 def sales_spikes(sales: DataFrame, factor: int = 5, min_rows: int = 8) -> DataFrame:
     """Rows whose units exceed `factor` times the exact median of their product's positive units."""
-    selling = sales.where("sales > 0")
-    histogram = cumulative_counts(selling.select(*PRODUCT_KEY, "sales"), PRODUCT_KEY, "sales")
-    levels = histogram.groupBy(*PRODUCT_KEY).agg(
-        *exprs(
-            f"{exact_quantile('sales', 50)} AS median_sales",
-            "sum(count) AS row_count",
-            "max(sales) AS peak",
+    selling, threshold = sales.where("sales > 0"), F.col("median_sales") * factor
+    spiky = (
+        cumulative_counts(selling.select(*PRODUCT_KEY, "sales"), PRODUCT_KEY, "sales")
+        .groupBy(*PRODUCT_KEY)
+        .agg(
+            exact_quantile("sales", 50).alias("median_sales"),
+            F.sum("count").alias("row_count"),
+            F.max("sales").alias("peak"),
         )
+        .where((F.col("row_count") >= min_rows) & (F.col("peak") > threshold))
     )
-    spiky = levels.where(f"row_count >= {min_rows} AND peak > {factor} * median_sales")
+    ratio = share_of("sales", "median_sales").alias("spike_ratio")
     return (
         lookup(selling, spiky, PRODUCT_KEY)
-        .where(f"sales > {factor} * median_sales")
-        .selectExpr(
-            *SALES_WEEKLY.key,
-            "sales",
-            "median_sales",
-            "row_count",
-            f"{share_of('sales', 'median_sales')} AS spike_ratio",
-        )
+        .where(F.col("sales") > threshold)
+        .select(*SALES_WEEKLY.key, "sales", "median_sales", "row_count", ratio)
     )

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stallbook.catalog import ROOT_KEY
-from stallbook.functions.sql import exprs
 from stallbook.functions.tokens import named_tokens
 from stallbook.operators.joins import lookup
-from stallbook.reports.market import GRAIN
+from stallbook.reports.market import ROOT_WEEK, grain
 
 _PRICE_PERCENTILES = (25, 50, 75, 95)
 
@@ -19,53 +21,43 @@ def approx_distinct_counts(sales: DataFrame, log2_buckets: int = 14) -> DataFram
     Totals merge the weekly HyperLogLog sketches, whose standard error is 0.8% at the default size.
     Asins are hashed first because a sketch would pass over empty text.
     """
-    offers = sales.selectExpr(
-        "*", f"posexplode_outer({named_tokens('seller_ids')}) AS (place, seller_id)"
-    ).selectExpr("*", "if(place > 0, NULL, xxhash64(asin)) AS product")
-    finest = [*ROOT_KEY, "start_date"]
-    sketches = offers.groupBy(finest).agg(
-        *exprs(
-            "count(product) AS row_count",
-            f"hll_sketch_agg(product, {log2_buckets}) AS products",
-            f"hll_sketch_agg(seller_id, {log2_buckets}) AS sellers",
-        )
+    offers = sales.select("*", F.posexplode_outer(named_tokens("seller_ids")).alias("n", "seller"))
+    product_once_per_row = F.when(F.zeroifnull("n") == 0, F.xxhash64("asin"))
+    sketches = offers.groupBy(ROOT_WEEK).agg(
+        F.count(product_once_per_row).alias("row_count"),
+        F.hll_sketch_agg(product_once_per_row, log2_buckets).alias("products"),
+        F.hll_sketch_agg("seller", log2_buckets).alias("sellers"),
     )
-    merged = sketches.groupingSets([finest, list(ROOT_KEY), ["marketplace"]], *finest).agg(
-        *exprs(
-            "sum(row_count) AS row_count",
-            "hll_sketch_estimate(hll_union_agg(products)) AS product_estimate",
-            "hll_sketch_estimate(hll_union_agg(sellers)) AS seller_estimate",
-            GRAIN,
-        )
+    merged = sketches.groupingSets([ROOT_WEEK, list(ROOT_KEY), ["marketplace"]], *ROOT_WEEK).agg(
+        grain(),
+        F.sum("row_count").alias("row_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("products")).alias("product_estimate"),
+        F.hll_sketch_estimate(F.hll_union_agg("sellers")).alias("seller_estimate"),
     )
-    return merged.selectExpr("grain", "* EXCEPT (grain)")
+    return merged.select("grain", *ROOT_WEEK, "row_count", "product_estimate", "seller_estimate")
 
 
 def approx_price_quantiles(sales: DataFrame, accuracy: int = 1000) -> DataFrame:
     """The bands of each root category's positive prices, with a rank error of 1 / `accuracy`."""
-    fractions = ", ".join(str(percent / 100) for percent in _PRICE_PERCENTILES)
+    fractions = [percent / 100 for percent in _PRICE_PERCENTILES]
+    bands = F.approx_percentile("price", fractions, accuracy)
     roots = sales.where("price > 0").groupBy(*ROOT_KEY)
-    summary = roots.agg(
-        *exprs(
-            "count(*) AS row_count",
-            "min(price) AS min_price",
-            f"approx_percentile(price, array({fractions}), {accuracy}) AS bands",
-            "max(price) AS max_price",
-        )
+    return roots.agg(
+        F.count("*").alias("row_count"),
+        F.min("price").alias("min_price"),
+        *(bands[n].alias(f"price_p{percent}") for n, percent in enumerate(_PRICE_PERCENTILES)),
+        F.max("price").alias("max_price"),
     )
-    bands = (f"bands[{i}] AS price_p{percent}" for i, percent in enumerate(_PRICE_PERCENTILES))
-    return summary.selectExpr(*ROOT_KEY, "row_count", "min_price", *bands, "max_price")
 
 
-def frequent_sellers(sales: DataFrame, min_share: float = 0.002) -> DataFrame:
+def frequent_sellers(sales: DataFrame, min_share: Decimal = Decimal("0.002")) -> DataFrame:
     """The sellers who hold at least `min_share` of their marketplace's offers.
 
     Each task sends one counter per seller that it saw, which is cheap enough to leave the estimate
     exact. The totals are added up from the same counters.
     """
-    offers = sales.selectExpr("marketplace", f"explode({named_tokens('seller_ids')}) AS seller_id")
-    sellers = offers.groupBy("marketplace", "seller_id").agg(*exprs("count(*) AS offer_estimate"))
-    markets = sellers.groupBy("marketplace").agg(*exprs("sum(offer_estimate) AS offer_total"))
-    return lookup(sellers, markets, ["marketplace"]).where(
-        f"offer_estimate >= {min_share} * offer_total"
-    )
+    offers = sales.select("marketplace", F.explode(named_tokens("seller_ids")).alias("seller_id"))
+    sellers = offers.groupBy("marketplace", "seller_id").agg(F.count("*").alias("offer_estimate"))
+    markets = sellers.groupBy("marketplace").agg(F.sum("offer_estimate").alias("offer_total"))
+    is_frequent = F.col("offer_estimate") >= F.col("offer_total") * min_share
+    return lookup(sellers, markets, ["marketplace"]).where(is_frequent)

@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-
-from stallbook.catalog import MEASURES, ROOT_KEY, SALES_LATEST, SALES_WEEKLY
-from stallbook.functions.money import TOTAL_TYPE, allocate_equally, total
-from stallbook.functions.sql import exprs, first_label, labels_where, over, text_literal
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from stallbook.catalog import (
+    BREADCRUMB,
+    CLAMPED_PRICE,
+    MEASURES,
+    ROOT_KEY,
+    SALES_LATEST,
+    SALES_WEEKLY,
+    TOTAL_TYPE,
+)
+from stallbook.functions.basics import descending, first_label, labels_where
+from stallbook.functions.money import allocate_equally, total
 from stallbook.functions.tokens import first_token
 from stallbook.operators.joins import lookup
 from stallbook.operators.ranking import best_row_per_key, cumulative_counts, exact_quantile
-from stallbook.plans.marts import BREADCRUMB, SELLER_COUNT, STORED_SELLERS
-
-# The price that lenient typing leaves behind when the feed's value was too large.
-CLAMPED_PRICE = "99999999.99"
+from stallbook.plans.ledger import scan_ledger
+from stallbook.plans.marts import seller_count, stored_sellers
 
 
 def missing_weeks(sales: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -22,105 +29,97 @@ def missing_weeks(sales: DataFrame, ledger: DataFrame) -> DataFrame:
     `ledger_files` above 0 means that files were recorded for the week but their rows are absent.
     Weeks go by the Monday of start_date, since the folders' week labels are unreliable.
     """
-    monday = "unix_date(start_date) - weekday(start_date)"
-    present = sales.groupBy(*ROOT_KEY).agg(*exprs(f"collect_set({monday}) AS mondays"))
-    marketplace = over(["marketplace"])
-    first, last = f"min(array_min(mondays)) {marketplace}", f"max(array_max(mondays)) {marketplace}"
+    monday = F.unix_date("start_date") - F.weekday("start_date")
+    marketplace = Window.partitionBy("marketplace")
+    absent = F.array_except(F.sequence("first", "last", F.lit(7)), "mondays")
+    week_start = F.date_from_unix_date("monday")
     gaps = (
-        present.selectExpr("*", f"{first} AS first", f"{last} AS last")
-        .selectExpr(*ROOT_KEY, "explode(array_except(sequence(first, last, 7), mondays)) AS monday")
-        .selectExpr(*ROOT_KEY, "date_from_unix_date(monday) AS week_start")
-        .selectExpr(
-            "*", "extract(yearofweek FROM week_start) AS year", "weekofyear(week_start) AS week_no"
-        )
+        sales.groupBy(*ROOT_KEY)
+        .agg(F.collect_set(monday).alias("mondays"))
+        .withColumn("first", F.min(F.array_min("mondays")).over(marketplace))
+        .withColumn("last", F.max(F.array_max("mondays")).over(marketplace))
+        .select(*ROOT_KEY, F.explode(absent).alias("monday"))
+        .withColumn("year", F.extract(F.lit("yearofweek"), week_start))
+        .withColumn("week_no", F.weekofyear(week_start))
     )
     claimed = (
-        ledger.where(f"table_name = {text_literal(SALES_WEEKLY.name)}")
-        .where(r"week RLIKE r'\A[0-9]{1,2}\z'")
-        .groupBy(*exprs(*ROOT_KEY, "year", "try_cast(week AS int) AS week_no"))
+        scan_ledger(ledger, [SALES_WEEKLY])
+        .where(F.col("week").rlike(r"\A[0-9]{1,2}\z"))
+        .groupBy(*ROOT_KEY, "year", F.col("week").try_cast("int").alias("week_no"))
         .count()
     )
-    return gaps.join(claimed, [*ROOT_KEY, "year", "week_no"], "left").selectExpr(
-        *ROOT_KEY, "week_start", "coalesce(count, 0) AS ledger_files"
+    return gaps.join(claimed, [*ROOT_KEY, "year", "week_no"], "left").select(
+        *ROOT_KEY, week_start.alias("week_start"), F.zeroifnull("count").alias("ledger_files")
     )
 
 
 def load_delay(sales: DataFrame, late_after_days: int = 7) -> DataFrame:
     """How many days after its end each week's rows were loaded, with exact quantiles."""
-    week = ["marketplace", "start_date"]
-    delays = sales.selectExpr(
-        *week,
-        "date(created_datetime) AS load_day",
-        "datediff(date(created_datetime), end_date) AS delay",
+    week, load_day = ["marketplace", "start_date"], F.to_date("created_datetime")
+    delays = sales.select(
+        *week, load_day.alias("load_day"), F.datediff(load_day, "end_date").alias("delay")
     )
-    summary = exprs(
-        "sum(count) AS row_count",
-        f"sum(if(delay > {late_after_days}, count, 0)) AS late_rows",
-        "count(DISTINCT load_day) AS load_days",
-        "min(delay) AS min_delay",
-        f"{exact_quantile('delay', 50)} AS median_delay",
-        f"{exact_quantile('delay', 95)} AS p95_delay",
-        "max(delay) AS max_delay",
+    late_rows = F.when(F.col("delay") > late_after_days, F.col("count")).otherwise(0)
+    weeks = cumulative_counts(delays, week, "delay").groupBy(week)
+    return weeks.agg(
+        F.sum("count").alias("row_count"),
+        F.sum(late_rows).alias("late_rows"),
+        F.count_distinct("load_day").alias("load_days"),
+        F.min("delay").alias("min_delay"),
+        exact_quantile("delay", 50).alias("median_delay"),
+        exact_quantile("delay", 95).alias("p95_delay"),
+        F.max("delay").alias("max_delay"),
     )
-    return cumulative_counts(delays, week, "delay").groupBy(*week).agg(*summary)
 
 
 def dropped_restatements(sales: DataFrame, staged: DataFrame) -> DataFrame:
     """The staged rows that correct a stored row, which first-wins loading would discard."""
-    key, values = list(SALES_WEEKLY.key), SALES_WEEKLY.values
-    stored = sales.selectExpr(*key, f"struct({', '.join(values)}) AS stored")
-    changed = labels_where({name: f"NOT {name} <=> stored.{name}" for name in values})
+    key, values, stored = SALES_WEEKLY.key, F.struct(*SALES_WEEKLY.values), F.col("stored")
+    differences = {name: ~F.equal_null(name, stored[name]) for name in SALES_WEEKLY.values}
+    changes = (
+        (F.col(name) - stored[name]).cast(TOTAL_TYPE).alias(f"{name}_change")
+        for name in ("revenue", "sales")
+    )
+    changed_columns = F.array_join(labels_where(differences), "|").alias("changed_columns")
     return (
-        staged.join(stored, key)
-        .where(f"NOT struct({', '.join(values)}) <=> stored")
-        .selectExpr(
-            "source_path",
-            "line_no",
-            *key,
-            f"array_join({changed}, '|') AS changed_columns",
-            f"cast(revenue - stored.revenue AS {TOTAL_TYPE}) AS revenue_change",
-            f"cast(sales - stored.sales AS {TOTAL_TYPE}) AS sales_change",
-        )
+        lookup(staged, sales.select(*key, values.alias("stored")), key)
+        .where(~F.equal_null(values, stored))
+        .select("source_path", "line_no", *key, changed_columns, *changes)
         .distinct()
     )
 
 
 def latest_against_weekly(sales: DataFrame, latest: DataFrame) -> DataFrame:
     """For each period of the snapshot feed, how far its products agree with the weekly feed."""
-    key = list(SALES_LATEST.key)
+    key, values = list(SALES_LATEST.key), F.struct(*SALES_LATEST.values)
     period = [name for name in key if name != "asin"]
-    values = f"struct({', '.join(SALES_LATEST.values)})"
     same_periods = lookup(sales, latest.select(period).distinct(), period, "left_semi")
-    weekly = best_row_per_key(same_periods, key, ["year DESC", "week DESC"])
-    pairs = latest.selectExpr(*key, f"{values} AS latest").join(
-        weekly.selectExpr(*key, f"{values} AS weekly"), key, "full"
+    weekly = best_row_per_key(same_periods, key, descending("year", "week"))
+    pairs = latest.select(*key, values.alias("latest")).join(
+        weekly.select(*key, values.alias("weekly")), key, "full"
     )
-    gap = total("coalesce(latest.revenue, 0) - coalesce(weekly.revenue, 0)")
+    agree = F.col("latest") == F.col("weekly")
     return pairs.groupBy(period).agg(
-        *exprs(
-            "count_if(weekly IS NULL) AS only_latest",
-            "count_if(latest IS NULL) AS only_weekly",
-            "count_if(latest = weekly) AS equal_rows",
-            "count_if(latest != weekly) AS differing_rows",
-            f"{gap} AS revenue_gap",
-        )
+        F.count_if(F.isnull("weekly")).alias("only_latest"),
+        F.count_if(F.isnull("latest")).alias("only_weekly"),
+        F.count_if(agree).alias("equal_rows"),
+        F.count_if(~agree).alias("differing_rows"),
+        total(F.zeroifnull("latest.revenue") - F.zeroifnull("weekly.revenue")).alias("revenue_gap"),
     )
 
 
 def measure_consistency(sales: DataFrame) -> DataFrame:
     """One row per stored row and contradiction in it. A comparison with null finds nothing."""
-    problems = labels_where(
-        {
-            "revenue_split": "revenue_1p + revenue_3p != revenue",
-            "sales_split": "sales_1p + sales_3p != sales",
-            "negative_measure": f"least({', '.join(MEASURES)}) < 0",
-            "bad_price": f"price <= 0 OR price = {CLAMPED_PRICE}",
-            "bad_rating": "ratings NOT BETWEEN 0 AND 5",
-            "bad_period": "datediff(end_date, start_date) != 6",
-            "wrong_root": f"{first_token(BREADCRUMB)} != string(root_category_id)",
-        }
-    )
-    return sales.selectExpr(*SALES_WEEKLY.key, f"explode({problems}) AS problem")
+    problems = {
+        "revenue_split": F.col("revenue_1p") + F.col("revenue_3p") != F.col("revenue"),
+        "sales_split": F.col("sales_1p") + F.col("sales_3p") != F.col("sales"),
+        "negative_measure": F.least(*MEASURES) < 0,
+        "bad_price": (F.col("price") <= 0) | (F.col("price") == CLAMPED_PRICE),
+        "bad_rating": ~F.col("ratings").between(0, 5),
+        "bad_period": F.datediff("end_date", "start_date") != 6,
+        "wrong_root": first_token(BREADCRUMB) != F.col("root_category_id").cast("string"),
+    }
+    return sales.select(*SALES_WEEKLY.key, F.explode(labels_where(problems)).alias("problem"))
 
 
 def allocation_reconciliation(sales: DataFrame) -> DataFrame:
@@ -128,25 +127,22 @@ def allocation_reconciliation(sales: DataFrame) -> DataFrame:
 
     All fact rows of a source row hold the same share, so none has to be generated.
     """
-    rows = (
-        sales.where("revenue IS NOT NULL")
-        .selectExpr("*", f"{SELLER_COUNT} AS divisor", f"size({STORED_SELLERS}) AS sellers")
-        .selectExpr(
-            "*", f"coalesce({allocate_equally('revenue', 'divisor')} * sellers, 0) AS allocated"
-        )
-    )
+    revenue, allocated, sellers = F.col("revenue"), F.col("allocated"), F.col("sellers")
     causes = {
-        "null_list": "seller_id_mode IS NULL",
-        "lost_token": "sellers < divisor",
-        "rounding": "allocated != revenue",
+        "null_list": F.isnull("seller_id_mode"),
+        "lost_token": sellers < F.col("divisor"),
+        "rounding": allocated != revenue,
     }
-    cause = first_label(causes, otherwise="none")
-    return rows.groupBy(*exprs(*ROOT_KEY, f"{cause} AS cause")).agg(
-        *exprs(
-            "count(*) AS source_rows",
-            "sum(sellers) AS fact_rows",
-            f"{total('revenue')} AS source_revenue",
-            f"{total('allocated')} AS allocated_revenue",
-            f"{total('revenue - allocated')} AS gap",
+    return (
+        sales.where(revenue.isNotNull())
+        .withColumns({"divisor": seller_count(), "sellers": F.size(stored_sellers())})
+        .withColumn("allocated", F.zeroifnull(allocate_equally(revenue, "divisor") * sellers))
+        .groupBy(*ROOT_KEY, first_label(causes, otherwise="none").alias("cause"))
+        .agg(
+            F.count("*").alias("source_rows"),
+            F.sum(sellers).alias("fact_rows"),
+            total(revenue).alias("source_revenue"),
+            total(allocated).alias("allocated_revenue"),
+            total(revenue - allocated).alias("gap"),
         )
     )

@@ -2,25 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from stallbook.catalog import MEASURE_TYPE, MEASURES, PRODUCT_KEY, ROOT_KEY
 from stallbook.functions.money import share_of, total, totals
-from stallbook.functions.sql import exprs, over
 from stallbook.functions.tokens import named_tokens
 from stallbook.operators.graphs import connected_components
 from stallbook.operators.joins import lookup
 from stallbook.operators.overlap import shared_items
 from stallbook.operators.ranking import running_total, top_per_key
-from stallbook.reports.products import product_weeks
+from stallbook.reports.market import ROOT_WEEK
+from stallbook.reports.products import product_history, product_weeks
 from stallbook.scratch import checkpoint
 
+_CENT = Decimal("0.01")
+
 
 def seller_weekly_revenue(fact: DataFrame) -> DataFrame:
     """What each seller earned and sold per marketplace and week; '' is the unknown seller."""
-    return fact.groupBy("marketplace", "seller_id", "start_date").agg(
-        *exprs("count(DISTINCT asin) AS product_count", *totals(*MEASURES))
-    )
+    weeks = fact.groupBy("marketplace", "seller_id", "start_date")
+    return weeks.agg(F.count_distinct("asin").alias("product_count"), *totals(*MEASURES))
 
 
 def seller_monthly_revenue(fact: DataFrame) -> DataFrame:
@@ -28,30 +32,28 @@ def seller_monthly_revenue(fact: DataFrame) -> DataFrame:
 
     The last month takes what rounding leaves, so the total stays exact.
     """
+    start, end, revenue = F.col("start_date"), F.col("end_date"), F.col("revenue")
+    first_month, step, last_step = F.trunc(start, "month"), F.col("step"), F.col("last_step")
+
+    def prorated(month: Column) -> Column:
+        opens = F.greatest(start, F.add_months(first_month, month))
+        days = F.datediff(F.add_months(first_month, month + 1), opens).cast("decimal(2,0)")
+        return (revenue * days / (F.datediff(end, start) + 1)).cast(MEASURE_TYPE)
 
-    def prorated(step: str) -> str:
-        opens = f"greatest(start_date, add_months(first_month, {step}))"
-        days = f"cast(datediff(add_months(first_month, {step} + 1), {opens}) AS decimal(2,0))"
-        return f"cast(revenue * {days} / (datediff(end_date, start_date) + 1) AS {MEASURE_TYPE})"
-
-    remainder = f"""aggregate(
-        sequence(0, last_step - 1), revenue,
-        (rest, earlier) -> cast(rest - {prorated('earlier')} AS {MEASURE_TYPE})
-    )"""
-    amount = f"""CASE
-        WHEN last_step = 0 THEN revenue
-        WHEN step < last_step THEN {prorated('step')}
-        ELSE {remainder}
-    END"""
-    months_apart = "12 * (year(end_date) - year(start_date)) + month(end_date) - month(start_date)"
+    def deduct(rest: Column, month: Column) -> Column:
+        return (rest - prorated(month)).cast(MEASURE_TYPE)
+
+    amount = (
+        F.when(last_step == 0, revenue)
+        .when(step < last_step, prorated(step))
+        .otherwise(F.aggregate(F.sequence(F.lit(0), last_step - 1), revenue, deduct))
+    )
     return (
-        fact.where("revenue IS NOT NULL AND end_date >= start_date")
-        .selectExpr("*", "trunc(start_date, 'month') AS first_month")
-        .selectExpr("*", f"{months_apart} AS last_step")
-        .selectExpr("*", "explode(sequence(0, last_step)) AS step")
-        .selectExpr("*", "add_months(first_month, step) AS month_start", f"{amount} AS amount")
-        .groupBy("marketplace", "seller_id", "month_start")
-        .agg(*exprs(f"{total('amount')} AS revenue", "count(*) AS fact_rows"))
+        fact.where(revenue.isNotNull() & (end >= start))
+        .withColumn("last_step", 12 * (F.year(end) - F.year(start)) + F.month(end) - F.month(start))
+        .withColumn("step", F.explode(F.sequence(F.lit(0), last_step)))
+        .groupBy("marketplace", "seller_id", F.add_months(first_month, step).alias("month_start"))
+        .agg(total(amount).alias("revenue"), F.count("*").alias("fact_rows"))
     )
 
 
@@ -59,114 +61,105 @@ def top_sellers(fact: DataFrame, size: int = 10) -> DataFrame:
     """The known sellers with the most revenue in each root category, and their share of it all."""
     known = fact.where("revenue IS NOT NULL AND seller_id != ''")
     sellers = known.groupBy(*ROOT_KEY, "seller_id").agg(
-        *exprs(*totals("revenue"), "count(DISTINCT asin) AS product_count")
+        *totals("revenue"), F.count_distinct("asin").alias("product_count")
     )
-    roots = known.groupBy(*ROOT_KEY).agg(*exprs("sum(revenue) AS root_revenue"))
-    leaders = top_per_key(sellers, ROOT_KEY, ["revenue DESC", "seller_id"], size)
-    return leaders.join(roots, list(ROOT_KEY)).selectExpr(
+    roots = known.groupBy(*ROOT_KEY).agg(F.sum("revenue").alias("root_revenue"))
+    leaders = top_per_key(sellers, ROOT_KEY, [F.desc("revenue"), "seller_id"], size)
+    return leaders.join(roots, list(ROOT_KEY)).select(
         *ROOT_KEY,
         "place",
         "seller_id",
         "revenue",
         "product_count",
-        f"{share_of('revenue', 'root_revenue')} AS revenue_share",
+        share_of("revenue", "root_revenue").alias("revenue_share"),
     )
 
 
 def seller_concentration(fact: DataFrame) -> DataFrame:
     """How concentrated each root category's weekly revenue is among known sellers who earned any.
 
-    `hhi` is the Herfindahl index, and `sellers_for_half` the fewest sellers who hold half.
+    `hhi` is the Herfindahl index, and `sellers_for_half` the fewest sellers who hold half. Sellers
+    who earned the same form one tier, and each tier gives as many sellers as the half still lacks.
     """
-    market = [*ROOT_KEY, "start_date"]
+    earned, sellers, before = F.col("earned"), F.col("sellers"), F.col("weight_before")
     tiers = (
         fact.where("seller_id != ''")
-        .groupBy(*market, "seller_id")
-        .agg(*exprs("sum(revenue) AS earned"))
-        .where("earned > 0")
-        .groupBy(*market, "earned")
-        .agg(*exprs("count(*) AS sellers", "sum(earned) AS together"))
+        .groupBy(*ROOT_WEEK, "seller_id")
+        .agg(F.sum("revenue").alias("earned"))
+        .where(earned > 0)
+        .groupBy(*ROOT_WEEK, earned)
+        .agg(F.count("*").alias("sellers"), F.sum(earned).alias("together"))
     )
-    magnitude = "-floor(2 * log2(earned))"
-    ranked = running_total(tiers, market, ["earned DESC"], weight="together", bucket=magnitude)
-    twice_short = "group_weight - weight_before - weight_before"
-    needed = f"if({twice_short} > 0, ({twice_short} - 0.01) div (earned + earned) + 1, 0)"
-    shares = ranked.selectExpr("*", f"{share_of('earned', 'group_weight')} AS share")
-    return shares.groupBy(market).agg(
-        *exprs(
-            "sum(sellers) AS seller_count",
-            f"{total('together')} AS revenue",
-            "max(share) AS top_share",
-            "sum(sellers * share * share) AS hhi",
-            f"sum(least(sellers, {needed})) AS sellers_for_half",
-        )
+    magnitude = -F.floor(2 * F.log2(earned))
+    ranked = running_total(tiers, ROOT_WEEK, [earned.desc()], F.col("together"), bucket=magnitude)
+    # Doubling by addition keeps the cents, which halving or multiplying would round away.
+    twice_lacking = F.col("group_weight") - before - before
+    rounded_up = F.call_function("div", twice_lacking - _CENT, earned + earned) + 1
+    needed = F.when(twice_lacking > 0, F.least(sellers, rounded_up)).otherwise(0)
+    share = share_of(earned, "group_weight")
+    return ranked.groupBy(ROOT_WEEK).agg(
+        F.sum(sellers).alias("seller_count"),
+        total("together").alias("revenue"),
+        F.max(share).alias("top_share"),
+        F.sum(sellers * share * share).alias("hhi"),
+        F.sum(needed).alias("sellers_for_half"),
     )
 
 
 def seller_changes(sales: DataFrame) -> DataFrame:
     """The featured sellers that each product gained and lost since it last named any."""
-    lists = product_weeks(sales).selectExpr(
-        *PRODUCT_KEY, "start_date", f"{named_tokens('seller_id_mode')} AS sellers"
-    )
-    history = over(PRODUCT_KEY, ["start_date"])
-    differing = "concat(array_except(sellers, before), array_except(before, sellers))"
+    history = product_history()
+    differing = F.concat(F.array_except("sellers", "before"), F.array_except("before", "sellers"))
+    is_gained = F.array_contains("sellers", F.col("seller_id"))
     return (
-        lists.where("size(sellers) > 0")
-        .selectExpr(
-            "*",
-            f"lag(sellers) {history} AS before",
-            f"lag(start_date) {history} AS previous_start_date",
-        )
-        .selectExpr("*", f"explode({differing}) AS seller_id")
-        .selectExpr(
-            *PRODUCT_KEY,
-            "start_date",
-            "seller_id",
-            "if(array_contains(sellers, seller_id), 'gained', 'lost') AS change_type",
-            "previous_start_date",
-        )
+        product_weeks(sales)
+        .withColumn("sellers", named_tokens("seller_id_mode"))
+        .where(F.size("sellers") > 0)
+        .withColumn("before", F.lag("sellers").over(history))
+        .withColumn("previous_start_date", F.lag("start_date").over(history))
+        .withColumn("seller_id", F.explode(differing))
+        .withColumn("change_type", F.when(is_gained, "gained").otherwise("lost"))
+        .select(*PRODUCT_KEY, "start_date", "seller_id", "change_type", "previous_start_date")
     )
 
 
 def seller_offers(sales: DataFrame) -> DataFrame:
     """How often each seller offered a product, was featured for it, and had it to themselves."""
-    offers = (
-        sales.selectExpr("*", f"{named_tokens('seller_id_mode')} AS featured")
-        .selectExpr("*", f"array_union(featured, {named_tokens('seller_ids')}) AS offering")
-        .selectExpr("*", "size(offering) = 1 AS is_sole")
-        .selectExpr("*", "explode_outer(offering) AS seller_id")
+    return (
+        sales.withColumn("featured", named_tokens("seller_id_mode"))
+        .withColumn("offering", F.array_union("featured", named_tokens("seller_ids")))
+        .withColumn("is_sole", F.size("offering") == 1)
+        .withColumn("seller_id", F.explode_outer("offering"))
         .where("seller_id IS NOT NULL")
-    )
-    counts = offers.groupBy("marketplace", "seller_id").agg(
-        *exprs(
-            "count(*) AS offered_rows",
-            "count_if(array_contains(featured, seller_id)) AS featured_rows",
-            "count_if(is_sole) AS sole_rows",
-            "count(DISTINCT asin) AS product_count",
+        .groupBy("marketplace", "seller_id")
+        .agg(
+            F.count("*").alias("offered_rows"),
+            F.count_if(F.array_contains("featured", F.col("seller_id"))).alias("featured_rows"),
+            F.count_if("is_sole").alias("sole_rows"),
+            F.count_distinct("asin").alias("product_count"),
         )
+        .withColumn("featured_rate", share_of("featured_rows", "offered_rows"))
     )
-    return counts.selectExpr("*", "featured_rows / offered_rows AS featured_rate")
 
 
 def seller_overlap(sales: DataFrame) -> DataFrame:
     """The pairs of sellers who have offered a product in common, and how alike their ranges are."""
-    offers = sales.selectExpr(
-        "marketplace", "asin AS item", f"explode({named_tokens('seller_ids')}) AS owner"
-    )
-    holdings = checkpoint(offers.distinct())
+    offers = sales.select("marketplace", "asin", F.explode(named_tokens("seller_ids")))
+    holdings = checkpoint(offers.toDF("marketplace", "item", "owner").distinct())
     ranges = holdings.groupBy("marketplace", "owner").count()
     pairs = shared_items(holdings, ["marketplace"])
     for side in "ab":
         own = ranges.withColumnsRenamed({"owner": f"owner_{side}", "count": f"products_{side}"})
         pairs = lookup(pairs, own, ["marketplace", f"owner_{side}"])
-    return pairs.selectExpr(
+    either = F.col("products_a") + F.col("products_b") - F.col("shared")
+    return pairs.select(
         "marketplace",
-        "owner_a AS seller_a",
-        "owner_b AS seller_b",
-        "shared AS shared_products",
+        F.col("owner_a").alias("seller_a"),
+        F.col("owner_b").alias("seller_b"),
+        F.col("shared").alias("shared_products"),
         "products_a",
         "products_b",
-        "shared / (products_a + products_b - shared) AS jaccard",
+        share_of("shared", either).alias("jaccard"),
     )
 
 
@@ -176,12 +169,13 @@ def seller_networks(sales: DataFrame) -> DataFrame:
     Linking each seller of a list to the list's least seller connects the same sellers as linking
     every pair would.
     """
-    lists = sales.select("seller_ids").distinct()
     links = (
-        lists.selectExpr(f"{named_tokens('seller_ids')} AS sellers")
-        .selectExpr("sellers", "array_min(sellers) AS a")
-        .selectExpr("a", "explode(sellers) AS b")
+        sales.select("seller_ids")
+        .distinct()
+        .withColumn("sellers", named_tokens("seller_ids"))
+        .withColumn("a", F.array_min("sellers"))
+        .select("a", F.explode("sellers").alias("b"))
     )
-    members = connected_components(links).selectExpr("node AS seller_id", "component AS network_id")
-    sizes = members.groupBy("network_id").agg(*exprs("count(*) AS network_size"))
+    members = connected_components(links).toDF("seller_id", "network_id")
+    sizes = members.groupBy("network_id").agg(F.count("*").alias("network_size"))
     return lookup(members, sizes, ["network_id"]).select("seller_id", "network_id", "network_size")

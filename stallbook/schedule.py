@@ -7,10 +7,11 @@ from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stallbook.catalog import FEEDS, TABLES, TableSpec
+from stallbook.functions.basics import text_array
 from stallbook.functions.money import total
-from stallbook.functions.sql import exprs, text_array, text_literal
 from stallbook.plans.ingest import ingest_all
 from stallbook.plans.loading import STANDARD, LoadRules
 from stallbook.streaming.refresh import refresh_derived_tables
@@ -37,18 +38,21 @@ def scheduled_run(
 def _describe_tables(
     warehouse: Warehouse, before: Mapping[TableSpec, DataFrame], blocked: Collection[str]
 ) -> DataFrame:
-    names = text_array(spec.name for spec in before)
-    parts = [
-        warehouse.spark.sql(f"SELECT explode({names}) AS table_name, '' AS state, NULL AS revenue")
-    ]
+    nothing, state = F.lit(None), F.col("state")
+    names = warehouse.spark.tvf.explode(text_array(spec.name for spec in before))
+    parts = [names.select("col", nothing, nothing).toDF("table_name", "state", "revenue")]
     for spec, earlier in before.items():
-        name, revenue = text_literal(spec.name), "revenue" if "revenue" in spec.declared else "NULL"
-        parts.append(earlier.selectExpr(name, "'before'", "NULL"))
-        parts.append(warehouse.table(spec).read().selectExpr(name, "'after'", revenue))
-    summary = exprs(
-        f"if(array_contains({text_array(blocked)}, table_name), 'blocked', 'ok') AS status",
-        "count_if(state = 'before') AS rows_before",
-        "count_if(state = 'after') AS rows_after",
-        f"{total('revenue')} AS revenue_total",
+        name, revenue = F.lit(spec.name), "revenue" if "revenue" in spec.declared else nothing
+        parts.append(earlier.select(name, F.lit("before"), nothing))
+        parts.append(warehouse.table(spec).read().select(name, F.lit("after"), revenue))
+    is_blocked = F.col("table_name").isin(list(blocked))
+    return (
+        reduce(DataFrame.union, parts)
+        .groupBy("table_name")
+        .agg(
+            F.when(is_blocked, "blocked").otherwise("ok").alias("status"),
+            F.count_if(state == "before").alias("rows_before"),
+            F.count_if(state == "after").alias("rows_after"),
+            total("revenue").alias("revenue_total"),
+        )
     )
-    return reduce(DataFrame.union, parts).groupBy("table_name").agg(*summary)

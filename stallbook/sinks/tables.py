@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Collection
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from stallbook import storage
 from stallbook.catalog import TableSpec
-from stallbook.functions.sql import exprs, text_array
 
 # The name that Spark gives to the folder of a null or empty partition value.
 _BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -29,9 +29,11 @@ class Table:
         self.location = location
 
     @property
-    def partition_name(self) -> str:
-        """SQL for the name of a row's partition."""
-        return f"coalesce(string({self.spec.partition_by or 'NULL'}), '')"
+    def partition_name(self) -> Column:
+        """The name of a row's partition."""
+        if not self.spec.partition_by:
+            return F.lit("")
+        return F.coalesce(F.col(self.spec.partition_by).cast("string"), F.lit(""))
 
     def create_if_missing(self) -> None:
         """Create the table empty. Its schema lives in the spec, so a folder is all it takes."""
@@ -46,7 +48,7 @@ class Table:
         stored = set(self.partitions())
         if not stored or not self.spec.partition_by:
             return list(stored)
-        touched = rows.selectExpr(self.partition_name).distinct().collect()
+        touched = rows.select(self.partition_name).distinct().collect()
         return [name for (name,) in touched if name in stored]
 
     def partitions_holding(self, rows: DataFrame) -> list[str]:
@@ -69,21 +71,23 @@ class Table:
             for folder in group
         ]
         if not folders:
-            blanks = (f"cast(NULL AS {f.type}) AS {f.name}" for f in self.spec.stored_fields)
-            return self.spark.sql(f"SELECT {', '.join(blanks)} WHERE false")
+            return self.spark.createDataFrame([], self.spec.schema).where(F.lit(False))
         reader = self.spark.read.format("parquet").schema(self.spec.schema)
         rows = storage.load(self.spark, reader.option("basePath", self.location), folders)
-        return rows.selectExpr(*map(self._read_back, self.spec.columns))
+        if self.spec.partition_by in self.spec.key:
+            # Spark reads a partition of empty text as null, which a key cannot have been.
+            rows = rows.fillna("", subset=self.spec.partition_by)
+        return rows.select(*self.spec.columns)
 
     def append(self, rows: DataFrame) -> int:
         """Add rows without any check, and return how many."""
-        return self._write(rows.selectExpr(*self.spec.columns), self.location, "append")
+        return self._write(rows.select(*self.spec.columns), self.location, "append")
 
     def _write(self, rows: DataFrame, location: str, mode: str, *outer: str) -> int:
         """Rebalancing gives files of even size: it splits hot partitions and merges small ones."""
         layout = [*outer, self.spec.partition_by] if self.spec.partition_by else list(outer)
         written = Observation()
-        balanced = rows.hint("rebalance", *layout).observe(written, *exprs("count(*) AS rows"))
+        balanced = rows.hint("rebalance", *layout).observe(written, F.count("*").alias("rows"))
         balanced.write.mode(mode).partitionBy(*layout).parquet(location)
         return written.get["rows"]
 
@@ -94,13 +98,6 @@ class Table:
         found = storage.glob(self.spark, self.location, f"{self.spec.partition_by}=*")
         return {_value_of(folder): [f"{self.location}/{folder}"] for folder in found}
 
-    def _read_back(self, column: str) -> str:
-        """Spark reads an empty partition value as null, which a key column cannot have been."""
-        is_text_key = column in self.spec.key and self.spec.field(column).type == "string"
-        if is_text_key and column == self.spec.partition_by:
-            return f"coalesce({column}, '') AS {column}"
-        return column
-
 
 class RevisedTable(Table):
     """A partitioned Parquet table whose partitions can be replaced, all at once or not at all.
@@ -121,12 +118,12 @@ class RevisedTable(Table):
 
     def revise(self, rows: DataFrame, replacing: Collection[str]) -> int:
         """Write one revision. Rows in the `replacing` partitions take the place of stored ones."""
-        replaces = f"array_contains({text_array(replacing)}, {self.partition_name})"
-        action = f"if({replaces}, 'replace', 'append') AS action"
+        replaces = self.partition_name.isin(list(replacing))
+        action = F.when(replaces, "replace").otherwise("append").alias("action")
         started = storage.glob(self.spark, self.location, "revision=*")
         number = max((int(_value_of(folder)) for folder in started), default=0) + 1
         folder = f"{self.location}/revision={number}"
-        count = self._write(rows.selectExpr(*self.spec.columns, action), folder, "error", "action")
+        count = self._write(rows.select(*self.spec.columns, action), folder, "error", "action")
         storage.make_marker(self.spark, f"{folder}/{_COMMIT_MARKER}")
         return count
 

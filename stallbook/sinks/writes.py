@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
-from stallbook.functions.sql import all_filled, exprs
+from stallbook.functions.basics import all_filled
 from stallbook.operators.keys import changed_rows, new_keys
 from stallbook.scratch import staged
 from stallbook.sinks.tables import RevisedTable, Table
@@ -26,7 +27,7 @@ def append_new_keys(table: Table, rows: DataFrame, order: Sequence[str] | None =
 def append_unique_nullable(table: Table, rows: DataFrame, order: Sequence[str]) -> int:
     """Like `append_new_keys`, but as under a SQL unique rule, keys with a null never collide."""
     key = table.spec.key
-    complete, incomplete = rows.where(all_filled(key)), rows.where(f"NOT {all_filled(key)}")
+    complete, incomplete = rows.where(all_filled(key)), rows.where(~all_filled(key))
     stored = table.read(table.partitions_touched_by(complete))
     return table.append(new_keys(complete, stored, key, order).unionByName(incomplete))
 
@@ -46,15 +47,16 @@ def upsert(
     Whole rows are compared only in the partitions that hold one of the keys. A caller that expects
     many stored keys can name those `partitions`, or more, and save the pass that finds them.
     """
+    table.create_if_missing()
     contested = table.partitions_holding(rows) if partitions is None else partitions
     if not contested:
         return table.append(rows)
 
     key = list(table.spec.key)
     found = Observation()
-    metrics = exprs(
-        "count(*) AS changed",
-        f"collect_set(if(is_update, {table.partition_name}, NULL)) AS rewritten",
+    metrics = (
+        F.count("*").alias("changed"),
+        F.collect_set(F.when(F.col("is_update"), table.partition_name)).alias("rewritten"),
     )
     changes = changed_rows(rows.select(*table.spec.columns), table.read(contested), key, preserve)
     with staged(changes.observe(found, *metrics).drop("is_update")) as changes:

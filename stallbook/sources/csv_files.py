@@ -14,15 +14,15 @@ from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from stallbook import storage
 from stallbook.catalog import TableSpec
+from stallbook.functions.basics import text_array
 from stallbook.functions.paths import partition_value
-from stallbook.functions.sql import exprs, over, text_array, text_literal
 from stallbook.operators.joins import lookup
 from stallbook.scratch import checkpoint, save
 from stallbook.sources import file_tasks
@@ -49,6 +49,8 @@ READER_OPTIONS = {
     "recursiveFileLookup": True,
 }
 
+_QUOTED_FIELD = r'(?<![^,])"[^"]*+(?:""[^"]*+)*+"'
+
 
 def text_schema(columns: Sequence[str]) -> str:
     """The reader schema for declared columns: all text, because typing is a step of its own."""
@@ -64,14 +66,14 @@ def read_headers(files: DataFrame, landing: str) -> DataFrame:
     return spread.mapInArrow(partial(file_tasks.add_headers, root), schema)
 
 
-def suits_spark_reader(split_bytes: int = SPLIT_BYTES) -> str:
+def suits_spark_reader(split_bytes: int = SPLIT_BYTES) -> Column:
     """Whether Spark's CSV source can take a file that `read_headers` has seen.
 
     It reads each file in one task, passes over names that start with `_` or `.`, and fails on a
     colon in a path.
     """
-    awkward_name = "(file_name RLIKE '^[_.]' OR contains(path, ':'))"
-    return f"(size_bytes <= {split_bytes} AND header_is_first_line AND NOT {awkward_name})"
+    awkward_name = F.col("path").rlike(r":|/[_.][^/]*\z")
+    return (F.col("size_bytes") <= split_bytes) & F.col("header_is_first_line") & ~awkward_name
 
 
 def scan_csv(files: DataFrame, landing: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
@@ -83,7 +85,7 @@ def scan_csv(files: DataFrame, landing: str, split_bytes: int = SPLIT_BYTES) ->
     """
     spark = files.sparkSession
     root, cores = storage.qualify(spark, landing), spark.sparkContext.defaultParallelism
-    file_count, total_bytes = files.agg(*exprs("count(*)", "coalesce(sum(size_bytes), 0)")).first()
+    file_count, total_bytes = files.agg(F.count("*"), F.zeroifnull(F.sum("size_bytes"))).first()
     tasks = max(cores, total_bytes // SPLIT_BYTES)
     split_bytes = min(split_bytes, max(total_bytes // cores, MIN_SPLIT_BYTES))
     if not 0 < file_count <= BROADCAST_FILES:
@@ -91,13 +93,13 @@ def scan_csv(files: DataFrame, landing: str, split_bytes: int = SPLIT_BYTES) ->
 
     ordinary = suits_spark_reader(split_bytes)
     layouts: dict[str | None, list[str]] = defaultdict(list)
-    named = files.selectExpr("path", f"if({ordinary}, array_join(expected, ','), NULL)")
+    named = files.select("path", F.when(ordinary, F.array_join("expected", ",")))
     for path, layout in named.collect():
         layouts[layout].append(f"{root}/{path}")
 
     scans = []
     if layouts.pop(None, None):
-        scans.append(_scan_ranges(files.where(f"NOT {ordinary}"), root, split_bytes, tasks))
+        scans.append(_scan_ranges(files.where(~ordinary), root, split_bytes, tasks))
     for layout, locations in layouts.items():
         columns = (layout or "_unused").split(",")
         reader = spark.read.format("csv").schema(text_schema(columns)).options(**READER_OPTIONS)
@@ -105,12 +107,18 @@ def scan_csv(files: DataFrame, landing: str, split_bytes: int = SPLIT_BYTES) ->
     return reduce(DataFrame.unionByName, scans)
 
 
+def scan_numbered(files: DataFrame, landing: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """`scan_csv` with `record_no`. Once Spark knows the shifts' size it can spare the shuffle."""
+    records = checkpoint(scan_csv(files, landing, split_bytes))
+    return number_records(records, save(record_shifts(records)))
+
+
 def with_path(rows: DataFrame, root: str) -> DataFrame:
     """Add the `path` of each row's file below the qualified `root`, as the manifest spells it."""
-    uri, folder = "_metadata.file_path", f"/{root.partition(':')[2].lstrip('/')}/"
-    decoded = f"if(contains({uri}, '%'), url_decode(replace({uri}, '+', '%2B')), {uri})"
-    below = f"substring(_file, instr(_file, {text_literal(folder)}) + {len(folder)})"
-    return rows.selectExpr("*", f"{decoded} AS _file", f"{below} AS path").drop("_file")
+    uri, folder = F.col("_metadata.file_path"), f"/{root.partition(':')[2].lstrip('/')}/"
+    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    absolute = rows.withColumn("path", F.when(uri.contains("%"), decoded).otherwise(uri))
+    return absolute.withColumn("path", F.substr("path", F.instr("path", folder) + len(folder)))
 
 
 def to_records(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -119,19 +127,25 @@ def to_records(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     The source gives null both for an empty and for an absent field. It does keep the text of a
     record that has too few or too many fields, and counting those tells the two apart.
     """
-    cells = f"array({', '.join(columns)})"
-    unquoted = r"""regexp_replace(_ragged, r'(?<![^,])"[^"]*+(?:""[^"]*+)*+"', '')"""
-    count = f"if(_ragged IS NULL, {len(columns)}, regexp_count({unquoted}, ',') + 1)"
-    complete = ", ".join(f"coalesce({cell}, '')" for cell in [*columns[:-1], _chomped(columns[-1])])
-    ragged = f"""transform(
-        slice({cells}, 1, _count),
-        (cell, place) -> coalesce(if(place = _count - 1, {_chomped('cell')}, cell), '')
-    )"""
-    fields = f"if(_ragged IS NULL, array({complete}), {ragged}) AS fields"
+    empty, count = F.lit(""), F.col("_count")
+    commas = F.regexp_count(F.regexp_replace("_ragged", _QUOTED_FIELD, ""), F.lit(","))
+    is_empty_line = F.when(count == 1, F.concat_ws("", *columns) == "\r").otherwise(False)
+
+    def ragged_field(cell: Column, place: Column) -> Column:
+        return F.coalesce(F.when(place == count - 1, _without_cr(cell)), cell, empty)
+
+    cells = [*columns[:-1], _without_cr(F.col(columns[-1]))]
+    complete = F.array(*(F.coalesce(cell, empty) for cell in cells))
+    ragged = F.transform(F.slice(F.array(*columns), 1, count), ragged_field)
     return (
-        rows.selectExpr("*", f"{count} AS _count")
-        .where(rf"if(_count = 1, concat_ws('', {', '.join(columns)}) != '\r', true)")
-        .selectExpr("path", "0L AS part", "monotonically_increasing_id() AS ordinal", fields)
+        rows.withColumn("_count", F.coalesce(commas + 1, F.lit(len(columns))))
+        .where(~is_empty_line)
+        .select(
+            "path",
+            F.lit(0).cast("bigint").alias("part"),
+            F.monotonically_increasing_id().alias("ordinal"),
+            F.when(F.isnull("_ragged"), complete).otherwise(ragged).alias("fields"),
+        )
     )
 
 
@@ -159,20 +173,22 @@ def attach_partitions(
     order, or `by_name` in the order of the file's header; absent fields are null. `file_count` is
     the most files that there can be.
     """
-    declared, names = text_array(feed.declared), "header" if by_name else "expected"
-    bindings = files.selectExpr(
-        "path",
-        *carry,
-        f"transform({declared}, name -> {partition_value('path_pairs', 'name')}) AS _from_path",
-        f"transform({declared}, name -> int(array_position({names}, name)) - 1) AS _place",
-    )
-    field, markers = "get(fields, place)", ", ".join(map(text_literal, NULL_MARKERS))
-    value = f"coalesce(from_path, if({field} IN ({markers}), NULL, {field}))"
-    columns = (f"get(_values, {index}) AS {name}" for index, name in enumerate(feed.declared))
+    field_names = "header" if by_name else "expected"
+
+    def binding(name: Column) -> Column:
+        place = (F.array_position(field_names, name) - 1).cast("int")
+        return F.struct(partition_value("path_pairs", name).alias("given"), place.alias("place"))
+
+    def value(source: Column) -> Column:
+        field = F.get("fields", source["place"])
+        return F.coalesce(source["given"], F.when(~field.isin(*NULL_MARKERS), field))
+
+    sources = F.transform(text_array(feed.declared), binding).alias("_sources")
+    columns = (F.get("_values", index).alias(name) for index, name in enumerate(feed.declared))
     return (
-        join_files(records, bindings, file_count)
-        .selectExpr("*", f"zip_with(_from_path, _place, (from_path, place) -> {value}) AS _values")
-        .selectExpr(*records.columns, *carry, *columns)
+        join_files(records, files.select("path", *carry, sources), file_count)
+        .withColumn("_values", F.transform("_sources", value))
+        .select(*records.columns, *carry, *columns)
     )
 
 
@@ -181,24 +197,18 @@ def record_shifts(records: DataFrame) -> DataFrame:
 
     Ordinals differ from scan to scan, so the shifts fit only the stored copy that they came from.
     """
-    earlier = f"sum(size) {over(['path'], ['part'])} - size"
+    up_to_part = F.sum("size").over(Window.partitionBy("path").orderBy("part"))
     return (
         records.groupBy("path", "part")
-        .agg(*exprs("min(ordinal) AS first", "count(*) AS size"))
-        .selectExpr("path", "part", f"{earlier} - first + 1 AS shift")
+        .agg(F.max("ordinal").alias("last"), F.count("*").alias("size"))
+        .select("path", "part", (up_to_part - F.col("last")).alias("shift"))
     )
 
 
 def number_records(records: DataFrame, shifts: DataFrame) -> DataFrame:
     """Add `record_no`, which counts a file's records from 1, without sorting any file."""
     shifted = records.join(shifts, ["path", "part"])
-    return shifted.selectExpr("* EXCEPT (shift)", "ordinal + shift AS record_no")
-
-
-def scan_numbered(files: DataFrame, landing: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
-    """`scan_csv` with `record_no`. Once Spark knows the shifts' size it can spare the shuffle."""
-    records = checkpoint(scan_csv(files, landing, split_bytes))
-    return number_records(records, save(record_shifts(records)))
+    return shifted.withColumn("record_no", F.col("ordinal") + F.col("shift")).drop("shift")
 
 
 def _scan_ranges(files: DataFrame, root: str, split_bytes: int, tasks: int) -> DataFrame:
@@ -208,25 +218,24 @@ def _scan_ranges(files: DataFrame, root: str, split_bytes: int, tasks: int) -> D
     one state however it began. The state before a range is then that of the last range of the
     third kind, flipped once for each range of the second kind since.
     """
-    starts = f"explode(sequence(0L, greatest(size_bytes - 1, 0), {split_bytes}L)) AS start"
-    ranges = files.selectExpr("path", starts).selectExpr("*", f"start + {split_bytes} AS stop")
+    last_byte = F.greatest(F.col("size_bytes") - 1, F.lit(0))
+    starts = F.explode(F.sequence(F.lit(0), last_byte, F.lit(split_bytes))).alias("start")
+    ranges = files.select("path", starts).withColumn("stop", F.col("start") + split_bytes)
     schema = StructType([*ranges.schema, *from_arrow_schema(file_tasks.QUOTE_STATES)])
-    before = over(["path"], ["start"], "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
-    settled = "if(open_if_closed = open_if_open, int(open_if_open) + flips, NULL)"
-    located = (
+
+    if_closed, if_open, flips = F.col("open_if_closed"), F.col("open_if_open"), F.col("flips")
+    before = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    settled = F.last(F.when(if_closed == if_open, if_open.cast("int") + flips), ignorenulls=True)
+    in_quotes = (F.zeroifnull(settled.over(before)) + flips) % 2 == 1
+    return (
         ranges.repartition(tasks)
         .mapInArrow(partial(file_tasks.add_quote_states, root), schema)
-        .selectExpr("*", f"count_if(open_if_closed AND NOT open_if_open) {before} AS flips")
-        .selectExpr(
-            *ranges.columns,
-            f"(coalesce(last({settled}, true) {before}, 0) + flips) % 2 = 1 AS in_quotes",
-        )
-    )
-    return located.repartition(tasks).mapInArrow(
-        partial(file_tasks.read_records, root), from_arrow_schema(file_tasks.RECORDS)
+        .withColumn("flips", F.count_if(if_closed & ~if_open).over(before))
+        .select(*ranges.columns, in_quotes.alias("in_quotes"))
+        .repartition(tasks)
+        .mapInArrow(partial(file_tasks.read_records, root), from_arrow_schema(file_tasks.RECORDS))
     )
 
 
-def _chomped(cell: str) -> str:
-    """A record's last cell without the CR of a CRLF."""
-    return rf"if(endswith({cell}, '\r'), left({cell}, length({cell}) - 1), {cell})"
+def _without_cr(cell: Column) -> Column:
+    return F.when(cell.endswith("\r"), F.left(cell, F.length(cell) - 1)).otherwise(cell)

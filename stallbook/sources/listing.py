@@ -5,13 +5,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from stallbook import storage
 from stallbook.catalog import FEEDS, TableSpec
-from stallbook.functions.paths import base_name, has_malformed_segment, partition_pairs
-from stallbook.functions.sql import text_array, text_literal
+from stallbook.functions.basics import text_array
+from stallbook.functions.paths import (
+    base_name,
+    has_malformed_segment,
+    partition_items,
+    partition_pairs,
+)
 from stallbook.operators.ranking import number_rows
 from stallbook.scratch import checkpoint
 from stallbook.sources import file_tasks
@@ -31,7 +37,7 @@ def list_files(spark: SparkSession, root: str, folders: Sequence[str]) -> DataFr
     names = text_array(folder.rstrip("/") for folder in folders)
     return (
         spark.range(len(folders), numPartitions=len(folders))
-        .selectExpr(f"get({names}, int(id)) AS path", "true AS is_folder")
+        .select(names[F.col("id").cast("int")].alias("path"), F.lit(True).alias("is_folder"))
         .mapInArrow(partial(file_tasks.list_entries, root, _UPPER_LEVELS), entries)
         .repartition(spark.sparkContext.defaultParallelism, "path")
         .mapInArrow(partial(file_tasks.list_entries, root, None), entries)
@@ -50,28 +56,32 @@ def route_files(
     * `sound_path`: no segment is malformed, and the keys are distinct declared columns.
     * `loadable`: the path is sound and has at least one key.
     """
-    routes = " ".join(
-        f"""WHEN startswith(path, {text_literal(feed.folder)}) THEN struct(
-            {text_literal(feed.name)} AS name,
-            {text_array(feed.declared)} AS declared,
-            substring(path, {len(feed.folder) + 1}) AS below
-        )"""
-        for feed in feeds
-    )
-    routed = (
-        files.where(f"endswith(path, {text_literal(suffix)})")
-        .selectExpr("*", f"CASE {routes} END AS _feed")
-        .where("_feed IS NOT NULL")
-        .selectExpr("*", f"{partition_pairs('_feed.below')} AS path_pairs")
+    path, keys = F.col("path"), partition_items("path_pairs", "key")
+
+    def route(feed: TableSpec) -> Column:
+        facts = F.struct(
+            F.lit(feed.name).alias("name"),
+            text_array(feed.declared).alias("declared"),
+            F.substr(path, F.lit(len(feed.folder) + 1)).alias("below"),
+        )
+        return F.when(path.startswith(feed.folder), facts)
+
+    known_keys = F.size(F.array_intersect(keys, "_feed.declared")) == F.size(keys)
+    sound_path = known_keys & ~has_malformed_segment("_feed.below")
+    return (
+        files.withColumn("_feed", F.coalesce(*map(route, feeds)))
+        .where(path.endswith(suffix) & F.isnotnull("_feed"))
+        .withColumn("path_pairs", partition_pairs("_feed.below"))
+        .select(
+            *files.columns,
+            "path_pairs",
+            F.col("_feed.name").alias("table_name"),
+            base_name(path).alias("file_name"),
+            F.array_except("_feed.declared", keys).alias("expected"),
+            sound_path.alias("sound_path"),
+            (sound_path & (F.size(keys) > 0)).alias("loadable"),
+        )
     )
-    known_keys = "size(array_intersect(path_pairs.key, _feed.declared)) = size(path_pairs)"
-    return routed.selectExpr(
-        "* EXCEPT (_feed)",
-        "_feed.name AS table_name",
-        f"{base_name('path')} AS file_name",
-        "array_except(_feed.declared, path_pairs.key) AS expected",
-        f"{known_keys} AND NOT {has_malformed_segment('_feed.below')} AS sound_path",
-    ).selectExpr("*", "sound_path AND size(path_pairs) > 0 AS loadable")
 
 
 def discover_files(

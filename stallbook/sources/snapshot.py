@@ -6,13 +6,16 @@ A snapshot is never written to. Jobs that write run on private copies in the sha
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
+from datetime import datetime
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stallbook import storage
 from stallbook.catalog import FEEDS, LANDING_FILES, LOAD_LEDGER, TableSpec
-from stallbook.functions.sql import text_literal
+from stallbook.functions.basics import wall_clock
 from stallbook.scratch import new_location
 from stallbook.session import run_together
 from stallbook.sources import file_tasks
@@ -45,7 +48,7 @@ def restore_tables(spark: SparkSession, data_dir: str, specs: Sequence[TableSpec
 
 def unpack_files(packed: DataFrame, landing: str, feeds: Sequence[TableSpec] = FEEDS) -> None:
     """Write the rows of landing_files that lie in the feeds' folders out as files."""
-    in_feed = " OR ".join(f"startswith(path, {text_literal(feed.folder)})" for feed in feeds)
+    in_feed = reduce(or_, (F.col("path").startswith(feed.folder) for feed in feeds))
     write = partial(file_tasks.write_files, storage.qualify(packed.sparkSession, landing))
     written = packed.where(in_feed).select("path", "content").mapInArrow(write, "path string")
     written.write.format("noop").mode("append").save()
@@ -55,11 +58,13 @@ def restore_landing(
     spark: SparkSession,
     data_dir: str,
     feeds: Sequence[TableSpec] = FEEDS,
-    files_where: str = "true",
+    arrived_before: datetime | None = None,
 ) -> str:
-    """A private landing folder that holds the feeds' files, or those that meet a condition."""
-    landing = new_location(spark, "landing")
-    unpack_files(read_table(spark, data_dir, LANDING_FILES).where(files_where), landing, feeds)
+    """A private landing folder that holds the feeds' files, or those that came before a time."""
+    landing, packed = new_location(spark, "landing"), read_table(spark, data_dir, LANDING_FILES)
+    if arrived_before:
+        packed = packed.where(F.col("arrived_at") < wall_clock(arrived_before))
+    unpack_files(packed, landing, feeds)
     return landing
 
 
@@ -69,12 +74,12 @@ def restore(
     feeds: Sequence[TableSpec],
     *,
     tables: Sequence[TableSpec] | None = None,
-    files_where: str = "true",
+    arrived_before: datetime | None = None,
 ) -> tuple[str, Warehouse]:
     """A private landing folder and warehouse; by default with the feeds' tables and the ledger."""
     landing, warehouse = run_together(
         spark,
-        partial(restore_landing, spark, data_dir, feeds, files_where),
+        partial(restore_landing, spark, data_dir, feeds, arrived_before),
         partial(restore_tables, spark, data_dir, tables or [*feeds, LOAD_LEDGER]),
     )
     return landing, warehouse

@@ -6,10 +6,11 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stallbook import storage
 from stallbook.catalog import LOAD_LEDGER, SALES_WEEKLY, Field, TableSpec, rejects_of
-from stallbook.functions.sql import exprs, text_array, text_literal
+from stallbook.functions.basics import text_array, wall_clock
 from stallbook.plans.ingest import quarantine_files, triage_files
 from stallbook.plans.ledger import ledger_entries, pending_files, record_loads
 from stallbook.plans.loading import FILE_ORDER, STANDARD, LoadRules, load_table
@@ -96,9 +97,9 @@ class FeedStream:
         )
         pending = pending_files(files, others, self.rules.match_folder)
         if arrivals is None:
-            return pending.selectExpr("*", "modified_at AS loaded_at")
+            return pending.withColumn("loaded_at", F.col("modified_at"))
         timed = pending.join(arrivals.select("path", "arrived_at"), "path", "left")
-        return timed.selectExpr("*", "coalesce(arrived_at, modified_at) AS loaded_at")
+        return timed.withColumn("loaded_at", F.coalesce("arrived_at", "modified_at"))
 
     def _waiting(self, files: DataFrame) -> DataFrame:
         return files.join(self._finished.read(), "path", "left_anti")
@@ -109,24 +110,22 @@ class FeedStream:
         rows = reader.options(**csv_files.READER_OPTIONS, pathGlobFilter="*.csv").csv(
             storage.escape_glob(f"{self.landing}/{self.feed.folder}")
         )
-        modest = rows.where(f"_metadata.file_size <= {self.rules.split_bytes}")
-        return csv_files.with_path(modest, self.landing).where("NOT contains(path, ':')")
+        modest = rows.where(F.col("_metadata.file_size") <= self.rules.split_bytes)
+        return csv_files.with_path(modest, self.landing).where(~F.col("path").contains(":"))
 
     def _load_batch(self, admitted: DataFrame, rows: DataFrame) -> int:
         suitable = csv_files.suits_spark_reader(self.rules.split_bytes)
-        usual = f"expected = {text_array(self._columns)}"
+        usual = F.col("expected") == text_array(self._columns)
+        streamed = F.isnotnull("count") & suitable & usual
+        place = F.struct(*FILE_ORDER)
         with staged(csv_files.to_records(rows, self._columns)) as records:
-            seen = records.selectExpr("path", "true AS seen").distinct()
-            marked = self._waiting(admitted).join(seen, "path", "left")
-            files = checkpoint(
-                marked.selectExpr("*", f"(seen AND {suitable} AND {usual}) IS TRUE AS streamed")
-            )
-            order = f"struct({', '.join(FILE_ORDER)})"
-            (last,) = files.where("streamed").agg(*exprs(f"max({order})")).first()
+            waiting = self._waiting(admitted).join(records.groupBy("path").count(), "path", "left")
+            files = checkpoint(waiting.withColumn("streamed", streamed))
+            (last,) = files.where("streamed").agg(F.max(place)).first()
             if last is None:
                 return 0
-            horizon = f"struct(TIMESTAMP_NTZ '{last.loaded_at}', {text_literal(last.path)})"
-            return self._load(files.where(f"{order} <= {horizon}"), partial(self._scan, records))
+            due = files.where(place <= F.struct(wall_clock(last.loaded_at), F.lit(last.path)))
+            return self._load(due, partial(self._scan, records))
 
     def _scan(self, records: DataFrame, files: DataFrame) -> DataFrame:
         """The records of a batch of files: from the stream's `records`, or else read afresh."""

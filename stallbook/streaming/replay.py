@@ -6,17 +6,19 @@ from collections.abc import Iterator
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from stallbook.functions.sql import exprs, time_literal
+from stallbook.functions.basics import wall_clock
 
 
 def replay_deliveries(rows: DataFrame, inbox: str, deliveries: int) -> Iterator[int]:
     """Write every row into `inbox`, in equal spans of load time, pausing after each span."""
-    first, last = rows.agg(*exprs("min(created_datetime)", "max(created_datetime)")).first()
+    loaded = F.col("created_datetime")
+    first, last = rows.agg(F.min(loaded), F.max(loaded)).first()
     if first is None:
         return
     cuts = (first + (last - first) * step / deliveries for step in range(1, deliveries))
-    reached = ["true", *(f"created_datetime >= {time_literal(cut)}" for cut in cuts), "false"]
+    reached = [F.lit(True), *(loaded >= wall_clock(cut) for cut in cuts), F.lit(False)]
     for number, (begun, ended) in enumerate(pairwise(reached), start=1):
-        rows.where(f"{begun} AND NOT {ended}").write.mode("append").parquet(inbox)
+        rows.where(begun & ~ended).write.mode("append").parquet(inbox)
         yield number

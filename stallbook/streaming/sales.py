@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from stallbook.catalog import (
     CURRENT_LISTINGS,
@@ -19,10 +20,9 @@ from stallbook.catalog import (
     SELLER_TOTALS,
     STAGED_ORDER,
 )
+from stallbook.functions.basics import all_filled
 from stallbook.functions.money import totals
-from stallbook.functions.sql import exprs
 from stallbook.operators.keys import new_keys
-from stallbook.plans.backfill import HAS_WEEKLY_KEY
 from stallbook.plans.marts import build_weekly_fact, upsert_weekly
 from stallbook.scratch import staged
 from stallbook.session import run_together
@@ -55,7 +55,7 @@ def update_seller_totals(warehouse: Warehouse, accepted: DataFrame, weeks: list[
     """A follower that totals the touched weeks afresh; adding to the totals could count twice."""
     sales = warehouse.table(SALES_WEEKLY).read(weeks).unionByName(accepted)
     sellers = build_weekly_fact(sales).groupBy(*SELLER_TOTALS.key)
-    summed = sellers.agg(*exprs("count(*) AS fact_rows", *totals("revenue", "sales")))
+    summed = sellers.agg(F.count("*").alias("fact_rows"), *totals("revenue", "sales"))
     warehouse.table(SELLER_TOTALS).revise(summed, replacing=weeks)
 
 
@@ -66,14 +66,12 @@ def keep_current_listings(warehouse: Warehouse, stream: DataFrame, progress: str
     repeated rows make no difference.
     """
     table = warehouse.table(CURRENT_LISTINGS)
-    table.create_if_missing()
-    precedence = ", ".join(["-unix_date(end_date)", "-unix_date(start_date)", *STAGED_ORDER])
-    listing = f"min_by(struct({', '.join(CURRENT_LISTINGS.values)}), struct({precedence}))"
+    precedence = F.struct(-F.unix_date("end_date"), -F.unix_date("start_date"), *STAGED_ORDER)
     newest = (
-        stream.where(HAS_WEEKLY_KEY)
+        stream.where(all_filled(SALES_WEEKLY.key))
         .groupBy(*PRODUCT_KEY)
-        .agg(*exprs(f"{listing} AS listing"))
-        .selectExpr(*PRODUCT_KEY, "listing.*")
+        .agg(F.min_by(F.struct(*CURRENT_LISTINGS.values), precedence).alias("listing"))
+        .select(*PRODUCT_KEY, "listing.*")
     )
 
     def store(rows: DataFrame) -> None:
@@ -83,14 +81,14 @@ def keep_current_listings(warehouse: Warehouse, stream: DataFrame, progress: str
 
 
 def _accept_batch(warehouse: Warehouse, followers: Sequence[Follower], rows: DataFrame) -> None:
-    table, keyed = warehouse.table(SALES_WEEKLY), rows.where(HAS_WEEKLY_KEY)
+    table, has_key = warehouse.table(SALES_WEEKLY), all_filled(SALES_WEEKLY.key)
+    keyed, unkeyed = rows.where(has_key), rows.where(~has_key)
     stored = table.read(table.partitions_touched_by(keyed))
     fresh = new_keys(keyed, stored, SALES_WEEKLY.key, STAGED_ORDER).select(*SALES_WEEKLY.columns)
     found = Observation()
-    touched = exprs(f"collect_set({table.partition_name}) AS weeks")
-    with staged(fresh.observe(found, *touched)) as accepted:
+    touched = F.collect_set(table.partition_name).alias("weeks")
+    with staged(fresh.observe(found, touched)) as accepted:
         weeks = found.get["weeks"]
-        unkeyed = rows.where(f"NOT {HAS_WEEKLY_KEY}")
         run_together(
             warehouse.spark,
             partial(append_new_keys, warehouse.table(SALES_UNKEYED), unkeyed),

@@ -7,12 +7,13 @@ from decimal import ROUND_HALF_UP, Decimal, localcontext
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from stallbook.catalog import Field
 from stallbook.functions import paths, tokens
+from stallbook.functions.basics import wall_clock
 from stallbook.functions.coercion import coerce, coercion_warning
 from stallbook.functions.money import allocate_equally
-from stallbook.functions.sql import text_literal
 from stallbook.functions.words import terms
 
 PRICE, COUNT = Field("x", "decimal(10,2)"), Field("x", "int")
@@ -21,7 +22,7 @@ PRICE, COUNT = Field("x", "decimal(10,2)"), Field("x", "int")
 def evaluate(spark, expression, inputs):
     """The expression's value for each text `x`, by input."""
     rows = spark.createDataFrame([(text,) for text in inputs], "x string").coalesce(1)
-    return dict(rows.selectExpr("x", expression).collect())
+    return dict(rows.select("x", expression).collect())
 
 
 def check(spark, expression, cases):
@@ -62,7 +63,7 @@ def test_prices_and_warnings_agree_with_exact_arithmetic(spark, texts):
             return bound.copy_sign(rounded), "clamped"
         return rounded, None if rounded == Decimal(text) else "rounded"
 
-    both = f"struct({coerce('x', PRICE)}, {coercion_warning('x', PRICE, in_key=False)})"
+    both = F.struct(coerce("x", PRICE), coercion_warning("x", PRICE, in_key=False))
     check(spark, both, {text: expected(text) for text in texts})
 
 
@@ -99,7 +100,7 @@ def test_a_value_gets_the_first_warning_that_applies(spark):
 def test_shares_are_rounded_half_away_from_zero(spark):
     halves = {"0.29": "0.15", "2.01": "1.01", "-0.05": "-0.03"}
     cases = {amount: Decimal(half) for amount, half in halves.items()} | {None: None}
-    check(spark, allocate_equally("cast(x AS decimal(20,2))", "2"), cases)
+    check(spark, allocate_equally(F.col("x").cast("decimal(20,2)"), F.lit(2)), cases)
 
 
 @pytest.mark.parametrize(
@@ -124,19 +125,19 @@ def test_key_tokens_merge_after_they_are_cut(spark):
 
 
 def test_path_segments_are_read_as_written(spark):
-    path = "a=07/plain/b=x%20y=2/a=/f.csv"
-    check(spark, paths.partition_pairs("x"), {path: [("a", "07"), ("b", "x%20y"), ("a", "")]})
-    check(spark, paths.partition_items("x", "key"), {path: ["a", "b", "a"], "f.csv": []})
-    check(spark, paths.partition_items("x", "value"), {path: ["07", "x%20y", ""]})
-    check(spark, paths.partition_value(paths.partition_pairs("x"), "'a'"), {path: "", "b=1": None})
+    path, pairs = "a=07/plain/b=x%20y=2/a=/f.csv", paths.partition_pairs("x")
+    check(spark, pairs, {path: [("a", "07"), ("b", "x%20y"), ("a", "")]})
+    check(spark, paths.partition_items(pairs, "key"), {path: ["a", "b", "a"], "f.csv": []})
+    check(spark, paths.partition_items(pairs, "value"), {path: ["07", "x%20y", ""]})
+    check(spark, paths.partition_value(pairs, F.lit("a")), {path: "", "b=1": None})
     check(spark, paths.has_malformed_segment("x"), {path: True, "a=1/b=2": False})
     with pytest.raises(ValueError, match=re.escape("'key' or 'value'")):
-        paths.partition_items("x", "both")
+        paths.partition_items(pairs, "both")
 
 
-def test_text_survives_as_a_literal(spark):
-    text = "it's \\n \\' {x} ${y} $$ \n 🎁"
-    assert spark.sql(f"SELECT {text_literal(text)}").first()[0] == text
+def test_a_time_that_the_sessions_zone_skips_stays_as_written(spark):
+    moment = datetime(2025, 3, 9, 2, 30, 0, 5)
+    check(spark, wall_clock(moment), {"": moment})
 
 
 def test_terms_cover_scripts_without_spaces(spark):

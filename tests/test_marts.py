@@ -5,7 +5,14 @@ from decimal import Decimal
 
 import pytest
 
-from stallbook.catalog import PRODUCT_DIM, SALES_STAGED, SALES_UNKEYED, SALES_WEEKLY, WEEKLY_FACT
+from stallbook.catalog import (
+    BREADCRUMB,
+    PRODUCT_DIM,
+    SALES_STAGED,
+    SALES_UNKEYED,
+    SALES_WEEKLY,
+    WEEKLY_FACT,
+)
 from stallbook.operators.slices import scan_key_slice
 from stallbook.plans import backfill, marts
 from stallbook.plans.cleaning import unify_brands
@@ -50,14 +57,14 @@ def test_breadcrumbs_are_flattened_into_seven_levels(spark):
         "": ("", "", 0, None, None),
         None: (None,) * 5,
     }
-    rows = [sale(repr(path), **{marts.BREADCRUMB: path}) for path in cases]
+    rows = [sale(repr(path), **{BREADCRUMB: path}) for path in cases]
     columns = ["category_name", "category_path", "category_id0", "category_id1", "category_id6"]
     assert set(values(marts.build_product_dim(frame(spark, rows)), *columns)) == set(cases.values())
 
 
 def test_the_greatest_texts_describe_a_product_and_the_week_only_breaks_ties(spark):
     earlier_and_later = {
-        "breadcrumb": (marts.BREADCRUMB, "9|1", "10|2|3"),
+        "breadcrumb": (BREADCRUMB, "9|1", "10|2|3"),
         "image": ("image_url", "", None),
         "sellers": ("seller_id_mode", "a", "B"),
         "tie": ("brand", "Z", "A"),

@@ -5,13 +5,13 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from stallbook.catalog import MEASURES, PRODUCT_DIM, PRODUCT_KEY, SALES_WEEKLY
 from stallbook.models.brands import brand_spellings
 from stallbook.models.demand import estimate_missing_sales
 from stallbook.models.filing import suggest_root_category
 from stallbook.models.forecast import forecast_weekly_sales
-from stallbook.operators.columns import with_columns
 from stallbook.plans.marts import build_product_dim
 from stallbook.queries import estimates
 from stallbook.sources.snapshot import read_table
@@ -81,10 +81,11 @@ def test_estimates_beat_the_training_mean_on_held_out_weeks(spark, sample_snapsh
 
 def test_estimates_ignore_the_measures_of_held_out_rows(spark, small_snapshot):
     sales = read_table(spark, small_snapshot, SALES_WEEKLY)
-    changed = {name: f"if(start_date >= DATE '{HOLDOUT}', 12345, {name})" for name in MEASURES}
+    held_out = F.col("start_date") >= HOLDOUT
+    changed = {name: F.when(held_out, 12345).otherwise(F.col(name)) for name in MEASURES}
     first, second = (
         [row[-1] for row in values(estimate_missing_sales(rows, HOLDOUT))]
-        for rows in (sales, with_columns(sales, **changed))
+        for rows in (sales, sales.withColumns(changed))
     )
     assert first == pytest.approx(second)
 

@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import combinations, pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from stallbook.catalog import SALES_WEEKLY
 from stallbook.operators.graphs import ancestors, connected_components
@@ -74,7 +75,7 @@ def test_overlaps_do_not_depend_on_the_tiles(spark, block_size):
 
 def test_running_totals_do_not_depend_on_the_buckets(spark):
     rows = spark.range(200).selectExpr("id", "id % 3 AS g")
-    found = running_total(rows, ["g"], ["id DESC"], weight="id", bucket="-(id div 17)")
+    found = running_total(rows, ["g"], [F.desc("id")], F.col("id"), bucket=F.expr("-(id div 17)"))
     assert values(found, "id", "weight_before", "group_weight") == [
         (n, sum(range(n + 3, 200, 3)), sum(range(n % 3, 200, 3))) for n in range(200)
     ]

@@ -2,9 +2,8 @@
 
 import pytest
 
-from stallbook.catalog import PRODUCT_DIM, SALES_WEEKLY, WEEKLY_FACT
+from stallbook.catalog import CLEANED, PRODUCT_DIM, SALES_WEEKLY, UNCLEANED, WEEKLY_FACT
 from stallbook.plans.cleaning import unify_brands
-from stallbook.plans.marts import CLEANED, UNCLEANED
 from stallbook.queries.statements import duckdb_sql
 from stallbook.sources.snapshot import read_table
 from stallbook.streaming import refresh
