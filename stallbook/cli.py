@@ -13,7 +13,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from stallbook.catalog import SALES_STAGED, SALES_WEEKLY, TABLES
+from stallbook.catalog import CHOSEN_SALES, SALES_STAGED, SALES_WEEKLY, TABLES
 from stallbook.operators.slices import SLICE_COUNT
 from stallbook.plans import backfill
 from stallbook.plans.cleaning import unify_brands
@@ -87,6 +87,16 @@ def _clean(args: Namespace) -> int:
     return OK
 
 
+def _compact(args: Namespace) -> int:
+    """Merge the derived tables' small writes, and list the folders that nothing reads any more."""
+    warehouse = _warehouse(args)
+    for table in (warehouse.table(spec) for spec in (*TABLES, CHOSEN_SALES) if spec.updatable):
+        table.compact()
+        for folder in table.superseded_folders():
+            print(folder)
+    return OK
+
+
 def _export(args: Namespace) -> int:
     """Bring a relational database's copy of a table up to date."""
     warehouse, spec = _warehouse(args), _TABLES[args.table]
@@ -145,6 +155,7 @@ def _parser() -> ArgumentParser:
     rebuild.add_argument("--first-slice", type=int, default=0)
     rebuild.add_argument("--last-slice", type=int, default=SLICE_COUNT - 1)
     add("clean", _clean, tables)
+    add("compact", _compact, tables)
     export = add("export", _export, tables)
     export.add_argument("--table", required=True, choices=_TABLES)
     export.add_argument("--url", required=True, help="a JDBC URL")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -156,11 +158,9 @@ def upsert_product(warehouse: Warehouse, sales: DataFrame) -> int:
     return upsert(table, build_product_dim(sales), partitions=table.partitions())
 
 
-def upsert_weekly(
-    warehouse: Warehouse, sales: DataFrame, partitions: list[str] | None = None
-) -> int:
-    """Merge sales rows, unique on their key, into the stored fact; see `upsert` for the rest."""
-    return upsert(warehouse.table(WEEKLY_FACT), build_weekly_fact(sales), partitions=partitions)
+def upsert_weekly(warehouse: Warehouse, sales: DataFrame, **options: Any) -> int:
+    """Merge sales rows, unique on their key, into the stored fact; `options` go to `upsert`."""
+    return upsert(warehouse.table(WEEKLY_FACT), build_weekly_fact(sales), **options)
 
 
 def append_weekly(table: Table, sales: DataFrame) -> int:

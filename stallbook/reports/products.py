@@ -96,18 +96,20 @@ def top_products(sales: DataFrame, size: int = 10) -> DataFrame:
     leaders = top_per_key(earning, ROOT_WEEK, [F.desc("revenue"), "asin"], size)
     leaders = save(leaders.select(*ROOT_WEEK, "place", "asin", "name", "revenue", "sales"))
 
-    week_before = earning.withColumn("start_date", F.date_add("start_date", 7))
+    week_before = leaders.withColumn("start_date", F.date_sub("start_date", 7))
     charts = (
-        week_before.join(leaders, entry, "left_semi")
+        product_weeks(lookup(sales, week_before, entry, "left_semi"))
+        .where("revenue IS NOT NULL")
         .groupBy(ROOT_WEEK)
         .agg(F.collect_list(standing).alias("leaders"))
     )
     places = (
-        lookup(week_before, charts, ROOT_WEEK)
+        lookup(earning, charts, ROOT_WEEK)
         .select(*ROOT_WEEK, standing.alias("rival"), F.explode("leaders").alias("leader"))
         .where("rival <= leader")
         .groupBy(*ROOT_WEEK, "leader.asin")
         .agg(F.count("*").cast("int").alias("previous_place"))
+        .withColumn("start_date", F.date_add("start_date", 7))
     )
     return leaders.join(places, entry, "left").select(*leaders.columns, "previous_place")
 

@@ -10,8 +10,11 @@ from pyspark.sql import SparkSession
 
 
 def start_session(app_name: str = "stallbook") -> SparkSession:
-    """Join or start a session. Master and sizing are left to `spark-submit`."""
-    return SparkSession.builder.appName(app_name).getOrCreate()
+    """Join or start a session for an unattended job, which serves no web page.
+
+    Master and sizing are left to `spark-submit`.
+    """
+    return SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -79,16 +79,21 @@ class Table:
             rows = rows.fillna("", subset=self.spec.partition_by)
         return rows.select(*self.spec.columns)
 
-    def append(self, rows: DataFrame) -> int:
-        """Add rows without any check, and return how many."""
-        return self._write(rows.select(*self.spec.columns), self.location, "append")
+    def append(self, rows: DataFrame, rebalance: bool = True) -> int:
+        """Add rows without any check, and return how many.
 
-    def _write(self, rows: DataFrame, location: str, mode: str, *outer: str) -> int:
-        """Rebalancing gives files of even size: it splits hot partitions and merges small ones."""
+        Rebalancing costs a shuffle and gives files of even size. Rows that come straight from a
+        table with the same partitions can do without.
+        """
+        return self._write(rows.select(*self.spec.columns), self.location, "append", rebalance)
+
+    def _write(self, rows: DataFrame, folder: str, mode: str, rebalance: bool, *outer: str) -> int:
         layout = [*outer, self.spec.partition_by] if self.spec.partition_by else list(outer)
+        if rebalance:
+            rows = rows.hint("rebalance", *layout)
         written = Observation()
-        balanced = rows.hint("rebalance", *layout).observe(written, F.count("*").alias("rows"))
-        balanced.write.mode(mode).partitionBy(*layout).parquet(location)
+        counted = rows.observe(written, F.count("*").alias("rows"))
+        counted.write.mode(mode).partitionBy(*layout).parquet(folder)
         return written.get["rows"]
 
     def _folders(self) -> dict[str, list[str]]:
@@ -112,21 +117,29 @@ class RevisedTable(Table):
             raise ValueError(f"{spec.name}: a revised table needs a partition column")
         super().__init__(spark, spec, location)
 
-    def append(self, rows: DataFrame) -> int:
-        """Add rows without any check, and return how many."""
-        return self.revise(rows, replacing=())
+    def append(self, rows: DataFrame, rebalance: bool = True) -> int:
+        """Add rows as a revision that replaces nothing."""
+        return self.revise(rows, (), rebalance)
 
-    def revise(self, rows: DataFrame, replacing: Collection[str]) -> int:
+    def revise(self, rows: DataFrame, replacing: Collection[str], rebalance: bool = True) -> int:
         """Write one revision. Rows in the `replacing` partitions take the place of stored ones."""
         replaces = self.partition_name.isin(list(replacing))
         action = F.when(replaces, "replace").otherwise("append").alias("action")
         started = storage.glob(self.spark, self.location, "revision=*")
         number = max((int(_value_of(folder)) for folder in started), default=0) + 1
         folder = f"{self.location}/revision={number}"
-        count = self._write(rows.select(*self.spec.columns, action), folder, "error", "action")
+        marked = rows.select(*self.spec.columns, action)
+        count = self._write(marked, folder, "error", rebalance, "action")
         storage.make_marker(self.spark, f"{folder}/{_COMMIT_MARKER}")
         return count
 
+    def compact(self, max_folders: int = 4) -> list[str]:
+        """Rewrite the partitions that appends have spread over more folders, and name them."""
+        scattered = [name for name, group in self._folders().items() if len(group) > max_folders]
+        if scattered:
+            self.revise(self.read(scattered), replacing=scattered)
+        return scattered
+
     def superseded_folders(self) -> list[str]:
         """Replaced folders, which a retention policy may expire once older readers are done."""
         current = {folder for group in self._folders().values() for folder in group}

@@ -35,8 +35,10 @@ def append_unique_nullable(table: Table, rows: DataFrame, order: Sequence[str])
 def upsert(
     table: RevisedTable,
     rows: DataFrame,
+    *,
     preserve: Sequence[str] = ("created_datetime",),
     partitions: Collection[str] | None = None,
+    rebalance: bool = True,
 ) -> int:
     """Insert new keys and overwrite stored ones, and return how many rows that changed.
 
@@ -45,12 +47,13 @@ def upsert(
     changes; elsewhere new keys are appended, and a repeated upsert writes nothing.
 
     Whole rows are compared only in the partitions that hold one of the keys. A caller that expects
-    many stored keys can name those `partitions`, or more, and save the pass that finds them.
+    many stored keys can name those `partitions`, or more, and save the pass that finds them. If
+    there are none, the rows are simply appended; see `Table.append` for `rebalance`.
     """
     table.create_if_missing()
     contested = table.partitions_holding(rows) if partitions is None else partitions
     if not contested:
-        return table.append(rows)
+        return table.append(rows, rebalance)
 
     key = list(table.spec.key)
     found = Observation()

@@ -28,10 +28,11 @@ def refresh_derived_tables(warehouse: Warehouse) -> None:
 
 
 def refresh_weekly_fact(warehouse: Warehouse) -> None:
-    """Upsert the fact rows of the new sales."""
+    """Upsert the new sales' fact rows. Both tables go by start_date, so only keys are shuffled."""
     copied = [name for name in SALES_WEEKLY.columns if name in WEEKLY_FACT.columns]
     sales = _new_sales(warehouse).select(*copied, "seller_id_mode")
-    drain(sales, _progress(warehouse, WEEKLY_FACT), partial(upsert_weekly, warehouse))
+    take_in = partial(upsert_weekly, warehouse, rebalance=False)
+    drain(sales, _progress(warehouse, WEEKLY_FACT), take_in)
 
 
 def refresh_product_dim(warehouse: Warehouse, touched_only: bool = False) -> None:

@@ -86,6 +86,16 @@ def test_upsert_rewrites_only_partitions_in_which_a_row_changes(warehouse):
     assert set(table.read().inputFiles()) == files
 
 
+def test_compacting_rewrites_only_scattered_partitions_and_changes_no_row(warehouse):
+    table = warehouse.table(REVISED)
+    merge(table, ("scattered", 1, None, 1), ("whole", 1, None, 1))
+    merge(table, ("scattered", 2, None, 2))
+    rows = values(table.read())
+    assert [table.compact(max_folders=1) for _ in range(2)] == [["scattered"], []]
+    assert values(table.read()) == rows
+    assert [Path(folder).name for folder in table.superseded_folders()] == ["shop=scattered"] * 2
+
+
 def test_a_failed_upsert_loses_nothing_and_can_be_repeated(warehouse, monkeypatch):
     def fail(*_):
         raise OSError("storage is down")
