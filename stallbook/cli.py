@@ -13,7 +13,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from stallbook.catalog import CHOSEN_SALES, SALES_STAGED, SALES_WEEKLY, TABLES
+from stallbook.catalog import CHOSEN_SALES, FEEDS, SALES_STAGED, SALES_WEEKLY, TABLES
 from stallbook.operators.slices import SLICE_COUNT
 from stallbook.plans import backfill
 from stallbook.plans.cleaning import unify_brands
@@ -24,6 +24,8 @@ from stallbook.queries.registry import named_queries
 from stallbook.schedule import scheduled_run
 from stallbook.session import start_session
 from stallbook.sinks.jdbc import Database, DatabaseTable, export_jdbc, upsert_jdbc
+from stallbook.sinks.writes import append_new_keys
+from stallbook.sources.snapshot import restore
 from stallbook.streaming.files import stream_refresh
 from stallbook.warehouse import Warehouse
 
@@ -44,7 +46,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _run(args: Namespace) -> int:
     """Load all feeds, then refresh the product dimension and the weekly fact."""
-    tables = scheduled_run(start_session(), args.landing, args.warehouse, args.run_at, _rules(args))
+    run_at = args.run_at or _now()
+    tables = scheduled_run(start_session(), args.landing, args.warehouse, run_at, _rules(args))
     _show(tables.cache())
     return OK if tables.where("status = 'blocked'").isEmpty() else BLOCKED
 
@@ -99,11 +102,23 @@ def _compact(args: Namespace) -> int:
 
 def _export(args: Namespace) -> int:
     """Bring a relational database's copy of a table up to date."""
-    warehouse, spec = _warehouse(args), _TABLES[args.table]
-    properties = json.loads(args.properties.read_text()) if args.properties else {}
-    target = DatabaseTable(warehouse.spark, spec, Database(args.url, properties, args.connections))
-    deliver = upsert_jdbc if spec.updatable else export_jdbc
-    print(f"{deliver(target, warehouse.table(spec).read())} rows delivered")
+    table = _warehouse(args).table(_TABLES[args.table])
+    deliver = upsert_jdbc if table.spec.updatable else export_jdbc
+    print(f"{deliver(_database_table(args), table.read())} rows delivered")
+    return OK
+
+
+def _import(args: Namespace) -> int:
+    """Take over the history that a relational database holds; stored keys are skipped."""
+    table = _warehouse(args).table(_TABLES[args.table])
+    print(f"{append_new_keys(table, _database_table(args).read())} rows added")
+    return OK
+
+
+def _unpack(args: Namespace) -> int:
+    """Copy a snapshot to a new landing folder and warehouse, and print them as options."""
+    landing, warehouse = restore(start_session(), args.data, FEEDS)
+    print(f"--landing={landing} --warehouse={warehouse.location}")
     return OK
 
 
@@ -125,28 +140,20 @@ def _list_queries(_args: Namespace) -> int:
 
 
 def _parser() -> ArgumentParser:
-    tables = ArgumentParser(add_help=False)
-    tables.add_argument("--warehouse", required=True, help="the folder that holds the tables")
-    loads = ArgumentParser(add_help=False, parents=[tables])
-    loads.add_argument("--landing", required=True, help="the folder that the vendor delivers to")
-    loads.add_argument("--safe", action="store_true", help="bind by name, tell files by folder")
-    loads.add_argument("--quarantine", action="store_true", help="set bad files aside and go on")
-
     parser = ArgumentParser(prog="stallbook", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    tables, loads, database = _table_options(), _load_options(), _database_options()
 
-    def add(name: str, command: Callable[[Namespace], int], *parents: ArgumentParser):
+    def add(name: str, command: Callable, *parents: ArgumentParser) -> ArgumentParser:
         text = command.__doc__
         own = commands.add_parser(name, help=text, description=text, parents=parents)
         own.set_defaults(command=command)
         return own
 
-    run = add("run", _run, loads)
-    run.add_argument(
-        "--run-at", type=datetime.fromisoformat, default=_now(), help="default: now, in UTC"
-    )
-    add("validate", _validate, loads)
-    stream = add("stream", _stream, loads)
+    run = add("run", _run, tables, loads)
+    run.add_argument("--run-at", type=datetime.fromisoformat, help="default: now, in UTC")
+    add("validate", _validate, tables, loads)
+    stream = add("stream", _stream, tables, loads)
     stream.add_argument("--progress", required=True, help="where the stream keeps its place")
     staged = add("add-staged", _add_staged, tables)
     staged.add_argument("--source", required=True, help="Parquet shaped like sales_staged")
@@ -156,11 +163,9 @@ def _parser() -> ArgumentParser:
     rebuild.add_argument("--last-slice", type=int, default=SLICE_COUNT - 1)
     add("clean", _clean, tables)
     add("compact", _compact, tables)
-    export = add("export", _export, tables)
-    export.add_argument("--table", required=True, choices=_TABLES)
-    export.add_argument("--url", required=True, help="a JDBC URL")
-    export.add_argument("--properties", type=Path, help="a JSON file of connection properties")
-    export.add_argument("--connections", type=int, default=Database.connections)
+    add("export", _export, tables, database)
+    add("import", _import, tables, database)
+    add("unpack", _unpack).add_argument("--data", required=True, help="a snapshot")
     query = add("query", _query)
     query.add_argument("name", choices=named_queries(), metavar="NAME")
     query.add_argument("--data", required=True, help="a snapshot or a warehouse")
@@ -169,10 +174,40 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _table_options() -> ArgumentParser:
+    options = ArgumentParser(add_help=False)
+    options.add_argument("--warehouse", required=True, help="the folder that holds the tables")
+    return options
+
+
+def _load_options() -> ArgumentParser:
+    options = ArgumentParser(add_help=False)
+    options.add_argument("--landing", required=True, help="the folder that the vendor delivers to")
+    options.add_argument("--safe", action="store_true", help="bind by name, tell files by folder")
+    options.add_argument("--quarantine", action="store_true", help="set bad files aside and go on")
+    return options
+
+
+def _database_options() -> ArgumentParser:
+    options = ArgumentParser(add_help=False)
+    options.add_argument("--table", required=True, choices=_TABLES)
+    options.add_argument("--named", help="the table's name in the database, if it differs")
+    options.add_argument("--url", required=True, help="a JDBC URL")
+    options.add_argument("--properties", type=Path, help="a JSON file of connection properties")
+    options.add_argument("--connections", type=int, default=Database.connections)
+    return options
+
+
 def _warehouse(args: Namespace) -> Warehouse:
     return Warehouse(start_session(), args.warehouse)
 
 
+def _database_table(args: Namespace) -> DatabaseTable:
+    properties = json.loads(args.properties.read_text()) if args.properties else {}
+    spec = replace(_TABLES[args.table], name=args.named or args.table)
+    return DatabaseTable(start_session(), spec, Database(args.url, properties, args.connections))
+
+
 def _rules(args: Namespace) -> LoadRules:
     return replace(SAFE if args.safe else STANDARD, quarantine=args.quarantine)
 

@@ -24,10 +24,10 @@ from stallbook.warehouse import Warehouse
 
 def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """A table of the snapshot, or of the live warehouse, at `data_dir`."""
-    if storage.exists(spark, f"{data_dir}/{spec.name}"):
+    folder = f"{data_dir}/{spec.name}"
+    if storage.exists(spark, folder) and not storage.exists(spark, f"{folder}.parquet"):
         return Warehouse(spark, data_dir).table(spec).read()
-    location = storage.escape_glob(f"{data_dir}/{spec.name}.parquet")
-    return spark.read.schema(spec.schema).parquet(location)
+    return spark.read.schema(spec.schema).parquet(storage.escape_glob(f"{folder}.parquet"))
 
 
 def empty_warehouse(spark: SparkSession) -> Warehouse:

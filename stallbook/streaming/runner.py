@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,9 @@ from pyspark.sql.streaming import DataStreamReader
 from stallbook import storage
 from stallbook.catalog import SALES_STAGED, TableSpec
 
+# PySpark connects the JVM back to Python on the first `foreachBatch`, which is not thread-safe.
+_callback_lock = threading.Lock()
+
 
 def file_stream(
     spark: SparkSession, schema: str, files_per_batch: int | None = None
@@ -41,14 +45,12 @@ def drain(
     output_mode: str = "append",
 ) -> None:
     """Hand over what has arrived since the state saved in `progress`, then return."""
-    writer = (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", progress)
-        .foreachBatch(lambda rows, _batch_id: handle_batch(rows))
-        .trigger(availableNow=True)
-    )
+    with _callback_lock:
+        writer = stream.writeStream.foreachBatch(lambda rows, _batch_id: handle_batch(rows))
     with storage.coarse_listing(stream.sparkSession):
-        query = writer.start()
+        query = writer.trigger(availableNow=True).start(
+            outputMode=output_mode, checkpointLocation=progress
+        )
         try:
             query.awaitTermination()
         finally:

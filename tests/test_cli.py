@@ -2,10 +2,12 @@
 
 import pytest
 
+from stallbook.catalog import CLEANED, PRODUCT_DIM, SALES_STAGED, SALES_WEEKLY
 from stallbook.cli import BLOCKED, OK, main
 from stallbook.queries.registry import named_queries
 from stallbook.sinks.jdbc import embedded_database
-from tests.support import deliver, sale, values
+from stallbook.sources.snapshot import read_table
+from tests.support import deliver, frame, sale, values
 
 
 @pytest.fixture
@@ -37,6 +39,36 @@ def test_a_delivery_reaches_a_report_and_a_database(spark, landing, tables, tmp_
     ]
 
 
+def test_a_streamed_delivery_is_cleaned_and_compacted(spark, landing, tables, tmp_path, capsys):
+    deliver(landing, "a.csv", [sale("A", brand="Norvik"), sale("B", brand="NORVIK Store")])
+    at = f"--warehouse={tables}"
+    assert main(["stream", at, f"--landing={landing}", f"--progress={tmp_path / 'p'}"]) == OK
+    main(["clean", at])
+    products = read_table(spark, str(tables), PRODUCT_DIM)
+    assert values(products, "brand", "data_type") == [("Norvik", CLEANED)] * 2
+
+    capsys.readouterr()
+    main(["compact", at])
+    (expirable,) = capsys.readouterr().out.split()
+    assert "product_dim/revision=1/" in expirable
+
+
+def test_a_backfill_with_filled_keys_moves_on_through_a_database(spark, tables, tmp_path):
+    source, other = str(tmp_path / "staged"), tmp_path / "other tables"
+    rows = [sale(asin, source_path="f", line_no=line) for line, asin in enumerate(["A", None])]
+    frame(spark, rows, SALES_STAGED).write.parquet(source)
+    main(["add-staged", f"--warehouse={tables}", f"--source={source}", "--fill-keys"])
+    database = ["--table=sales_weekly", "--named=history", f"--url={embedded_database(spark).url}"]
+    main(["export", f"--warehouse={tables}", *database])
+    main(["import", f"--warehouse={other}", *database])
+    assert values(read_table(spark, str(other), SALES_WEEKLY), "asin") == ["", "A"]
+
+
+def test_an_unpacked_snapshot_takes_the_other_commands(spark, awkward_snapshot, capsys):
+    main(["unpack", f"--data={awkward_snapshot}"])
+    assert main(["validate", *capsys.readouterr().out.split()]) == BLOCKED
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     main(["queries"])
     lines = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]
