@@ -3,7 +3,8 @@
 WITH split AS (
     SELECT path, regexp_extract_all(
         regexp_replace(content, '^\x{FEFF}', '') || chr(10),
-        '((?:(?:"(?:[^"]|"")*"|[^,\n]*),)*(?:"(?:[^"]|"")*"|[^,\n]*?))\r?\n', 1) AS lines
+        '((?:(?:"(?:[^"]|"")*"|[^",\n][^,\n]*)?,)*(?:"(?:[^"]|"")*"|[^",\n][^,\n]*?)??)\r?\n',
+        1) AS lines
     FROM feed_files
 ), records AS (
     SELECT path, unnest(kept) AS record, generate_subscripts(kept, 1) - 1 AS record_no

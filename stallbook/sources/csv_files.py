@@ -5,7 +5,8 @@ CRLF, and empty lines are none. A field in double quotes may hold commas, line b
 quotes; backslashes escape nothing.
 
 Records come as `path`, `fields` and their place in the file: `part` is the byte offset of the
-stretch that one task read, and `ordinal` rises by one from record to record within it.
+stretch that one task read, and `ordinal` rises by one from record to record within it. Fields
+beyond the expected columns are dropped.
 """
 
 from __future__ import annotations
@@ -220,7 +221,8 @@ def _scan_ranges(files: DataFrame, root: str, split_bytes: int, tasks: int) -> D
     """
     last_byte = F.greatest(F.col("size_bytes") - 1, F.lit(0))
     starts = F.explode(F.sequence(F.lit(0), last_byte, F.lit(split_bytes))).alias("start")
-    ranges = files.select("path", starts).withColumn("stop", F.col("start") + split_bytes)
+    ranges = files.select("path", F.size("expected").alias("width"), starts)
+    ranges = ranges.withColumn("stop", F.col("start") + split_bytes)
     schema = StructType([*ranges.schema, *from_arrow_schema(file_tasks.QUOTE_STATES)])
 
     if_closed, if_open, flips = F.col("open_if_closed"), F.col("open_if_open"), F.col("flips")

@@ -111,15 +111,15 @@ def add_quote_states(root: str, batches: Batches) -> Batches:
 
 
 def read_records(root: str, batches: Batches) -> Batches:
-    """The data records that begin in each byte range, as `RECORDS`."""
+    """The data records that begin in each byte range, as `RECORDS` of up to `width` fields."""
     store, base = _open_store(root)
 
-    def records(path: str, start: int, stop: int, in_quotes: bool) -> Iterator[tuple]:
+    def records(path: str, width: int, start: int, stop: int, in_quotes: bool) -> Iterator[tuple]:
         with _open_file(store, f"{base}/{path}", _RANGE_BUFFER) as stream:
             header_offset, _ = next(_records(stream, 0, sys.maxsize, False), (None, None))
             for ordinal, (offset, record) in enumerate(_records(stream, start, stop, in_quotes)):
                 if offset != header_offset:
-                    yield path, start, ordinal, _fields(record)
+                    yield path, start, ordinal, _fields(record)[:width]
 
     ranges = (records(**row) for batch in batches for row in batch.to_pylist())
     return _to_batches(itertools.chain.from_iterable(ranges), RECORDS)

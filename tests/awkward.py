@@ -206,7 +206,7 @@ def _content(rng, feed, folders, may_fail):
         if "asin" in header:
             record[header.index("asin")] = rng.choice(["A", "A", "a", "", "\\N", "x" * 41])
         records.append((record + ["", "spare"])[: len(record) + rng.choice([0] * 9 + [2, -1, -9])])
-    return "﻿" * (rng.random() < 0.2) + as_csv(rng, records)
+    return "\ufeff" * (rng.random() < 0.2) + as_csv(rng, records)
 
 
 def as_csv(rng, records):

@@ -50,7 +50,7 @@ def test_only_sound_keyed_paths_are_loadable(spark, landing):
 
 
 def test_headers_are_the_first_record(spark, landing):
-    cases = {"": [], "\n\r\n": [], '﻿"a", b,\r\n1': ["a", " b", ""], '\n"x\n""y"': ['x\n"y']}
+    cases = {"": [], "\n\r\n": [], '\ufeff"a", b,\r\n1': ["a", " b", ""], '\n"x\n""y"': ['x\n"y']}
     for number, content in enumerate(cases):
         write_file(landing, f"notes/{number}.csv", content)
     headers = [header for _, header in values(files_in(spark, landing), "path", "header")]
@@ -67,11 +67,11 @@ def test_records_come_back_as_written_in_any_spelling(spark, tmp_path, split_byt
             ["".join(rng.choices(pieces, k=rng.randrange(4))) for _ in range(rng.randint(1, 5))]
             for _ in range(rng.randrange(25))
         ]
-        content = "﻿" * rng.randrange(2) + as_csv(rng, [list("abc"), *records])
+        content = "\ufeff" * rng.randrange(2) + as_csv(rng, [list("abc"), *records])
         write_file(landing, path, content)
         written += [(path, place, record[:3]) for place, record in enumerate(records, start=1)]
     read = records_in(spark, landing, split_bytes=split_bytes)
-    assert values(read, "path", "record_no", "slice(fields, 1, 3)") == sorted(written)
+    assert values(read, "path", "record_no", "fields") == sorted(written)
 
 
 @pytest.mark.parametrize("split_bytes", [1 << 20, 16])

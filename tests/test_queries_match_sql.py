@@ -1,10 +1,14 @@
 """Every query that has a SQL statement returns what DuckDB computes from it."""
 
+import csv
+import io
+
 import pytest
 
 from stallbook.queries.registry import named_queries
 from stallbook.queries.statements import duckdb_sql, stated_queries
-from tests.support import assert_same_result, run_sql
+from tests.awkward import awkward_tables
+from tests.support import assert_same_result, run_sql, write_snapshot
 
 
 @pytest.mark.parametrize("snapshot_name", ["small_snapshot", "awkward_snapshot"])
@@ -14,3 +18,15 @@ def test_query_matches_its_statement(spark, request, name, snapshot_name):
     expected = run_sql(snapshot, duckdb_sql(name))
     assert expected.num_rows or snapshot_name == "small_snapshot"
     assert_same_result(named_queries()[name](spark, snapshot), expected)
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_the_statements_read_files_as_the_csv_module_does(tmp_path, seed):
+    tables = awkward_tables(seed)
+    read = {}
+    for file in tables["landing_files"]:
+        text = io.StringIO(file["content"].removeprefix("\ufeff"), newline="")
+        if file["path"].endswith(".csv"):
+            read |= {(file["path"], n): row for n, row in enumerate(filter(None, csv.reader(text)))}
+    stated = run_sql(write_snapshot(tmp_path, tables), duckdb_sql("csv_records")).to_pylist()
+    assert {(row["path"], row["record_no"]): row["fields"] for row in stated} == read
