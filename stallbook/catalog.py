@@ -51,6 +51,8 @@ class TableSpec:
             raise ValueError(f"{self.name}: key columns {unknown} are not declared")
         if self.partition_by and self.partition_by not in (self.key or self.declared):
             raise ValueError(f"{self.name}: cannot partition by {self.partition_by}")
+        if not set(self.folder_keys) <= set(self.key):
+            raise ValueError(f"{self.name}: folder keys must belong to the key")
         if self.folder is not None and not self.folder.endswith("/"):
             raise ValueError(f"{self.name}: the feed folder must end with '/'")
 

@@ -16,7 +16,7 @@ def shared_items(holdings: DataFrame, scope: Sequence[str], block_size: int = 25
     `holdings` has distinct rows of `scope`, `owner` and `item`. Only pairs that belong in the
     result are ever formed, but the result itself grows with the square of an item's owners. Those
     of a crowded item are hashed into blocks of about `block_size`, and each pair of blocks is a
-    tile of its own, so no task holds a whole item and counts are combined before they are shuffled.
+    tile of its own, so no task holds a whole item. Items with the same owners are expanded once.
     """
     item, owner, block = [*scope, "item"], F.col("owner"), F.col("block")
     sizes = holdings.groupBy(item).count().where("count > 1")
@@ -27,21 +27,19 @@ def shared_items(holdings: DataFrame, scope: Sequence[str], block_size: int = 25
         .withColumn("facing", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumns({"low": F.least(block, "facing"), "high": F.greatest(block, "facing")})
     )
+    sides = (
+        F.sort_array(F.collect_list(F.when(block == F.col(side), owner))).alias(f"{side}_owners")
+        for side in ("low", "high")
+    )
+    tiles = placed.groupBy(*item, "low", "high").agg(*sides)
+    distinct_tiles = tiles.groupBy(*scope, "low", "high", "low_owners", "high_owners").count()
     # Tiles are small to ship but slow to expand, so a fixed count stops Spark from merging them.
     tasks = int(holdings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tile = [*item, "low", "high"]
-    tiles = (
-        placed.repartition(tasks, *tile)
-        .groupBy(tile)
-        .agg(
-            F.collect_list(F.when(block == F.col("low"), owner)).alias("rows"),
-            F.collect_list(F.when(block == F.col("high"), owner)).alias("columns"),
-        )
-    )
     return (
-        tiles.withColumn("x", F.explode("rows"))
-        .withColumn("y", F.explode("columns"))
+        distinct_tiles.repartition(tasks)
+        .withColumn("x", F.explode("low_owners"))
+        .withColumn("y", F.explode("high_owners"))
         .where("x < y OR low != high")
         .groupBy(*scope, F.least("x", "y").alias("owner_a"), F.greatest("x", "y").alias("owner_b"))
-        .agg(F.count("*").alias("shared"))
+        .agg(F.sum("count").alias("shared"))
     )

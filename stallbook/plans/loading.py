@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.catalog import TableSpec, rejects_of
@@ -108,22 +108,23 @@ def store_records(
 ) -> Stored:
     """Type the records of one batch of files, append their new keys and keep their rejects.
 
-    The CSV is parsed once, into a staged copy that all further steps read.
+    The CSV is parsed once, into a staged copy that all further steps read. Stored keys are read
+    only in the batch's partitions and within the span of its folder values, so that the batches of
+    a long load do not each shuffle the keys of all earlier ones.
     """
     table = warehouse.table(feed)
-    seen = Observation()
-    metrics = (
-        F.count("reason").alias("rejected"),
-        F.collect_set(table.partition_name).alias("touched"),
-    )
-    with staged(_typed(records, files, feed, rules).observe(seen, *metrics)) as typed:
-        stored = table.read(seen.get["touched"])
+    spans = {name: F.array(F.min(name), F.max(name)) for name in feed.folder_keys}
+    metrics = {"_rejected": F.count("reason"), "_touched": F.collect_set(table.partition_name)}
+    with staged(_typed(records, files, feed, rules), **metrics, **spans) as (typed, seen):
+        stored = table.read(seen["_touched"])
+        for name in spans:
+            stored = stored.where(F.col(name).between(*seen[name]))
         fresh = new_keys(typed.where("reason IS NULL"), stored, feed.key, _RECORD_ORDER)
         rows_added, record_counts, _ = run_together(
             warehouse.spark,
             lambda: table.append(stamp_audit(fresh, "loaded_at")),
             lambda: _count_records(typed, fresh) if rules.count_records else None,
-            lambda: _keep_rejects(warehouse, feed, typed) if seen.get["rejected"] else None,
+            lambda: _keep_rejects(warehouse, feed, typed) if seen["_rejected"] else None,
         )
     return Stored(rows_added, record_counts)
 
@@ -133,7 +134,7 @@ def _batches(files: DataFrame, file_count: int, size: int) -> Iterator[DataFrame
     if file_count > size:
         numbered = checkpoint(load_order(files, FILE_ORDER))
         for done in range(0, file_count, size):
-            yield numbered.where(f"load_order > {done} AND load_order <= {done + size}")
+            yield numbered.where(F.col("load_order").between(done + 1, done + size))
     elif file_count:
         yield files
 

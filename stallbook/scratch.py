@@ -6,8 +6,9 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from stallbook import storage
 from stallbook.session import is_local
@@ -43,11 +44,16 @@ def save(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like `save`, but only for the length of a `with` block; then the copy is removed."""
-    location = new_location(rows.sparkSession, "staged")
+def staged(rows: DataFrame, **metrics: Column) -> Iterator[tuple[DataFrame, dict[str, Any]]]:
+    """Like `save`, but only for the length of a `with` block; then the copy is removed.
+
+    Gives the copy and the values of the aggregates in `metrics`, which cost no further pass.
+    """
+    location, seen = new_location(rows.sparkSession, "staged"), Observation()
+    if metrics:
+        rows = rows.observe(seen, *(metric.alias(name) for name, metric in metrics.items()))
     try:
-        yield _write_and_read(rows, location)
+        yield _write_and_read(rows, location), seen.get if metrics else {}
     finally:
         filesystem, path = storage.resolve(rows.sparkSession, location)
         filesystem.delete(path, True)

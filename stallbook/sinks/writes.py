@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.basics import all_filled
@@ -56,15 +56,10 @@ def upsert(
         return table.append(rows, rebalance)
 
     key = list(table.spec.key)
-    found = Observation()
-    metrics = (
-        F.count("*").alias("changed"),
-        F.collect_set(F.when(F.col("is_update"), table.partition_name)).alias("rewritten"),
-    )
     changes = changed_rows(rows.select(*table.spec.columns), table.read(contested), key, preserve)
-    with staged(changes.observe(found, *metrics).drop("is_update")) as changes:
-        changed, rewritten = found.get["changed"], found.get["rewritten"]
-        if changed:
-            unchanged = table.read(rewritten).join(changes, key, "left_anti")
-            table.revise(unchanged.unionByName(changes), replacing=rewritten)
-    return changed
+    updated = F.collect_set(F.when(F.col("is_update"), table.partition_name))
+    with staged(changes, count=F.count("*"), updated=updated) as (changes, seen):
+        if seen["count"]:
+            kept = table.read(seen["updated"]).join(changes, key, "left_anti")
+            table.revise(kept.unionByName(changes.drop("is_update")), replacing=seen["updated"])
+    return seen["count"]

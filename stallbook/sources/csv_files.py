@@ -38,7 +38,8 @@ BROADCAST_FILES = 20_000
 NULL_MARKERS = ("\\N", "NULL")
 
 # With LF as the separator, Spark copes with mixed line ends and keeps those inside quotes. The CR
-# that this leaves on a record's last field is removed by `to_records`.
+# that this leaves on a record's last field is removed by `to_records`, which cannot tell it from a
+# bare CR just before that field's closing quote.
 READER_OPTIONS = {
     "header": True,
     "multiLine": True,

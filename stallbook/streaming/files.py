@@ -118,7 +118,7 @@ class FeedStream:
         usual = F.col("expected") == text_array(self._columns)
         streamed = F.isnotnull("count") & suitable & usual
         place = F.struct(*FILE_ORDER)
-        with staged(csv_files.to_records(rows, self._columns)) as records:
+        with staged(csv_files.to_records(rows, self._columns)) as (records, _):
             waiting = self._waiting(admitted).join(records.groupBy("path").count(), "path", "left")
             files = checkpoint(waiting.withColumn("streamed", streamed))
             (last,) = files.where("streamed").agg(F.max(place)).first()

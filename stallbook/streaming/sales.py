@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.catalog import (
@@ -85,10 +85,8 @@ def _accept_batch(warehouse: Warehouse, followers: Sequence[Follower], rows: Dat
     keyed, unkeyed = rows.where(has_key), rows.where(~has_key)
     stored = table.read(table.partitions_touched_by(keyed))
     fresh = new_keys(keyed, stored, SALES_WEEKLY.key, STAGED_ORDER).select(*SALES_WEEKLY.columns)
-    found = Observation()
-    touched = F.collect_set(table.partition_name).alias("weeks")
-    with staged(fresh.observe(found, touched)) as accepted:
-        weeks = found.get["weeks"]
+    with staged(fresh, weeks=F.collect_set(table.partition_name)) as (accepted, seen):
+        weeks = seen["weeks"]
         run_together(
             warehouse.spark,
             partial(append_new_keys, warehouse.table(SALES_UNKEYED), unkeyed),

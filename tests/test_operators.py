@@ -67,6 +67,7 @@ def test_ancestors_follow_deep_chains_and_leave_loops(spark):
 def test_overlaps_do_not_depend_on_the_tiles(spark, block_size):
     rng = random.Random(2)
     owners = {item: rng.sample(range(60), rng.choice([1, 2, 5, 45])) for item in range(30)}
+    owners |= {item + 30: owners[item] for item in range(10)}
     rows = [("us", item, owner) for item, group in owners.items() for owner in group]
     expected = Counter(pair for group in owners.values() for pair in combinations(sorted(group), 2))
     found = shared_items(spark.createDataFrame(rows, ["m", "item", "owner"]), ["m"], block_size)

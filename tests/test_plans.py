@@ -5,12 +5,15 @@ import re
 import pytest
 
 from stallbook.catalog import SALES_WEEKLY
+from stallbook.operators.columns import coerce_types
 from stallbook.operators.joins import lookup
 from stallbook.operators.keys import new_keys
 from stallbook.plans import marts
 from stallbook.queries import sellers
+from stallbook.sources.csv_files import attach_partitions, read_headers, scan_csv
+from stallbook.sources.listing import discover_files
 from stallbook.sources.snapshot import read_table, restore_tables
-from tests.support import final_plan
+from tests.support import deliver, final_plan, sale
 
 
 @pytest.fixture
@@ -40,6 +43,18 @@ def test_new_keys_shuffle_each_side_once(sales):
     assert shuffles(final_plan(new_keys(sales, sales, SALES_WEEKLY.key, ["name"]))) == 2
 
 
+def test_the_jvm_can_compile_the_code_that_reads_and_types_records(spark, landing, capsys):
+    """The JVM leaves methods above 8000 bytes to its interpreter, at several times the cost."""
+    deliver(landing, "a.csv", [sale()])
+    files = read_headers(discover_files(spark, str(landing)), str(landing))
+    text = attach_partitions(scan_csv(files, str(landing)), files, SALES_WEEKLY, file_count=1)
+    typed = coerce_types(text, SALES_WEEKLY)
+    typed.collect()
+    typed.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000
+
+
 def test_reports_read_only_the_columns_they_use(spark, small_snapshot, settings):
     settings({"spark.sql.maxMetadataStringLength": "2000"})
     plan = final_plan(sellers.top_sellers(spark, small_snapshot))

@@ -4,6 +4,7 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from stallbook import scratch, storage
 from stallbook.catalog import PRODUCT_DIM, Field, TableSpec
@@ -35,6 +36,8 @@ def test_a_spec_must_be_consistent():
         replace(ITEMS, key=("shop", "colour"))
     with pytest.raises(ValueError, match="cannot partition"):
         replace(ITEMS, partition_by="note")
+    with pytest.raises(ValueError, match="folder keys"):
+        replace(ITEMS, folder_keys=("note",))
 
 
 @pytest.mark.parametrize("spec", [ITEMS, REVISED], ids=["plain", "revised"])
@@ -118,7 +121,8 @@ def test_defaults_fill_absent_columns_and_null_keys_only(spark):
 
 
 def test_a_staged_copy_lives_in_the_shared_folder_for_its_block_only(spark):
-    with scratch.staged(spark.range(3)) as copy:
+    with scratch.staged(spark.range(3), total=F.sum("id")) as (copy, seen):
+        assert seen == {"total": 3}
         file = Path(copy.inputFiles()[0].removeprefix("file://"))
         assert file.is_relative_to(spark.conf.get("spark.checkpoint.dir")) and file.exists()
     assert not file.parent.exists()
