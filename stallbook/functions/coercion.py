@@ -69,11 +69,15 @@ def has_key_default(field: Field) -> bool:
     return field.type not in _CALENDAR_TYPES
 
 
+def blank_value(field: Field) -> Column:
+    """What an empty field is typed to: '', 0, or null for a date."""
+    blank = "" if field.type == "string" else 0
+    return F.lit(blank if has_key_default(field) else None).cast(field.type)
+
+
 def with_key_default(value: ColumnOrName, field: Field) -> Column:
     """A typed value for a key column, in which null text becomes '' and a null number 0."""
-    if not has_key_default(field):
-        return as_column(value)
-    return F.coalesce(value, F.lit("" if field.type == "string" else 0).cast(field.type))
+    return F.coalesce(value, blank_value(field))
 
 
 def coercion_warning(text: ColumnOrName, field: Field, in_key: bool) -> Column:

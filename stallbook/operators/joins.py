@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stallbook.scratch import save
+
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows` to a `table` that is unique on `key`, in a way that lets Spark split hot keys.
@@ -22,6 +24,15 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "in
     return left.join(right, ["_digest", *key], how).drop("_digest")
 
 
+def within_groups(rows: DataFrame, wanted: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The rows whose values in the coarse `group` columns also occur in `wanted`.
+
+    The groups are saved first. Spark then knows their size before it plans the join, and if they
+    are few it filters `rows` where they are instead of shuffling them.
+    """
+    return lookup(rows, save(wanted.select(*group).distinct()), group, "left_semi")
+
+
 def as_of_join(rows: DataFrame, history: DataFrame, key: Sequence[str], time: str) -> DataFrame:
     """Give each row the other columns of its key's latest `history` row at or before its time.
 

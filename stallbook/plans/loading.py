@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.catalog import TableSpec, rejects_of
@@ -27,7 +27,7 @@ from stallbook.sources.csv_files import (
     scan_csv,
     scan_numbered,
 )
-from stallbook.sources.listing import discover_files, load_order
+from stallbook.sources.listing import load_order
 from stallbook.warehouse import Warehouse
 
 # Of several records with one key, the first in this order is stored.
@@ -74,10 +74,9 @@ class Stored:
     record_counts: DataFrame | None = None
 
 
-def scan_feed(spark: SparkSession, landing: str, feed: TableSpec) -> DataFrame:
-    """Every record of a feed's loadable files, loaded or not, with its declared columns as text."""
-    loadable = discover_files(spark, landing, [feed]).where("loadable")
-    files = checkpoint(read_headers(loadable, landing))
+def scan_feed(files: DataFrame, landing: str, feed: TableSpec) -> DataFrame:
+    """Every record of the loadable ones among a feed's files, with its declared columns as text."""
+    files = checkpoint(read_headers(files.where("loadable"), landing))
     text = attach_partitions(scan_numbered(files, landing), files, feed, file_count=files.count())
     return text.select("path", "record_no", *feed.declared)
 

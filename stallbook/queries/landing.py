@@ -79,6 +79,13 @@ def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.header_drift(checked)
 
 
+def misbound_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each file with a reordered header, the columns that take another column's values."""
+    landing = restore_landing(spark, data_dir)
+    checked = validation.validate_headers(discover_files(spark, landing), landing)
+    return deliveries.misbound_columns(checked)
+
+
 def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing folder against the ledger, exposing files that a reused name keeps out."""
     entries = read_table(spark, data_dir, LOAD_LEDGER)
@@ -87,7 +94,8 @@ def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_sales_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the loadable weekly sales files as text, with the values from its path."""
-    return scan_feed(spark, restore_landing(spark, data_dir, [SALES_WEEKLY]), SALES_WEEKLY)
+    landing = restore_landing(spark, data_dir, [SALES_WEEKLY])
+    return scan_feed(discover_files(spark, landing, [SALES_WEEKLY]), landing, SALES_WEEKLY)
 
 
 def coerce_sales_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,6 +108,15 @@ def load_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.load_warnings(scan_sales_csv(spark, data_dir), SALES_WEEKLY)
 
 
+def audit_loaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each weekly sales file that counts as loaded, how many records the table really holds."""
+    landing = restore_landing(spark, data_dir, [SALES_WEEKLY])
+    files = discover_files(spark, landing, [SALES_WEEKLY])
+    pending = ledger.pending_files(files, read_table(spark, data_dir, LOAD_LEDGER))
+    text = scan_feed(files.join(pending, "path", "left_anti"), landing, SALES_WEEKLY)
+    return deliveries.audit_records(text, read_table(spark, data_dir, SALES_WEEKLY), SALES_WEEKLY)
+
+
 def _inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest as the snapshot itself lists it, which also knows when each file arrived."""
     return route_files(read_table(spark, data_dir, LANDING_FILES).select("path", "arrived_at"))

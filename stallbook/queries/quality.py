@@ -20,6 +20,11 @@ def load_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.load_delay(read_table(spark, data_dir, SALES_WEEKLY))
 
 
+def column_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each sales column is filled week by week, to spot one that the vendor dropped."""
+    return quality.column_fill(read_table(spark, data_dir, SALES_WEEKLY))
+
+
 def dropped_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged corrections that first-wins loading would discard, and what they change."""
     sales = read_table(spark, data_dir, SALES_WEEKLY)

@@ -10,7 +10,7 @@ from stallbook.functions.basics import descending, labels_where
 from stallbook.functions.money import total, totals
 from stallbook.functions.tokens import last_token, tokens
 from stallbook.operators.graphs import ancestors
-from stallbook.operators.joins import as_of_join, lookup
+from stallbook.operators.joins import as_of_join, lookup, within_groups
 from stallbook.operators.ranking import best_row_per_key
 from stallbook.plans.marts import chosen_breadcrumbs, with_category_ids
 from stallbook.reports.market import product_week_totals
@@ -26,7 +26,7 @@ def current_tree(latest: DataFrame) -> DataFrame:
     snapshot = ["marketplace", "end_date", "start_date"]
     snapshots = latest.select(snapshot).distinct()
     newest = best_row_per_key(snapshots, ["marketplace"], descending("end_date", "start_date"))
-    return lookup(latest, newest, snapshot, "left_semi")
+    return within_groups(latest, newest, snapshot)
 
 
 def category_ancestors(latest: DataFrame) -> DataFrame:

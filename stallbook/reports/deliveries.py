@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.catalog import LOAD_LEDGER, TableSpec
-from stallbook.functions.basics import first_label, text_array
+from stallbook.functions.basics import all_filled, first_label, text_array
 from stallbook.functions.coercion import coercion_warning
 from stallbook.functions.paths import partition_items
+from stallbook.operators.columns import coerce_types
 from stallbook.operators.joins import lookup
 from stallbook.plans.ledger import ledger_partition_values
 
@@ -36,6 +37,17 @@ def header_drift(checked: DataFrame) -> DataFrame:
     )
 
 
+def misbound_columns(checked: DataFrame) -> DataFrame:
+    """One row per file and column that binding by position fills from another header name.
+
+    `checked` is `validate_headers` of a manifest. Stored rows never change, so for a file that is
+    loaded already this tells which of their columns to distrust.
+    """
+    pairs = F.inline(F.arrays_zip("expected", "header")).alias("column_name", "filled_from")
+    bound = checked.where("passed AND loadable").select("path", "table_name", pairs)
+    return bound.where("column_name != filled_from")
+
+
 def ledger_reconciliation(manifest: DataFrame, ledger: DataFrame) -> DataFrame:
     """The status of every ledger key that has files or an entry.
 
@@ -61,6 +73,21 @@ def ledger_reconciliation(manifest: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
+def audit_records(text: DataFrame, table: DataFrame, feed: TableSpec) -> DataFrame:
+    """Per file, how many records are `rejected`, have a key that is `stored`, or are `missing`.
+
+    `text` holds `path` and the feed's declared columns as text. If the ledger counts a file as
+    loaded, no run will pick up its missing records: usually its name was used in another folder.
+    """
+    records = coerce_types(text, feed).groupBy("path", *feed.key).count()
+    stored_keys = table.select(*feed.key, F.lit(True).alias("is_stored"))
+    has_key, is_stored = all_filled(feed.key), F.isnotnull("is_stored")
+    fates = {"rejected": ~has_key, "stored": is_stored, "missing": has_key & ~is_stored}
+    counts = (F.sum(F.col("count") * fate.cast("int")).alias(name) for name, fate in fates.items())
+    files = lookup(records, stored_keys, feed.key, "left").groupBy("path")
+    return files.agg(F.sum("count").alias("records"), *counts)
+
+
 def load_warnings(text: DataFrame, feed: TableSpec) -> DataFrame:
     """Per file and column, how many values lenient typing alters, and where the first one is.
 

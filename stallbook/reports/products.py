@@ -97,7 +97,7 @@ def top_products(sales: DataFrame, size: int = 10) -> DataFrame:
     leaders = save(leaders.select(*ROOT_WEEK, "place", "asin", "name", "revenue", "sales"))
 
     week_before = leaders.withColumn("start_date", F.date_sub("start_date", 7))
-    charts = (
+    charts = save(
         product_weeks(lookup(sales, week_before, entry, "left_semi"))
         .where("revenue IS NOT NULL")
         .groupBy(ROOT_WEEK)

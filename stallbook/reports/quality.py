@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallbook.catalog import (
@@ -15,9 +15,10 @@ from stallbook.catalog import (
     TOTAL_TYPE,
 )
 from stallbook.functions.basics import descending, first_label, labels_where
-from stallbook.functions.money import allocate_equally, total
+from stallbook.functions.coercion import blank_value
+from stallbook.functions.money import allocate_equally, share_of, total
 from stallbook.functions.tokens import first_token
-from stallbook.operators.joins import lookup
+from stallbook.operators.joins import lookup, within_groups
 from stallbook.operators.ranking import best_row_per_key, cumulative_counts, exact_quantile
 from stallbook.plans.ledger import scan_ledger
 from stallbook.plans.marts import seller_count, stored_sellers
@@ -72,6 +73,31 @@ def load_delay(sales: DataFrame, late_after_days: int = 7) -> DataFrame:
     )
 
 
+def column_fill(sales: DataFrame) -> DataFrame:
+    """How well each column is filled, per marketplace and week.
+
+    A header check cannot see a column that the vendor stopped filling, and lenient typing turns
+    its empty fields into '' or 0. Those count as blank, and such a week shows as a low `fill_rate`.
+    """
+
+    def counts(name: str) -> Column:
+        is_blank = F.col(name) == blank_value(SALES_WEEKLY.field(name))
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count("*").alias("row_count"),
+            F.count_if(F.isnull(name)).alias("null_rows"),
+            F.count_if(is_blank).alias("blank_rows"),
+        )
+
+    filled = F.col("row_count") - F.col("null_rows") - F.col("blank_rows")
+    return (
+        sales.groupBy("marketplace", "start_date")
+        .agg(F.array(*map(counts, SALES_WEEKLY.values)).alias("columns"))
+        .select("marketplace", "start_date", F.inline("columns"))
+        .withColumn("fill_rate", share_of(filled, "row_count"))
+    )
+
+
 def dropped_restatements(sales: DataFrame, staged: DataFrame) -> DataFrame:
     """The staged rows that correct a stored row, which first-wins loading would discard."""
     key, values, stored = SALES_WEEKLY.key, F.struct(*SALES_WEEKLY.values), F.col("stored")
@@ -81,8 +107,9 @@ def dropped_restatements(sales: DataFrame, staged: DataFrame) -> DataFrame:
         for name in ("revenue", "sales")
     )
     changed_columns = F.array_join(labels_where(differences), "|").alias("changed_columns")
+    restated = within_groups(sales, staged, [*ROOT_KEY, "start_date"])
     return (
-        lookup(staged, sales.select(*key, values.alias("stored")), key)
+        lookup(staged, restated.select(*key, values.alias("stored")), key)
         .where(~F.equal_null(values, stored))
         .select("source_path", "line_no", *key, changed_columns, *changes)
         .distinct()
@@ -93,8 +120,7 @@ def latest_against_weekly(sales: DataFrame, latest: DataFrame) -> DataFrame:
     """For each period of the snapshot feed, how far its products agree with the weekly feed."""
     key, values = list(SALES_LATEST.key), F.struct(*SALES_LATEST.values)
     period = [name for name in key if name != "asin"]
-    same_periods = lookup(sales, latest.select(period).distinct(), period, "left_semi")
-    weekly = best_row_per_key(same_periods, key, descending("year", "week"))
+    weekly = best_row_per_key(within_groups(sales, latest, period), key, descending("year", "week"))
     pairs = latest.select(*key, values.alias("latest")).join(
         weekly.select(*key, values.alias("weekly")), key, "full"
     )
