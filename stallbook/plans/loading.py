@@ -49,7 +49,7 @@ class LoadRules:
         count_records: Report what became of each file's records, for one more pass over the keys.
         lenient: Read a bad number as its numeric prefix or 0. Otherwise it is null.
         files_per_batch: The most files that are read together; more take further batches.
-        split_bytes: A file above this size is shared among tasks.
+        split_bytes: A file above this size is always shared among tasks.
     """
 
     bind_by_name: bool = False

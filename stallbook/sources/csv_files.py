@@ -28,8 +28,11 @@ from stallbook.operators.joins import lookup
 from stallbook.scratch import checkpoint, save
 from stallbook.sources import file_tasks
 
-# The most that one task reads of a file, and the least that is worth a task of its own.
-SPLIT_BYTES, MIN_SPLIT_BYTES = 64 << 20, 4 << 20
+# A file above this size is always shared among tasks, so that a lost task is cheap to repeat.
+SPLIT_BYTES = 1 << 30
+
+# The ranges that a file is cut into are at most and, unless a caller insists, at least this long.
+RANGE_BYTES, MIN_RANGE_BYTES = 64 << 20, 4 << 20
 
 # A file's name and column bindings take about 1 kB, so one process can hold those of this many.
 BROADCAST_FILES = 20_000
@@ -88,10 +91,10 @@ def scan_csv(files: DataFrame, landing: str, split_bytes: int = SPLIT_BYTES) ->
     spark = files.sparkSession
     root, cores = storage.qualify(spark, landing), spark.sparkContext.defaultParallelism
     file_count, total_bytes = files.agg(F.count("*"), F.zeroifnull(F.sum("size_bytes"))).first()
-    tasks = max(cores, total_bytes // SPLIT_BYTES)
-    split_bytes = min(split_bytes, max(total_bytes // cores, MIN_SPLIT_BYTES))
+    split_bytes = min(split_bytes, max(total_bytes // cores, MIN_RANGE_BYTES))
+    range_bytes, tasks = min(split_bytes, RANGE_BYTES), max(cores, total_bytes // RANGE_BYTES)
     if not 0 < file_count <= BROADCAST_FILES:
-        return _scan_ranges(files, root, split_bytes, tasks)
+        return _scan_ranges(files, root, range_bytes, tasks)
 
     ordinary = suits_spark_reader(split_bytes)
     layouts: dict[str | None, list[str]] = defaultdict(list)
@@ -101,7 +104,7 @@ def scan_csv(files: DataFrame, landing: str, split_bytes: int = SPLIT_BYTES) ->
 
     scans = []
     if layouts.pop(None, None):
-        scans.append(_scan_ranges(files.where(~ordinary), root, split_bytes, tasks))
+        scans.append(_scan_ranges(files.where(~ordinary), root, range_bytes, tasks))
     for layout, locations in layouts.items():
         columns = (layout or "_unused").split(",")
         reader = spark.read.format("csv").schema(text_schema(columns)).options(**READER_OPTIONS)
@@ -213,7 +216,7 @@ def number_records(records: DataFrame, shifts: DataFrame) -> DataFrame:
     return shifted.withColumn("record_no", F.col("ordinal") + F.col("shift")).drop("shift")
 
 
-def _scan_ranges(files: DataFrame, root: str, split_bytes: int, tasks: int) -> DataFrame:
+def _scan_ranges(files: DataFrame, root: str, range_bytes: int, tasks: int) -> DataFrame:
     """Read byte ranges in parallel, after finding out which of them begin inside a quoted field.
 
     A first pass learns what each range does to the quote state: it keeps it, flips it, or ends in
@@ -221,9 +224,9 @@ def _scan_ranges(files: DataFrame, root: str, split_bytes: int, tasks: int) -> D
     third kind, flipped once for each range of the second kind since.
     """
     last_byte = F.greatest(F.col("size_bytes") - 1, F.lit(0))
-    starts = F.explode(F.sequence(F.lit(0), last_byte, F.lit(split_bytes))).alias("start")
+    starts = F.explode(F.sequence(F.lit(0), last_byte, F.lit(range_bytes))).alias("start")
     ranges = files.select("path", F.size("expected").alias("width"), starts)
-    ranges = ranges.withColumn("stop", F.col("start") + split_bytes)
+    ranges = ranges.withColumn("stop", F.col("start") + range_bytes)
     schema = StructType([*ranges.schema, *from_arrow_schema(file_tasks.QUOTE_STATES)])
 
     if_closed, if_open, flips = F.col("open_if_closed"), F.col("open_if_open"), F.col("flips")

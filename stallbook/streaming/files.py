@@ -39,9 +39,9 @@ _FINISHED_FILES = TableSpec(
 class FeedStream:
     """A resumable load of one feed, in which the earliest arrival of a key wins.
 
-    Spark streams the files that lie in the feed's usual folder layout. It may hand them over in
-    any order, and it gives no rows for some files, so each batch also takes in every waiting file
-    that arrived before the batch's last. The result thus never depends on batch boundaries.
+    Spark streams the files of modest size in the feed's usual folder layout. It may hand them over
+    in any order, and it gives no rows for other files, so each batch also takes in every waiting
+    file that arrived before the batch's last. The result thus never depends on batch boundaries.
 
     Files are judged against the ledger without this stream's own entries: two files with one base
     name both load, whether or not they fall into the same batch.
@@ -62,6 +62,7 @@ class FeedStream:
         self.progress = storage.qualify(self.spark, progress)
         self.rules = rules
         self._columns = [name for name in feed.declared if name not in feed.folder_keys]
+        self._most_bytes = min(rules.split_bytes, csv_files.RANGE_BYTES)
         self._finished = Table(self.spark, _FINISHED_FILES, f"{self.progress}/finished_files")
 
     def run(
@@ -110,11 +111,11 @@ class FeedStream:
         rows = reader.options(**csv_files.READER_OPTIONS, pathGlobFilter="*.csv").csv(
             storage.escape_glob(f"{self.landing}/{self.feed.folder}")
         )
-        modest = rows.where(F.col("_metadata.file_size") <= self.rules.split_bytes)
+        modest = rows.where(F.col("_metadata.file_size") <= self._most_bytes)
         return csv_files.with_path(modest, self.landing).where(~F.col("path").contains(":"))
 
     def _load_batch(self, admitted: DataFrame, rows: DataFrame) -> int:
-        suitable = csv_files.suits_spark_reader(self.rules.split_bytes)
+        suitable = csv_files.suits_spark_reader(self._most_bytes)
         usual = F.col("expected") == text_array(self._columns)
         streamed = F.isnotnull("count") & suitable & usual
         place = F.struct(*FILE_ORDER)
