@@ -26,14 +26,15 @@ def file_stream(
 def parquet_stream(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     """The rows of the Parquet files that appear in a folder, which is created if it is missing."""
     storage.make_folder(spark, folder)
-    return file_stream(spark, spec.schema).parquet(storage.escape_glob(folder))
+    reader = file_stream(spark, spec.schema).option("basePath", folder)
+    return reader.parquet(storage.escape_glob(folder))
 
 
 def staged_sales_stream(spark: SparkSession, inbox: str) -> DataFrame:
     """Typed sales, shaped like sales_staged, as Parquet files appear in a folder.
 
-    Deliveries must appear in load order. All that are waiting form one batch, within which the
-    order columns decide, so it does not matter how a delivery is cut into files.
+    Deliveries must appear whole and in load order. All that are waiting form one batch, within
+    which the order columns decide, so it does not matter how a delivery is cut into files.
     """
     return parquet_stream(spark, inbox, SALES_STAGED)
 

@@ -12,9 +12,9 @@ from tests.support import write_snapshot
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """The odd time zone would show up any result that depends on one."""
+    """Tasks get a second attempt, and the odd time zone shows up results that depend on one."""
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))

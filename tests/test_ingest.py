@@ -6,6 +6,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 
 from stallbook import schedule
@@ -21,7 +22,7 @@ from stallbook.catalog import (
     TableSpec,
     rejects_of,
 )
-from stallbook.plans import ingest
+from stallbook.plans import ingest, loading
 from stallbook.plans.loading import SAFE, STANDARD, LoadRules
 from stallbook.streaming import refresh
 from tests.support import USUAL_FOLDER, deliver, sale, values, write_file
@@ -124,6 +125,30 @@ def test_a_run_that_fails_before_the_ledger_is_repeated_safely(warehouse, landin
     ]
 
 
+def test_tasks_that_are_lost_after_their_work_double_nothing(warehouse, landing, monkeypatch):
+    def lose_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    def unreliable(step):
+        def run(*args, **options):
+            rows = step(*args, **options)
+            return rows.mapInArrow(lose_first_attempt, rows.schema)
+
+        return run
+
+    monkeypatch.setattr(ingest, "validate_headers", unreliable(ingest.validate_headers))
+    monkeypatch.setattr(loading, "scan_csv", unreliable(loading.scan_csv))
+    monkeypatch.setattr(loading, "new_keys", unreliable(loading.new_keys))
+    deliver(landing, "a.csv", [sale("A", price=1), sale("A", price=2), sale("B", end_date="soon")])
+    report = load(warehouse, landing, rules=LoadRules(count_records=True))
+    assert values(report.by_file().drop("path", "table_name")) == [("loaded", 3, 1, 1, 1)]
+    assert values(report.by_feed(), "rows_added") == [1]
+    assert stored(warehouse, SALES_WEEKLY, "asin", "price") == [("A", 1)]
+    assert stored(warehouse, rejects_of(SALES_WEEKLY), "record_no") == [3]
+
+
 def test_a_failing_feed_stays_pending_while_the_others_complete(warehouse, landing, monkeypatch):
     deliver(landing, "a.csv", [sale()])
     deliver(landing, "a.csv", [sale()], LATEST_FOLDER, SALES_LATEST)

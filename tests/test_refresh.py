@@ -7,7 +7,8 @@ from stallbook.plans.cleaning import unify_brands
 from stallbook.queries.statements import duckdb_sql
 from stallbook.sources.snapshot import read_table
 from stallbook.streaming import refresh
-from tests.support import assert_same_result, frame, run_sql, sale, values
+from stallbook.warehouse import Warehouse
+from tests.support import MONDAY, assert_same_result, frame, run_sql, sale, values
 
 
 def test_a_refresh_per_load_day_leaves_the_replayed_tables(spark, warehouse, awkward_snapshot):
@@ -34,6 +35,18 @@ def test_a_refresh_does_not_open_the_sales_that_it_has_seen(spark, warehouse, tm
     assert values(warehouse.table(PRODUCT_DIM).read(), "seller_id") == ["Z"]
 
 
+def test_a_refresh_may_begin_before_any_sales_and_in_any_folder(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "odd [1] %41"))
+    refresh.refresh_derived_tables(warehouse)
+    for asin in "AB":
+        warehouse.table(SALES_WEEKLY).append(frame(spark, [sale(asin)]))
+        refresh.refresh_derived_tables(warehouse)
+    fact = warehouse.table(WEEKLY_FACT).read()
+    assert values(fact, "asin", "start_date") == [("A", MONDAY), ("B", MONDAY)]
+    assert values(warehouse.table(PRODUCT_DIM).read(), "asin") == ["A", "B"]
+    assert [folder.name for folder in tmp_path.iterdir()] == ["odd [1] %41"]
+
+
 @pytest.mark.parametrize(("touched_only", "status"), [(False, UNCLEANED), (True, CLEANED)])
 def test_only_a_full_refresh_resets_products_without_new_sales(
     spark, warehouse, touched_only, status
