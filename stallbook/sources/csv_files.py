@@ -74,10 +74,10 @@ def read_headers(files: DataFrame, landing: str) -> DataFrame:
 def suits_spark_reader(split_bytes: int = SPLIT_BYTES) -> Column:
     """Whether Spark's CSV source can take a file that `read_headers` has seen.
 
-    It reads each file in one task, passes over names that start with `_` or `.`, and fails on a
-    colon in a path.
+    It reads each file in one task, may pass over files and folders whose names start with `_` or
+    `.`, and fails on a colon in a path.
     """
-    awkward_name = F.col("path").rlike(r":|/[_.][^/]*\z")
+    awkward_name = F.col("path").rlike(":|/[_.]")
     return (F.col("size_bytes") <= split_bytes) & F.col("header_is_first_line") & ~awkward_name
 
 

@@ -62,7 +62,8 @@ def test_records_come_back_as_written_in_any_spelling(spark, tmp_path, split_byt
     rng, landing, written = random.Random(3), tmp_path / "a b+%41[c]é", []
     pieces = ["x", "é🎁", " ", ",", '"', "\n", "\r\n", "\rx", "\\", "#", '","', "\0"]
     for number in range(60):
-        path = f"notes/k=1/{rng.choice(['', '_', '{a,b} %20+'])}{number:02}.csv"
+        prefix = rng.choice(["", "_", "{a,b} %20+", "_spark_metadata/"])
+        path = f"notes/k=1/{prefix}{number:02}.csv"
         records = [
             ["".join(rng.choices(pieces, k=rng.randrange(4))) for _ in range(rng.randint(1, 5))]
             for _ in range(rng.randrange(25))
