@@ -50,6 +50,7 @@ READER_OPTIONS = {
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
     "mode": "PERMISSIVE",
+    "maxColumns": 65_536,
     "columnNameOfCorruptRecord": "_ragged",
     "recursiveFileLookup": True,
 }

@@ -85,6 +85,11 @@ def test_a_quote_inside_a_bare_field_opens_nothing(spark, landing, split_bytes):
     ]
 
 
+def test_lines_that_have_run_together_do_not_fail_a_scan(spark, landing):
+    write_file(landing, "notes/k=1/f.csv", "a,b,c\n" + "1,2,3," * 20_000 + "\n4,5,6\n")
+    assert values(records_in(spark, landing), "fields") == [list("123"), list("456")]
+
+
 def test_a_large_file_is_shared_among_tasks(spark, landing):
     write_file(landing, "notes/k=1/f.csv", "a,b,c\n" + '1,"x\ny",z\n' * 5000)
     records = scan_csv(files_in(spark, landing), str(landing), split_bytes=1000)
