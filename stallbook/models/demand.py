@@ -12,7 +12,11 @@ from stallbook.scratch import save
 
 
 def sales_rank_curve(sales: DataFrame) -> DataFrame:
-    """Per root category, the least-squares line of log units on log rank."""
+    """Per root category, the least-squares line of log units on log rank.
+
+    Ranks are public and units are not, so the line values any listing: its weekly units are about
+    `exp(intercept) * rank ** slope`.
+    """
     points = F.ln("sales"), F.ln("category_rank")
     roots = sales.where("category_rank > 0 AND sales > 0").groupBy(*ROOT_KEY)
     lines = roots.agg(

@@ -43,7 +43,11 @@ def category_ancestors(latest: DataFrame) -> DataFrame:
 
 
 def category_subtree_revenue(sales: DataFrame, latest: DataFrame) -> DataFrame:
-    """All-time revenue rolled up the current tree, so history follows categories that moved."""
+    """All-time revenue rolled up the current tree, so history follows categories that moved.
+
+    A sales row belongs to the last category of its breadcrumb. Rows whose category has left the
+    tree count nowhere.
+    """
     revenue = F.zeroifnull("revenue")
     return (
         category_ancestors(latest)
@@ -89,7 +93,10 @@ def category_level_rollup(sales: DataFrame) -> DataFrame:
 
 
 def named_category_paths(sales: DataFrame, latest: DataFrame) -> DataFrame:
-    """Each product's breadcrumb with ids replaced by their names in the current tree."""
+    """Each product's breadcrumb with ids replaced by their names in the current tree.
+
+    The dimension holds ids only. An id that the tree lacks, or has no name for, stays as it is.
+    """
     names = current_tree(latest).select(*_CATEGORY, "category_name", _id_as_text().alias("token"))
     breadcrumb = tokens(F.nullif(BREADCRUMB, F.lit("")))
     step = F.struct("place", F.coalesce("category_name", "token").alias("label"))
@@ -112,7 +119,10 @@ def named_category_paths(sales: DataFrame, latest: DataFrame) -> DataFrame:
 
 
 def category_revenue_as_of(sales: DataFrame, tree: DataFrame) -> DataFrame:
-    """Weekly revenue per leaf category, under the name and parent that it had at the time."""
+    """Weekly revenue per leaf category, under the name and parent that it had at the time.
+
+    That is the category's row in the last snapshot that ended no later than the sales week.
+    """
     history = _one_row_per_snapshot(tree).select(
         "marketplace",
         _id_as_text().alias("leaf"),
@@ -125,7 +135,11 @@ def category_revenue_as_of(sales: DataFrame, tree: DataFrame) -> DataFrame:
 
 
 def category_tree_changes(tree: DataFrame) -> DataFrame:
-    """The categories added, removed, renamed, moved or switched between successive snapshots."""
+    """The categories added, removed, renamed, moved or switched between successive snapshots.
+
+    Each category's rows are compared with their neighbours and with the marketplace's calendar of
+    snapshots, so no two snapshots have to be joined.
+    """
     snapshot = ["marketplace", "end_date"]
     in_order = Window.partitionBy("marketplace").orderBy("end_date")
     calendar = (

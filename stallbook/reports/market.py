@@ -31,7 +31,11 @@ def product_week_totals(sales: DataFrame, *extra: Column) -> DataFrame:
 
 
 def brand_share(sales: DataFrame) -> DataFrame:
-    """Each brand's weekly revenue and share of its root category, by the dimension's brand."""
+    """Each brand's weekly revenue and share of its root category, by the dimension's brand.
+
+    A brand's spelling changes from week to week, so all of a product's weeks count under the one in
+    its chosen row. '' is the unknown brand.
+    """
     brands = chosen_rows(sales).select(*PRODUCT_KEY, F.coalesce("brand", F.lit("")).alias("brand"))
     per_brand = (
         product_week_totals(sales)
@@ -62,7 +66,11 @@ def channel_mix(sales: DataFrame) -> DataFrame:
 
 
 def launch_cohorts(sales: DataFrame) -> DataFrame:
-    """Weekly revenue by the quarter in which products were launched; null for an unknown launch."""
+    """Weekly revenue by the quarter in which products were launched; null for an unknown launch.
+
+    A product's launch is the earliest that any of its rows gives. `product_count` is the cohort's
+    products in that week and `cohort_size` those in any week.
+    """
     product, cohort = Window.partitionBy(*PRODUCT_KEY), ["marketplace", "launch_quarter"]
     weeks = product_week_totals(sales, F.min("first_date_available").alias("launch")).select(
         "*",

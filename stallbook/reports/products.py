@@ -115,7 +115,11 @@ def top_products(sales: DataFrame, size: int = 10) -> DataFrame:
 
 
 def product_trends(sales: DataFrame) -> DataFrame:
-    """Each product's changes since exactly a week before, and its sales over four weeks."""
+    """Each product's changes since exactly a week before, and its sales over four weeks.
+
+    An older row never stands in for a missing week: the changes are then null, and `trailing_weeks`
+    tells how many weeks the trailing sum rests on.
+    """
 
     def change(column: str, result_type: str) -> Column:
         return (F.col(column).cast(result_type) - days_away(column, -7)).cast(result_type)
@@ -136,7 +140,11 @@ def product_trends(sales: DataFrame) -> DataFrame:
 
 
 def product_attribute_history(sales: DataFrame) -> DataFrame:
-    """A slowly changing dimension: one row per period of unchanged description and sellers."""
+    """A slowly changing dimension: one row per period of unchanged description and sellers.
+
+    `valid_to` is the next period's `valid_from`, and null for the present one. Missing weeks do not
+    end a period; values that come back later start a new one.
+    """
     history = product_history()
     state = F.struct("brand", "name", "image_url", BREADCRUMB, "seller_id_mode")
     openings = (
@@ -162,7 +170,11 @@ def product_attribute_history(sales: DataFrame) -> DataFrame:
 
 
 def stockout_spells(sales: DataFrame) -> DataFrame:
-    """Each product's unbroken stretches of weeks out of stock; a missing week breaks one."""
+    """Each product's unbroken stretches of weeks out of stock; a missing week breaks one.
+
+    `sales_before` is the week before the spell, which hints at what it cost. `restocked` is true
+    only if the week after it was reported as in stock.
+    """
     history = product_history()
     was_out = F.lag("is_available").over(history) == 0
     continues = was_out & (F.lag("day").over(history) == F.col("day") - 7)
@@ -189,7 +201,11 @@ def stockout_spells(sales: DataFrame) -> DataFrame:
 
 
 def sales_spikes(sales: DataFrame, factor: int = 5, min_rows: int = 8) -> DataFrame:
-    """Rows whose units exceed `factor` times the exact median of their product's positive units."""
+    """Rows whose units exceed `factor` times the exact median of their product's positive units.
+
+    Such a week may be an error in the vendor's estimate, not real demand. Products with fewer than
+    `min_rows` such rows have no usual level to go by.
+    """
     selling, threshold = sales.where("sales > 0"), F.col("median_sales") * factor
     spiky = (
         cumulative_counts(selling.select(*PRODUCT_KEY, "sales"), PRODUCT_KEY, "sales")

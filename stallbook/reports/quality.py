@@ -117,7 +117,11 @@ def dropped_restatements(sales: DataFrame, staged: DataFrame) -> DataFrame:
 
 
 def latest_against_weekly(sales: DataFrame, latest: DataFrame) -> DataFrame:
-    """For each period of the snapshot feed, how far its products agree with the weekly feed."""
+    """For each period of the snapshot feed, how far its products agree with the weekly feed.
+
+    The vendor sends the two separately, so they can drift apart. `revenue_gap` is the snapshot's
+    revenue less the weekly one. A week delivered under two labels counts under the greater.
+    """
     key, values = list(SALES_LATEST.key), F.struct(*SALES_LATEST.values)
     period = [name for name in key if name != "asin"]
     weekly = best_row_per_key(within_groups(sales, latest, period), key, descending("year", "week"))

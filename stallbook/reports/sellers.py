@@ -166,8 +166,8 @@ def seller_overlap(sales: DataFrame) -> DataFrame:
 def seller_networks(sales: DataFrame) -> DataFrame:
     """Sellers grouped by chains of offering the same product in the same week.
 
-    Linking each seller of a list to the list's least seller connects the same sellers as linking
-    every pair would.
+    A network is named after its least seller. Linking each seller of a list to the list's least
+    seller connects the same sellers as linking every pair would.
     """
     links = (
         sales.select("seller_ids")

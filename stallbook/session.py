@@ -8,13 +8,18 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+SETTINGS = {
+    # The jobs run unattended, so they serve no web page and record no call site per expression.
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Each batch repeats dozens of small jobs, whose generated code outgrows the default cache.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
 
-def start_session(app_name: str = "stallbook") -> SparkSession:
-    """Join or start a session for an unattended job, which serves no web page.
 
-    Master and sizing are left to `spark-submit`.
-    """
-    return SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
+def start_session(app_name: str = "stallbook") -> SparkSession:
+    """Join or start a session. Master and sizing are left to `spark-submit`."""
+    return SparkSession.builder.appName(app_name).config(map=SETTINGS).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from stallbook.session import SETTINGS
 from stallbook.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.support import write_snapshot
@@ -20,8 +21,7 @@ def spark(tmp_path_factory):
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .config("spark.driver.memory", "6g")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.ui.enabled", "false")
+        .config(map=SETTINGS)
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
