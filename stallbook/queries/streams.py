@@ -26,7 +26,13 @@ from stallbook.functions.money import totals
 from stallbook.plans.marts import upsert_weekly
 from stallbook.scratch import new_location
 from stallbook.session import run_together
-from stallbook.sources.snapshot import empty_warehouse, read_table, restore, restore_tables
+from stallbook.sources.snapshot import (
+    empty_warehouse,
+    read_table,
+    restore,
+    restore_table,
+    restore_tables,
+)
 from stallbook.streaming import files, sales
 from stallbook.streaming.refresh import refresh_product_dim
 from stallbook.streaming.replay import replay_deliveries
@@ -56,11 +62,11 @@ def stream_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_weekly_fact(spark: SparkSession, data_dir: str, *, deliveries: int = 2) -> DataFrame:
     """The weekly fact, kept up to date while the staged sales arrive."""
-    warehouse, history = empty_warehouse(spark), read_table(spark, data_dir, SALES_WEEKLY)
+    warehouse = empty_warehouse(spark)
     run_together(
         spark,
-        partial(warehouse.table(SALES_WEEKLY).append, history),
-        partial(upsert_weekly, warehouse, history),
+        partial(restore_table, warehouse, data_dir, SALES_WEEKLY),
+        partial(upsert_weekly, warehouse, read_table(spark, data_dir, SALES_WEEKLY)),
     )
     job = partial(sales.accept_sales, followers=[sales.update_weekly_fact])
     _replay(warehouse, data_dir, deliveries, job)

@@ -35,14 +35,17 @@ def empty_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, new_location(spark, "warehouse"))
 
 
+def restore_table(warehouse: Warehouse, data_dir: str, spec: TableSpec) -> None:
+    """Copy a table into a warehouse, without a shuffle if its files keep every core busy."""
+    rows = read_table(warehouse.spark, data_dir, spec)
+    has_few_files = len(rows.inputFiles()) < warehouse.spark.sparkContext.defaultParallelism
+    warehouse.table(spec).append(rows, rebalance=has_few_files)
+
+
 def restore_tables(spark: SparkSession, data_dir: str, specs: Sequence[TableSpec]) -> Warehouse:
     """A private warehouse that holds copies of the given tables."""
     warehouse = empty_warehouse(spark)
-
-    def restore(spec: TableSpec) -> None:
-        warehouse.table(spec).append(read_table(spark, data_dir, spec))
-
-    run_together(spark, *(partial(restore, spec) for spec in specs))
+    run_together(spark, *(partial(restore_table, warehouse, data_dir, spec) for spec in specs))
     return warehouse
 
 

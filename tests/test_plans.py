@@ -10,11 +10,15 @@ from stallbook.operators.joins import lookup
 from stallbook.operators.keys import new_keys
 from stallbook.plans import marts
 from stallbook.queries import sellers
+from stallbook.queries.registry import named_queries
 from stallbook.sources.csv_files import attach_partitions, read_headers, scan_csv
 from stallbook.sources.listing import discover_files
 from stallbook.sources.snapshot import read_table, restore_tables
 from tests.support import deliver, final_plan, sale
 
+REPORT_MODULES = ("categories", "products", "quality", "sellers")
+REPORTS = {name: f for name, f in named_queries().items() if f.__module__.endswith(REPORT_MODULES)}
+
 
 @pytest.fixture
 def sales(spark, small_snapshot, settings):
@@ -55,6 +59,12 @@ def test_the_jvm_can_compile_the_code_that_reads_and_types_records(spark, landin
     assert max(map(int, sizes)) < 8000
 
 
+@pytest.mark.parametrize("name", REPORTS)
+def test_no_report_crosses_tables_gathers_rows_or_calls_python(spark, small_snapshot, capsys, name):
+    REPORTS[name](spark, small_snapshot).explain()
+    assert not re.search("Cartesian|NestedLoop|SinglePartition|Python", capsys.readouterr().out)
+
+
 def test_reports_read_only_the_columns_they_use(spark, small_snapshot, settings):
     settings({"spark.sql.maxMetadataStringLength": "2000"})
     plan = final_plan(sellers.top_sellers(spark, small_snapshot))
