@@ -103,7 +103,7 @@ def describe_products(chosen: DataFrame) -> DataFrame:
 
 def build_product_dim(sales: DataFrame) -> DataFrame:
     """One row per product and seller of its chosen row, with the category path flattened."""
-    return explode_sellers(describe_products(chosen_rows(sales))).select(*PRODUCT_DIM.columns)
+    return _dimension_rows(chosen_rows(sales))
 
 
 def preview_products(sales: DataFrame) -> DataFrame:
@@ -150,12 +150,17 @@ def replay_product_dim(sales: DataFrame) -> DataFrame:
 
 
 def upsert_product(warehouse: Warehouse, sales: DataFrame) -> int:
-    """Refresh the stored dimension for the products in `sales`, which must hold their best rows.
+    """Refresh the stored dimension from the whole history of the products in `sales`.
 
     Refreshed rows lose their cleaning status. Rows of former sellers stay as they are.
     """
+    return upsert_chosen(warehouse, chosen_rows(sales))
+
+
+def upsert_chosen(warehouse: Warehouse, chosen: DataFrame) -> int:
+    """`upsert_product` for a caller that has the products' `chosen_rows` already."""
     table = warehouse.table(PRODUCT_DIM)
-    return upsert(table, build_product_dim(sales), partitions=table.partitions())
+    return upsert(table, _dimension_rows(chosen), partitions=table.partitions())
 
 
 def upsert_weekly(warehouse: Warehouse, sales: DataFrame, **options: Any) -> int:
@@ -166,3 +171,7 @@ def upsert_weekly(warehouse: Warehouse, sales: DataFrame, **options: Any) -> int
 def append_weekly(table: Table, sales: DataFrame) -> int:
     """Add the fact rows of any sales rows to a table without a key; nothing is merged."""
     return table.append(build_weekly_fact(sales, keyed=False))
+
+
+def _dimension_rows(chosen: DataFrame) -> DataFrame:
+    return explode_sellers(describe_products(chosen)).select(*PRODUCT_DIM.columns)

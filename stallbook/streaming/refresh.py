@@ -1,7 +1,7 @@
 """Bring the derived tables up to date from the sales stored since their last refresh.
 
 sales_weekly only grows, so its new rows are its new files, and a file stream hands each of them
-over once. The cost of a refresh therefore follows the new rows and not the length of the history.
+over once. The cost of a refresh follows the new rows and the products, and not the history.
 A table keeps its stream's progress in its own folder, so one that is dropped is rebuilt in full.
 """
 
@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from stallbook.catalog import CHOSEN_SALES, PRODUCT_KEY, SALES_WEEKLY, WEEKLY_FACT, TableSpec
-from stallbook.plans.marts import chosen_rows, upsert_product, upsert_weekly
+from stallbook.plans.marts import chosen_rows, upsert_chosen, upsert_weekly
 from stallbook.session import run_together
 from stallbook.streaming.runner import drain, parquet_stream
 from stallbook.warehouse import Warehouse
@@ -49,12 +49,12 @@ def refresh_product_dim(warehouse: Warehouse, touched_only: bool = False) -> Non
         chosen.revise(chosen_rows(contenders), replacing=chosen.partitions())
         if touched_only:
             touched = sales.select(*PRODUCT_KEY).distinct()
-            upsert_product(warehouse, chosen.read().join(touched, list(PRODUCT_KEY), "left_semi"))
+            upsert_chosen(warehouse, chosen.read().join(touched, list(PRODUCT_KEY), "left_semi"))
 
     new_sales = _new_sales(warehouse).select(*CHOSEN_SALES.columns)
     drain(new_sales, _progress(warehouse, CHOSEN_SALES), take_in)
     if not touched_only:
-        upsert_product(warehouse, chosen.read())
+        upsert_chosen(warehouse, chosen.read())
 
 
 def _new_sales(warehouse: Warehouse) -> DataFrame:
