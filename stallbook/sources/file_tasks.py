@@ -54,7 +54,7 @@ _FIELD = re.compile(r',(?:"([^"]*(?:""[^"]*)*)"(?![^,])|([^,]*))')
 
 def list_entries(root: str, levels: int | None, batches: Batches) -> Batches:
     """Replace each folder by what lies `levels` below it, or by all its files if that is None."""
-    store, base = _open_store(root)
+    store, base = open_store(root)
 
     def below(folder: str, remaining: int | None) -> Iterator[tuple]:
         selector = fs.FileSelector(folder, allow_not_found=True, recursive=remaining is None)
@@ -76,7 +76,7 @@ def list_entries(root: str, levels: int | None, batches: Batches) -> Batches:
 
 def add_headers(root: str, batches: Batches) -> Batches:
     """Append the `HEADERS` columns, reading no further than each file's first record."""
-    store, base = _open_store(root)
+    store, base = open_store(root)
 
     def header(path: str) -> tuple:
         try:
@@ -93,7 +93,7 @@ def add_headers(root: str, batches: Batches) -> Batches:
 
 def add_quote_states(root: str, batches: Batches) -> Batches:
     """Append whether each byte range ends inside quotes, for both states it could begin in."""
-    store, base = _open_store(root)
+    store, base = open_store(root)
 
     def states(row: dict) -> tuple:
         if_closed, if_open = False, True
@@ -112,7 +112,7 @@ def add_quote_states(root: str, batches: Batches) -> Batches:
 
 def read_records(root: str, batches: Batches) -> Batches:
     """The data records that begin in each byte range, as `RECORDS` of up to `width` fields."""
-    store, base = _open_store(root)
+    store, base = open_store(root)
 
     def records(path: str, width: int, start: int, stop: int, in_quotes: bool) -> Iterator[tuple]:
         with _open_file(store, f"{base}/{path}", _RANGE_BUFFER) as stream:
@@ -127,7 +127,7 @@ def read_records(root: str, batches: Batches) -> Batches:
 
 def write_files(root: str, batches: Batches) -> Batches:
     """Write each `content` to its `path`. A repeated task writes the same bytes again."""
-    store, base = _open_store(root)
+    store, base = open_store(root)
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"]):
             target = _prepare_target(store, base, path)
@@ -138,7 +138,7 @@ def write_files(root: str, batches: Batches) -> Batches:
 
 def copy_files(root: str, target_root: str, batches: Batches) -> Batches:
     """Copy each `path` to the same path below `target_root`."""
-    (source, source_base), (target, target_base) = _open_store(root), _open_store(target_root)
+    (source, source_base), (target, target_base) = open_store(root), open_store(target_root)
     for batch in batches:
         for path in batch["path"].to_pylist():
             copy = _prepare_target(target, target_base, path)
@@ -146,7 +146,7 @@ def copy_files(root: str, target_root: str, batches: Batches) -> Batches:
         yield batch.select(["path"])
 
 
-def _open_store(location: str) -> tuple[fs.FileSystem, str]:
+def open_store(location: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system and path of a location that Hadoop has qualified."""
     scheme, _, rest = location.partition(":")
     if scheme == "file":
