@@ -10,10 +10,10 @@ from collections.abc import Iterator
 
 import numpy as np
 
-# The search ends once the bins are provably within this share of the fewest possible.
-TOLERANCE = 1e-4
+# The search ends once no more than this share of the bins, plus this many, could still be saved.
+TOLERANCE, SPARE_BINS = 1e-3, 1
 
-_PIVOTS_PER_PRICING, _PRICINGS_PER_SIZE = 24, 20
+_SEED_PIVOTS_PER_SIZE, _PRICINGS_PER_SIZE, _PIVOTS_PER_PRICING = 10, 20, 24
 _EPSILON = 1e-9
 
 
@@ -33,37 +33,54 @@ def plan_bins(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list[tupl
 
 
 def solve_relaxation(
-    sizes: np.ndarray, demand: np.ndarray, capacity: int, tolerance: float = TOLERANCE
+    sizes: np.ndarray,
+    demand: np.ndarray,
+    capacity: int,
+    tolerance: float = TOLERANCE,
+    spare_bins: float = SPARE_BINS,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Patterns, one to a row, and fractional numbers of bins whose sum is least.
 
-    This is the revised simplex method. It starts from bins that hold one size only, and lets a
-    knapsack propose the patterns that are worth more than a bin at the current prices.
+    The program starts with the patterns of first-fit decreasing. A knapsack then proposes those
+    that are worth more than a bin at the current prices, which also bounds what is left to gain.
     """
-    patterns = np.diag(capacity // sizes)
-    inverse = np.diag(1 / (capacity // sizes))
-    bins, fewest = inverse @ demand, sizes @ demand.astype(float) / capacity
+    basis, fewest = _Basis(capacity // sizes, demand), sizes @ demand.astype(float) / capacity
+    seeds = [pattern for pattern, _ in _first_fit_decreasing(sizes, demand, capacity)]
+    proposed, pivots = np.array(seeds, float), _SEED_PIVOTS_PER_SIZE * len(sizes)
     for _ in range(_PRICINGS_PER_SIZE * len(sizes)):
-        prices = inverse.sum(axis=0)
-        proposed = _best_patterns(sizes, prices, capacity)
-        fewest = max(fewest, bins.sum() / (proposed @ prices).max())
-        if bins.sum() <= fewest * (1 + tolerance + _EPSILON):
+        basis.improve(proposed, pivots)
+        proposed, pivots = _best_patterns(sizes, basis.prices, capacity), _PIVOTS_PER_PRICING
+        fewest = max(fewest, basis.bins.sum() / (proposed @ basis.prices).max())
+        if basis.bins.sum() <= fewest * (1 + tolerance + _EPSILON) + spare_bins:
+            basis.improve(proposed, pivots)
             break
-        for _ in range(_PIVOTS_PER_PRICING):
-            entering = proposed[np.argmax(proposed @ prices)]
-            gain, used = entering @ prices - 1, np.flatnonzero(entering)
+    return basis.patterns, basis.bins
+
+
+class _Basis:
+    """The state of the revised simplex method. At first each bin holds items of one size only."""
+
+    def __init__(self, per_bin: np.ndarray, demand: np.ndarray) -> None:
+        self.patterns, self.bins = np.diag(per_bin), demand / per_bin
+        self.prices, self._inverse = 1 / per_bin, np.diag(1 / per_bin)
+
+    def improve(self, proposed: np.ndarray, pivots: int) -> None:
+        """Take in the proposed pattern that saves most, again and again."""
+        for _ in range(pivots):
+            entering = proposed[np.argmax(proposed @ self.prices)]
+            gain, used = entering @ self.prices - 1, np.flatnonzero(entering)
             if gain <= _EPSILON:
-                break
-            direction = inverse[:, used] @ entering[used]
+                return
+            direction = self._inverse[:, used] @ entering[used]
             shrinking = np.flatnonzero(direction > 1e-7)
-            leaving = shrinking[np.argmin(bins[shrinking] / direction[shrinking])]
-            row, step = inverse[leaving] / direction[leaving], bins[leaving] / direction[leaving]
-            moved = np.flatnonzero(direction)
-            inverse[moved] -= np.outer(direction[moved], row)
-            bins = np.maximum(bins - step * direction, 0)
-            patterns[leaving], inverse[leaving], bins[leaving] = entering, row, step
-            prices = prices - gain * row
-    return patterns, bins
+            leaving = shrinking[np.argmin(self.bins[shrinking] / direction[shrinking])]
+            row = self._inverse[leaving] / direction[leaving]
+            step = self.bins[leaving] / direction[leaving]
+            moved = np.flatnonzero(np.abs(direction) > 1e-12)
+            self._inverse[moved] -= np.outer(direction[moved], row)
+            self.bins = np.maximum(self.bins - step * direction, 0)
+            self.patterns[leaving], self._inverse[leaving], self.bins[leaving] = entering, row, step
+            self.prices -= gain * row
 
 
 def _best_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:

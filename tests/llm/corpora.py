@@ -1,13 +1,13 @@
 """Small corpora. All their texts are made up for the tests."""
 
 import random
-from itertools import combinations
+from itertools import combinations, product
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-VOCABULARY = [a + b + c for a in "bdfgklmnprst" for b in "aeiouäé" for c in ("n", "ra", "st", "ll")]
+VOCABULARY = list(map("".join, product("bdfgklmnprst", "aeiouäé", ("n", "ra", "st", "ll"))))
 
 ODD_TEXTS = [
     None,

@@ -78,7 +78,7 @@ def test_the_query_on_stored_ids(spark, small_snapshot):
 
 def test_the_relaxation_of_a_textbook_problem():
     sizes, demand = np.array([45, 36, 31, 14]), np.array([97, 610, 395, 211])
-    patterns, bins = solve_relaxation(sizes, demand, 100, tolerance=0)
+    patterns, bins = solve_relaxation(sizes, demand, 100, tolerance=0, spare_bins=0)
     assert bins.sum() == pytest.approx(452.25) and bins @ patterns == pytest.approx(demand)
 
 
