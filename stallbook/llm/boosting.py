@@ -21,7 +21,11 @@ class BoostedTrees:
 
     @classmethod
     def fit(cls, table: np.ndarray, labels: np.ndarray) -> BoostedTrees:
-        """Minimize the logistic loss by Newton steps, with splits chosen from histograms."""
+        """Minimize the logistic loss by Newton steps, with splits chosen from histograms.
+
+        A split may only give greater values the higher odds, which keeps the trees from learning
+        the accidents of a small sample.
+        """
         edges = np.stack([_bin_edges(column) for column in table.T])
         bins = np.stack([own.searchsorted(column) for own, column in zip(edges, table.T)], axis=1)
         prior, shape = np.log((labels.sum() + 0.5) / ((1 - labels).sum() + 0.5)), (TREES, 2**DEPTH)
@@ -109,6 +113,8 @@ def _best_splits(
         return sums.reshape(width, count, BINS).cumsum(axis=2)
 
     error, weight = to_the_left(errors), to_the_left(weights)
-    right = (error[..., -1:] - error) ** 2 / (weight[..., -1:] - weight + _PENALTY)
-    gains = error**2 / (weight + _PENALTY) + right
+    other_error, other_weight = error[..., -1:] - error, weight[..., -1:] - weight
+    left, right = error / (weight + _PENALTY), other_error / (other_weight + _PENALTY)
+    is_allowed = (left <= right) | (np.arange(BINS) == BINS - 1)
+    gains = np.where(is_allowed, error * left + other_error * right, -1)
     return np.divmod(gains.reshape(width, -1).argmax(axis=1), BINS)

@@ -37,8 +37,9 @@ THRESHOLD = 0.3
 
 _FOLDS, _TERM_BYTES = 5, 64
 
-# A term's share of toxic documents is pulled towards the overall share by this many documents.
-_PRIOR_DOCUMENTS = 2
+# A stem is sighted once for each of a few different words that a document forms with it. A term's
+# share of toxic sightings is pulled towards the overall share by some imagined ones.
+_SIGHTINGS_PER_DOCUMENT, _PRIOR_SIGHTINGS = 8, 3
 
 _SIGNATURES, _SIGNATURE_WORDS = 6, 6
 _TALLIES = [f"{kind}_{fold}" for fold in range(_FOLDS) for kind in ("clean", "toxic")]
@@ -150,7 +151,7 @@ def _learn_lexicon(examples: DataFrame, toxic_rate: float) -> Lexicon:
         toxic, clean = (
             reduce(add, (F.sum(f"{kind}_{fold}") for fold in folds)) for kind in ("toxic", "clean")
         )
-        share = (toxic + _PRIOR_DOCUMENTS * toxic_rate) / (toxic + clean + _PRIOR_DOCUMENTS)
+        share = (toxic + _PRIOR_SIGHTINGS * toxic_rate) / (toxic + clean + _PRIOR_SIGHTINGS)
         above_usual = F.try_divide(share - toxic_rate, F.lit(1 - toxic_rate))
         return F.greatest(F.when(toxic > 1, above_usual), F.lit(0)).cast("float")
 
@@ -172,23 +173,24 @@ def _learn_lexicon(examples: DataFrame, toxic_rate: float) -> Lexicon:
 
 
 def _tally_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each term, the clean and the toxic documents of each fold that hold it."""
+    """For each term, its sightings in the clean and in the toxic documents of each fold."""
     for batch in in_chunks(batches):
         words, kinds = Words.split(batch["text"]), len(_TALLIES)
         tally = 2 * batch["fold"].to_numpy() + batch["toxic"].to_numpy()
-        codes, owners = _distinct_pairs(words.codes, words.owners)
+        codes, owners, _ = _count_pairs(words.codes, words.owners)
         terms = terms_of(plain(words.distinct)).dictionary_encode()
         of_words = terms.indices.to_numpy().reshape(-1, len(words.distinct))
-        codes, owners = _distinct_pairs(of_words[:, codes], owners)
-        counts = np.bincount(codes * kinds + tally[owners], minlength=len(terms.dictionary) * kinds)
-        columns = counts.astype(np.int32).reshape(-1, kinds).T
+        codes, owners, spellings = _count_pairs(of_words[:, codes], owners)
+        sightings = np.minimum(spellings, _SIGHTINGS_PER_DOCUMENT)
+        sums = np.bincount(codes * kinds + tally[owners], sightings, len(terms.dictionary) * kinds)
+        columns = sums.astype(np.int32).reshape(-1, kinds).T
         yield pa.record_batch([terms.dictionary, *columns], ["term", *_TALLIES])
 
 
-def _distinct_pairs(codes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _count_pairs(codes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, ...]:
     pairs = np.sort((codes.astype(np.int64) << 32) + owners, axis=None)
-    pairs = pairs[runs(pairs)[0]]
-    return pairs >> 32, pairs & 0xFFFFFFFF
+    firsts, counts = runs(pairs)
+    return pairs[firsts] >> 32, pairs[firsts] & 0xFFFFFFFF, counts
 
 
 def _describe(lexicon: Lexicon, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -37,9 +37,9 @@ def test_the_curve_pools_violators():
     assert list(np.interp([0, 1, 2, 4, 4.5, 9], *curve)) == [0, 0, 0.5, 0.5, 0.75, 1]
 
 
-def test_the_trees_learn_an_interaction():
+def test_the_trees_learn_a_rising_interaction():
     table = np.random.default_rng(0).random((3000, 4))
-    labels = ((table[:, 0] > 0.3) != (table[:, 2] > 0.6)).astype(int)
+    labels = ((table[:, 0] > 0.3) & (table[:, 2] > 0.6) | (table[:, 3] > 0.9)).astype(int)
     trees = BoostedTrees.fit(table[:2000], labels[:2000])
     assert ((trees.margins(table[2000:]) > 0) == labels[2000:]).mean() > 0.97
 
