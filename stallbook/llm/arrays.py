@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+T = TypeVar("T")
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -51,6 +54,21 @@ def least_reachable(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return least
 
 
+def per_worker(spark: SparkSession, make: Callable[[], T]) -> Callable[[], T]:
+    """A function that gives all of a worker's tasks the same object, such as a cache.
+
+    A worker keeps a broadcast value from task to task. A new worker simply starts afresh.
+    """
+    shared = spark.sparkContext.broadcast([])
+
+    def get() -> T:
+        if not shared.value:
+            shared.value.append(make())
+        return shared.value[0]
+
+    return get
+
+
 def sum_over_tasks(
     rows: DataFrame, compute: Callable[[Iterable[pa.RecordBatch]], np.ndarray], size: int
 ) -> np.ndarray:
