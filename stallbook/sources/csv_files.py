@@ -4,18 +4,16 @@ A file is an optional byte order mark, a header record and data records. A recor
 CRLF, and empty lines are none. A field in double quotes may hold commas, line breaks and doubled
 quotes; backslashes escape nothing.
 
-Records come as `path`, `fields` and their place in the file: `part` is the byte offset of the
-stretch that one task read, and `ordinal` rises by one from record to record within it. Fields
-beyond the expected columns are dropped.
+Every file is read by Spark's text source, which shares a large one among tasks, and `csv_lines`
+makes records of its lines.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
@@ -25,14 +23,9 @@ from stallbook.catalog import TableSpec
 from stallbook.functions.basics import text_array
 from stallbook.functions.paths import partition_value
 from stallbook.operators.joins import lookup
-from stallbook.scratch import checkpoint, save
-from stallbook.sources import file_tasks
-
-# A file above this size is always shared among tasks, so that a lost task is cheap to repeat.
-SPLIT_BYTES = 1 << 30
-
-# The ranges that a file is cut into are at most and, unless a caller insists, at least this long.
-RANGE_BYTES, MIN_RANGE_BYTES = 64 << 20, 4 << 20
+from stallbook.scratch import checkpoint, new_location, save
+from stallbook.sources import csv_lines, file_tasks
+from stallbook.sources.listing import file_batches
 
 # A file's name and column bindings take about 1 kB, so one process can hold those of this many.
 BROADCAST_FILES = 20_000
@@ -40,27 +33,9 @@ BROADCAST_FILES = 20_000
 # How the feeds spell null, quoted or not.
 NULL_MARKERS = ("\\N", "NULL")
 
-# With LF as the separator, Spark copes with mixed line ends and keeps those inside quotes. The CR
-# that this leaves on a record's last field is removed by `to_records`, which cannot tell it from a
-# bare CR just before that field's closing quote.
-READER_OPTIONS = {
-    "header": True,
-    "multiLine": True,
-    "lineSep": "\n",
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "mode": "PERMISSIVE",
-    "maxColumns": 65_536,
-    "columnNameOfCorruptRecord": "_ragged",
-    "recursiveFileLookup": True,
-}
-
-_QUOTED_FIELD = r'(?<![^,])"[^"]*+(?:""[^"]*+)*+"'
+RECORDS = "path string, record_no bigint, fields array<string>"
 
-
-def text_schema(columns: Sequence[str]) -> str:
-    """The reader schema for declared columns: all text, because typing is a step of its own."""
-    return ", ".join(f"{name} string" for name in (*columns, "_ragged"))
+_BYTE_ORDER_MARK = 3
 
 
 def read_headers(files: DataFrame, landing: str) -> DataFrame:
@@ -72,96 +47,50 @@ def read_headers(files: DataFrame, landing: str) -> DataFrame:
     return spread.mapInArrow(partial(file_tasks.add_headers, root), schema)
 
 
-def suits_spark_reader(split_bytes: int = SPLIT_BYTES) -> Column:
-    """Whether Spark's CSV source can take a file that `read_headers` has seen.
-
-    It reads each file in one task, may pass over files and folders whose names start with `_` or
-    `.`, and fails on a colon in a path.
-    """
-    awkward_name = F.col("path").rlike(":|/[_.]")
-    return (F.col("size_bytes") <= split_bytes) & F.col("header_is_first_line") & ~awkward_name
+def copy_files(paths: DataFrame, root: str, target_root: str) -> None:
+    """Have the executors copy each `path` below one qualified root to its `copy` below another."""
+    spread = paths.repartition(paths.sparkSession.sparkContext.defaultParallelism, "path")
+    copied = spread.mapInArrow(partial(file_tasks.copy_files, root, target_root), "path string")
+    copied.write.format("noop").mode("append").save()
 
 
-def scan_csv(files: DataFrame, landing: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
-    """The data records of the given files, which `read_headers` has seen.
+def scan_csv(files: DataFrame, landing: str, file_count: int | None = None) -> DataFrame:
+    """The data `RECORDS` of a manifest's files, of which there are at most `file_count`.
 
-    Ordinary files take one scan by Spark's CSV source per folder layout. A file above `split_bytes`
-    or above one core's share of all bytes is read in ranges. So are all files if there are too many
-    for their names to pass through this process, as those of a file source must.
-    """
-    spark = files.sparkSession
-    root, cores = storage.qualify(spark, landing), spark.sparkContext.defaultParallelism
-    file_count, total_bytes = files.agg(F.count("*"), F.zeroifnull(F.sum("size_bytes"))).first()
-    split_bytes = min(split_bytes, max(total_bytes // cores, MIN_RANGE_BYTES))
-    range_bytes, tasks = min(split_bytes, RANGE_BYTES), max(cores, total_bytes // RANGE_BYTES)
-    if not 0 < file_count <= BROADCAST_FILES:
-        return _scan_ranges(files, root, range_bytes, tasks)
-
-    ordinary = suits_spark_reader(split_bytes)
-    layouts: dict[str | None, list[str]] = defaultdict(list)
-    named = files.select("path", F.when(ordinary, F.array_join("expected", ",")))
-    for path, layout in named.collect():
-        layouts[layout].append(f"{root}/{path}")
-
-    scans = []
-    if layouts.pop(None, None):
-        scans.append(_scan_ranges(files.where(~ordinary), root, range_bytes, tasks))
-    for layout, locations in layouts.items():
-        columns = (layout or "_unused").split(",")
-        reader = spark.read.format("csv").schema(text_schema(columns)).options(**READER_OPTIONS)
-        scans.append(to_records(with_path(storage.load(spark, reader, locations), root), columns))
-    return reduce(DataFrame.unionByName, scans)
-
-
-def scan_numbered(files: DataFrame, landing: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
-    """`scan_csv` with `record_no`. Once Spark knows the shifts' size it can spare the shuffle."""
-    records = checkpoint(scan_csv(files, landing, split_bytes))
-    return number_records(records, save(record_shifts(records)))
-
-
-def with_path(rows: DataFrame, root: str) -> DataFrame:
-    """Add the `path` of each row's file below the qualified `root`, as the manifest spells it."""
-    uri, folder = F.col("_metadata.file_path"), f"/{root.partition(':')[2].lstrip('/')}/"
-    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    absolute = rows.withColumn("path", F.when(uri.contains("%"), decoded).otherwise(uri))
-    return absolute.withColumn("path", F.substr("path", F.instr("path", folder) + len(folder)))
-
-
-def to_records(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Turn the unshuffled output of Spark's CSV source into records.
-
-    The source gives null both for an empty and for an absent field. It does keep the text of a
-    record that has too few or too many fields, and counting those tells the two apart.
+    `record_no` counts from 1, and fields beyond the expected columns are dropped. A file source
+    holds its files' names in this process, so a long list is read and stored in batches. Raises an
+    error unless every file is read in full; `unreadable_files` then tells which were not.
     """
-    empty, count = F.lit(""), F.col("_count")
-    commas = F.regexp_count(F.regexp_replace("_ragged", _QUOTED_FIELD, ""), F.lit(","))
-    is_empty_line = F.when(count == 1, F.concat_ws("", *columns) == "\r").otherwise(False)
-
-    def ragged_field(cell: Column, place: Column) -> Column:
-        return F.coalesce(F.when(place == count - 1, _without_cr(cell)), cell, empty)
-
-    cells = [*columns[:-1], _without_cr(F.col(columns[-1]))]
-    complete = F.array(*(F.coalesce(cell, empty) for cell in cells))
-    ragged = F.transform(F.slice(F.array(*columns), 1, count), ragged_field)
-    return (
-        rows.withColumn("_count", F.coalesce(commas + 1, F.lit(len(columns))))
-        .where(~is_empty_line)
-        .select(
-            "path",
-            F.lit(0).cast("bigint").alias("part"),
-            F.monotonically_increasing_id().alias("ordinal"),
-            F.when(F.isnull("_ragged"), complete).otherwise(ragged).alias("fields"),
-        )
+    spark, file_count = files.sparkSession, file_count or files.count()
+    if file_count <= BROADCAST_FILES:
+        return _scan_batch(files, landing)
+    location = new_location(spark, "records")
+    for batch in file_batches(files, file_count, BROADCAST_FILES):
+        _scan_batch(batch, landing).write.mode("append").parquet(location)
+    return spark.read.schema(RECORDS).parquet(storage.escape_glob(location))
+
+
+def unreadable_files(files: DataFrame, landing: str) -> DataFrame:
+    """The `path` and `error` of those among a batch of files that cannot be read as listed."""
+    probed = checkpoint(read_headers(files.select("path", "size_bytes"), landing))
+    lenient = {"ignoreCorruptFiles": True, "ignoreMissingFiles": True}
+    sources, lines = _open(probed.where("read_error IS NULL"), landing, **lenient)
+    read = lines.groupBy("uri").agg(F.sum(csv_lines.line_bytes()).alias("file_bytes"))
+    error = F.format_string("read %d of the %d bytes that were listed", "file_bytes", "size_bytes")
+    short = (
+        sources.join(read.withColumn("source", _source_of("uri")), "source", "left")
+        .fillna({"file_bytes": 0})
+        .where(~_is_read_in_full())
+        .select("path", error.alias("error"))
     )
+    return checkpoint(short.union(probed.select("path", "read_error").dropna()))
 
 
-def join_files(
-    records: DataFrame, files: DataFrame, file_count: int | None, how: str = "inner"
-) -> DataFrame:
+def join_files(records: DataFrame, files: DataFrame, file_count: int | None) -> DataFrame:
     """Join records to their files, which are broadcast if there are known to be few of them."""
     if file_count is not None and file_count <= BROADCAST_FILES:
-        return records.join(F.broadcast(files), "path", how)
-    return lookup(records, files, ["path"], how)
+        return records.join(F.broadcast(files), "path", "left")
+    return lookup(records, files, ["path"], "left")
 
 
 def attach_partitions(
@@ -198,51 +127,49 @@ def attach_partitions(
     )
 
 
-def record_shifts(records: DataFrame) -> DataFrame:
-    """Per `path` and `part`, the `shift` that turns an ordinal into a record's number.
+def _scan_batch(files: DataFrame, landing: str) -> DataFrame:
+    sources, lines = _open(files, landing)
+    sources = sources.select("source", "path", "size_bytes", F.size("expected").alias("width"))
+    runs = csv_lines.index_runs(lines).withColumn("source", _source_of("uri"))
+    short = F.min(F.when(~_is_read_in_full(), F.col("path"))).alias("short")
+    any_open, seen = F.bool_or(F.array_contains("marks.is_open", True)), Observation()
+    runs = sources.join(runs, "source", "left").fillna({"file_bytes": 0})
+    runs = save(runs.observe(seen, short, any_open.alias("any_open")).drop("source"))
+    if seen.get["short"]:
+        raise OSError(f"{seen.get['short']} could not be read as it was listed")
+    return csv_lines.to_records(lines, runs, seen.get["any_open"])
 
-    Ordinals differ from scan to scan, so the shifts fit only the stored copy that they came from.
-    """
-    up_to_part = F.sum("size").over(Window.partitionBy("path").orderBy("part"))
-    return (
-        records.groupBy("path", "part")
-        .agg(F.max("ordinal").alias("last"), F.count("*").alias("size"))
-        .select("path", "part", (up_to_part - F.col("last")).alias("shift"))
-    )
 
+def _open(files: DataFrame, landing: str, **options: bool) -> tuple[DataFrame, DataFrame]:
+    """A batch of files, each with the `source` that it is read from, and their numbered lines.
 
-def number_records(records: DataFrame, shifts: DataFrame) -> DataFrame:
-    """Add `record_no`, which counts a file's records from 1, without sorting any file."""
-    shifted = records.join(shifts, ["path", "part"])
-    return shifted.withColumn("record_no", F.col("ordinal") + F.col("shift")).drop("shift")
+    Spark passes over names that start with `_` or `.` and fails on a colon, so the executors first
+    copy such files to plain names in the shared folder.
+    """
+    spark, path = files.sparkSession, F.col("path")
+    root, copies = storage.qualify(spark, landing), new_location(spark, "renamed")
+    files = files.withColumn("copy", F.when(path.rlike(":|(^|/)[_.]"), F.sha2(path, 256)))
+    named = files.select("path", "copy").collect()
+    if any(copy for _, copy in named):
+        copy_files(files.where("copy IS NOT NULL").select("path", "copy"), root, copies)
+    locations = [f"{copies}/{copy}" if copy else f"{root}/{own}" for own, copy in named]
+    if not locations:
+        storage.make_folder(spark, copies)
+    reader = spark.read.format("text").options(lineSep="\n", recursiveFileLookup=True, **options)
+    lines = csv_lines.number_lines(storage.load(spark, reader, locations or [copies]))
+    location = F.coalesce(F.concat(F.lit(f"{copies}/"), "copy"), F.concat(F.lit(f"{root}/"), path))
+    return files.withColumn("source", _without_scheme(location)), lines
 
 
-def _scan_ranges(files: DataFrame, root: str, range_bytes: int, tasks: int) -> DataFrame:
-    """Read byte ranges in parallel, after finding out which of them begin inside a quoted field.
+def _source_of(uri: str) -> Column:
+    return _without_scheme(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))))
 
-    A first pass learns what each range does to the quote state: it keeps it, flips it, or ends in
-    one state however it began. The state before a range is then that of the last range of the
-    third kind, flipped once for each range of the second kind since.
-    """
-    last_byte = F.greatest(F.col("size_bytes") - 1, F.lit(0))
-    starts = F.explode(F.sequence(F.lit(0), last_byte, F.lit(range_bytes))).alias("start")
-    ranges = files.select("path", F.size("expected").alias("width"), starts)
-    ranges = ranges.withColumn("stop", F.col("start") + range_bytes)
-    schema = StructType([*ranges.schema, *from_arrow_schema(file_tasks.QUOTE_STATES)])
-
-    if_closed, if_open, flips = F.col("open_if_closed"), F.col("open_if_open"), F.col("flips")
-    before = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    settled = F.last(F.when(if_closed == if_open, if_open.cast("int") + flips), ignorenulls=True)
-    in_quotes = (F.zeroifnull(settled.over(before)) + flips) % 2 == 1
-    return (
-        ranges.repartition(tasks)
-        .mapInArrow(partial(file_tasks.add_quote_states, root), schema)
-        .withColumn("flips", F.count_if(if_closed & ~if_open).over(before))
-        .select(*ranges.columns, in_quotes.alias("in_quotes"))
-        .repartition(tasks)
-        .mapInArrow(partial(file_tasks.read_records, root), from_arrow_schema(file_tasks.RECORDS))
-    )
+
+def _without_scheme(location: Column) -> Column:
+    return F.regexp_replace(location, r"\A[^:]*:/*", "")
 
 
-def _without_cr(cell: Column) -> Column:
-    return F.when(cell.endswith("\r"), F.left(cell, F.length(cell) - 1)).otherwise(cell)
+def _is_read_in_full() -> Column:
+    """The last line may lack its line feed, and the source drops a byte order mark."""
+    missing = F.col("size_bytes") - F.col("file_bytes")
+    return missing.isin(-1, 0, _BYTE_ORDER_MARK - 1, _BYTE_ORDER_MARK)

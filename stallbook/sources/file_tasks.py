@@ -1,13 +1,11 @@
 """What tasks do with landing files where Spark's own file sources cannot.
 
-Those sources skip empty and hidden files, cannot stop after a header, and cannot split a file
-whose fields may hold line breaks. Each public function here takes a root location and Arrow
-batches of paths below it, for `mapInArrow`.
+Those sources skip empty and hidden files and cannot stop after a header. The functions for
+`mapInArrow` here take a root location and Arrow batches of paths below it, and work file by file.
 """
 
 from __future__ import annotations
 
-import codecs
 import io
 import itertools
 import posixpath
@@ -17,6 +15,7 @@ from collections.abc import Iterable, Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import cloudpickle
 
@@ -33,45 +32,30 @@ ENTRIES = pa.schema(
         "modified_at": pa.timestamp("us"),
     }
 )
-HEADERS = pa.schema(
-    {"header": pa.list_(pa.string()), "header_is_first_line": pa.bool_(), "read_error": pa.string()}
-)
-QUOTE_STATES = pa.schema({"open_if_closed": pa.bool_(), "open_if_open": pa.bool_()})
-RECORDS = pa.schema(
-    {
-        "path": pa.string(),
-        "part": pa.int64(),
-        "ordinal": pa.int64(),
-        "fields": pa.list_(pa.string()),
-    }
-)
+HEADERS = pa.schema({"header": pa.list_(pa.string()), "read_error": pa.string()})
 
 _BATCH_ROWS = 10_000
-_HEADER_BUFFER, _RANGE_BUFFER = 16 << 10, 4 << 20
-_QUOTED_FIELD = re.compile(rb'"(?<![^,]")[^"]*(?:""[^"]*)*("?)')
+_QUOTED_FIELD = re.compile(r'"(?<![^,]")[^"]*(?:""[^"]*)*("?)')
 _FIELD = re.compile(r',(?:"([^"]*(?:""[^"]*)*)"(?![^,])|([^,]*))')
 
 
-def list_entries(root: str, levels: int | None, batches: Batches) -> Batches:
-    """Replace each folder by what lies `levels` below it, or by all its files if that is None."""
+def list_entries(root: str, batches: Batches) -> Batches:
+    """Replace each folder by the files and folders that lie directly in it."""
     store, base = open_store(root)
 
-    def below(folder: str, remaining: int | None) -> Iterator[tuple]:
-        selector = fs.FileSelector(folder, allow_not_found=True, recursive=remaining is None)
-        for entry in store.get_file_info(selector):
+    def inside(folder: str) -> Iterator[tuple]:
+        for entry in store.get_file_info(fs.FileSelector(folder, allow_not_found=True)):
             path = entry.path[len(base) + 1 :]
             if entry.is_file:
                 yield path, False, entry.size, entry.mtime_ns // 1000
-            elif entry.type == fs.FileType.Directory and remaining == 1:
+            elif entry.type == fs.FileType.Directory:
                 yield path, True, None, None
-            elif entry.type == fs.FileType.Directory and remaining:
-                yield from below(entry.path, remaining - 1)
 
     for batch in batches:
-        rows = batch.to_pylist()
-        files = (tuple(row.values()) for row in rows if not row["is_folder"])
-        found = (below(f"{base}/{row['path']}", levels) for row in rows if row["is_folder"])
-        yield from _to_batches(itertools.chain(files, *found), ENTRIES)
+        yield batch.filter(pc.invert(batch["is_folder"])).cast(ENTRIES)
+        folders = batch["path"].filter(batch["is_folder"]).to_pylist()
+        found = (entry for folder in folders for entry in inside(f"{base}/{folder}"))
+        yield from _to_batches(found, ENTRIES)
 
 
 def add_headers(root: str, batches: Batches) -> Batches:
@@ -80,51 +64,16 @@ def add_headers(root: str, batches: Batches) -> Batches:
 
     def header(path: str) -> tuple:
         try:
-            with _open_file(store, f"{base}/{path}", _HEADER_BUFFER) as stream:
-                for offset, record in _records(stream, 0, sys.maxsize, in_quotes=False):
-                    return _fields(record), offset == 0 and "\n" not in record, None
+            file = store.open_input_file(f"{base}/{path}")
+            with io.TextIOWrapper(file, "utf-8-sig", errors="replace", newline="\n") as lines:
+                return _first_record(lines), None
         except OSError as error:
-            return [], False, str(error)
-        return [], True, None
+            return [], str(error)
 
     for batch in batches:
         yield _with_columns(batch, map(header, batch["path"].to_pylist()), HEADERS)
 
 
-def add_quote_states(root: str, batches: Batches) -> Batches:
-    """Append whether each byte range ends inside quotes, for both states it could begin in."""
-    store, base = open_store(root)
-
-    def states(row: dict) -> tuple:
-        if_closed, if_open = False, True
-        with _open_file(store, f"{base}/{row['path']}", _RANGE_BUFFER) as stream:
-            for offset, line in _lines(stream, row["start"]):
-                if offset >= row["stop"]:
-                    break
-                agreed = if_closed == if_open
-                if_closed = _ends_in_quotes(line, if_closed)
-                if_open = if_closed if agreed else _ends_in_quotes(line, if_open)
-        return if_closed, if_open
-
-    for batch in batches:
-        yield _with_columns(batch, map(states, batch.to_pylist()), QUOTE_STATES)
-
-
-def read_records(root: str, batches: Batches) -> Batches:
-    """The data records that begin in each byte range, as `RECORDS` of up to `width` fields."""
-    store, base = open_store(root)
-
-    def records(path: str, width: int, start: int, stop: int, in_quotes: bool) -> Iterator[tuple]:
-        with _open_file(store, f"{base}/{path}", _RANGE_BUFFER) as stream:
-            header_offset, _ = next(_records(stream, 0, sys.maxsize, False), (None, None))
-            for ordinal, (offset, record) in enumerate(_records(stream, start, stop, in_quotes)):
-                if offset != header_offset:
-                    yield path, start, ordinal, _fields(record)[:width]
-
-    ranges = (records(**row) for batch in batches for row in batch.to_pylist())
-    return _to_batches(itertools.chain.from_iterable(ranges), RECORDS)
-
-
 def write_files(root: str, batches: Batches) -> Batches:
     """Write each `content` to its `path`. A repeated task writes the same bytes again."""
     store, base = open_store(root)
@@ -137,11 +86,11 @@ def write_files(root: str, batches: Batches) -> Batches:
 
 
 def copy_files(root: str, target_root: str, batches: Batches) -> Batches:
-    """Copy each `path` to the same path below `target_root`."""
+    """Copy each `path` to its `copy` below `target_root`."""
     (source, source_base), (target, target_base) = open_store(root), open_store(target_root)
     for batch in batches:
-        for path in batch["path"].to_pylist():
-            copy = _prepare_target(target, target_base, path)
+        for path, copy in zip(batch["path"].to_pylist(), batch["copy"].to_pylist()):
+            copy = _prepare_target(target, target_base, copy)
             fs.copy_files(f"{source_base}/{path}", copy, source, target)
         yield batch.select(["path"])
 
@@ -155,10 +104,6 @@ def open_store(location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{scheme}:{quote(rest, safe='/:@')}")
 
 
-def _open_file(store: fs.FileSystem, path: str, buffer_size: int) -> io.BufferedReader:
-    return io.BufferedReader(store.open_input_file(path), buffer_size)
-
-
 def _prepare_target(store: fs.FileSystem, base: str, path: str) -> str:
     if not {"", ".", ".."}.isdisjoint(path.split("/")):
         raise ValueError(f"{path!r} is not a plain relative path")
@@ -166,46 +111,17 @@ def _prepare_target(store: fs.FileSystem, base: str, path: str) -> str:
     return f"{base}/{path}"
 
 
-def _lines(stream: io.BufferedReader, start: int) -> Iterator[tuple[int, bytes]]:
-    """The lines that begin at or after `start`, with their offsets."""
-    stream.seek(max(start - 1, 0))
-    offset = start - 1 + len(stream.readline()) if start else 0
-    for line in stream:
-        yield offset, line if offset else line.removeprefix(codecs.BOM_UTF8)
-        offset += len(line)
-
-
-def _ends_in_quotes(line: bytes, in_quotes: bool) -> bool:
-    """A quote opens a field only at the field's start, so a stray inch mark does no harm."""
-    if b'"' not in line:
-        return in_quotes
-    closing_quotes = _QUOTED_FIELD.findall(b'"' + line if in_quotes else line)
-    return closing_quotes[-1:] == [b""]
-
-
-def _records(
-    stream: io.BufferedReader, start: int, stop: int, in_quotes: bool
-) -> Iterator[tuple[int, str]]:
-    """The records that begin in a byte range, with their offsets; the last may run past it."""
-    lines = _lines(stream, start)
-    for offset, line in lines:
-        if offset >= stop:
-            return
-        if in_quotes:
-            in_quotes = _ends_in_quotes(line, True)
-            continue
-        pieces = [line]
-        while _ends_in_quotes(pieces[-1], len(pieces) > 1) and (more := next(lines, None)):
-            pieces.append(more[1])
-        record = b"".join(pieces).removesuffix(b"\n").removesuffix(b"\r")
-        if record:
-            yield offset, record.decode(errors="replace")
-
-
-def _fields(record: str) -> list[str]:
-    if '"' not in record:
-        return record.split(",")
-    return [bare or quoted.replace('""', '"') for quoted, bare in _FIELD.findall("," + record)]
+def _first_record(lines: Iterator[str]) -> list[str]:
+    pieces = [next((line for line in lines if line not in ("\n", "\r\n", "\r")), "")]
+    while _ends_in_quotes(pieces[-1], len(pieces) > 1) and (more := next(lines, None)):
+        pieces.append(more)
+    record = "".join(pieces).removesuffix("\n").removesuffix("\r")
+    fields = _FIELD.findall("," + record) if record else []
+    return [bare or quoted.replace('""', '"') for quoted, bare in fields]
+
+
+def _ends_in_quotes(line: str, in_quotes: bool) -> bool:
+    return _QUOTED_FIELD.findall('"' + line if in_quotes else line)[-1:] == [""]
 
 
 def _to_columns(rows: Iterable[tuple], schema: pa.Schema) -> list[pa.Array]:

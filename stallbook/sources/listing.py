@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,30 +19,32 @@ from stallbook.functions.paths import (
     partition_pairs,
 )
 from stallbook.operators.ranking import number_rows
-from stallbook.scratch import checkpoint
+from stallbook.scratch import checkpoint, save
 from stallbook.sources import file_tasks
 
-# The upper folder levels of a feed are listed first; the folders found there are then shared out.
-_UPPER_LEVELS = 2
 
-
-def list_files(spark: SparkSession, root: str, folders: Sequence[str]) -> DataFrame:
-    """Every file below the given folders of `root`, to any depth, listed by the executors.
+def list_files(
+    spark: SparkSession, root: str, folders: Sequence[str], usual_depth: int = 0
+) -> DataFrame:
+    """Every file below the given folders of `root`, to any depth, listed once by the executors.
 
     Gives `path` relative to `root`, `size_bytes` and `modified_at` in UTC. Empty and hidden files
-    count, and a missing folder holds no files.
+    count, and a missing folder holds no files. The folders of each level are shared out afresh, so
+    no task lists a whole subtree. One job goes through the `usual_depth` of folders.
     """
-    root = storage.qualify(spark, root)
-    entries = from_arrow_schema(file_tasks.ENTRIES, prefer_timestamp_ntz=True)
-    names = text_array(folder.rstrip("/") for folder in folders)
-    return (
-        spark.range(len(folders), numPartitions=len(folders))
-        .select(names[F.col("id").cast("int")].alias("path"), F.lit(True).alias("is_folder"))
-        .mapInArrow(partial(file_tasks.list_entries, root, _UPPER_LEVELS), entries)
-        .repartition(spark.sparkContext.defaultParallelism, "path")
-        .mapInArrow(partial(file_tasks.list_entries, root, None), entries)
-        .drop("is_folder")
-    )
+    descend = partial(file_tasks.list_entries, storage.qualify(spark, root))
+    schema = from_arrow_schema(file_tasks.ENTRIES, prefer_timestamp_ntz=True)
+    names = spark.tvf.explode(text_array(folder.rstrip("/") for folder in folders))
+    entries = names.select(F.col("col").alias("path"), F.lit(True).alias("is_folder")).to(schema)
+    entries, levels, found = entries.mapInArrow(descend, schema), usual_depth, []
+    while True:
+        for _ in range(levels):
+            spread = entries.repartition(spark.sparkContext.defaultParallelism, "path")
+            entries = spread.mapInArrow(descend, schema)
+        found.append(checkpoint(entries))
+        entries, levels = found[-1].where("is_folder"), 1
+        if not entries.count():
+            return reduce(DataFrame.union, found).where("NOT is_folder").drop("is_folder")
 
 
 def route_files(
@@ -88,10 +90,23 @@ def discover_files(
     spark: SparkSession, landing: str, feeds: Sequence[TableSpec] = FEEDS, suffix: str = ".csv"
 ) -> DataFrame:
     """List and route a landing folder once, so that files arriving later cannot change a run."""
-    files = list_files(spark, landing, [feed.folder for feed in feeds])
+    depth = max(len(feed.folder_keys) for feed in feeds)
+    files = list_files(spark, landing, [feed.folder for feed in feeds], depth)
     return checkpoint(route_files(files, feeds, suffix))
 
 
 def load_order(files: DataFrame, order: Sequence[str] = ("path",)) -> DataFrame:
     """Number each feed's files from 1, in the order that decides which record of a key wins."""
     return number_rows(files, ["table_name"], order, "load_order")
+
+
+def file_batches(
+    files: DataFrame, file_count: int, size: int, order: Sequence[str] = ("path",)
+) -> Iterator[DataFrame]:
+    """The `file_count` files in batches of at most `size`, one after the other by `order`."""
+    if file_count > size:
+        numbered = save(number_rows(files, [], order, "_number"))
+        for done in range(0, file_count, size):
+            yield numbered.where(F.col("_number").between(done + 1, done + size)).drop("_number")
+    elif file_count:
+        yield files

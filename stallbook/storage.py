@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import re
-import threading
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+import uuid
+from collections.abc import Iterable
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_listing_lock = threading.Lock()
+# Left unset, Spark looks files up in one task each, which for small files costs more than reading
+# them, and splits them anew whenever the number of executors changes.
+_PER_CORE_SETTINGS = (
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism",
+    "spark.sql.files.minPartitionNum",
+)
 
 
 def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
@@ -38,10 +42,23 @@ def make_folder(spark: SparkSession, location: str) -> None:
     filesystem.mkdirs(path)
 
 
-def make_marker(spark: SparkSession, location: str) -> None:
-    """Create an empty file; it is an error if one exists."""
+def make_marker(spark: SparkSession, location: str, text: str = "") -> None:
+    """Create a small file, which appears whole or not at all; it is an error if one exists."""
     filesystem, path = resolve(spark, location)
-    filesystem.create(path, False).close()
+    _, draft = resolve(spark, f"{location.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
+    with closing(filesystem.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if filesystem.exists(path) or not filesystem.rename(draft, path):
+        raise FileExistsError(location)
+
+
+def read_marker(spark: SparkSession, location: str) -> str | None:
+    """The text of a small file, if it is there."""
+    filesystem, path = resolve(spark, location)
+    if not filesystem.exists(path):
+        return None
+    with closing(filesystem.open(path)) as stream:
+        return stream.readAllBytes().decode()
 
 
 def escape_glob(location: str) -> str:
@@ -52,28 +69,16 @@ def escape_glob(location: str) -> str:
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The entries below `folder` that match `pattern`, relative to that folder."""
     filesystem, path = resolve(spark, f"{escape_glob(folder)}/{pattern}")
-    depth = pattern.count("/") + 1
-    matches = (status.getPath().toString() for status in filesystem.globStatus(path) or ())
-    return ["/".join(match.split("/")[-depth:]) for match in matches]
+    statuses = filesystem.globStatus(path)
+    # The paths come over as one text, `{a,b}`, since each call into the JVM takes its time.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    joined = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return f",{joined[1:-1]}".split(f",{qualify(spark, folder)}/")[1:]
 
 
 def load(spark: SparkSession, reader: DataFrameReader, locations: Iterable[str]) -> DataFrame:
-    """Point a reader at many literal locations."""
-    with _listing_lock, coarse_listing(spark):
-        return reader.load([escape_glob(location) for location in locations])
-
-
-@contextmanager
-def coarse_listing(spark: SparkSession) -> Iterator[None]:
-    """Let file sources look their files up in one task per core, unless the session says otherwise.
-
-    Spark would use one task per file, which for small files costs more than reading them.
-    """
-    if spark.conf.get(_LISTING_TASKS, None) is not None:
-        yield
-        return
-    spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_LISTING_TASKS)
+    """Point a reader at many literal locations, to be split alike by every scan."""
+    for name in _PER_CORE_SETTINGS:
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, spark.sparkContext.defaultParallelism)
+    return reader.load([escape_glob(location) for location in locations])

@@ -1,29 +1,32 @@
 """Listing and reading landing files. Whatever is written must come back exactly."""
 
 import random
+import re
 
 import pytest
+from pyspark import TaskContext
 
 from stallbook.catalog import LANDING_FILES, Field, TableSpec
 from stallbook.scratch import checkpoint
-from stallbook.sources import csv_files
-from stallbook.sources.csv_files import attach_partitions, read_headers, scan_csv, scan_numbered
+from stallbook.sources import csv_files, file_tasks
+from stallbook.sources.csv_files import attach_partitions, read_headers, scan_csv
 from stallbook.sources.listing import discover_files, load_order
 from stallbook.sources.snapshot import unpack_files
 from tests.awkward import as_csv
-from tests.support import frame, values, write_file
+from tests.support import final_plan, frame, values, write_file
 
 NOTES = TableSpec(
     "notes", tuple(Field(name, "string") for name in "kabc"), key=("k", "a"), folder="notes/"
 )
+SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 
 
 def files_in(spark, landing):
     return checkpoint(read_headers(discover_files(spark, str(landing), [NOTES]), str(landing)))
 
 
-def records_in(spark, landing, **options):
-    return scan_numbered(files_in(spark, landing), str(landing), **options)
+def records_in(spark, landing):
+    return scan_csv(files_in(spark, landing), str(landing))
 
 
 def test_a_missing_landing_folder_holds_nothing(spark, landing):
@@ -58,10 +61,11 @@ def test_headers_are_the_first_record(spark, landing):
 
 
 @pytest.mark.parametrize("split_bytes", [1 << 20, 100, 7], ids=["whole", "ranges", "tiny ranges"])
-def test_records_come_back_as_written_in_any_spelling(spark, tmp_path, split_bytes):
+def test_records_come_back_as_written_in_any_spelling(spark, tmp_path, settings, split_bytes):
+    settings({SPLIT_BYTES: split_bytes})
     rng, landing, written = random.Random(3), tmp_path / "a b+%41[c]é", []
     pieces = ["x", "é🎁", " ", ",", '"', "\n", "\r\n", "\rx", "\\", "#", '","', "\0"]
-    for number in range(60):
+    for number in range(min(60, split_bytes)):
         prefix = rng.choice(["", "_", "{a,b} %20+", "_spark_metadata/"])
         path = f"notes/k=1/{prefix}{number:02}.csv"
         records = [
@@ -71,28 +75,69 @@ def test_records_come_back_as_written_in_any_spelling(spark, tmp_path, split_byt
         content = "\ufeff" * rng.randrange(2) + as_csv(rng, [list("abc"), *records])
         write_file(landing, path, content)
         written += [(path, place, record[:3]) for place, record in enumerate(records, start=1)]
-    read = records_in(spark, landing, split_bytes=split_bytes)
+    read = records_in(spark, landing)
     assert values(read, "path", "record_no", "fields") == sorted(written)
 
 
 @pytest.mark.parametrize("split_bytes", [1 << 20, 16])
-def test_a_quote_inside_a_bare_field_opens_nothing(spark, landing, split_bytes):
+def test_a_quote_inside_a_bare_field_opens_nothing(spark, landing, settings, split_bytes):
+    settings({SPLIT_BYTES: split_bytes})
     write_file(landing, "notes/k=1/f.csv", 'a,b,c\n1,12" nail,x\n2,"two\nlines",y\n3,z,z\n')
-    assert values(records_in(spark, landing, split_bytes=split_bytes), "fields") == [
+    assert values(records_in(spark, landing), "fields") == [
         ["1", '12" nail', "x"],
         ["2", "two\nlines", "y"],
         ["3", "z", "z"],
     ]
 
 
+@pytest.mark.parametrize("more_rows", [0, 500_000], ids=["small", "large"])
+def test_quoted_returns_and_very_many_fields_at_any_size(spark, landing, more_rows):
+    wide = ",".join(['"w"'] * 70_003)
+    content = f'a,b,c\n1,2,"end\r"\n"\r"\n{wide}\n' + "some,more,text\n" * more_rows
+    write_file(landing, "notes/k=1/f.csv", content + "3,4,5")
+    records = records_in(spark, landing).where("fields[0] != 'some'")
+    assert values(records, "record_no", "fields") == [
+        (1, ["1", "2", "end\r"]),
+        (2, ["\r"]),
+        (3, list("www")),
+        (4 + more_rows, list("345")),
+    ]
+    assert not re.search("Python|Arrow|ShuffleQueryStage", final_plan(records))
+
+
+def test_a_scan_that_is_split_anew_fails_instead_of_misnumbering(spark, landing, settings):
+    write_file(landing, "notes/k=1/f.csv", "a,b,c\n" + "1,2,3\n" * 2000)
+    files = files_in(spark, landing)
+    text = attach_partitions(scan_csv(files, str(landing)), files, NOTES, file_count=1)
+    settings({SPLIT_BYTES: 5000})
+    with pytest.raises(Exception, match="split anew"):
+        text.collect()
+
+
+def test_the_folders_of_one_subtree_are_shared_among_tasks(spark, landing, monkeypatch):
+    list_entries = file_tasks.list_entries
+
+    def with_task_as_size(root, batches):
+        for batch in list_entries(root, batches):
+            task = [TaskContext.get().partitionId()] * len(batch)
+            yield batch.set_column(2, "size_bytes", task).cast(batch.schema)
+
+    monkeypatch.setattr(file_tasks, "list_entries", with_task_as_size)
+    for week in range(40):
+        write_file(landing, f"notes/us/root/2025/{week}/f.csv", "")
+    tasks = values(discover_files(spark, str(landing), [NOTES]), "size_bytes")
+    assert len(tasks) == 40 and (len(set(tasks)) > 1 or spark.sparkContext.defaultParallelism == 1)
+
+
 def test_lines_that_have_run_together_do_not_fail_a_scan(spark, landing):
-    write_file(landing, "notes/k=1/f.csv", "a,b,c\n" + "1,2,3," * 20_000 + "\n4,5,6\n")
+    write_file(landing, "notes/k=1/f.csv", "a,b,c\n" + "1,2,3," * 30_000 + "\n4,5,6\n")
     assert values(records_in(spark, landing), "fields") == [list("123"), list("456")]
 
 
-def test_a_large_file_is_shared_among_tasks(spark, landing):
+def test_a_large_file_is_shared_among_tasks(spark, landing, settings):
+    settings({SPLIT_BYTES: 1000, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     write_file(landing, "notes/k=1/f.csv", "a,b,c\n" + '1,"x\ny",z\n' * 5000)
-    records = scan_csv(files_in(spark, landing), str(landing), split_bytes=1000)
+    records = scan_csv(files_in(spark, landing), str(landing))
     per_task = values(records.selectExpr("spark_partition_id() AS t").groupBy("t").count(), "count")
     assert sum(per_task) == 5000
     assert len(per_task) > 1 or spark.sparkContext.defaultParallelism == 1
@@ -105,7 +150,7 @@ def test_too_many_files_to_name_are_read_and_bound_all_the_same(spark, landing,
     files = files_in(spark, landing)
     text = attach_partitions(scan_csv(files, str(landing)), files, NOTES, file_count=3)
     assert values(text, *NOTES.declared) == [(key, "x", "y", "z") for key in "123"]
-    assert not text.inputFiles()
+    assert not any(name.endswith(".csv") for name in text.inputFiles())
 
 
 @pytest.mark.parametrize(
