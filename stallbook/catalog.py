@@ -32,8 +32,9 @@ class TableSpec:
 
     `partition_by` must belong to the key, so that two rows with one key always share a partition
     and a write only has to look at the partitions it touches. A table only grows unless it is
-    `updatable`, and ends with the audit columns if it is `audited`. A feed arrives in `folder`,
-    usually below one `key=value` folder for each of its `folder_keys`.
+    `updatable`. Where changes are strewn over large partitions, it is updated `by_row`. It ends
+    with the audit columns if it is `audited`. A feed arrives in `folder`, usually below one
+    `key=value` folder for each of its `folder_keys`.
     """
 
     name: str
@@ -43,6 +44,7 @@ class TableSpec:
     folder: str | None = None
     folder_keys: tuple[str, ...] = ()
     updatable: bool = False
+    by_row: bool = False
     audited: bool = True
 
     def __post_init__(self) -> None:
@@ -140,6 +142,7 @@ SALES_WEEKLY = TableSpec(
     partition_by="start_date",
     folder="version=2/format=csv/table=sales_estimates_weekly_v2/",
     folder_keys=("marketplace", "root_category_id", "year", "week"),
+    updatable=True,
 )
 
 SALES_LATEST = TableSpec(
@@ -193,6 +196,8 @@ LOAD_LEDGER = TableSpec(
         Field("file_name", "string", 255),
     ),
     key=("table_name", "marketplace", "root_category_id", "year", "week", "file_name"),
+    partition_by="table_name",
+    updatable=True,
 )
 
 # The dimension's data_type is its cleaning status.
@@ -214,6 +219,7 @@ PRODUCT_DIM = TableSpec(
     key=(*PRODUCT_KEY, "seller_id"),
     partition_by="marketplace",
     updatable=True,
+    by_row=True,
 )
 
 WEEKLY_FACT = TableSpec(
@@ -263,6 +269,7 @@ SELLER_TOTALS = TableSpec(
     key=("marketplace", "seller_id", "start_date"),
     partition_by="start_date",
     updatable=True,
+    by_row=True,
     audited=False,
 )
 
@@ -270,11 +277,13 @@ CURRENT_LISTINGS = TableSpec(
     name="current_listings",
     fields=(
         *_copied(SALES_WEEKLY, *PRODUCT_KEY, "start_date", "end_date", "is_available"),
-        *_copied(SALES_WEEKLY, "category_rank", "price", "seller_id_mode", "created_datetime"),
+        *_copied(SALES_WEEKLY, "category_rank", "price", "seller_id_mode"),
+        *_copied(SALES_STAGED, *STAGED_ORDER),
     ),
     key=PRODUCT_KEY,
     partition_by="marketplace",
     updatable=True,
+    by_row=True,
     audited=False,
 )
 
@@ -289,6 +298,7 @@ CHOSEN_SALES = TableSpec(
     key=PRODUCT_KEY,
     partition_by="marketplace",
     updatable=True,
+    by_row=True,
 )
 
 # A landing folder packed into a table, as snapshots hold it.
@@ -311,6 +321,11 @@ QUARANTINE = TableSpec(
 )
 
 
+def failures_of(feed: TableSpec) -> TableSpec:
+    """The side table that notes each time one of a feed's validated files could not be read."""
+    return TableSpec(name=f"{feed.name}_failures", fields=_typed("string", "path", "error"))
+
+
 def rejects_of(feed: TableSpec) -> TableSpec:
     """The side table that keeps a feed's rejected records as they were written."""
     return TableSpec(

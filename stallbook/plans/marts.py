@@ -101,9 +101,14 @@ def describe_products(chosen: DataFrame) -> DataFrame:
     return reset_status(with_category_ids(chosen).withColumns(derived))
 
 
+def dimension_rows(chosen: DataFrame) -> DataFrame:
+    """The dimension's rows for some `chosen_rows`, one for each seller."""
+    return explode_sellers(describe_products(chosen)).select(*PRODUCT_DIM.columns)
+
+
 def build_product_dim(sales: DataFrame) -> DataFrame:
     """One row per product and seller of its chosen row, with the category path flattened."""
-    return _dimension_rows(chosen_rows(sales))
+    return dimension_rows(chosen_rows(sales))
 
 
 def preview_products(sales: DataFrame) -> DataFrame:
@@ -160,7 +165,7 @@ def upsert_product(warehouse: Warehouse, sales: DataFrame) -> int:
 def upsert_chosen(warehouse: Warehouse, chosen: DataFrame) -> int:
     """`upsert_product` for a caller that has the products' `chosen_rows` already."""
     table = warehouse.table(PRODUCT_DIM)
-    return upsert(table, _dimension_rows(chosen), partitions=table.partitions())
+    return upsert(table, dimension_rows(chosen), partitions=table.partitions())
 
 
 def upsert_weekly(warehouse: Warehouse, sales: DataFrame, **options: Any) -> int:
@@ -171,7 +176,3 @@ def upsert_weekly(warehouse: Warehouse, sales: DataFrame, **options: Any) -> int
 def append_weekly(table: Table, sales: DataFrame) -> int:
     """Add the fact rows of any sales rows to a table without a key; nothing is merged."""
     return table.append(build_weekly_fact(sales, keyed=False))
-
-
-def _dimension_rows(chosen: DataFrame) -> DataFrame:
-    return explode_sellers(describe_products(chosen)).select(*PRODUCT_DIM.columns)

@@ -1,20 +1,23 @@
 """Bring the derived tables up to date from the sales stored since their last refresh.
 
-sales_weekly only grows, so its new rows are its new files, and a file stream hands each of them
-over once. The cost of a refresh follows the new rows and the products, and not the history.
-A table keeps its stream's progress in its own folder, so one that is dropped is rebuilt in full.
+Every load is a revision of sales_weekly, and a derived table notes in its own folder the last one
+that it has taken in. The cost of a refresh thus follows the new rows and the products, and not the
+history, and a table that is dropped is rebuilt in full.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 
+from stallbook import storage
 from stallbook.catalog import CHOSEN_SALES, PRODUCT_KEY, SALES_WEEKLY, WEEKLY_FACT, TableSpec
-from stallbook.plans.marts import chosen_rows, upsert_chosen, upsert_weekly
+from stallbook.functions.basics import descending
+from stallbook.plans.marts import CHOICE, upsert_chosen, upsert_weekly
 from stallbook.session import run_together
-from stallbook.streaming.runner import drain, parquet_stream
+from stallbook.sinks.writes import keep_leaders
 from stallbook.warehouse import Warehouse
 
 
@@ -29,10 +32,7 @@ def refresh_derived_tables(warehouse: Warehouse) -> None:
 
 def refresh_weekly_fact(warehouse: Warehouse) -> None:
     """Upsert the new sales' fact rows. Both tables go by start_date, so only keys are shuffled."""
-    copied = [name for name in SALES_WEEKLY.columns if name in WEEKLY_FACT.columns]
-    sales = _new_sales(warehouse).select(*copied, "seller_id_mode")
-    take_in = partial(upsert_weekly, warehouse, rebalance=False)
-    drain(sales, _progress(warehouse, WEEKLY_FACT), take_in)
+    _follow_sales(warehouse, WEEKLY_FACT, partial(upsert_weekly, warehouse, rebalance=False))
 
 
 def refresh_product_dim(warehouse: Warehouse, touched_only: bool = False) -> None:
@@ -45,21 +45,24 @@ def refresh_product_dim(warehouse: Warehouse, touched_only: bool = False) -> Non
     chosen = warehouse.table(CHOSEN_SALES)
 
     def take_in(sales: DataFrame) -> None:
-        contenders = chosen.read().unionByName(sales)
-        chosen.revise(chosen_rows(contenders), replacing=chosen.partitions())
+        keep_leaders(chosen, sales, descending(*CHOICE))
         if touched_only:
             touched = sales.select(*PRODUCT_KEY).distinct()
             upsert_chosen(warehouse, chosen.read().join(touched, list(PRODUCT_KEY), "left_semi"))
 
-    new_sales = _new_sales(warehouse).select(*CHOSEN_SALES.columns)
-    drain(new_sales, _progress(warehouse, CHOSEN_SALES), take_in)
+    _follow_sales(warehouse, CHOSEN_SALES, take_in)
     if not touched_only:
         upsert_chosen(warehouse, chosen.read())
 
 
-def _new_sales(warehouse: Warehouse) -> DataFrame:
-    return parquet_stream(warehouse.spark, warehouse.table(SALES_WEEKLY).location, SALES_WEEKLY)
-
-
-def _progress(warehouse: Warehouse, spec: TableSpec) -> str:
-    return f"{warehouse.table(spec).location}/_progress"
+def _follow_sales(
+    warehouse: Warehouse, spec: TableSpec, take_in: Callable[[DataFrame], object]
+) -> None:
+    """Hand over the sales that are new to a table. After a failure they are handed over again."""
+    spark, sales = warehouse.spark, warehouse.table(SALES_WEEKLY)
+    progress = f"{warehouse.table(spec).location}/_progress"
+    seen = max(map(int, storage.glob(spark, progress, "[0-9]*")), default=0)
+    revision = sales.latest()
+    if folders := revision.folders_added_after(seen):
+        take_in(sales.read_folders(folders))
+        storage.make_marker(spark, f"{progress}/{revision.number}")

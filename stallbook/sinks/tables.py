@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+import json
+from collections import Counter
+from collections.abc import Collection, Mapping
+from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -10,11 +13,15 @@ from pyspark.sql import functions as F
 
 from stallbook import storage
 from stallbook.catalog import TableSpec
+from stallbook.operators.ranking import best_row_per_key
 
 # The name that Spark gives to the folder of a null or empty partition value.
 _BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _COMMIT_MARKER = "_COMMITTED"
 
+# The most updates that a reader has to merge into a partition.
+MAX_UPDATES = 8
+
 
 class Table:
     """A plain partitioned Parquet folder that only grows.
@@ -41,7 +48,7 @@ class Table:
 
     def partitions(self) -> list[str]:
         """The names of the stored partitions."""
-        return list(self._folders())
+        return list(dict.fromkeys(map(_value_of, self._folders())))
 
     def partitions_touched_by(self, rows: DataFrame) -> list[str]:
         """The stored partitions that `rows` fall into. It collects one name per table folder."""
@@ -64,20 +71,14 @@ class Table:
 
         With `partitions`, the files of other partitions are not even listed.
         """
-        folders = [
-            folder
-            for name, group in self._folders().items()
-            if partitions is None or name in partitions
-            for folder in group
-        ]
-        if not folders:
-            return self.spark.createDataFrame([], self.spec.schema).where(F.lit(False))
-        reader = self.spark.read.format("parquet").schema(self.spec.schema)
-        rows = storage.load(self.spark, reader.option("basePath", self.location), folders)
-        if self.spec.partition_by in self.spec.key:
-            # Spark reads a partition of empty text as null, which a key cannot have been.
-            rows = rows.fillna("", subset=self.spec.partition_by)
-        return rows.select(*self.spec.columns)
+        folders = self._folders()
+        if partitions is not None:
+            folders = [folder for folder in folders if _value_of(folder) in partitions]
+        return self.read_folders(folders)
+
+    def read_folders(self, folders: Collection[str]) -> DataFrame:
+        """The rows in some of the table's folders."""
+        return self._load(folders).select(*self.spec.columns)
 
     def append(self, rows: DataFrame, rebalance: bool = True) -> int:
         """Add rows without any check, and return how many.
@@ -85,7 +86,21 @@ class Table:
         Rebalancing costs a shuffle and gives files of even size. Rows that come straight from a
         table with the same partitions can do without.
         """
-        return self._write(rows.select(*self.spec.columns), self.location, "append", rebalance)
+        return self._add(rows.select(*self.spec.columns), rebalance)
+
+    def _add(self, rows: DataFrame, rebalance: bool) -> int:
+        return self._write(rows, self.location, "append", rebalance)
+
+    def _load(self, folders: Collection[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], self.spec.schema).where(F.lit(False))
+        reader = self.spark.read.format("parquet").schema(self.spec.schema)
+        locations = [f"{self.location}/{folder}" for folder in folders]
+        rows = storage.load(self.spark, reader.option("basePath", self.location), locations)
+        if self.spec.partition_by in self.spec.key:
+            # Spark reads a partition of empty text as null, which a key cannot have been.
+            rows = rows.fillna("", subset=self.spec.partition_by)
+        return rows
 
     def _write(self, rows: DataFrame, folder: str, mode: str, rebalance: bool, *outer: str) -> int:
         layout = [*outer, self.spec.partition_by] if self.spec.partition_by else list(outer)
@@ -96,20 +111,34 @@ class Table:
         counted.write.mode(mode).partitionBy(*layout).parquet(folder)
         return written.get["rows"]
 
-    def _folders(self) -> dict[str, list[str]]:
-        """The folders that make up each partition."""
+    def _folders(self) -> list[str]:
+        """The folders that make up the table, below its location."""
         if not self.spec.partition_by:
-            return {"": [self.location]} if storage.exists(self.spark, self.location) else {}
-        found = storage.glob(self.spark, self.location, f"{self.spec.partition_by}=*")
-        return {_value_of(folder): [f"{self.location}/{folder}"] for folder in found}
+            return [""] if storage.exists(self.spark, self.location) else []
+        return storage.glob(self.spark, self.location, f"{self.spec.partition_by}=*")
+
+
+@dataclass(frozen=True)
+class Revision:
+    """A state of a table: its `folders`, each with the revision that added its newest rows, and
+    the name of the last stream `batch` that it has taken in.
+    """
+
+    number: int = 0
+    folders: Mapping[str, int] = field(default_factory=dict)
+    batch: str | None = None
+
+    def folders_added_after(self, number: int) -> list[str]:
+        """The folders with rows that an earlier revision lacks. Rewriting rows adds none."""
+        return [folder for folder, added in self.folders.items() if added > number]
 
 
 class RevisedTable(Table):
-    """A partitioned Parquet table whose partitions can be replaced, all at once or not at all.
+    """A partitioned Parquet table that can be changed, all at once or not at all.
 
-    Every write goes to a new folder, `revision=N/action=append|replace/<partition>`, and counts
-    only once its commit marker exists. A partition is its last replacement plus the appends since.
-    A failed write therefore loses nothing, and running readers are never cut off.
+    Every write goes to a new folder, `revision=N/action=append|replace|update/<partition>`, and
+    counts only once its commit marker exists, which lists the folders that are current. A failed
+    write therefore loses nothing, and running readers are never cut off.
     """
 
     def __init__(self, spark: SparkSession, spec: TableSpec, location: str) -> None:
@@ -117,54 +146,118 @@ class RevisedTable(Table):
             raise ValueError(f"{spec.name}: a revised table needs a partition column")
         super().__init__(spark, spec, location)
 
-    def append(self, rows: DataFrame, rebalance: bool = True) -> int:
-        """Add rows as a revision that replaces nothing."""
-        return self.revise(rows, (), rebalance)
+    def latest(self) -> Revision:
+        """The last committed revision."""
+        return self._latest_of(self._started())
+
+    def read_folders(self, folders: Collection[str]) -> DataFrame:
+        """The rows in some of the table's folders, where the last update of a key prevails."""
+        key, updates = list(self.spec.key), [folder for folder in folders if _is_update(folder)]
+        rows = super().read_folders([folder for folder in folders if not _is_update(folder)])
+        if not updates:
+            return rows
+        updated = self._load(updates)
+        newest = best_row_per_key(updated, key, [F.col("revision").cast("bigint").desc()])
+        unchanged = rows.join(updated, key, "left_anti")
+        return newest.select(*rows.columns).unionByName(unchanged)
 
     def revise(self, rows: DataFrame, replacing: Collection[str], rebalance: bool = True) -> int:
-        """Write one revision. Rows in the `replacing` partitions take the place of stored ones."""
+        """Write one revision, in which the `replacing` partitions hold only the given rows."""
         replaces = self.partition_name.isin(list(replacing))
-        action = F.when(replaces, "replace").otherwise("append").alias("action")
-        started = storage.glob(self.spark, self.location, "revision=*")
-        number = max((int(_value_of(folder)) for folder in started), default=0) + 1
-        folder = f"{self.location}/revision={number}"
-        marked = rows.select(*self.spec.columns, action)
-        count = self._write(marked, folder, "error", rebalance, "action")
-        storage.make_marker(self.spark, f"{folder}/{_COMMIT_MARKER}")
-        return count
+        action = F.when(replaces, "replace").otherwise("append")
+        return self._commit(rows, action, replacing, rebalance)
+
+    def update(self, rows: DataFrame, batch: str | None = None) -> int:
+        """Write rows, unique on the key, that take the place of any stored ones with their keys.
+
+        Only these rows are written, so readers have to merge them in, until every few updates they
+        are folded into their partitions. An update for the last `batch` again is ignored.
+        """
+        revision = self.latest()
+        if batch and batch == revision.batch:
+            return 0
+        pending = Counter(map(_value_of, filter(_is_update, revision.folders)))
+        self._rewrite([name for name, count in pending.items() if count >= MAX_UPDATES])
+        return self._commit(rows, F.lit("update"), (), True, batch)
 
     def compact(self, max_folders: int = 4) -> list[str]:
-        """Rewrite the partitions that appends have spread over more folders, and name them."""
-        scattered = [name for name, group in self._folders().items() if len(group) > max_folders]
-        if scattered:
-            self.revise(self.read(scattered), replacing=scattered)
+        """Rewrite the partitions that have updates or more folders than that, and name them."""
+        folders = self._folders()
+        counts, updated = Counter(map(_value_of, folders)), filter(_is_update, folders)
+        crowded = (name for name, count in counts.items() if count > max_folders)
+        scattered = sorted({*crowded, *map(_value_of, updated)})
+        self._rewrite(scattered)
         return scattered
 
     def superseded_folders(self) -> list[str]:
         """Replaced folders, which a retention policy may expire once older readers are done."""
-        current = {folder for group in self._folders().values() for folder in group}
-        return [folder for *_, folder in self._committed() if folder not in current]
-
-    def _folders(self) -> dict[str, list[str]]:
-        current: dict[str, list[str]] = {}
-        for _, action, partition, folder in self._committed():
-            earlier = [] if action == "replace" else current.get(partition, [])
-            current[partition] = [*earlier, folder]
-        return current
-
-    def _committed(self) -> list[tuple[int, str, str, str]]:
-        """Revision, action, partition and location of every committed folder, oldest first."""
-        markers = storage.glob(self.spark, self.location, f"revision=*/{_COMMIT_MARKER}")
-        committed = {_value_of(marker.split("/")[0]) for marker in markers}
-        pattern = f"revision=*/action=*/{self.spec.partition_by}=*"
-        entries = []
-        for folder in storage.glob(self.spark, self.location, pattern):
-            revision, action, partition = map(_value_of, folder.split("/"))
-            if revision in committed:
-                entries.append((int(revision), action, partition, f"{self.location}/{folder}"))
-        return sorted(entries)
-
-
-def _value_of(segment: str) -> str:
-    value = unquote(segment.partition("=")[2])
+        revision = self.latest()
+        written = storage.glob(self.spark, self.location, f"revision=*/{self._pattern}")
+        return [
+            f"{self.location}/{folder}"
+            for folder in written
+            if folder not in revision.folders and _number_of(folder) < revision.number
+        ]
+
+    @property
+    def _pattern(self) -> str:
+        return f"action=*/{self.spec.partition_by}=*"
+
+    def _add(self, rows: DataFrame, rebalance: bool) -> int:
+        return self.revise(rows, (), rebalance)
+
+    def _rewrite(self, partitions: Collection[str]) -> None:
+        if partitions:
+            self.revise(self.read(partitions), replacing=partitions)
+
+    def _commit(
+        self,
+        rows: DataFrame,
+        action: Column,
+        replacing: Collection[str],
+        rebalance: bool,
+        batch: str | None = None,
+    ) -> int:
+        started = self._started()
+        before, number = self._latest_of(started), max(started, default=0) + 1
+        location = f"{self.location}/revision={number}"
+        marked = rows.select(*self.spec.columns, action.alias("action"))
+        count = self._write(marked, location, "error", rebalance, "action")
+
+        folders, replaced = {}, {}
+        for folder, added in before.folders.items():
+            if (name := _value_of(folder)) in replacing:
+                replaced[name] = max(added, replaced.get(name, 0))
+            else:
+                folders[folder] = added
+        for folder in storage.glob(self.spark, location, self._pattern):
+            folders[f"revision={number}/{folder}"] = replaced.get(_value_of(folder), number)
+        state = json.dumps(asdict(Revision(number, folders, batch or before.batch)))
+        storage.make_marker(self.spark, f"{location}/{_COMMIT_MARKER}", state)
+        return count
+
+    def _folders(self) -> list[str]:
+        return list(self.latest().folders)
+
+    def _started(self) -> list[int]:
+        return sorted(map(_number_of, storage.glob(self.spark, self.location, "revision=*")))
+
+    def _latest_of(self, started: list[int]) -> Revision:
+        for number in reversed(started):
+            marker = f"{self.location}/revision={number}/{_COMMIT_MARKER}"
+            if (state := storage.read_marker(self.spark, marker)) is not None:
+                return Revision(**json.loads(state))
+        return Revision()
+
+
+def _value_of(folder: str) -> str:
+    value = unquote(folder.rpartition("=")[2])
     return "" if value == _BLANK_PARTITION else value
+
+
+def _number_of(folder: str) -> int:
+    return int(_value_of(folder.partition("/")[0]))
+
+
+def _is_update(folder: str) -> bool:
+    return "/action=update/" in folder

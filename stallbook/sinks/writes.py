@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.basics import all_filled
 from stallbook.operators.keys import changed_rows, new_keys
+from stallbook.operators.ranking import Order, best_row_per_key
 from stallbook.scratch import staged
 from stallbook.sinks.tables import RevisedTable, Table
 
@@ -43,8 +44,9 @@ def upsert(
     """Insert new keys and overwrite stored ones, and return how many rows that changed.
 
     `rows` must be unique on the table's key. Nulls overwrite, the `preserve` columns keep their
-    stored values, and nothing is deleted. A partition is rewritten only if one of its rows
-    changes; elsewhere new keys are appended, and a repeated upsert writes nothing.
+    stored values, and nothing is deleted. A table that is updated `by_row` gets just the changed
+    rows. In another, a partition is rewritten if one of its rows changes, and elsewhere new keys
+    are appended. A repeated upsert writes nothing.
 
     Whole rows are compared only in the partitions that hold one of the keys. A caller that expects
     many stored keys can name those `partitions`, or more, and save the pass that finds them. If
@@ -57,9 +59,39 @@ def upsert(
 
     key = list(table.spec.key)
     changes = changed_rows(rows.select(*table.spec.columns), table.read(contested), key, preserve)
+    if table.spec.by_row:
+        return table.update(changes)
     updated = F.collect_set(F.when(F.col("is_update"), table.partition_name))
     with staged(changes, count=F.count("*"), updated=updated) as (changes, seen):
         if seen["count"]:
             kept = table.read(seen["updated"]).join(changes, key, "left_anti")
             table.revise(kept.unionByName(changes.drop("is_update")), replacing=seen["updated"])
     return seen["count"]
+
+
+def keep_leaders(table: RevisedTable, rows: DataFrame, order: Order) -> int:
+    """Store each key's first row by `order` if it comes before the stored one; returns how many.
+
+    Only the keys in `rows` are ranked and only the winners are written, so repeating the call, or
+    making several in another order, ends in the same table.
+    """
+    key = list(table.spec.key)
+    leaders = best_row_per_key(rows.select(*table.spec.columns), key, order)
+    if not table.partitions():
+        return table.append(leaders)
+    with staged(leaders, touched=F.collect_set(table.partition_name)) as (leaders, seen):
+        holders = table.read(seen["touched"]).join(leaders, key, "left_semi")
+        challengers = leaders.withColumn("_is_new", F.lit(True))
+        contest = challengers.unionByName(holders.withColumn("_is_new", F.lit(False)))
+        return table.update(best_row_per_key(contest, key, [*order, "_is_new"]).where("_is_new"))
+
+
+def replace_rows(table: RevisedTable, scope: DataFrame, rows: DataFrame | None = None) -> None:
+    """In one revision, remove the rows that agree with a row of `scope` and add any given `rows`.
+
+    `scope` has some key columns, the partition column among them. Its partitions are rewritten.
+    """
+    touched = table.partitions_touched_by(scope)
+    kept = table.read(touched).join(scope, scope.columns, "left_anti")
+    if touched or rows is not None:
+        table.revise(kept if rows is None else kept.unionByName(rows), replacing=touched)

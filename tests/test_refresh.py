@@ -3,10 +3,10 @@
 import pytest
 
 from stallbook.catalog import CLEANED, PRODUCT_DIM, SALES_WEEKLY, UNCLEANED, WEEKLY_FACT
+from stallbook.plans import refresh
 from stallbook.plans.cleaning import unify_brands
 from stallbook.queries.statements import duckdb_sql
 from stallbook.sources.snapshot import read_table
-from stallbook.streaming import refresh
 from stallbook.warehouse import Warehouse
 from tests.support import MONDAY, assert_same_result, frame, run_sql, sale, values
 
@@ -26,6 +26,7 @@ def test_a_refresh_does_not_open_the_sales_that_it_has_seen(spark, warehouse, tm
     sales = warehouse.table(SALES_WEEKLY)
     sales.append(frame(spark, [sale(seller_id_mode="Z")]))
     refresh.refresh_derived_tables(warehouse)
+    assert sales.compact(max_folders=0)
     for file in (tmp_path / "warehouse" / SALES_WEEKLY.name).rglob("*.parquet"):
         file.write_text("made unreadable for this test")
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from stallbook import scratch, storage
 from stallbook.catalog import PRODUCT_DIM, Field, TableSpec
 from stallbook.operators.columns import apply_defaults
-from stallbook.sinks.writes import append_new_keys, append_unique_nullable, upsert
+from stallbook.sinks import tables
+from stallbook.sinks.writes import append_new_keys, append_unique_nullable, replace_rows, upsert
 from stallbook.warehouse import Warehouse
 from tests.support import values
 
@@ -21,6 +22,8 @@ ITEMS = TableSpec(
     audited=False,
 )
 REVISED = replace(ITEMS, updatable=True)
+BY_ROW = replace(REVISED, by_row=True)
+BOTH_WAYS = pytest.mark.parametrize("spec", [REVISED, BY_ROW], ids=["by partition", "by row"])
 
 
 def items(spark, *rows):
@@ -69,8 +72,9 @@ def test_keys_with_a_null_never_collide_under_a_unique_rule(spark, warehouse):
     assert values(table.read(), "since") == [1, 2, 2, 3, 3]
 
 
-def test_upsert_overwrites_with_null_preserves_and_never_deletes(warehouse):
-    table = warehouse.table(REVISED)
+@BOTH_WAYS
+def test_upsert_overwrites_with_null_preserves_and_never_deletes(warehouse, spec):
+    table = warehouse.table(spec)
     merge(table, ("a", 1, "old", 1), ("a", 2, "left alone", 1))
     reader = table.read()
     assert merge(table, ("a", 1, None, 2), ("a", 3, None, 2)) == 2
@@ -99,11 +103,32 @@ def test_compacting_rewrites_only_scattered_partitions_and_changes_no_row(wareho
     assert [Path(folder).name for folder in table.superseded_folders()] == ["shop=scattered"] * 2
 
 
-def test_a_failed_upsert_loses_nothing_and_can_be_repeated(warehouse, monkeypatch):
+def test_an_update_by_row_writes_only_that_row_until_updates_pile_up(warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_UPDATES", 2)
+    table = warehouse.table(BY_ROW)
+    merge(table, *(("a", item, "old", 1) for item in range(100)))
+    for note, superseded in [("z", 0), ("y", 0), ("x", 3)]:
+        before = table.latest().number
+        assert merge(table, ("a", 7, note, 2), ("a", 8, "old", 2)) == 1
+        written = table.read_folders(table.latest().folders_added_after(before))
+        assert values(written) == values(table.read().where("item = 7")) == [("a", 7, note, 1)]
+        assert len(table.superseded_folders()) == superseded
+    assert table.read().count() == 100
+
+
+def test_removing_all_rows_of_a_partition_removes_it(spark, warehouse):
+    table = warehouse.table(REVISED)
+    merge(table, ("a", 1, None, 1), ("b", 1, None, 1))
+    replace_rows(table, items(spark, ("a", 1, None, 1)).select("shop"))
+    assert table.partitions() == values(table.read(), "shop") == ["b"]
+
+
+@BOTH_WAYS
+def test_a_failed_upsert_loses_nothing_and_can_be_repeated(warehouse, monkeypatch, spec):
     def fail(*_):
         raise OSError("storage is down")
 
-    table = warehouse.table(REVISED)
+    table = warehouse.table(spec)
     merge(table, ("a", 1, "old", 1))
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(storage, "make_marker", fail)
