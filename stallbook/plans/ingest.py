@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial, reduce
 
@@ -20,12 +20,12 @@ from stallbook.catalog import FEEDS, LOAD_LEDGER, QUARANTINE, TableSpec, rejects
 from stallbook.functions.basics import first_label, wall_clock
 from stallbook.operators.columns import stamp_audit
 from stallbook.plans.ledger import pending_files, record_loads
-from stallbook.plans.loading import STANDARD, LoadRules, Stored, load_table
+from stallbook.plans.loading import STANDARD, LoadRules, Stored, load_table, with_errors
 from stallbook.plans.validation import failure_reason, validate_headers, validation_gate
 from stallbook.scratch import checkpoint
 from stallbook.session import attempt_together
 from stallbook.sinks.writes import append_new_keys
-from stallbook.sources import file_tasks
+from stallbook.sources.csv_files import copy_files
 from stallbook.sources.listing import discover_files
 from stallbook.warehouse import Warehouse
 
@@ -41,7 +41,8 @@ class Triage:
 
     Attributes:
         files: The validated files with their `outcome`: 'loaded', 'skipped' for an unusable path,
-            'quarantined' for a bad header, or 'blocked' along with the rest of their feed.
+            'quarantined' for a bad header, or 'blocked' along with the rest of their feed. After
+            the run, those that could not be read have 'failed' and an `error`.
         blocked: The feeds that load nothing.
         to_load: How many files each feed loads.
     """
@@ -66,6 +67,11 @@ class IngestReport:
     triage: Triage
     stored: Mapping[str, Sequence[Stored]]
 
+    @property
+    def incomplete(self) -> list[str]:
+        """The feeds of which a file failed."""
+        return [name for name, own in self.stored.items() if any(batch.failures for batch in own)]
+
     def by_feed(self) -> DataFrame:
         """`validation_gate`, with the files that each feed loaded or skipped and its new rows."""
         outcome, feed = F.col("outcome"), F.col("table_name")
@@ -146,12 +152,19 @@ def ingest_all(
 ) -> IngestReport:
     """Load the feeds side by side; new rows and ledger entries are stamped with `run_at`.
 
-    A blocked feed is reported and stops no other. If loading a feed fails, the others are still
-    completed and recorded, and then the error is raised.
+    A blocked feed is reported and stops no other, and a file that cannot be read stays pending and
+    stops no other file. If storing a feed fails, the others are still completed and recorded, and
+    then the error is raised.
     """
+    return carry_out(warehouse, landing, plan_run(warehouse, landing, run_at, feeds, rules), rules)
+
+
+def carry_out(
+    warehouse: Warehouse, landing: str, plan: IngestReport, rules: LoadRules = STANDARD
+) -> IngestReport:
+    """Load and record the files that `plan_run` has admitted."""
+    feeds, triage = plan.feeds, plan.triage
     warehouse.ensure_tables([*feeds, *map(rejects_of, feeds), LOAD_LEDGER])
-    plan = plan_run(warehouse, landing, run_at, feeds, rules)
-    triage = plan.triage
 
     def load(feed: TableSpec) -> list[Stored]:
         file_count = triage.to_load.get(feed.name, 0)
@@ -164,12 +177,15 @@ def ingest_all(
     if rules.quarantine:
         jobs.append(partial(quarantine_files, warehouse, landing, triage.files))
     attempts = attempt_together(warehouse.spark, jobs)
-    completed = [feed for feed, attempt in zip(feeds, attempts) if attempt.exception() is None]
-    if any(triage.to_load.get(feed.name) for feed in completed):
-        record_loads(warehouse.table(LOAD_LEDGER), triage.admitted(completed))
-    results = [attempt.result() for attempt in attempts]
-    stored = {feed.name: batches for feed, batches in zip(feeds, results)}
-    return IngestReport(feeds, plan.manifest, plan.ledger_before, triage, stored)
+    done = {feed: own.result() for feed, own in zip(feeds, attempts) if own.exception() is None}
+    files = with_errors(triage.files, (batch for batches in done.values() for batch in batches))
+    outcome = F.when(F.isnotnull("error"), "failed").otherwise(F.col("outcome"))
+    triage = replace(triage, files=files.withColumn("outcome", outcome))
+    if any(triage.to_load.get(feed.name) for feed in done):
+        record_loads(warehouse.table(LOAD_LEDGER), triage.admitted(list(done)))
+    for attempt in attempts:
+        attempt.result()
+    return replace(plan, triage=triage, stored={feed.name: own for feed, own in done.items()})
 
 
 def quarantine_files(warehouse: Warehouse, landing: str, files: DataFrame) -> None:
@@ -180,8 +196,7 @@ def quarantine_files(warehouse: Warehouse, landing: str, files: DataFrame) -> No
     table = warehouse.table(QUARANTINE)
     failing = files.where("outcome = 'quarantined'").withColumn("reason", failure_reason())
     new = failing.join(table.read(), list(QUARANTINE.key), "left_anti")
+    readable = new.where("read_error IS NULL").select("path", F.col("path").alias("copy"))
     source = storage.qualify(warehouse.spark, landing)
-    copy = partial(file_tasks.copy_files, source, f"{warehouse.location}/{QUARANTINE_FOLDER}")
-    copies = new.where("read_error IS NULL").select("path").mapInArrow(copy, "path string")
-    copies.write.format("noop").mode("append").save()
+    copy_files(readable, source, f"{warehouse.location}/{QUARANTINE_FOLDER}")
     append_new_keys(table, stamp_audit(new, "loaded_at"))

@@ -2,37 +2,38 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from functools import partial
+import logging
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
+from functools import reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.catalog import TableSpec, rejects_of
+from stallbook.catalog import TableSpec, failures_of, rejects_of
 from stallbook.functions.basics import first_label
 from stallbook.functions.coercion import has_key_default
 from stallbook.operators.columns import coerce_types, stamp_audit
 from stallbook.operators.keys import new_keys
-from stallbook.scratch import checkpoint, staged
+from stallbook.scratch import checkpoint, save, staged
 from stallbook.session import run_together
 from stallbook.sinks.writes import append_new_keys
 from stallbook.sources.csv_files import (
     BROADCAST_FILES,
-    SPLIT_BYTES,
     attach_partitions,
-    number_records,
-    read_headers,
-    record_shifts,
     scan_csv,
-    scan_numbered,
+    unreadable_files,
 )
-from stallbook.sources.listing import load_order
+from stallbook.sources.listing import file_batches
 from stallbook.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 # Of several records with one key, the first in this order is stored.
 FILE_ORDER = ("loaded_at", "path")
-_RECORD_ORDER = (*FILE_ORDER, "part", "ordinal")
+_RECORD_ORDER = (*FILE_ORDER, "record_no")
 
 
 @dataclass(frozen=True)
@@ -49,7 +50,6 @@ class LoadRules:
         count_records: Report what became of each file's records, for one more pass over the keys.
         lenient: Read a bad number as its numeric prefix or 0. Otherwise it is null.
         files_per_batch: The most files that are read together; more take further batches.
-        split_bytes: A file above this size is always shared among tasks.
     """
 
     bind_by_name: bool = False
@@ -59,7 +59,6 @@ class LoadRules:
     count_records: bool = False
     lenient: bool = True
     files_per_batch: int = BROADCAST_FILES
-    split_bytes: int = SPLIT_BYTES
 
 
 STANDARD = LoadRules()
@@ -68,16 +67,26 @@ SAFE = LoadRules(bind_by_name=True, match_folder=True, allow_bare_files=True)
 
 @dataclass(frozen=True)
 class Stored:
-    """What a batch of files added, and with `count_records` what became of each file's records."""
+    """What a batch of files added.
+
+    Attributes:
+        rows_added: The number of new rows.
+        record_counts: With `count_records`, what became of each file's records.
+        added_keys: With `count_records`, each new key and the `path` that it came from.
+        failures: The `path` and `error` of the files that could not be read, if there were any.
+    """
 
     rows_added: int
     record_counts: DataFrame | None = None
+    added_keys: DataFrame | None = None
+    failures: tuple[DataFrame, ...] = ()
 
 
 def scan_feed(files: DataFrame, landing: str, feed: TableSpec) -> DataFrame:
-    """Every record of the loadable ones among a feed's files, with its declared columns as text."""
-    files = checkpoint(read_headers(files.where("loadable"), landing))
-    text = attach_partitions(scan_numbered(files, landing), files, feed, file_count=files.count())
+    """Every record of some of a feed's files, with its declared columns as text."""
+    files = checkpoint(files)
+    count = files.count()
+    text = attach_partitions(scan_csv(files, landing, count), files, feed, file_count=count)
     return text.select("path", "record_no", *feed.declared)
 
 
@@ -88,18 +97,38 @@ def load_table(
     files: DataFrame,
     file_count: int,
     rules: LoadRules = STANDARD,
-    scan: Callable[[DataFrame], DataFrame] | None = None,
 ) -> list[Stored]:
     """Store the records of `file_count` validated files, each of which has a `loaded_at`.
 
-    The files are not entered in the ledger, and loading them again adds nothing. `scan` turns a
-    batch of files into their records, for a caller that has read some of them already.
+    The files are not entered in the ledger, and loading them again adds nothing. Batches follow
+    the load order, so their boundaries never change which record wins. A file that cannot be read
+    to its end adds nothing and is noted in a side table, while the others load.
     """
-    scan = scan or partial(scan_csv, landing=landing, split_bytes=rules.split_bytes)
-    return [
-        store_records(warehouse, feed, scan(batch), batch, rules)
-        for batch in _batches(files, file_count, rules.files_per_batch)
-    ]
+
+    def load(batch: DataFrame) -> Stored:
+        try:
+            records = scan_csv(batch, landing, min(file_count, rules.files_per_batch))
+            return store_records(warehouse, feed, records, batch, rules)
+        except (OSError, Py4JJavaError, PySparkException):
+            failed = unreadable_files(batch, landing)
+            if failed.isEmpty():
+                raise
+        noted = stamp_audit(batch.join(failed, "path"), "loaded_at")
+        table = warehouse.table(failures_of(feed))
+        count = table.append(noted)
+        log.warning("%d files failed and stay pending; see %s", count, table.spec.name)
+        rest = load(checkpoint(batch.join(failed, "path", "left_anti")))
+        return replace(rest, failures=(failed, *rest.failures))
+
+    return list(map(load, file_batches(files, file_count, rules.files_per_batch, FILE_ORDER)))
+
+
+def with_errors(files: DataFrame, batches: Iterable[Stored]) -> DataFrame:
+    """Add the `error` with which a file failed in one of the batches, or null."""
+    failures = [failed for batch in batches for failed in batch.failures]
+    if not failures:
+        return files.withColumn("error", F.lit(None).cast("string"))
+    return files.join(reduce(DataFrame.union, failures), "path", "left")
 
 
 def store_records(
@@ -119,23 +148,13 @@ def store_records(
         for name in spans:
             stored = stored.where(F.col(name).between(*seen[name]))
         fresh = new_keys(typed.where("reason IS NULL"), stored, feed.key, _RECORD_ORDER)
-        rows_added, record_counts, _ = run_together(
+        rows_added, accounts, _ = run_together(
             warehouse.spark,
             lambda: table.append(stamp_audit(fresh, "loaded_at")),
-            lambda: _count_records(typed, fresh) if rules.count_records else None,
+            lambda: _account_for(feed, typed, fresh) if rules.count_records else (),
             lambda: _keep_rejects(warehouse, feed, typed) if seen["_rejected"] else None,
         )
-    return Stored(rows_added, record_counts)
-
-
-def _batches(files: DataFrame, file_count: int, size: int) -> Iterator[DataFrame]:
-    """Batches follow the load order, so their boundaries never change which record wins."""
-    if file_count > size:
-        numbered = checkpoint(load_order(files, FILE_ORDER))
-        for done in range(0, file_count, size):
-            yield numbered.where(F.col("load_order").between(done + 1, done + size))
-    elif file_count:
-        yield files
+    return Stored(rows_added, *accounts)
 
 
 def _typed(records: DataFrame, files: DataFrame, feed: TableSpec, rules: LoadRules) -> DataFrame:
@@ -157,15 +176,17 @@ def _typed(records: DataFrame, files: DataFrame, feed: TableSpec, rules: LoadRul
 
 
 def _keep_rejects(warehouse: Warehouse, feed: TableSpec, typed: DataFrame) -> None:
-    rejects = number_records(typed.where("reason IS NOT NULL"), record_shifts(typed))
+    rejects = typed.where("reason IS NOT NULL")
     append_new_keys(warehouse.table(rejects_of(feed)), stamp_audit(rejects, "loaded_at"))
 
 
-def _count_records(typed: DataFrame, fresh: DataFrame) -> DataFrame:
+def _account_for(feed: TableSpec, typed: DataFrame, fresh: DataFrame) -> tuple[DataFrame, ...]:
+    """The `record_counts` and `added_keys` of `Stored`."""
     records = typed.groupBy("path").agg(
         F.count("*").alias("records"), F.count("reason").alias("rejected")
     )
-    added = fresh.groupBy("path").agg(F.count("*").alias("added"))
-    duplicates = F.col("records") - F.col("rejected") - F.col("added")
+    added_keys = save(fresh.select("path", *feed.key))
+    added = added_keys.groupBy("path").agg(F.count("*").alias("added"))
+    duplicates = (F.col("records") - F.col("rejected") - F.col("added")).alias("duplicates")
     counts = records.join(added, "path", "left").fillna(0)
-    return checkpoint(counts.select(*records.columns, duplicates.alias("duplicates"), "added"))
+    return checkpoint(counts.select(*records.columns, duplicates, "added")), added_keys

@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.catalog import FEEDS, TABLES, TableSpec
-from stallbook.functions.basics import text_array
+from stallbook.catalog import FEEDS, SALES_WEEKLY, TABLES, WEEKLY_FACT, TableSpec
+from stallbook.functions.basics import first_label, text_array
 from stallbook.functions.money import total
-from stallbook.plans.ingest import ingest_all
+from stallbook.plans.ingest import IngestReport, carry_out, plan_run
 from stallbook.plans.loading import STANDARD, LoadRules
-from stallbook.streaming.refresh import refresh_derived_tables
+from stallbook.plans.refresh import refresh_derived_tables
 from stallbook.warehouse import Warehouse
 
 
@@ -23,20 +23,49 @@ def scheduled_run(
 ) -> DataFrame:
     """Bring the warehouse at `location` up to date with a landing folder.
 
-    Returns one row per table: whether its feed was blocked, its rows before and after, and its
-    revenue. The derived tables follow whatever is stored, even if a feed is blocked. The run can
-    be repeated after a failure at any point, and a run without new files changes nothing.
+    Returns one row per table: its status, its rows before and after, and its revenue. A feed is
+    'blocked' by a bad header and 'incomplete' if a file could not be read; the derived tables
+    follow whatever is stored. The run can be repeated after a failure at any point, and a run
+    without new files changes nothing.
     """
     warehouse = Warehouse(spark, location)
     warehouse.ensure_tables()
     before = {spec: warehouse.table(spec).read() for spec in TABLES}
-    report = ingest_all(warehouse, landing, run_at, FEEDS, rules)
+    plan = plan_run(warehouse, landing, run_at, FEEDS, rules)
+    return _describe_tables(warehouse, before, finish_run(warehouse, landing, plan, rules))
+
+
+def finish_run(
+    warehouse: Warehouse, landing: str, plan: IngestReport, rules: LoadRules = STANDARD
+) -> IngestReport:
+    """Load what a plan admits, and refresh the derived tables from whatever could be stored."""
+    report = carry_out(warehouse, landing, plan, rules)
     refresh_derived_tables(warehouse)
-    return _describe_tables(warehouse, before, report.triage.blocked)
+    return report
+
+
+def gains_by_file(warehouse: Warehouse, report: IngestReport) -> DataFrame:
+    """Each pending file's outcome, and the rows that its table and the weekly fact got from it.
+
+    `report` is that of a run that has just finished and whose rules asked to count records.
+    """
+    files = report.by_file().join(report.triage.files.select("path", "loaded_at"), "path")
+    fact, key = warehouse.table(WEEKLY_FACT).read(), list(SALES_WEEKLY.key)
+    traced = (batch.added_keys.join(fact, key) for batch in report.stored[SALES_WEEKLY.name])
+    paths = (rows.select("path") for rows in (files.where(F.lit(False)), *traced))
+    fact_rows = reduce(DataFrame.union, paths).groupBy("path").count()
+    return files.join(fact_rows, "path", "left").select(
+        F.col("loaded_at").alias("run_at"),
+        "path",
+        "table_name",
+        "outcome",
+        F.zeroifnull("added").alias("rows_added"),
+        F.zeroifnull("count").alias("fact_rows_added"),
+    )
 
 
 def _describe_tables(
-    warehouse: Warehouse, before: Mapping[TableSpec, DataFrame], blocked: Collection[str]
+    warehouse: Warehouse, before: Mapping[TableSpec, DataFrame], report: IngestReport
 ) -> DataFrame:
     nothing, state = F.lit(None), F.col("state")
     names = warehouse.spark.tvf.explode(text_array(spec.name for spec in before))
@@ -45,12 +74,13 @@ def _describe_tables(
         name, revenue = F.lit(spec.name), "revenue" if "revenue" in spec.declared else nothing
         parts.append(earlier.select(name, F.lit("before"), nothing))
         parts.append(warehouse.table(spec).read().select(name, F.lit("after"), revenue))
-    is_blocked = F.col("table_name").isin(list(blocked))
+    troubled = {"blocked": report.triage.blocked, "incomplete": report.incomplete}
+    troubles = {label: F.col("table_name").isin(list(own)) for label, own in troubled.items()}
     return (
         reduce(DataFrame.union, parts)
         .groupBy("table_name")
         .agg(
-            F.when(is_blocked, "blocked").otherwise("ok").alias("status"),
+            first_label(troubles, otherwise="ok").alias("status"),
             F.count_if(state == "before").alias("rows_before"),
             F.count_if(state == "after").alias("rows_after"),
             total("revenue").alias("revenue_total"),

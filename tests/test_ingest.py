@@ -7,7 +7,6 @@ from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
-from pyspark.errors import StreamingQueryException
 
 from stallbook import schedule
 from stallbook.catalog import (
@@ -20,11 +19,11 @@ from stallbook.catalog import (
     WEEKLY_FACT,
     Field,
     TableSpec,
+    failures_of,
     rejects_of,
 )
-from stallbook.plans import ingest, loading
+from stallbook.plans import ingest, loading, refresh
 from stallbook.plans.loading import SAFE, STANDARD, LoadRules
-from stallbook.streaming import refresh
 from tests.support import USUAL_FOLDER, deliver, sale, values, write_file
 
 FIRST_RUN, SECOND_RUN = datetime(2025, 1, 16), datetime(2025, 1, 19)
@@ -161,6 +160,48 @@ def test_a_failing_feed_stays_pending_while_the_others_complete(warehouse, landi
     assert stored(warehouse, LOAD_LEDGER, "table_name") == ["sales_latest"]
 
 
+def spoil_checksum(file):
+    """A made-up checksum leaves the header readable, but has Hadoop refuse the file's bytes."""
+    file.with_name(f".{file.name}.crc").write_bytes(b"crc\0" + (512).to_bytes(4, "big") + bytes(4))
+
+
+def test_a_file_that_breaks_is_reported_and_retried_while_the_rest_goes_on(
+    spark, warehouse, landing
+):
+    def run(run_at):
+        tables = schedule.scheduled_run(spark, str(landing), warehouse.location, run_at)
+        return values(tables.where("status != 'ok'"), "table_name", "status")
+
+    rows = [sale("A"), sale("B", price=1), sale("C", end_date="soon")]
+    broken = deliver(landing, "a.csv", rows)
+    spoil_checksum(broken)
+    deliver(landing, "b.csv", [sale("B", price=2)])
+    assert run(FIRST_RUN) == [("sales_weekly", "incomplete")]
+    assert stored(warehouse, LOAD_LEDGER, "file_name") == ["b.csv"]
+    assert stored(warehouse, WEEKLY_FACT, "asin") == stored(warehouse, PRODUCT_DIM, "asin") == ["B"]
+    assert stored(warehouse, rejects_of(SALES_WEEKLY)) == []
+    assert stored(warehouse, failures_of(SALES_WEEKLY), "path", "left(error, 9)") == [
+        (str(broken.relative_to(landing)), "read 0 of")
+    ]
+
+    broken.with_name(".a.csv.crc").unlink()
+    assert run(SECOND_RUN) == []
+    assert stored(warehouse, WEEKLY_FACT, "asin", "price") == [("A", None), ("B", 2)]
+
+
+def test_files_that_vanish_or_shrink_after_validation_fail_alone(warehouse, landing):
+    files = {name: deliver(landing, f"{name}.csv", [sale(name)]) for name in ("a", "b", "_c", "d")}
+    plan = ingest.plan_run(warehouse, str(landing), FIRST_RUN, [SALES_WEEKLY])
+    files["a"].unlink()
+    files["b"].write_text("")
+    files["_c"].write_text(files["_c"].read_text()[:-20])
+    report = ingest.carry_out(warehouse, str(landing), plan)
+    outcomes = values(report.triage.files, "file_name", "outcome", "error IS NOT NULL")
+    failed = [(f"{name}.csv", "failed", True) for name in ("_c", "a", "b")]
+    assert outcomes == [*failed, ("d.csv", "loaded", False)]
+    assert stored(warehouse, SALES_WEEKLY, "asin") == ["d"]
+
+
 def test_a_new_feed_needs_only_a_spec(warehouse, landing):
     fields = (Field("shop", "string", 3), Field("item", "int"), Field("stocked", "boolean"))
     stock = TableSpec("stock", fields, key=("shop", "item"), folder="stock/")
@@ -184,7 +225,7 @@ def test_scheduled_runs_write_only_what_is_new(spark, warehouse, landing, monkey
     assert data_files(warehouse) == written
 
     deliver(landing, "b.csv", [sale("A", 1, revenue="5", seller_id_mode="Z")], NEXT_FOLDER)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="is down"):
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="is down"):
         patch.setattr(refresh, "upsert_weekly", fail)
         run()
     run()
