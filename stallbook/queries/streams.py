@@ -24,6 +24,7 @@ from stallbook.catalog import (
 )
 from stallbook.functions.money import totals
 from stallbook.plans.marts import upsert_weekly
+from stallbook.plans.refresh import refresh_product_dim
 from stallbook.scratch import new_location
 from stallbook.session import run_together
 from stallbook.sources.snapshot import (
@@ -34,7 +35,6 @@ from stallbook.sources.snapshot import (
     restore_tables,
 )
 from stallbook.streaming import files, sales
-from stallbook.streaming.refresh import refresh_product_dim
 from stallbook.streaming.replay import replay_deliveries
 from stallbook.streaming.runner import staged_sales_stream
 from stallbook.warehouse import Warehouse
@@ -96,7 +96,7 @@ def stream_current_listings(
     """Each product's newest price, rank, stock state and sellers, though weeks arrive unordered."""
     warehouse = empty_warehouse(spark)
     _replay(warehouse, data_dir, deliveries, sales.keep_current_listings)
-    return warehouse.table(CURRENT_LISTINGS).read()
+    return warehouse.table(CURRENT_LISTINGS).read().drop("source_path", "line_no")
 
 
 def _replay(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,20 +11,19 @@ from pyspark.sql import functions as F
 
 from stallbook import storage
 from stallbook.catalog import LOAD_LEDGER, SALES_WEEKLY, Field, TableSpec, rejects_of
-from stallbook.functions.basics import text_array, wall_clock
+from stallbook.functions.basics import wall_clock
 from stallbook.plans.ingest import quarantine_files, triage_files
 from stallbook.plans.ledger import ledger_entries, pending_files, record_loads
-from stallbook.plans.loading import FILE_ORDER, STANDARD, LoadRules, load_table
-from stallbook.scratch import checkpoint, staged
+from stallbook.plans.loading import FILE_ORDER, STANDARD, LoadRules, load_table, with_errors
+from stallbook.plans.refresh import refresh_derived_tables, refresh_weekly_fact
+from stallbook.scratch import checkpoint
 from stallbook.sinks.tables import Table
-from stallbook.sources import csv_files
-from stallbook.sources.listing import discover_files
-from stallbook.streaming.refresh import refresh_derived_tables, refresh_weekly_fact
-from stallbook.streaming.runner import drain, file_stream
+from stallbook.sources.listing import discover_files, file_batches
+from stallbook.streaming.runner import drain, parquet_stream
 from stallbook.warehouse import Warehouse
 
-_FINISHED_FILES = TableSpec(
-    name="finished_files",
+_ARRIVED_FILES = TableSpec(
+    name="arrived_files",
     fields=(
         Field("path", "string"),
         Field("table_name", "string"),
@@ -34,17 +34,20 @@ _FINISHED_FILES = TableSpec(
     key=("path",),
     audited=False,
 )
+_FINISHED_FILES = replace(_ARRIVED_FILES, name="finished_files")
 
 
 class FeedStream:
     """A resumable load of one feed, in which the earliest arrival of a key wins.
 
-    Spark streams the files of modest size in the feed's usual folder layout. It may hand them over
-    in any order, and it gives no rows for other files, so each batch also takes in every waiting
-    file that arrived before the batch's last. The result thus never depends on batch boundaries.
+    Spark's file source would list the landing folder in one process, remember every file for good,
+    and pass over some names. So the executors list it, and enter the files that pass validation in
+    a log of arrivals. The stream follows that log and hands every file over, whatever its size,
+    name or layout; only those that are still pending are then parsed.
 
-    Files are judged against the ledger without this stream's own entries: two files with one base
-    name both load, whether or not they fall into the same batch.
+    A batch also takes in every waiting file that arrived before its last, so the result never
+    depends on batch boundaries. Files are judged against the ledger without this stream's own
+    entries: two files with one base name both load, whether or not they fall into the same batch.
     """
 
     def __init__(
@@ -61,8 +64,7 @@ class FeedStream:
         self.feed = feed
         self.progress = storage.qualify(self.spark, progress)
         self.rules = rules
-        self._columns = [name for name in feed.declared if name not in feed.folder_keys]
-        self._most_bytes = min(rules.split_bytes, csv_files.RANGE_BYTES)
+        self._arrived = Table(self.spark, _ARRIVED_FILES, f"{self.progress}/arrived_files")
         self._finished = Table(self.spark, _FINISHED_FILES, f"{self.progress}/finished_files")
 
     def run(
@@ -77,16 +79,17 @@ class FeedStream:
         triage = triage_files(self._pending(arrivals), self.landing, self.rules)
         if self.rules.quarantine:
             quarantine_files(self.warehouse, self.landing, triage.files)
-        if triage.to_load.get(self.feed.name):
+        if count := triage.to_load.get(self.feed.name):
             admitted = triage.admitted([self.feed])
+            for batch in file_batches(admitted, count, self.rules.files_per_batch, FILE_ORDER):
+                self._arrived.append(batch)
 
-            def handle_batch(rows: DataFrame) -> None:
-                if self._load_batch(admitted, rows):
+            def handle_batch(files: DataFrame, _name: str) -> None:
+                if self._load_batch(admitted, files):
                     after_batch()
 
-            drain(self._stream(), f"{self.progress}/stream", handle_batch)
-            if self._load(self._waiting(admitted)):
-                after_batch()
+            stream = parquet_stream(self.spark, self._arrived.location, _ARRIVED_FILES, 1)
+            drain(stream, f"{self.progress}/stream", handle_batch)
         record_loads(self.warehouse.table(LOAD_LEDGER), self._finished.read())
         return not triage.blocked
 
@@ -105,40 +108,16 @@ class FeedStream:
     def _waiting(self, files: DataFrame) -> DataFrame:
         return files.join(self._finished.read(), "path", "left_anti")
 
-    def _stream(self) -> DataFrame:
-        schema = csv_files.text_schema(self._columns)
-        reader = file_stream(self.spark, schema, self.rules.files_per_batch)
-        rows = reader.options(**csv_files.READER_OPTIONS, pathGlobFilter="*.csv").csv(
-            storage.escape_glob(f"{self.landing}/{self.feed.folder}")
-        )
-        modest = rows.where(F.col("_metadata.file_size") <= self._most_bytes)
-        return csv_files.with_path(modest, self.landing).where(~F.col("path").contains(":"))
-
-    def _load_batch(self, admitted: DataFrame, rows: DataFrame) -> int:
-        suitable = csv_files.suits_spark_reader(self._most_bytes)
-        usual = F.col("expected") == text_array(self._columns)
-        streamed = F.isnotnull("count") & suitable & usual
+    def _load_batch(self, admitted: DataFrame, streamed: DataFrame) -> int:
         place = F.struct(*FILE_ORDER)
-        with staged(csv_files.to_records(rows, self._columns)) as (records, _):
-            waiting = self._waiting(admitted).join(records.groupBy("path").count(), "path", "left")
-            files = checkpoint(waiting.withColumn("streamed", streamed))
-            (last,) = files.where("streamed").agg(F.max(place)).first()
-            if last is None:
-                return 0
-            due = files.where(place <= F.struct(wall_clock(last.loaded_at), F.lit(last.path)))
-            return self._load(due, partial(self._scan, records))
-
-    def _scan(self, records: DataFrame, files: DataFrame) -> DataFrame:
-        """The records of a batch of files: from the stream's `records`, or else read afresh."""
-        streamed, rest = files.where("streamed").select("path"), files.where("NOT streamed")
-        at_hand = csv_files.join_files(records, streamed, self.rules.files_per_batch, "left_semi")
-        return at_hand.unionByName(csv_files.scan_csv(rest, self.landing, self.rules.split_bytes))
-
-    def _load(self, files: DataFrame, scan: Callable[[DataFrame], DataFrame] | None = None) -> int:
-        count = files.count()
-        if count:
-            load_table(self.warehouse, self.landing, self.feed, files, count, self.rules, scan)
-            self._finished.append(files)
+        (last,) = streamed.agg(F.max(place)).first()
+        if last is None:
+            return 0
+        is_due = place <= F.struct(wall_clock(last.loaded_at), F.lit(last.path))
+        files = checkpoint(self._waiting(admitted).where(is_due))
+        if count := files.count():
+            stored = load_table(self.warehouse, self.landing, self.feed, files, count, self.rules)
+            self._finished.append(with_errors(files, stored).where("error IS NULL"))
         return count
 
 

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
 
 from stallbook import storage
 from stallbook.catalog import SALES_STAGED, TableSpec
@@ -15,18 +15,17 @@ from stallbook.catalog import SALES_STAGED, TableSpec
 _callback_lock = threading.Lock()
 
 
-def file_stream(
-    spark: SparkSession, schema: str, files_per_batch: int | None = None
-) -> DataStreamReader:
-    """A reader that takes every new file. By default Spark drops those dated a week back."""
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+def parquet_stream(
+    spark: SparkSession, folder: str, spec: TableSpec, files_per_batch: int | None = None
+) -> DataFrame:
+    """The rows of the Parquet files that appear in a folder, which is created if it is missing.
 
-
-def parquet_stream(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
-    """The rows of the Parquet files that appear in a folder, which is created if it is missing."""
+    Every new file is taken; by default Spark would drop those dated a week back.
+    """
     storage.make_folder(spark, folder)
-    reader = file_stream(spark, spec.schema).option("basePath", folder)
+    reader = spark.readStream.schema(spec.schema).options(maxFileAge="36500d", basePath=folder)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(storage.escape_glob(folder))
 
 
@@ -39,20 +38,20 @@ def staged_sales_stream(spark: SparkSession, inbox: str) -> DataFrame:
     return parquet_stream(spark, inbox, SALES_STAGED)
 
 
-def drain(
-    stream: DataFrame,
-    progress: str,
-    handle_batch: Callable[[DataFrame], object],
-    output_mode: str = "append",
-) -> None:
-    """Hand over what has arrived since the state saved in `progress`, then return."""
+def drain(stream: DataFrame, progress: str, handle: Callable[[DataFrame, str], object]) -> None:
+    """Hand over what has arrived since the state saved in `progress`, then return.
+
+    `handle` gets each batch's rows and a name, which is the same only if the batch is repeated.
+    """
+
+    def take_batch(rows: DataFrame, number: int) -> None:
+        metadata = storage.read_marker(stream.sparkSession, f"{progress}/metadata")
+        handle(rows, f"{json.loads(metadata)['id']}/{number}")
+
     with _callback_lock:
-        writer = stream.writeStream.foreachBatch(lambda rows, _batch_id: handle_batch(rows))
-    with storage.coarse_listing(stream.sparkSession):
-        query = writer.trigger(availableNow=True).start(
-            outputMode=output_mode, checkpointLocation=progress
-        )
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        writer = stream.writeStream.foreachBatch(take_batch)
+    query = writer.trigger(availableNow=True).start(checkpointLocation=progress)
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()

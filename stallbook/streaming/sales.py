@@ -14,24 +14,23 @@ from pyspark.sql import functions as F
 
 from stallbook.catalog import (
     CURRENT_LISTINGS,
-    PRODUCT_KEY,
     SALES_UNKEYED,
     SALES_WEEKLY,
     SELLER_TOTALS,
     STAGED_ORDER,
 )
-from stallbook.functions.basics import all_filled
+from stallbook.functions.basics import all_filled, descending
 from stallbook.functions.money import totals
 from stallbook.operators.keys import new_keys
 from stallbook.plans.marts import build_weekly_fact, upsert_weekly
 from stallbook.scratch import staged
 from stallbook.session import run_together
-from stallbook.sinks.writes import append_new_keys, upsert
+from stallbook.sinks.writes import append_new_keys, keep_leaders
 from stallbook.streaming.runner import drain
 from stallbook.warehouse import Warehouse
 
-# Takes the rows that are about to enter sales_weekly and the names of their partitions.
-Follower = Callable[[Warehouse, DataFrame, list[str]], object]
+# Takes the rows that are about to enter sales_weekly and the names of their partitions and batch.
+Follower = Callable[[Warehouse, DataFrame, list[str], str], object]
 
 
 def accept_sales(
@@ -46,41 +45,37 @@ def accept_sales(
     drain(stream, progress, partial(_accept_batch, warehouse, followers))
 
 
-def update_weekly_fact(warehouse: Warehouse, accepted: DataFrame, _weeks: list[str]) -> None:
+def update_weekly_fact(warehouse: Warehouse, accepted: DataFrame, *_: object) -> None:
     """A follower that upserts the fact rows of new sales."""
     upsert_weekly(warehouse, accepted)
 
 
-def update_seller_totals(warehouse: Warehouse, accepted: DataFrame, weeks: list[str]) -> None:
-    """A follower that totals the touched weeks afresh; adding to the totals could count twice."""
-    sales = warehouse.table(SALES_WEEKLY).read(weeks).unionByName(accepted)
-    sellers = build_weekly_fact(sales).groupBy(*SELLER_TOTALS.key)
-    summed = sellers.agg(F.count("*").alias("fact_rows"), *totals("revenue", "sales"))
-    warehouse.table(SELLER_TOTALS).revise(summed, replacing=weeks)
+def update_seller_totals(
+    warehouse: Warehouse, accepted: DataFrame, weeks: list[str], batch: str
+) -> None:
+    """A follower that adds the new sales to their sellers' totals, once for each batch."""
+    table, key = warehouse.table(SELLER_TOTALS), list(SELLER_TOTALS.key)
+    amounts = totals("revenue", "sales")
+    added = build_weekly_fact(accepted).groupBy(key).agg(F.count("*").alias("fact_rows"), *amounts)
+    both = added.unionByName(table.read(weeks).join(added, key, "left_semi"))
+    table.update(both.groupBy(key).agg(F.sum("fact_rows").alias("fact_rows"), *amounts), batch)
 
 
 def keep_current_listings(warehouse: Warehouse, stream: DataFrame, progress: str) -> None:
     """Keep each product's newest week in current_listings; of equal weeks, the first report.
 
-    A streaming aggregate holds one row per product. It is a maximum, so the order of batches and
-    repeated rows make no difference.
+    The table is the only state. A row is replaced just by one that comes before it in a fixed
+    order, so the order of batches and repeated rows make no difference.
     """
     table = warehouse.table(CURRENT_LISTINGS)
-    precedence = F.struct(-F.unix_date("end_date"), -F.unix_date("start_date"), *STAGED_ORDER)
-    newest = (
-        stream.where(all_filled(SALES_WEEKLY.key))
-        .groupBy(*PRODUCT_KEY)
-        .agg(F.min_by(F.struct(*CURRENT_LISTINGS.values), precedence).alias("listing"))
-        .select(*PRODUCT_KEY, "listing.*")
-    )
-
-    def store(rows: DataFrame) -> None:
-        upsert(table, rows, preserve=(), partitions=table.partitions())
+    order = [*descending("end_date", "start_date"), *STAGED_ORDER]
+    keyed = stream.where(all_filled(SALES_WEEKLY.key))
+    drain(keyed, progress, lambda rows, _name: keep_leaders(table, rows, order))
 
-    drain(newest, progress, store, output_mode="update")
 
-
-def _accept_batch(warehouse: Warehouse, followers: Sequence[Follower], rows: DataFrame) -> None:
+def _accept_batch(
+    warehouse: Warehouse, followers: Sequence[Follower], rows: DataFrame, batch: str
+) -> None:
     table, has_key = warehouse.table(SALES_WEEKLY), all_filled(SALES_WEEKLY.key)
     keyed, unkeyed = rows.where(has_key), rows.where(~has_key)
     stored = table.read(table.partitions_touched_by(keyed))
@@ -90,7 +85,7 @@ def _accept_batch(warehouse: Warehouse, followers: Sequence[Follower], rows: Dat
         run_together(
             warehouse.spark,
             partial(append_new_keys, warehouse.table(SALES_UNKEYED), unkeyed),
-            *(partial(follow, warehouse, accepted, weeks) for follow in followers if weeks),
+            *(partial(follow, warehouse, accepted, weeks, batch) for follow in followers if weeks),
         )
         if weeks:
             table.append(accepted)

@@ -16,17 +16,29 @@ from stallbook.catalog import (
     SELLER_TOTALS,
     WEEKLY_FACT,
 )
+from stallbook.plans import loading
+from stallbook.plans.ingest import ingest_all
 from stallbook.plans.loading import LoadRules
 from stallbook.plans.marts import upsert_weekly
+from stallbook.plans.refresh import refresh_product_dim
 from stallbook.queries.statements import duckdb_sql
 from stallbook.sinks.tables import Table
 from stallbook.sources.snapshot import read_table, restore
 from stallbook.streaming import sales
 from stallbook.streaming.files import FeedStream
-from stallbook.streaming.refresh import refresh_product_dim
 from stallbook.streaming.replay import replay_deliveries
 from stallbook.streaming.runner import staged_sales_stream
-from tests.support import USUAL_FOLDER, assert_same_result, deliver, run_sql, sale, values
+from tests.support import (
+    LOADED,
+    MONDAY,
+    USUAL_FOLDER,
+    assert_same_result,
+    deliver,
+    frame,
+    run_sql,
+    sale,
+    values,
+)
 
 
 def fail_around_append(monkeypatch, table_name):
@@ -61,7 +73,8 @@ def replay(warehouse, snapshot, tmp_path, job, failures=0, **options):
 
 
 def assert_table_is(warehouse, spec, snapshot, query):
-    assert_same_result(warehouse.table(spec).read(), run_sql(snapshot, duckdb_sql(query)))
+    rows = warehouse.table(spec).read().drop("source_path", "line_no")
+    assert_same_result(rows, run_sql(snapshot, duckdb_sql(query)))
 
 
 def test_both_derived_tables_survive_failed_batches(
@@ -89,6 +102,15 @@ def test_seller_totals_count_a_repeated_batch_once(
     assert_table_is(warehouse, SELLER_TOTALS, awkward_snapshot, "stream_seller_totals")
 
 
+def test_seller_totals_grow_from_the_new_rows_alone(spark, warehouse):
+    for batch, sellers in [("1", "X|Y"), ("2", "X"), ("2", "X")]:
+        accepted = frame(spark, [sale(seller_id_mode=sellers, revenue=10)])
+        sales.update_seller_totals(warehouse, accepted, [str(MONDAY)], batch)
+    assert not warehouse.table(SALES_WEEKLY).partitions()
+    totals = warehouse.table(SELLER_TOTALS).read()
+    assert values(totals, "seller_id", "fact_rows", "revenue") == [("X", 2, 15), ("Y", 1, 5)]
+
+
 def test_current_listings_ignore_the_order_and_repetition_of_deliveries(
     spark, warehouse, awkward_snapshot, tmp_path
 ):
@@ -116,6 +138,33 @@ def test_files_win_by_arrival_in_whatever_batches_they_are_streamed(
     assert_same_result(spark.sql(own_entries.format(LOAD_LEDGER.name)), expected)
 
 
+def test_every_pending_file_comes_through_the_stream_and_no_other_is_parsed(
+    warehouse, landing, tmp_path, monkeypatch, settings
+):
+    deliver(landing, "loaded.csv", [sale("loaded")])
+    ingest_all(warehouse, str(landing), LOADED, [SALES_WEEKLY])
+    settings({"spark.sql.files.maxPartitionBytes": "20k"})
+    deliver(landing, "large.csv", [sale(str(number)) for number in range(1000)])
+    deliver(landing, "shallow.csv", [sale("shallow")], "marketplace=us")
+    deliver(landing, "_12:00.csv", [sale("hidden")])
+
+    streamed, parsed, load_batch, scan_csv = [], [], FeedStream._load_batch, loading.scan_csv
+
+    def note_streamed(stream, admitted, files):
+        streamed.extend(values(files, "file_name"))
+        return load_batch(stream, admitted, files)
+
+    def note_parsed(files, *args):
+        parsed.extend(values(files, "file_name"))
+        return scan_csv(files, *args)
+
+    monkeypatch.setattr(FeedStream, "_load_batch", note_streamed)
+    monkeypatch.setattr(loading, "scan_csv", note_parsed)
+    assert FeedStream(warehouse, str(landing), SALES_WEEKLY, str(tmp_path / "progress")).run()
+    assert streamed == parsed == ["_12:00.csv", "large.csv", "shallow.csv"]
+    assert warehouse.table(SALES_WEEKLY).read().count() == 1003
+
+
 def test_a_resumed_stream_takes_old_files_and_reused_names_once_unblocked(
     warehouse, landing, tmp_path
 ):
