@@ -95,7 +95,8 @@ def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_sales_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the loadable weekly sales files as text, with the values from its path."""
     landing = restore_landing(spark, data_dir, [SALES_WEEKLY])
-    return scan_feed(discover_files(spark, landing, [SALES_WEEKLY]), landing, SALES_WEEKLY)
+    files = discover_files(spark, landing, [SALES_WEEKLY])
+    return scan_feed(files.where("loadable"), landing, SALES_WEEKLY)
 
 
 def coerce_sales_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,8 +114,10 @@ def audit_loaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = restore_landing(spark, data_dir, [SALES_WEEKLY])
     files = discover_files(spark, landing, [SALES_WEEKLY])
     pending = ledger.pending_files(files, read_table(spark, data_dir, LOAD_LEDGER))
-    text = scan_feed(files.join(pending, "path", "left_anti"), landing, SALES_WEEKLY)
-    return deliveries.audit_records(text, read_table(spark, data_dir, SALES_WEEKLY), SALES_WEEKLY)
+    loaded = files.join(pending, "path", "left_anti")
+    text = scan_feed(loaded, landing, SALES_WEEKLY)
+    table = read_table(spark, data_dir, SALES_WEEKLY)
+    return deliveries.audit_records(loaded, text, table, SALES_WEEKLY)
 
 
 def _inventory(spark: SparkSession, data_dir: str) -> DataFrame:

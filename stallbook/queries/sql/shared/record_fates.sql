@@ -15,7 +15,7 @@ WITH looked_up AS (
                 USING (marketplace, end_date, start_date, category_id)))
     FROM category_records x
 )
-SELECT path, rejected, NOT rejected AND NOT is_stored
+SELECT path, record_no, key, is_stored, rejected, NOT rejected AND NOT is_stored
     AND row_number() OVER (PARTITION BY table_name, key ORDER BY path, record_no) = 1 AS added
 FROM looked_up
 WHERE binding = 'position' AND pending AND passed AND loadable

@@ -73,19 +73,23 @@ def ledger_reconciliation(manifest: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-def audit_records(text: DataFrame, table: DataFrame, feed: TableSpec) -> DataFrame:
+def audit_records(
+    files: DataFrame, text: DataFrame, table: DataFrame, feed: TableSpec
+) -> DataFrame:
     """Per file, how many records are `rejected`, have a key that is `stored`, or are `missing`.
 
-    `text` holds `path` and the feed's declared columns as text. If the ledger counts a file as
-    loaded, no run will pick up its missing records: usually its name was used in another folder.
+    `text` holds the `files`' records, as `path` and the feed's declared columns. If the ledger
+    counts a file as loaded, no run will pick up its missing records: usually its name was used in
+    another folder. A file without records has zeros.
     """
     records = coerce_types(text, feed).groupBy("path", *feed.key).count()
     stored_keys = table.select(*feed.key, F.lit(True).alias("is_stored"))
     has_key, is_stored = all_filled(feed.key), F.isnotnull("is_stored")
     fates = {"rejected": ~has_key, "stored": is_stored, "missing": has_key & ~is_stored}
     counts = (F.sum(F.col("count") * fate.cast("int")).alias(name) for name, fate in fates.items())
-    files = lookup(records, stored_keys, feed.key, "left").groupBy("path")
-    return files.agg(F.sum("count").alias("records"), *counts)
+    per_file = lookup(records, stored_keys, feed.key, "left").groupBy("path")
+    tallies = per_file.agg(F.sum("count").alias("records"), *counts)
+    return files.select("path").join(tallies, "path", "left").fillna(0)
 
 
 def load_warnings(text: DataFrame, feed: TableSpec) -> DataFrame:
