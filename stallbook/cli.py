@@ -8,17 +8,26 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from stallbook.catalog import CHOSEN_SALES, FEEDS, SALES_STAGED, SALES_WEEKLY, TABLES
+from stallbook.catalog import (
+    CHOSEN_SALES,
+    FEEDS,
+    PRODUCT_DIM,
+    SALES_STAGED,
+    SALES_WEEKLY,
+    TABLES,
+    WEEKLY_FACT,
+)
 from stallbook.operators.slices import SLICE_COUNT
 from stallbook.plans import backfill
 from stallbook.plans.cleaning import unify_brands
 from stallbook.plans.ingest import plan_run
 from stallbook.plans.loading import SAFE, STANDARD, LoadRules
+from stallbook.plans.rollback import roll_back_load
 from stallbook.plans.validation import failure_reason
 from stallbook.queries.registry import named_queries
 from stallbook.schedule import scheduled_run
@@ -29,7 +38,7 @@ from stallbook.sources.snapshot import restore
 from stallbook.streaming.files import stream_refresh
 from stallbook.warehouse import Warehouse
 
-# Exit codes. A blocked feed is no crash, but somebody has to look at it.
+# Exit codes. A blocked feed or a failed file is no crash, but somebody has to look at it.
 OK, BLOCKED = 0, 3
 
 _SHOWN_ROWS = 50
@@ -49,7 +58,7 @@ def _run(args: Namespace) -> int:
     run_at = args.run_at or _now()
     tables = scheduled_run(start_session(), args.landing, args.warehouse, run_at, _rules(args))
     _show(tables.cache())
-    return OK if tables.where("status = 'blocked'").isEmpty() else BLOCKED
+    return OK if tables.where("status != 'ok'").isEmpty() else BLOCKED
 
 
 def _validate(args: Namespace) -> int:
@@ -84,6 +93,12 @@ def _rebuild(args: Namespace) -> int:
     return OK
 
 
+def _roll_back(args: Namespace) -> int:
+    """Undo the weekly sales load of one day, so that its files can load again."""
+    print(f"{roll_back_load(_warehouse(args), args.day)} rows removed")
+    return OK
+
+
 def _clean(args: Namespace) -> int:
     """Give each brand in the product dimension one spelling."""
     print(f"{unify_brands(_warehouse(args))} rows changed")
@@ -91,7 +106,7 @@ def _clean(args: Namespace) -> int:
 
 
 def _compact(args: Namespace) -> int:
-    """Merge the derived tables' small writes, and list the folders that nothing reads any more."""
+    """Merge the tables' small writes, and list the folders that nothing reads any more."""
     warehouse = _warehouse(args)
     for table in (warehouse.table(spec) for spec in (*TABLES, CHOSEN_SALES) if spec.updatable):
         table.compact()
@@ -103,7 +118,7 @@ def _compact(args: Namespace) -> int:
 def _export(args: Namespace) -> int:
     """Bring a relational database's copy of a table up to date."""
     table = _warehouse(args).table(_TABLES[args.table])
-    deliver = upsert_jdbc if table.spec.updatable else export_jdbc
+    deliver = upsert_jdbc if table.spec in (PRODUCT_DIM, WEEKLY_FACT) else export_jdbc
     print(f"{deliver(_database_table(args), table.read())} rows delivered")
     return OK
 
@@ -161,6 +176,8 @@ def _parser() -> ArgumentParser:
     rebuild = add("rebuild", _rebuild, tables)
     rebuild.add_argument("--first-slice", type=int, default=0)
     rebuild.add_argument("--last-slice", type=int, default=SLICE_COUNT - 1)
+    roll_back = add("roll-back", _roll_back, tables)
+    roll_back.add_argument("--day", required=True, type=date.fromisoformat)
     add("clean", _clean, tables)
     add("compact", _compact, tables)
     add("export", _export, tables, database)

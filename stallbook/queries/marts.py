@@ -3,20 +3,34 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.catalog import PRODUCT_DIM, SALES_STAGED, SALES_WEEKLY, WEEKLY_FACT, WEEKLY_FACT_LOG
+from stallbook.catalog import (
+    LOAD_LEDGER,
+    PRODUCT_DIM,
+    PRODUCT_KEY,
+    SALES_STAGED,
+    SALES_WEEKLY,
+    WEEKLY_FACT,
+    WEEKLY_FACT_LOG,
+)
 from stallbook.functions.money import totals
 from stallbook.operators.slices import SLICE_COUNT, slice_of
-from stallbook.plans import backfill, marts
+from stallbook.plans import backfill, marts, rollback
 from stallbook.reports import products
-from stallbook.sources.snapshot import empty_warehouse, read_table
+from stallbook.session import run_together
+from stallbook.sources.snapshot import empty_warehouse, read_table, restore_table
 
 # A backfill that is stopped halfway and restarted at the last slice it finished.
 STOPPED_AND_RESUMED = (range(SLICE_COUNT // 2), range(SLICE_COUNT // 2 - 1, SLICE_COUNT))
 
+# The load whose undoing is rehearsed, unless a caller names another.
+BAD_LOAD = date(2025, 3, 4)
+
 
 def build_weekly_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored weekly fact: each product's weekly measures, split equally among its sellers."""
@@ -78,3 +92,38 @@ def sliced_backfill(
     return asins.agg(
         slice_of("asin").alias("slice_no"), F.count("*").alias("fact_rows"), *totals("sales")
     )
+
+
+def roll_back_load(spark: SparkSession, data_dir: str, *, day: date = BAD_LOAD) -> DataFrame:
+    """Undo one day's weekly sales load; per product, what went and what the tables then hold."""
+    warehouse, sales = empty_warehouse(spark), read_table(spark, data_dir, SALES_WEEKLY)
+    run_together(
+        spark,
+        *(partial(restore_table, warehouse, data_dir, own) for own in (SALES_WEEKLY, LOAD_LEDGER)),
+        partial(marts.upsert_weekly, warehouse, sales),
+        partial(marts.upsert_product, warehouse, sales),
+    )
+    rollback.roll_back_load(warehouse, day)
+
+    key, rows = list(PRODUCT_KEY), F.count("*")
+    remaining, fact, dimension = (
+        warehouse.table(own).read().groupBy(key) for own in (SALES_WEEKLY, WEEKLY_FACT, PRODUCT_DIM)
+    )
+    sellers = F.array_join(F.sort_array(F.collect_list("seller_id")), "|")
+    common = ("name", "category_path", "created_datetime")
+    described = dimension.agg(
+        rows.alias("dimension_rows"),
+        sellers.alias("dimension_sellers"),
+        *(F.max(name).alias(name) for name in common),
+    )
+    counts = ["remaining_rows", "fact_rows", "dimension_rows"]
+    removed = (F.col("count") - F.col("remaining_rows")).alias("removed_rows")
+    return (
+        sales.groupBy(key)
+        .count()
+        .join(remaining.agg(rows.alias("remaining_rows")), key, "left")
+        .join(fact.agg(rows.alias("fact_rows"), *totals("revenue")), key, "left")
+        .join(described, key, "left")
+        .fillna(0, counts)
+        .select(*key, removed, *counts, "revenue", "dimension_sellers", *common)
+    )

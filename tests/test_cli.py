@@ -32,10 +32,12 @@ def test_a_delivery_reaches_a_report_and_a_database(spark, landing, tables, tmp_
     capsys.readouterr()
     main(["rebuild", at])
     main(["export", at, "--table=weekly_fact", f"--url={embedded_database(spark).url}"])
+    main(["roll-back", at, "--day=2025-01-16"])
     assert capsys.readouterr().out.splitlines() == [
         "0 dimension rows changed",
         "0 fact rows changed",
         "2 rows delivered",
+        "1 rows removed",
     ]
 
 
@@ -49,8 +51,8 @@ def test_a_streamed_delivery_is_cleaned_and_compacted(spark, landing, tables, tm
 
     capsys.readouterr()
     main(["compact", at])
-    (expirable,) = capsys.readouterr().out.split()
-    assert "product_dim/revision=1/" in expirable
+    built, cleaned = capsys.readouterr().out.split()
+    assert "product_dim/revision=1/" in built and "product_dim/revision=2/" in cleaned
 
 
 def test_a_backfill_with_filled_keys_moves_on_through_a_database(spark, tables, tmp_path):
