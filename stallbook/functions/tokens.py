@@ -31,11 +31,6 @@ def last_token(text: ColumnOrName) -> Column:
     return F.substring_index(text, "|", -1)
 
 
-def remaining_tokens(text: ColumnOrName) -> Column:
-    """The text after the first separator, empty if there is none."""
-    return F.regexp_replace(text, r"\A[^|]*\|?", "")
-
-
 def named_tokens(text: ColumnOrName) -> Column:
     """The distinct non-empty tokens; an empty array for null."""
     return F.array_remove(F.array_distinct(tokens(F.coalesce(text, F.lit("")))), "")

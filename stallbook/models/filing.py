@@ -4,21 +4,23 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallbook.catalog import PRODUCT_KEY, ROOT_KEY
 from stallbook.functions.words import terms
+from stallbook.operators.joins import lookup
 from stallbook.scratch import save
 
-# A term that every title has. Its weight is the prior, which decides when no word is known.
-_ANY_TITLE = ""
+# Weights are decimals, whose sums do not depend on the order of addition.
+_WEIGHT_TYPE = "decimal(8,5)"
 
 
 def suggest_root_category(sales: DataFrame, new_from: date, smoothing: float = 2.0) -> DataFrame:
     """For each product first seen from `new_from`, the root category that its title suggests.
 
-    Naive Bayes per marketplace, trained on the older products. A product goes by its first title.
+    Naive Bayes per marketplace, trained on the older products. A product goes by its first title,
+    and to the commonest root if none of its terms is known.
     """
     when_titled = F.when(F.col("name") != "", F.struct("start_date", "end_date", "year", "week"))
     products = sales.groupBy(*PRODUCT_KEY).agg(
@@ -26,40 +28,49 @@ def suggest_root_category(sales: DataFrame, new_from: date, smoothing: float = 2
         (F.min("start_date") >= new_from).alias("is_new"),
     )
     titled = save(products.where("name IS NOT NULL"))
-    new = titled.where("is_new").drop("is_new")
-    suggestions = (
-        new.withColumn("term", F.explode(F.array_append(terms("name"), _ANY_TITLE)))
-        .join(term_weights(titled.where("NOT is_new"), smoothing), ["marketplace", "term"])
-        .groupBy(*PRODUCT_KEY, "root")
-        .agg(F.sum("weight").alias("score"))
+    new, old = titled.where("is_new").drop("is_new"), titled.where("NOT is_new")
+    share = F.col("count") / F.sum("count").over(Window.partitionBy("marketplace"))
+    priors = save(old.groupBy(*ROOT_KEY).count().select(*ROOT_KEY, share.alias("prior")))
+
+    def likeliest(evidence: Column, root: str) -> Column:
+        score = evidence + F.ln("prior").cast(_WEIGHT_TYPE)
+        return F.min(F.struct(-score, root).cast("struct<cost:decimal(20,5),root:bigint>"))
+
+    by_terms = (
+        lookup(
+            new.withColumn("term", F.explode(terms("name"))),
+            term_weights(old, priors, smoothing),
+            ["marketplace", "term"],
+        )
+        .groupBy(*PRODUCT_KEY, "root", "prior")
+        .agg(F.sum("weight").alias("evidence"))
         .groupBy(*PRODUCT_KEY)
-        .agg(F.min_by("root", F.struct(-F.col("score"), "root")).alias("suggested_root_id"))
+        .agg(likeliest(F.col("evidence"), "root").alias("by_terms"))
+    )
+    commonest = likeliest(F.lit(0), "root_category_id").alias("by_prior")
+    return (
+        lookup(new, priors.groupBy("marketplace").agg(commonest), ["marketplace"])
+        .join(by_terms, list(PRODUCT_KEY), "left")
+        .select(*new.columns, F.least("by_terms", "by_prior")["root"].alias("suggested_root_id"))
     )
-    return new.join(suggestions, list(PRODUCT_KEY))
 
 
-def term_weights(products: DataFrame, smoothing: float) -> DataFrame:
+def term_weights(products: DataFrame, priors: DataFrame, smoothing: float) -> DataFrame:
     """The model: the `weight` that a `term` adds to the log probability of a `root`.
 
     A term's share in each root is smoothed towards the prior by `smoothing` imagined products.
     Roots that never had the term then all get the same weight, which can be left out, so the model
     stays sparse. A term counts in proportion to the share of its commonest root, which keeps the
-    many words that occur everywhere from drowning the few that tell. Weights are decimals, whose
-    sums do not depend on the order of addition.
+    many words that occur everywhere from drowning the few that tell.
     """
     count, same_term = F.col("count"), Window.partitionBy("marketplace", "term")
-    prior = count / F.sum(count).over(Window.partitionBy("marketplace"))
-    priors = products.groupBy(*ROOT_KEY).count().select(*ROOT_KEY, prior.alias("prior"))
     purity = F.max(count).over(same_term) / F.sum(count).over(same_term)
-    evidence = (
+    weight = (purity * F.log1p(count / (smoothing * F.col("prior")))).cast(_WEIGHT_TYPE)
+    return (
         products.select(*ROOT_KEY, F.explode(terms("name")).alias("term"))
         .groupBy(*ROOT_KEY, "term")
         .count()
         .join(priors, list(ROOT_KEY))
-        .select(*ROOT_KEY, "term", purity * F.log1p(count / (smoothing * F.col("prior"))))
-    )
-    return (
-        evidence.union(priors.select(*ROOT_KEY, F.lit(_ANY_TITLE), F.ln("prior")))
-        .toDF("marketplace", "root", "term", "weight")
-        .withColumn("weight", F.col("weight").cast("decimal(8,5)"))
+        .select(*ROOT_KEY, "prior", "term", weight.alias("weight"))
+        .withColumnRenamed("root_category_id", "root")
     )

@@ -1,11 +1,11 @@
-"""Reports on products, brands and channels."""
+"""Reports on products, brands, channels and prices."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.catalog import SALES_LATEST, SALES_WEEKLY
-from stallbook.reports import market, products
+from stallbook.reports import market, prices, products
 from stallbook.sources.snapshot import read_table
 
 
@@ -52,3 +52,13 @@ def channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def launch_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each week's revenue comes from products launched in each quarter."""
     return market.launch_cohorts(read_table(spark, data_dir, SALES_WEEKLY))
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each root category's weekly change of revenue, by price, units and products come or gone."""
+    return prices.revenue_bridge(read_table(spark, data_dir, SALES_WEEKLY))
+
+
+def price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each root category's price level from week to week, measured on the same products."""
+    return prices.price_index(read_table(spark, data_dir, SALES_WEEKLY))

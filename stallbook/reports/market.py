@@ -13,7 +13,8 @@ from stallbook.catalog import PRODUCT_KEY, ROOT_KEY
 from stallbook.functions.basics import first_label
 from stallbook.functions.money import share_of, totals
 from stallbook.operators.joins import lookup
-from stallbook.plans.marts import chosen_rows
+from stallbook.plans.marts import CHOICE
+from stallbook.scratch import save
 
 ROOT_WEEK = [*ROOT_KEY, "start_date"]
 
@@ -36,14 +37,15 @@ def brand_share(sales: DataFrame) -> DataFrame:
     A brand's spelling changes from week to week, so all of a product's weeks count under the one in
     its chosen row. '' is the unknown brand.
     """
-    brands = chosen_rows(sales).select(*PRODUCT_KEY, F.coalesce("brand", F.lit("")).alias("brand"))
-    per_brand = (
-        product_week_totals(sales)
-        .join(brands, list(PRODUCT_KEY), "left")
+    greatest = F.max(F.struct(*CHOICE, "brand")).alias("greatest")
+    chosen = F.max("greatest").over(Window.partitionBy(*PRODUCT_KEY))
+    per_brand = save(
+        product_week_totals(sales, greatest)
+        .withColumn("brand", F.coalesce(chosen["brand"], F.lit("")))
         .groupBy(*ROOT_WEEK, "brand")
         .agg(F.count("*").alias("product_count"), *totals("revenue", "sales"))
     )
-    markets = sales.groupBy(ROOT_WEEK).agg(F.sum("revenue").alias("market_revenue"))
+    markets = per_brand.groupBy(ROOT_WEEK).agg(F.sum("revenue").alias("market_revenue"))
     return lookup(per_brand, markets, ROOT_WEEK, "left").select(
         *per_brand.columns, share_of("revenue", "market_revenue").alias("revenue_share")
     )

@@ -93,13 +93,13 @@ def top_products(sales: DataFrame, size: int = 10) -> DataFrame:
     """
     entry, standing = [*ROOT_WEEK, "asin"], F.struct(-F.col("revenue"), "asin")
     earning = product_weeks(sales).where("revenue IS NOT NULL")
+    earning = save(earning.select(*entry, "name", "revenue", "sales"))
     leaders = top_per_key(earning, ROOT_WEEK, [F.desc("revenue"), "asin"], size)
     leaders = save(leaders.select(*ROOT_WEEK, "place", "asin", "name", "revenue", "sales"))
 
     week_before = leaders.withColumn("start_date", F.date_sub("start_date", 7))
     charts = save(
-        product_weeks(lookup(sales, week_before, entry, "left_semi"))
-        .where("revenue IS NOT NULL")
+        lookup(earning, week_before, entry, "left_semi")
         .groupBy(ROOT_WEEK)
         .agg(F.collect_list(standing).alias("leaders"))
     )

@@ -109,7 +109,6 @@ def test_shares_are_rounded_half_away_from_zero(spark):
         (tokens.token_count, [None, 1, 2, 3, 3]),
         (tokens.first_token, [None, "", "", "A", "é"]),
         (tokens.last_token, [None, "", "", "", "é"]),
-        (tokens.remaining_tokens, [None, "", "", "|", "B|é"]),
         (tokens.format_path, [None, "", " > ", "A >  > ", "é > B > é"]),
         (tokens.listed_tokens, [None, [""], [""], ["A", ""], ["é", "B", "é"]]),
         (tokens.named_tokens, [[], [], [], ["A"], ["é", "B"]]),
