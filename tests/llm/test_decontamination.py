@@ -46,7 +46,7 @@ def test_exactly_the_matches_within_the_edit_budget_are_found(spark, monkeypatch
     texts = [prose(1, 60), prose(2, 20), prose(3, 10), prose(4, 6), "ha" * 40]
     items = [*enumerate(texts), (0, texts[0]), (7, None), (8, ""), (9, "one")]
     planted = [corrupted(text, edits, chance) for text in texts for edits in range(16)]
-    planted += [re.sub("(.{8}).", r"\1#", texts[1][:100], count=edits) for edits in (10, 11)]
+    planted += [re.sub("(.{8}).", r"\1#", texts[0][:100], count=edits) for edits in (10, 11)]
     around = [f"{prose(n, n % 3 * 5)} {text} {prose(-n, n % 2)}" for n, text in enumerate(planted)]
     halves = [texts[1][:50], texts[1][50:]]
     rows = awkward_rows([*around, *halves, texts[0][70:230].upper().replace(" ", "\n  ")])
