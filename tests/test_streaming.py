@@ -45,11 +45,11 @@ def fail_around_append(monkeypatch, table_name):
     """Make the next append to a table fail before it writes, and the one after it afterwards."""
     append, moments = Table.append, ["after", "before"]
 
-    def flaky(table, rows):
+    def flaky(table, *args):
         if table.spec.name != table_name or not moments:
-            return append(table, rows)
+            return append(table, *args)
         if moments.pop() == "after":
-            append(table, rows)
+            append(table, *args)
         raise OSError("storage is down")
 
     monkeypatch.setattr(Table, "append", flaky)
