@@ -12,7 +12,7 @@ and are joined, which no frequent word can then skew.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -23,8 +23,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.llm.arrays import sum_over_tasks
-from stallbook.llm.log_bilinear import LogBilinear
+from stallbook.llm.arrays import per_worker, sum_over_tasks
+from stallbook.llm.log_bilinear import LogBilinear, Scorer
 from stallbook.llm.texts import Words, identified, in_chunks, map_texts
 from stallbook.operators.joins import lookup
 from stallbook.scratch import save
@@ -115,7 +115,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     model. A null or empty text is one `END`. Repeated rows stay repeated, and rows without an id
     are left out.
     """
-    score = partial(_score, model.vocabulary, model.network, model.masses)
+    scorer = per_worker(docs.sparkSession, partial(Scorer, model.network))
+    score = partial(_score, model.vocabulary, scorer, model.masses)
     scored = identified(docs).select("doc_id", map_texts("text", score, _SCORED).alias("sums"))
     scored = save(scored.select(F.monotonically_increasing_id().alias("row"), "doc_id", "sums.*"))
     rare = (
@@ -184,7 +185,8 @@ def _learn(
     vocabulary: Vocabulary, start: LogBilinear, stage: int, batches: Iterable[pa.RecordBatch]
 ) -> np.ndarray:
     """What a task's rows change in the weights, times their tokens, and then that number."""
-    network, seen = replace(start, weights=start.weights.copy()), 0
+    # A plain copy would keep the unpickled type object, with which `np.add.at` is ten times slower.
+    network, seen = replace(start, weights=start.weights.astype(np.float32)), 0
     random = np.random.default_rng([stage, TaskContext.get().partitionId()])
     squares = np.ones_like(network.weights)
     vocabulary = replace(vocabulary, tokens=vocabulary.tokens[: vocabulary.own_symbols])
@@ -197,13 +199,13 @@ def _learn(
 
 
 def _score(
-    vocabulary: Vocabulary, network: LogBilinear, masses: np.ndarray, texts: pa.Array
+    vocabulary: Vocabulary, scorer: Callable[[], Scorer], masses: np.ndarray, texts: pa.Array
 ) -> pa.Array:
     """The `_SCORED` sums of each text, in which its `rare` tokens still count as unseen."""
     tokens = _tokenize(texts)
     places, symbols = vocabulary.encode(tokens.distinct)
     counts, symbols = np.where(places >= 0, vocabulary.counts[places], 0), symbols[tokens.codes]
-    natural = network.log_probabilities(_contexts(tokens, symbols, network.context), symbols)
+    natural = scorer().log_probabilities(_contexts(tokens, symbols, scorer().context), symbols)
     rare = np.flatnonzero((places < 0)[tokens.codes])
     spelled = tokens.distinct.take(tokens.codes[rare])
     columns = [

@@ -7,6 +7,7 @@ Training is by noise-contrastive estimation (Mnih and Teh, 2012), which needs no
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +15,10 @@ import numpy as np
 # Each group of examples shares its noise symbols, so that their scores are one matrix product.
 _GROUP, _BATCH, _NOISE = 32, 4096, 12
 _LEARNING_RATE = 0.08
-_CONTEXTS_AT_ONCE = 64
+_TOKENS_AT_ONCE, _CONTEXTS_AT_ONCE = 8192, 64
+
+# A scorer remembers the normalizers of this many contexts, in 50 MB.
+KNOWN_CONTEXTS = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -42,29 +46,6 @@ class LogBilinear:
         rows = flat[symbols:].reshape(-1, self.dimension)
         return rows[:symbols], rows[symbols:-symbols], rows[-symbols:], flat[:symbols]
 
-    def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The natural log of each target's probability, normalized over all symbols.
-
-        The normalizer is worked out once for each distinct context.
-        """
-        inputs, positions, outputs, biases = self.parts(self.weights)
-        keys = np.ravel_multi_index(contexts.T, [len(self.shares)] * self.context)
-        distinct, which = np.unique(keys, return_inverse=True)
-        symbols = np.stack(np.unravel_index(distinct, [len(self.shares)] * self.context), axis=1)
-        order, result = np.argsort(which), np.empty(len(targets))
-        starts = range(0, len(distinct), _CONTEXTS_AT_ONCE)
-        members = np.split(order, which[order].searchsorted(starts[1:]))
-        priors, outputs = (biases + np.log(self.shares)).astype(np.float32), outputs.T.copy()
-        for start, own in zip(starts, members):
-            embedded = inputs[symbols[start : start + _CONTEXTS_AT_ONCE]]
-            scores = embedded.reshape(len(embedded), -1) @ positions @ outputs
-            scores += priors
-            scores -= scores.max(axis=1, keepdims=True)
-            rows = which[own] - start
-            result[own] = scores[rows, targets[own]]
-            result[own] -= np.log(np.exp(scores, out=scores).sum(axis=1))[rows]
-        return result
-
     def learn(
         self,
         contexts: np.ndarray,
@@ -104,6 +85,44 @@ class LogBilinear:
         return gradient
 
 
+class Scorer:
+    """Normalized probabilities. A normalizer costs a score for every symbol, so it is kept."""
+
+    def __init__(self, model: LogBilinear) -> None:
+        self._inputs, self._positions, self._outputs, biases = model.parts(model.weights)
+        self._priors = biases + np.log(model.shares)
+        self.context, self._shape = model.context, [len(model.shares)] * model.context
+        self._keys = np.full(min(math.prod(self._shape), KNOWN_CONTEXTS), -1)
+        self._normalizers = np.zeros(len(self._keys), np.float32)
+
+    def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """The natural log of each target's probability after its context."""
+        count = len(targets) // _TOKENS_AT_ONCE + 1
+        batches = np.array_split(contexts, count), np.array_split(targets, count)
+        return np.concatenate(list(map(self._score_batch, *batches)))
+
+    def _score_batch(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        embedded = self._inputs.take(contexts, axis=0).reshape(-1, len(self._positions))
+        predicted, keys = embedded @ self._positions, np.ravel_multi_index(contexts.T, self._shape)
+        slots = keys % len(self._keys)
+        normalizers, new = self._normalizers[slots], np.flatnonzero(self._keys[slots] != keys)
+        normalizers[new] = self._normalize(predicted[new])
+        self._keys[slots[new]], self._normalizers[slots[new]] = keys[new], normalizers[new]
+        scores = np.einsum("td,td->t", predicted, self._outputs.take(targets, axis=0))
+        return scores + self._priors[targets] - normalizers
+
+    def _normalize(self, predicted: np.ndarray) -> np.ndarray:
+        """The log of each row's sum over all symbols. Single precision serves all but extremes."""
+        outputs, priors = self._outputs.T.copy(), np.exp(self._priors).astype(np.float32)
+        parts = np.array_split(predicted, len(predicted) // _CONTEXTS_AT_ONCE + 1)
+        with np.errstate(all="ignore"):
+            products = (part @ outputs for part in parts)
+            logs = np.log(np.concatenate([np.exp(own, out=own) @ priors for own in products]))
+        extreme = ~(np.abs(logs) < 60)
+        logs[extreme] = np.logaddexp.reduce(predicted[extreme] @ outputs + self._priors, axis=1)
+        return logs
+
+
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
 

@@ -9,8 +9,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from stallbook.llm import log_bilinear
 from stallbook.llm.lm_scoring import Architecture, score_documents, train_language_model
-from stallbook.llm.log_bilinear import LogBilinear
+from stallbook.llm.log_bilinear import LogBilinear, Scorer
 from stallbook.llm.queries import language_model_scores
 from stallbook.llm.statements import UNIGRAM_SCORES_SQL
 from tests.llm.corpora import awkward_rows, frame, prose, run_sql, sample_rows, with_ids
@@ -49,6 +50,17 @@ def test_the_gradient_is_that_of_the_noise_contrastive_objective():
     assert gradient == pytest.approx(np.array(slopes) / 2e-6, abs=1e-5)
 
 
+@pytest.mark.parametrize("spread", [0.5, 20])
+def test_probabilities_add_up_to_one_whatever_the_scorer_remembers(monkeypatch, spread):
+    monkeypatch.setattr(log_bilinear, "KNOWN_CONTEXTS", 7)
+    network = LogBilinear.untrained(np.arange(1, 6) / 15, context=2, dimension=3)
+    network.weights[5:] = np.random.default_rng(0).normal(0, spread**0.5, len(network.weights) - 5)
+    scorer, triples = Scorer(network), np.array(list(np.ndindex(5, 5, 5)))
+    for _ in range(2):
+        chances = np.exp(scorer.log_probabilities(triples[:, :2], triples[:, 2]))
+        assert chances.reshape(25, 5).sum(axis=1) == pytest.approx(1, abs=1e-3)
+
+
 def test_scores_follow_the_model_token_by_token(spark):
     training = awkward_rows([prose(n) for n in range(10)])
     rows = awkward_rows([prose(0), prose(99, 3000), "Never SEEN before"])
