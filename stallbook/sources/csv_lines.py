@@ -91,13 +91,16 @@ def to_records(lines: DataFrame, runs: DataFrame, any_open: bool = True) -> Data
     line, value = F.col("line"), F.col("value")
     earlier = F.element_at(F.filter("marks", lambda mark: mark["line"] < line), -1)
     latest = F.element_at(F.filter("marks", lambda mark: mark["line"] <= line), -1)
+    state = F.struct(earlier.alias("earlier"), latest["is_open"].alias("stays_open"))
     number = F.col("records_before") + _begun_through(line, F.col("earlier")) - 1
+    is_indexed = line.between(F.col("first"), F.col("last"))
     moved = F.raise_error(F.concat(F.col("uri"), F.lit(" changed or was split anew while read")))
     placed = (
         lines.join(runs, ["run", "part", "uri"], "left")
-        .withColumns({"earlier": earlier, "stays_open": latest["is_open"]})
-        .withColumn("record_no", F.when(line.between(*map(F.col, ("first", "last"))), number))
-        .where(F.coalesce("record_no", moved) > 0)
+        # A generator keeps Spark from repeating the lookups in each of the filters that follow.
+        .select("*", F.inline_outer(F.array(state)))
+        .withColumn("record_no", F.when(is_indexed, number).otherwise(moved))
+        .where("record_no > 0")
     )
     is_shared = F.coalesce(F.col("earlier.is_open") | F.col("stays_open"), F.lit(False))
     record = ["path", "record_no", "width"]

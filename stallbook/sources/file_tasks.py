@@ -11,11 +11,11 @@ import itertools
 import posixpath
 import re
 import sys
+from collections import deque
 from collections.abc import Iterable, Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import cloudpickle
 
@@ -39,23 +39,25 @@ _QUOTED_FIELD = re.compile(r'"(?<![^,]")[^"]*(?:""[^"]*)*("?)')
 _FIELD = re.compile(r',(?:"([^"]*(?:""[^"]*)*)"(?![^,])|([^,]*))')
 
 
-def list_entries(root: str, batches: Batches) -> Batches:
-    """Replace each folder by the files and folders that lie directly in it."""
+def list_entries(root: str, spare_listings: int, batches: Batches) -> Batches:
+    """What lies in each folder. A task also opens `spare_listings` of the folders that it finds."""
     store, base = open_store(root)
-
-    def inside(folder: str) -> Iterator[tuple]:
-        for entry in store.get_file_info(fs.FileSelector(folder, allow_not_found=True)):
-            path = entry.path[len(base) + 1 :]
-            if entry.is_file:
-                yield path, False, entry.size, entry.mtime_ns // 1000
-            elif entry.type == fs.FileType.Directory:
-                yield path, True, None, None
+    spare = itertools.repeat(True, spare_listings)
+
+    def inside(folders: deque[str]) -> Iterator[tuple]:
+        while folders:
+            selector = fs.FileSelector(f"{base}/{folders.popleft()}", allow_not_found=True)
+            for entry in store.get_file_info(selector):
+                path = entry.path[len(base) + 1 :]
+                if entry.is_file:
+                    yield path, False, entry.size, entry.mtime_ns // 1000
+                elif entry.type == fs.FileType.Directory and next(spare, False):
+                    folders.append(path)
+                elif entry.type == fs.FileType.Directory:
+                    yield path, True, None, None
 
     for batch in batches:
-        yield batch.filter(pc.invert(batch["is_folder"])).cast(ENTRIES)
-        folders = batch["path"].filter(batch["is_folder"]).to_pylist()
-        found = (entry for folder in folders for entry in inside(f"{base}/{folder}"))
-        yield from _to_batches(found, ENTRIES)
+        yield from _to_batches(inside(deque(batch["path"].to_pylist())), ENTRIES)
 
 
 def add_headers(root: str, batches: Batches) -> Batches:

@@ -22,29 +22,28 @@ from stallbook.operators.ranking import number_rows
 from stallbook.scratch import checkpoint, save
 from stallbook.sources import file_tasks
 
+# A task goes on into this many of the folders that it finds, so that a small tree takes one job.
+SPARE_LISTINGS = 256
 
-def list_files(
-    spark: SparkSession, root: str, folders: Sequence[str], usual_depth: int = 0
-) -> DataFrame:
+
+def list_files(spark: SparkSession, root: str, folders: Sequence[str]) -> DataFrame:
     """Every file below the given folders of `root`, to any depth, listed once by the executors.
 
     Gives `path` relative to `root`, `size_bytes` and `modified_at` in UTC. Empty and hidden files
-    count, and a missing folder holds no files. The folders of each level are shared out afresh, so
-    no task lists a whole subtree. One job goes through the `usual_depth` of folders.
+    count, and a missing folder holds no files. The folders that one job leaves are shared out
+    afresh for the next, so no task lists a large subtree.
     """
-    descend = partial(file_tasks.list_entries, storage.qualify(spark, root))
+    descend = partial(file_tasks.list_entries, storage.qualify(spark, root), SPARE_LISTINGS)
     schema = from_arrow_schema(file_tasks.ENTRIES, prefer_timestamp_ntz=True)
-    names = spark.tvf.explode(text_array(folder.rstrip("/") for folder in folders))
-    entries = names.select(F.col("col").alias("path"), F.lit(True).alias("is_folder")).to(schema)
-    entries, levels, found = entries.mapInArrow(descend, schema), usual_depth, []
+    names = text_array(folder.rstrip("/") for folder in folders)
+    one_each = spark.range(len(folders), numPartitions=len(folders))
+    waiting, found = one_each.select(names[F.col("id").cast("int")].alias("path")), []
     while True:
-        for _ in range(levels):
-            spread = entries.repartition(spark.sparkContext.defaultParallelism, "path")
-            entries = spread.mapInArrow(descend, schema)
-        found.append(checkpoint(entries))
-        entries, levels = found[-1].where("is_folder"), 1
-        if not entries.count():
+        found.append(checkpoint(waiting.mapInArrow(descend, schema)))
+        left = found[-1].where("is_folder").select("path")
+        if not left.count():
             return reduce(DataFrame.union, found).where("NOT is_folder").drop("is_folder")
+        waiting = left.repartition(spark.sparkContext.defaultParallelism, "path")
 
 
 def route_files(
@@ -90,8 +89,7 @@ def discover_files(
     spark: SparkSession, landing: str, feeds: Sequence[TableSpec] = FEEDS, suffix: str = ".csv"
 ) -> DataFrame:
     """List and route a landing folder once, so that files arriving later cannot change a run."""
-    depth = max(len(feed.folder_keys) for feed in feeds)
-    files = list_files(spark, landing, [feed.folder for feed in feeds], depth)
+    files = list_files(spark, landing, [feed.folder for feed in feeds])
     return checkpoint(route_files(files, feeds, suffix))
 
 

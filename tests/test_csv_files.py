@@ -117,16 +117,17 @@ def test_a_scan_that_is_split_anew_fails_instead_of_misnumbering(spark, landing,
 def test_the_folders_of_one_subtree_are_shared_among_tasks(spark, landing, monkeypatch):
     list_entries = file_tasks.list_entries
 
-    def with_task_as_size(root, batches):
-        for batch in list_entries(root, batches):
+    def with_task_as_size(*args):
+        for batch in list_entries(*args):
             task = [TaskContext.get().partitionId()] * len(batch)
             yield batch.set_column(2, "size_bytes", task).cast(batch.schema)
 
     monkeypatch.setattr(file_tasks, "list_entries", with_task_as_size)
-    for week in range(40):
+    for week in range(400):
         write_file(landing, f"notes/us/root/2025/{week}/f.csv", "")
     tasks = values(discover_files(spark, str(landing), [NOTES]), "size_bytes")
-    assert len(tasks) == 40 and (len(set(tasks)) > 1 or spark.sparkContext.defaultParallelism == 1)
+    assert len(tasks) == 400
+    assert len(set(tasks)) > 1 or spark.sparkContext.defaultParallelism == 1
 
 
 def test_lines_that_have_run_together_do_not_fail_a_scan(spark, landing):
