@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,12 +12,14 @@ from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
 from stallbook.functions.basics import ColumnOrName
+from stallbook.llm.arrays import per_worker
 from stallbook.llm.texts import as_bytes, map_texts
 
-# A worker remembers the ids of this many words of up to this many bytes, in some 100 MB.
-KNOWN_WORDS, KNOWN_WORD_BYTES = 690_000, 32
+# A worker remembers the ids of this many words of up to this many bytes, in some 140 MB.
+KNOWN_WORDS, KNOWN_WORD_BYTES = 1_000_000, 32
 
-_WORDS_AT_ONCE = 10_000
+# A plain word is a run of Latin, Greek or Cyrillic letters and then perhaps of these marks.
+_LETTERS, _MARKS = list(filter(str.isalpha, map(chr, range(0x530)))), ".,;:!?"
 
 
 @dataclass(frozen=True)
@@ -46,37 +49,58 @@ class Encoder:
         tokenizer, id_type = Tokenizer.from_file(self.path), f"<u{id_bytes}"
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        # A worker keeps a broadcast value from task to task, and with it the words that it knows.
-        shared = spark.sparkContext.broadcast((tokenizer, {}))
+        words = per_worker(spark, partial(_KnownWords, tokenizer, id_type))
         end = np.array(self.end_id, id_type).tobytes()
 
-        def encode(text: bytes) -> bytes:
-            tokenizer, known = shared.value
-            if self.by_word:
-                return _encode_by_word(tokenizer, known, text.split(), id_type)
-            encoding = tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
-            return np.array(encoding.ids, id_type).tobytes()
-
         def compute(texts: pa.Array) -> pa.Array:
+            encode = words().encode_by_word if self.by_word else words().encode
             return pa.array([encode(text) + end for text in as_bytes(texts)])
 
         return map_texts(text, compute, pa.binary())
 
 
-def _encode_by_word(
-    tokenizer: Tokenizer, known: dict[bytes, bytes], words: list[bytes], id_type: str
-) -> bytes:
-    ids = list(map(known.get, words))
-    unknown = [place for place, found in enumerate(ids) if found is None]
-    for start in range(0, len(unknown), _WORDS_AT_ONCE):
-        places = unknown[start : start + _WORDS_AT_ONCE]
-        spelled = [words[place].decode(errors="replace") for place in places]
-        encoding = tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
-        flat = np.array(encoding.ids, id_type)
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(places) + 1)) * flat.itemsize
-        packed = flat.tobytes()
-        for place, (first, stop) in zip(places, pairwise(bounds.tolist())):
-            ids[place] = packed[first:stop]
-            if len(known) < KNOWN_WORDS and len(words[place]) <= KNOWN_WORD_BYTES:
-                known[words[place]] = ids[place]
-    return b"".join(ids)
+class _KnownWords(dict):
+    """The packed ids of words, which are worked out when a word is first asked for.
+
+    Most of a tokenizer's time goes into normalizing and splitting. So it is asked once how it
+    spells each letter, and a plain word's letters then go straight to its model. That shortcut is
+    taken only if it gives the tokenizer's own ids for a word of all the letters and marks.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, id_type: str) -> None:
+        self._tokenizer, self._model, self._id_type = tokenizer, tokenizer.model, id_type
+        self._spellings = {}
+        for letter in _LETTERS if tokenizer.normalizer and tokenizer.pre_tokenizer else ():
+            normalized = tokenizer.normalizer.normalize_str(letter)
+            if len(pieces := tokenizer.pre_tokenizer.pre_tokenize_str(normalized)) == 1:
+                self._spellings[ord(letter)] = pieces[0][0]
+        letters = "".join(map(chr, self._spellings))
+        shortcut = self._encode_letters(letters) + self.encode(_MARKS.encode())
+        is_exact = letters and shortcut == self.encode((letters + _MARKS).encode())
+        self._plain = re.compile(f"[{letters}]+" if is_exact else "(?!)")
+
+    def encode(self, text: bytes) -> bytes:
+        """The tokenizer's ids for a text."""
+        encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
+        return np.array(encoding.ids, self._id_type).tobytes()
+
+    def encode_by_word(self, text: bytes) -> bytes:
+        """The ids of a text's words, end to end."""
+        return b"".join(map(self.__getitem__, text.split()))
+
+    def __missing__(self, word: bytes) -> bytes:
+        stem = word.rstrip(_MARKS.encode())
+        letters, is_common = stem.decode(errors="replace"), stem == word or stem in self
+        if not self._plain.fullmatch(letters):
+            ids, is_common = self.encode(word), True
+        elif stem == word:
+            ids = self._encode_letters(letters)
+        else:
+            ids = self[stem] + self[word[len(stem) :]]
+        if is_common and len(self) < KNOWN_WORDS and len(word) <= KNOWN_WORD_BYTES:
+            self[word] = ids
+        return ids
+
+    def _encode_letters(self, letters: str) -> bytes:
+        tokens = self._model.tokenize(letters.translate(self._spellings))
+        return np.array([token.id for token in tokens], self._id_type).tobytes()

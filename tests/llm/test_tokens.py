@@ -58,6 +58,8 @@ def test_files_give_back_what_the_tokenizer_makes_of_whole_texts(spark, tmp_path
     encoder, chance = training_encoder() if by_word else byte_level, random.Random(0)
     signs = [*"aZ9'.\t\n  ́ Σ🙂", "'s", "'LL", "<|endoftext|>"]
     noise = ["".join(chance.choices(signs, k=40)) for _ in range(1500)]
+    letters = [*map(chr, range(0x530)), *" .,;:!?" * 100]
+    noise += ["".join(chance.choices(letters, k=200)) for _ in range(300)]
     rows = awkward_rows([*noise, " ".join(f"w{n}" for n in range(25_000))])
     location = str(tmp_path / "corpus [1]")
     write_token_files(frame(spark, rows), encoder, location, shard_tokens=80_000)
