@@ -4,6 +4,9 @@ This follows Abbas et al., "SemDeDup" (2023), but each vector joins several of i
 that a border between cells rarely hides a pair. Equal vectors are compared once. A large cell is
 cut into blocks, and each pair of blocks is a *tile* of its own. A tile gives one row for each
 vector, never its pairs.
+
+The vectors within half the linking angle of a centroid are its *core*. They all link with each
+other, so they are counted and not compared, and a crowd of near copies costs no more than its size.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallbook.llm.arrays import least_reachable
@@ -29,6 +32,10 @@ CELLS_PER_VECTOR, BLOCK_VECTORS = 5, 2048
 MAX_CENTROID_VALUES = 1 << 24
 
 _ROWS_AT_ONCE = 256
+_NO_CORE = -1
+
+# More than a single-precision centroid's length can differ from 1.
+_ROUNDING = 1e-6
 
 
 def embedding_groups(
@@ -54,11 +61,12 @@ def embedding_groups(
         usable.groupBy(vector).agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     )
 
-    tiles = _tiles(_assign_cells(distinct, cells_per_vector), block_vectors)
-    compared = tiles.groupBy("length", "cell", "low", "high").applyInArrow(
+    assigned = _assign_cells(distinct, cells_per_vector, threshold)
+    tiles = _tiles(assigned, block_vectors).groupBy("length", "cell", "low", "high")
+    compared = tiles.applyInArrow(
         lambda tile: _compare_tile(threshold, tile), "node bigint, least bigint, links bigint"
     )
-    found = save(compared)
+    found = save(compared.union(_core_links(assigned)))
     edges = found.where("node != least").select("node", "least").toDF("a", "b")
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     groups = distinct.join(links, "node", "left").join(connected_components(edges), "node", "left")
@@ -77,37 +85,67 @@ def embedding_groups(
     )
 
 
-def _assign_cells(distinct: DataFrame, cells_per_vector: int) -> DataFrame:
-    """Add each vector's `cells`. Their number balances the costs of assigning and of comparing."""
+def _assign_cells(distinct: DataFrame, cells_per_vector: int, threshold: float) -> DataFrame:
+    """Add each vector's `cells` and `core`. The cell count balances assigning and comparing."""
+    blank = {"cells": F.lit(None).cast("array<bigint>"), "core": F.lit(None).cast("bigint")}
     lengths = dict(distinct.groupBy(F.size("vector")).count().collect())
     if not lengths:
-        return distinct.withColumn("cells", F.lit(None).cast("array<bigint>"))
+        return distinct.withColumns(blank)
     row_count, dimension = sum(lengths.values()), max(sorted(lengths), key=lengths.get)
     cells = min(2 * math.isqrt(row_count), max(MAX_CENTROID_VALUES // dimension, 1))
-    centroids = fit_centroids(distinct, row_count, cells, dimension)
-    count = min(cells_per_vector, len(centroids))
+    centroids = fit_centroids(distinct, row_count, cells, dimension, threshold)
+    count, half_angle = min(cells_per_vector, len(centroids)), math.sqrt((1 + threshold) / 2)
 
     def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nearest = nearest_cells(unit_rows(batch["vector"], dimension), centroids, count)
-            bounds = np.arange(len(batch) + 1) * count
-            yield batch.append_column("cells", pa.ListArray.from_arrays(bounds, nearest.ravel()))
+            units, rows = unit_rows(batch["vector"], dimension), np.arange(len(batch))
+            near = nearest_cells(units, centroids, count)
+            cosines = np.stack([(units * centroids[own]).sum(axis=1) for own in near.T], axis=1)
+            is_whole = pc.list_value_length(batch["vector"]).to_numpy() == dimension
+            in_core = is_whole & (cosines.max(axis=1) > half_angle + _ROUNDING)
+            cores = np.where(in_core, near[rows, cosines.argmax(axis=1)], _NO_CORE)
+            lists = pa.ListArray.from_arrays(np.arange(len(batch) + 1) * count, near.ravel())
+            yield batch.append_column("cells", lists).append_column("core", pa.array(cores))
+
+    return save(distinct.mapInArrow(assign, distinct.withColumns(blank).schema))
+
 
-    schema = distinct.withColumn("cells", F.lit(None).cast("array<bigint>")).schema
-    return save(distinct.mapInArrow(assign, schema))
+def _core_links(assigned: DataFrame) -> DataFrame:
+    """What `_compare_tile` would give for the pairs within each core."""
+    members = assigned.where(F.col("core") != _NO_CORE)
+    cores = members.groupBy("core").agg(F.min("node").alias("least"), F.sum("copies").alias("size"))
+    return lookup(members, cores, ["core"]).select("node", "least", F.col("size") - F.col("copies"))
 
 
 def _tiles(assigned: DataFrame, block_vectors: int) -> DataFrame:
-    """Each vector once for every tile (`low`, `high`) that its `block` has in each of its cells."""
-    cell = ["length", "cell"]
-    members = assigned.withColumn("length", F.size("vector")).withColumn("cell", F.explode("cells"))
-    sizes = members.groupBy(cell).agg(F.ceil(F.count("*") / block_vectors).alias("blocks"))
+    """Each vector once for every tile (`low`, `high`) that its `block` has in each of its cells.
+
+    A core too large for one block is a `crowd`, whose blocks hold nothing else and share no tile.
+    """
+    cell, size, blocks, first = ["length", "cell"], F.col("count"), F.col("blocks"), F.col("first")
+    crowds = assigned.groupBy("core").count().where(size > block_vectors).select("core", "core")
+    members = (
+        lookup(assigned, save(crowds.toDF("core", "crowd").hint("rebalance")), ["core"], "left")
+        .fillna({"crowd": _NO_CORE})
+        .withColumn("length", F.size("vector"))
+        .withColumn("cell", F.explode("cells"))
+    )
+    whole_cell = Window.partitionBy(cell)
+    parts = (
+        members.groupBy(*cell, "crowd")
+        .agg(F.ceil(F.count("*") / block_vectors).alias("blocks"))
+        .withColumn("first", F.sum(blocks).over(whole_cell.orderBy("crowd")) - blocks)
+        .withColumn("total", F.sum(blocks).over(whole_cell))
+    )
+    skipped = F.when(F.col("crowd") == _NO_CORE, 0).otherwise(blocks)
+    partner = (first + F.col("step")) % F.col("total")
     return (
-        lookup(members, save(sizes.hint("rebalance")), cell)
-        .withColumn("block", F.pmod(F.xxhash64("node", "cell"), "blocks"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .drop("blocks", "partner")
+        lookup(members, save(parts.hint("rebalance")), [*cell, "crowd"])
+        .where(skipped < F.col("total"))
+        .withColumn("block", first + F.pmod(F.xxhash64("node", "cell"), blocks))
+        .withColumn("step", F.explode(F.sequence(skipped, F.col("total") - 1)))
+        .withColumns({"low": F.least("block", partner), "high": F.greatest("block", partner)})
+        .select(*assigned.columns, *cell, "block", "low", "high")
     )
 
 
@@ -117,7 +155,7 @@ def _compare_tile(threshold: float, tile: pa.Table) -> pa.Table:
     A pair that shares several cells counts in the first of them only.
     """
     tile = tile.sort_by("node")
-    nodes, copies, blocks = (tile[name].to_numpy() for name in ("node", "copies", "block"))
+    nodes, copies, blocks, cores = (tile[n].to_numpy() for n in ("node", "copies", "block", "core"))
     length, cell, low, high = (tile[name][0].as_py() for name in ("length", "cell", "low", "high"))
     units, cells = unit_rows(tile["vector"], length), pc.list_flatten(tile["cells"]).to_numpy()
     cells = cells.reshape(len(tile), -1)
@@ -128,7 +166,7 @@ def _compare_tile(threshold: float, tile: pa.Table) -> pa.Table:
     for part in np.array_split(rows, len(rows) // _ROWS_AT_ONCE + 1):
         a, b = np.nonzero(units[part] @ others >= threshold)
         a, b = part[a], columns[b]
-        counts_here = (a < b) | (low < high)
+        counts_here = ((a < b) | (low < high)) & ((cores[a] != cores[b]) | (cores[a] == _NO_CORE))
         for own in earlier.T:
             counts_here &= (own[a, None] != cells[b]).all(axis=1)
         a, b = a[counts_here], b[counts_here]

@@ -37,10 +37,13 @@ def nearest_cells(units: np.ndarray, centroids: np.ndarray, count: int) -> np.nd
     return np.vstack([np.sort(np.argpartition(own, -count)[:, -count:]) for own in scores])
 
 
-def fit_centroids(vectors: DataFrame, row_count: int, cells: int, dimension: int) -> np.ndarray:
+def fit_centroids(
+    vectors: DataFrame, row_count: int, cells: int, dimension: int, max_cosine: float
+) -> np.ndarray:
     """At most `cells` unit centroids for the `row_count` rows of `node` and `vector`.
 
-    Each step assigns the sample in parallel, and Spark sums each cell's directions.
+    Each step assigns the sample in parallel, and Spark sums each cell's directions. Centroids
+    that come as close as `max_cosine` merge, so that no border runs through a crowd of near copies.
     """
     stride = max(row_count // (cells * SAMPLE_PER_CELL), 1)
     chosen = vectors.where(F.pmod(F.xxhash64("node"), stride) == 0).select("node", "vector")
@@ -51,9 +54,18 @@ def fit_centroids(vectors: DataFrame, row_count: int, cells: int, dimension: int
             sums = sum_over_tasks(sample, partial(_cell_sums, centroids), centroids.size)
             moved = _normalized(sums.reshape(centroids.shape)).astype(np.float32)
             centroids = np.where(moved.any(axis=1, keepdims=True), moved, centroids)
+            centroids = centroids[_stand_apart(centroids, max_cosine)]
     return centroids
 
 
+def _stand_apart(centroids: np.ndarray, max_cosine: float) -> np.ndarray:
+    """Whether each centroid has no earlier one that close."""
+    numbers = np.arange(len(centroids))
+    parts = np.array_split(numbers, len(numbers) ** 2 // _SCORES_AT_ONCE + 1)
+    close = ((centroids[n] @ centroids.T >= max_cosine) & (numbers < n[:, None]) for n in parts)
+    return ~np.concatenate([own.any(axis=1) for own in close])
+
+
 def _cell_sums(centroids: np.ndarray, batches: Iterable[pa.RecordBatch]) -> np.ndarray:
     sums = np.zeros(centroids.shape)
     for batch in batches:

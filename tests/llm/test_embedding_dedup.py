@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pyarrow as pa
 
+from stallbook.llm import embedding_dedup
 from stallbook.llm.embedding_dedup import embedding_groups
 from tests.llm.corpora import CLASHING, components
 from tests.support import values
@@ -32,6 +33,19 @@ def test_each_link_counts_once_across_cells_and_tiles(spark):
     assert values(embedding_groups(table, cells_per_vector=12, block_vectors=30)) == expected
 
 
+def test_a_crowd_of_near_copies_keeps_all_its_links_without_being_compared(spark, monkeypatch):
+    def compare_no_crowd(threshold, tile, compare=embedding_dedup._compare_tile):
+        assert tile["node"].to_numpy().max() >= 600
+        return compare(threshold, tile)
+
+    monkeypatch.setattr(embedding_dedup, "_compare_tile", compare_no_crowd)
+    random, spreads = np.random.default_rng(2), np.repeat([0.1, 0.28, 1000], [600, 60, 1200])
+    vectors = (1 + random.normal(size=(1860, 64)) * spreads[:, None]).astype(np.float32)
+    linked = units(vectors.astype(float)) @ units(vectors.astype(float)).T >= 0.95
+    groups = embedding_groups(embeddings(spark, range(1860), list(vectors)), block_vectors=100)
+    assert values(groups, "vec_id", "n_links") == list(enumerate(linked.sum(axis=1) - 1))
+
+
 def test_recall_of_pairs_just_above_the_threshold(spark):
     random = np.random.default_rng(1)
     first, aside = units(random.normal(size=(3000, 64))), random.normal(size=(3000, 64))
