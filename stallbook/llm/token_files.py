@@ -13,7 +13,7 @@ names and Spark commits only one attempt's rows, so files that a lost executor l
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import chain, islice
 
@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from stallbook import storage
 from stallbook.llm.elias_fano import EliasFano
-from stallbook.llm.texts import CHUNK_BYTES, identified
+from stallbook.llm.texts import CHUNK_BYTES, as_bytes, identified
 from stallbook.llm.token_ids import Encoder
 from stallbook.operators.ranking import running_total
 from stallbook.sources.file_tasks import open_store
@@ -90,13 +90,12 @@ def write_token_files(
     the order of their texts, and rows without an id are left out. No rows give no shards.
     """
     spark, id_bytes = docs.sparkSession, encoder.id_bytes()
-    location = storage.qualify(spark, location)
-    write = partial(_write_shards, location, id_bytes, shard_tokens)
+    location, encode = storage.qualify(spark, location), encoder.for_tasks(spark, id_bytes)
+    write = partial(_write_shards, location, encode, id_bytes, shard_tokens)
     (
         identified(docs)
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id", "text")
-        .select("doc_id", encoder.ids(spark, "text", id_bytes).alias("ids"))
         .mapInArrow(write, from_arrow_schema(MANIFEST))
         .write.parquet(f"{location}/manifest")
     )
@@ -120,10 +119,16 @@ def read_token_files(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _write_shards(
-    location: str, id_bytes: int, shard_tokens: int, batches: Iterable[pa.RecordBatch]
+    location: str,
+    encode: Callable[[bytes], bytes],
+    id_bytes: int,
+    shard_tokens: int,
+    batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     (store, folder), task = open_store(location), TaskContext.get().partitionId()
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    rows = chain.from_iterable(
+        zip(batch["doc_id"].to_pylist(), map(encode, as_bytes(batch["text"]))) for batch in batches
+    )
     for number, first in enumerate(rows):
         name, doc_ids, boundaries = f"{task:07}-{number:04}-{uuid.uuid4().hex}", [], [0]
         with store.open_output_stream(f"{folder}/{name}.ids", buffer_size=1 << 20) as stream:

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import re
+import struct
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
@@ -19,7 +19,9 @@ from stallbook.llm.texts import as_bytes, map_texts
 KNOWN_WORDS, KNOWN_WORD_BYTES = 1_000_000, 32
 
 # A plain word is a run of Latin, Greek or Cyrillic letters and then perhaps of these marks.
-_LETTERS, _MARKS = list(filter(str.isalpha, map(chr, range(0x530)))), ".,;:!?"
+_LETTERS, _MARKS = list(filter(str.isalpha, map(chr, range(0x530)))), b".,;:!?"
+
+_ID_FORMATS = {2: "<%dH", 4: "<%dI"}
 
 
 @dataclass(frozen=True)
@@ -39,24 +41,25 @@ class Encoder:
         greatest = max(self.end_id, *Tokenizer.from_file(self.path).get_vocab().values())
         return 2 if greatest < 1 << 16 else 4
 
-    def ids(self, spark: SparkSession, text: ColumnOrName, id_bytes: int = 4) -> Column:
-        """All ids of a text as one binary value of little-endian unsigned integers.
+    def for_tasks(self, spark: SparkSession, id_bytes: int = 4) -> Callable[[bytes], bytes]:
+        """A function from a UTF-8 text to all its ids, as little-endian unsigned integers.
 
-        A null or empty text has just the end id. The tokenizer adds, pads and cuts nothing.
+        An empty text has just the end id. The tokenizer adds, pads and cuts nothing.
         """
         if id_bytes < self.id_bytes():
             raise ValueError(f"the ids of {self.path} do not fit into {id_bytes} bytes")
-        tokenizer, id_type = Tokenizer.from_file(self.path), f"<u{id_bytes}"
+        tokenizer, id_format = Tokenizer.from_file(self.path), _ID_FORMATS[id_bytes]
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        words = per_worker(spark, partial(_KnownWords, tokenizer, id_type))
-        end = np.array(self.end_id, id_type).tobytes()
+        words = per_worker(spark, partial(_KnownWords, tokenizer, id_format))
+        encode = _KnownWords.encode_by_word if self.by_word else _KnownWords.encode
+        end = struct.pack(id_format % 1, self.end_id)
+        return lambda text: encode(words(), text) + end
 
-        def compute(texts: pa.Array) -> pa.Array:
-            encode = words().encode_by_word if self.by_word else words().encode
-            return pa.array([encode(text) + end for text in as_bytes(texts)])
-
-        return map_texts(text, compute, pa.binary())
+    def ids(self, spark: SparkSession, text: ColumnOrName, id_bytes: int = 4) -> Column:
+        """The ids of `for_tasks` as one binary value. Null is the empty text."""
+        encode = self.for_tasks(spark, id_bytes)
+        return map_texts(text, lambda texts: pa.array(map(encode, as_bytes(texts))), pa.binary())
 
 
 class _KnownWords(dict):
@@ -67,35 +70,36 @@ class _KnownWords(dict):
     taken only if it gives the tokenizer's own ids for a word of all the letters and marks.
     """
 
-    def __init__(self, tokenizer: Tokenizer, id_type: str) -> None:
-        self._tokenizer, self._model, self._id_type = tokenizer, tokenizer.model, id_type
+    def __init__(self, tokenizer: Tokenizer, id_format: str) -> None:
+        self._tokenizer, self._model, self._id_format = tokenizer, tokenizer.model, id_format
         self._spellings = {}
         for letter in _LETTERS if tokenizer.normalizer and tokenizer.pre_tokenizer else ():
             normalized = tokenizer.normalizer.normalize_str(letter)
             if len(pieces := tokenizer.pre_tokenizer.pre_tokenize_str(normalized)) == 1:
                 self._spellings[ord(letter)] = pieces[0][0]
         letters = "".join(map(chr, self._spellings))
-        shortcut = self._encode_letters(letters) + self.encode(_MARKS.encode())
-        is_exact = letters and shortcut == self.encode((letters + _MARKS).encode())
-        self._plain = re.compile(f"[{letters}]+" if is_exact else "(?!)")
+        shortcut = self._encode_letters(letters) + self.encode(_MARKS)
+        is_exact = shortcut == self.encode(letters.encode() + _MARKS)
+        self._letters = frozenset(letters if is_exact else ())
 
     def encode(self, text: bytes) -> bytes:
         """The tokenizer's ids for a text."""
         encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
-        return np.array(encoding.ids, self._id_type).tobytes()
+        return struct.pack(self._id_format % len(encoding), *encoding.ids)
 
     def encode_by_word(self, text: bytes) -> bytes:
         """The ids of a text's words, end to end."""
         return b"".join(map(self.__getitem__, text.split()))
 
     def __missing__(self, word: bytes) -> bytes:
-        stem = word.rstrip(_MARKS.encode())
-        letters, is_common = stem.decode(errors="replace"), stem == word or stem in self
-        if not self._plain.fullmatch(letters):
-            ids, is_common = self.encode(word), True
+        stem, is_common = word.rstrip(_MARKS), True
+        letters = stem.decode("utf-8", "replace")
+        if not (letters and self._letters.issuperset(letters)):
+            ids = self.encode(word)
         elif stem == word:
             ids = self._encode_letters(letters)
         else:
+            is_common = stem in self
             ids = self[stem] + self[word[len(stem) :]]
         if is_common and len(self) < KNOWN_WORDS and len(word) <= KNOWN_WORD_BYTES:
             self[word] = ids
@@ -103,4 +107,4 @@ class _KnownWords(dict):
 
     def _encode_letters(self, letters: str) -> bytes:
         tokens = self._model.tokenize(letters.translate(self._spellings))
-        return np.array([token.id for token in tokens], self._id_type).tobytes()
+        return struct.pack(self._id_format % len(tokens), *[token.id for token in tokens])
