@@ -26,20 +26,22 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from stallbook.llm.arrays import among, mix, ranges, runs
-from stallbook.llm.texts import as_bytes
+from stallbook.llm.texts import as_bytes, hash_words, word_spans
+from stallbook.operators.joins import lookup
 
 # A longer passage is given as overlapping phrases of this many windows, to keep automata shallow.
 PHRASE_WINDOWS = 1024
 
+# A hash has a row for each shard at most. Beyond this many, its rows are not brought together.
+GATHERED_ROWS = 1_000_000
+
 _LONG = pa.int64()
-_ANCHORS = pa.schema({"shard": _LONG, "key": _LONG, "context": _LONG})
-_JOINTS = _ANCHORS.append(pa.field("places", pa.list_(_LONG)))
+_CONTEXTS = pa.schema({"shard": _LONG, "key": _LONG, "context": _LONG})
 _PHRASES = pa.schema(
     {"digest": pa.binary()} | dict.fromkeys(("count", "shard", "document", "start", "stop"), _LONG)
 )
@@ -47,10 +49,10 @@ _PHRASES = pa.schema(
 # Stands for the context of a key that has several within one shard.
 _VARIES = 0
 _BASE = 0x9E3779B97F4A7C15
-_WORD_BITS = 32
+_DOCUMENT_BITS = np.uint64(32)
 
 
-def recurring_phrases(sharded: DataFrame, window_words: int) -> DataFrame:
+def recurring_phrases(sharded: DataFrame, shard_count: int, window_words: int) -> DataFrame:
     """For each `shard`, the recurring phrases to look for, with their `occurrences` in the corpus.
 
     `sharded` has the columns `shard` and `text`, and a shard must fit into a task. A phrase is
@@ -59,18 +61,15 @@ def recurring_phrases(sharded: DataFrame, window_words: int) -> DataFrame:
     if window_words < 2:
         raise ValueError("a window needs at least two words")
     shards, size = sharded.groupBy("shard"), window_words - 1
-    anchors = shards.applyInArrow(lambda docs: _anchors(size, docs), from_arrow_schema(_ANCHORS))
-    contested = _in_varying_context(anchors).select("shard", "key")
-    joints = shards.cogroup(contested.groupBy("shard")).applyInArrow(
-        lambda docs, own: _joints(size, docs, own), from_arrow_schema(_JOINTS)
+    anchors = shards.applyInArrow(lambda docs: _anchors(size, docs), from_arrow_schema(_CONTEXTS))
+    joints = shards.cogroup(_in_varying_context(anchors, shard_count)).applyInArrow(
+        lambda docs, own: _joints(size, docs, own), from_arrow_schema(_CONTEXTS)
     )
-    forks = _in_varying_context(joints).select("shard", "places")
-    phrases = shards.cogroup(forks.groupBy("shard")).applyInArrow(
+    phrases = shards.cogroup(_in_varying_context(joints, shard_count)).applyInArrow(
         lambda docs, own: _phrases(size, docs, own), from_arrow_schema(_PHRASES)
     )
-    occurrences = F.sum("count").over(Window.partitionBy("digest")).alias("occurrences")
-    counted = phrases.select("shard", "document", "start", "stop", occurrences)
-    return counted.where("occurrences > 1")
+    counted = _across_shards(phrases, "digest", shard_count, occurrences=F.sum("count"))
+    return counted.where("occurrences > 1").drop("digest", "count")
 
 
 def in_order(shard: pa.Table) -> pa.Table:
@@ -89,10 +88,11 @@ class _HashedShard:
     @classmethod
     def of(cls, docs: pa.Table) -> _HashedShard:
         texts, shard = as_bytes(in_order(docs)["text"]), np.uint64(docs["shard"][0].as_py())
-        hashed = [np.fromiter(map(xxhash.xxh3_64_intdigest, t.split()), np.uint64) for t in texts]
-        bounds, numbers = np.cumsum([0, *map(len, hashed)]), np.arange(len(texts) + 1)
-        unique = mix((shard << np.uint64(_WORD_BITS)) + numbers.astype(np.uint64))
-        words = np.insert(np.concatenate(hashed), bounds, unique)
+        joined, numbers = b" ".join(texts), np.arange(len(texts) + 1)
+        starts, stops = word_spans(joined)
+        bounds = starts.searchsorted(np.cumsum([0, *map(len, texts)]) + numbers)
+        unique = mix((shard << _DOCUMENT_BITS) + numbers.astype(np.uint64))
+        words = np.insert(hash_words(joined, starts, stops), bounds, unique)
         powers = np.cumprod(np.full(len(words), _BASE, np.uint64))
         scales = np.cumprod(np.full(len(words), pow(_BASE, -1, 1 << 64), np.uint64))
         return cls(bounds + numbers, np.append(np.uint64(0), np.cumsum(words * powers)), scales)
@@ -102,10 +102,9 @@ class _HashedShard:
         sums = self.sums[starts + lengths] - self.sums[starts]
         return mix(sums * self.scales[starts]).view(np.int64)
 
-    def places(self, starts: np.ndarray) -> np.ndarray:
-        """The number of each word's document and its number there, as one integer."""
-        document = self.edges.searchsorted(starts) - 1
-        return (document << _WORD_BITS) + starts - self.edges[document] - 1
+    def joints(self, joint_words: int) -> np.ndarray:
+        """The starts of all joints."""
+        return ranges(self.edges[:-1] + 1, np.maximum(np.diff(self.edges) - joint_words, 0))
 
     def stretches(self, joint_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The anchor, start and length of each run of joints that have one n-gram as anchor."""
@@ -115,51 +114,61 @@ class _HashedShard:
         while shift := min(covered, joint_words - gram_words + 1 - covered):
             where = np.where(least[shift:] < least[:-shift], where[shift:], where[:-shift])
             least, covered = np.minimum(least[shift:], least[:-shift]), covered + shift
-        joints = ranges(self.edges[:-1] + 1, np.maximum(np.diff(self.edges) - joint_words, 0))
+        joints = self.joints(joint_words)
         firsts, lengths = runs(where[joints])
         return least[joints[firsts]], joints[firsts], lengths
 
 
-def _in_varying_context(rows: DataFrame) -> DataFrame:
-    same_key = Window.partitionBy("key")
-    least, greatest = F.min("context").over(same_key), F.max("context").over(same_key)
-    bounded = rows.withColumns({"least": least, "greatest": greatest})
-    return bounded.where((F.col("least") == _VARIES) | (F.col("least") != F.col("greatest")))
+def _across_shards(rows: DataFrame, key: str, shard_count: int, **totals: Column) -> DataFrame:
+    """Add aggregates over each key's rows: in one shuffle if those are few, else by a join."""
+    if shard_count <= GATHERED_ROWS:
+        return rows.withColumns({n: own.over(Window.partitionBy(key)) for n, own in totals.items()})
+    return lookup(rows, rows.groupBy(key).agg(*(own.alias(n) for n, own in totals.items())), [key])
+
 
+def _in_varying_context(rows: DataFrame, shard_count: int) -> GroupedData:
+    """By shard, those of its keys that have more than one context in the corpus."""
+    bounded = _across_shards(rows, "key", shard_count, low=F.min("context"), high=F.max("context"))
+    varies = (F.col("low") == _VARIES) | (F.col("low") != F.col("high"))
+    return bounded.where(varies).select("shard", "key").groupBy("shard")
 
-def _by_key(docs: pa.Table, keys: np.ndarray, contexts: np.ndarray) -> list:
-    """The `_ANCHORS` columns for sorted keys, with one row for each distinct key."""
-    firsts, _ = runs(keys)
+
+def _by_key(docs: pa.Table, keys: np.ndarray, contexts: np.ndarray) -> pa.Table:
+    """One row of `_CONTEXTS` for each distinct key."""
+    order = np.argsort(keys)
+    keys, contexts, (firsts, _) = keys[order], contexts[order], runs(keys[order])
     least, greatest = np.minimum.reduceat(contexts, firsts), np.maximum.reduceat(contexts, firsts)
-    shard = pa.repeat(docs["shard"][0], len(firsts))
-    return [shard, keys[firsts], np.where(least == greatest, least, _VARIES)]
+    columns = keys[firsts], np.where(least == greatest, least, _VARIES)
+    return pa.table([pa.repeat(docs["shard"][0], len(firsts)), *columns], schema=_CONTEXTS)
 
 
 def _anchors(joint_words: int, docs: pa.Table) -> pa.Table:
     """Each anchor, with a hash of its joints and of the word on either side of them."""
     shard = _HashedShard.of(docs)
     anchors, starts, lengths = shard.stretches(joint_words)
-    contexts, order = shard.hashes(starts - 1, lengths + joint_words + 1), np.argsort(anchors)
-    return pa.table(_by_key(docs, anchors[order], contexts[order]), schema=_ANCHORS)
+    return _by_key(docs, anchors, shard.hashes(starts - 1, lengths + joint_words + 1))
 
 
 def _joints(joint_words: int, docs: pa.Table, contested: pa.Table) -> pa.Table:
-    """Each joint of the contested anchors, with its context and all its places in the shard."""
+    """Each joint of the contested anchors, with a hash of it and of the word on either side."""
     shard = _HashedShard.of(docs)
     anchors, starts, lengths = shard.stretches(joint_words)
     wanted = among(anchors, np.sort(contested["key"].to_numpy()))
     starts = ranges(starts[wanted], lengths[wanted])
-    starts = starts[np.argsort(shard.hashes(starts, joint_words))]
-    joints, contexts = shard.hashes(starts, joint_words), shard.hashes(starts - 1, joint_words + 2)
-    places = pa.ListArray.from_arrays(np.append(runs(joints)[0], len(joints)), shard.places(starts))
-    return pa.table([*_by_key(docs, joints, contexts), places], schema=_JOINTS)
+    contexts = shard.hashes(starts - 1, joint_words + 2)
+    return _by_key(docs, shard.hashes(starts, joint_words), contexts)
 
 
 def _phrases(joint_words: int, docs: pa.Table, forks: pa.Table) -> pa.Table:
     """Each distinct phrase between neighbouring forks, with its count and its first place."""
+    hashed = _HashedShard.of(docs)
+    joints = hashed.joints(joint_words)
+    is_fork = pc.is_in(hashed.hashes(joints, joint_words), forks["key"].combine_chunks())
+    starts = joints[is_fork.to_numpy(zero_copy_only=False)]
+    documents = hashed.edges.searchsorted(starts) - 1
+    numbered = zip(documents.tolist(), (starts - hashed.edges[documents] - 1).tolist())
+
     texts, shard = as_bytes(in_order(docs)["text"]), docs["shard"][0].as_py()
-    places = np.sort(pc.list_flatten(forks["places"]).to_numpy())
-    numbered = zip(*(part.tolist() for part in np.divmod(places, 1 << _WORD_BITS)))
     counts, spelled = Counter(), {}
     for document, own in groupby(numbered, itemgetter(0)):
         words = texts[document].split()

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from stallbook.functions.basics import let
 from stallbook.llm.passages import in_order, recurring_phrases
-from stallbook.llm.texts import as_bytes
+from stallbook.llm.texts import as_bytes, word_spans
 from stallbook.operators.joins import lookup
 from stallbook.scratch import save
 
@@ -53,8 +53,8 @@ def find_repeats(
     """
     rest = F.struct("*").withField("text", F.lit("")).alias("row")
     rows = docs.where(F.isnotnull("doc_id")).select(F.col("doc_id").cast("bigint"), "text", rest)
-    sharded = _deal_into_shards(rows, shard_bytes)
-    phrases = recurring_phrases(sharded, window_words)
+    sharded, shard_count = _deal_into_shards(rows, shard_bytes)
+    phrases = recurring_phrases(sharded, shard_count, window_words)
 
     def scan(shard: pa.Table, own: pa.Table) -> pa.Table:
         shard = in_order(shard)
@@ -79,8 +79,8 @@ def _family(words: Column) -> Column:
     return F.zeroifnull(F.array_min(pairs))
 
 
-def _deal_into_shards(rows: DataFrame, shard_bytes: int) -> DataFrame:
-    """Add a `shard`. A family stays together, to share phrases, unless it outgrows a shard."""
+def _deal_into_shards(rows: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
+    """The rows with a `shard`, and the shard count. A family stays whole if it fits into one."""
     rows = rows.withColumn("family", let(F.split("text", " "), _family))
     weight = F.zeroifnull(F.octet_length("text")) + _ROW_BYTES
     sizes = save(rows.groupBy("family").agg((F.sum(weight) / shard_bytes).alias("shards")))
@@ -88,7 +88,8 @@ def _deal_into_shards(rows: DataFrame, shard_bytes: int) -> DataFrame:
     large = save(sizes.where("shards > 1").hint("rebalance"))
     salt = F.pmod(F.xxhash64("doc_id"), F.ceil("shards"))
     shard = F.pmod(F.xxhash64("family", salt), F.lit(shard_count)).alias("shard")
-    return lookup(rows, large, ["family"], "left").select(shard, "doc_id", "text", "row")
+    dealt = lookup(rows, large, ["family"], "left").select(shard, "doc_id", "text", "row")
+    return dealt, shard_count
 
 
 def _scan(docs: pa.Table, phrases: pa.Table, automaton_bytes: int) -> list[tuple]:
@@ -144,9 +145,7 @@ def _cut(text: bytes | None, line: str, matches: list[tuple[int, int]]) -> tuple
     covered = np.cumsum(opened - closed) > 0
     spans = np.flatnonzero(np.diff(covered, prepend=False))
 
-    octets = np.frombuffer(text, np.uint8)
-    in_word = (octets != 0x20) & ((octets < 0x09) | (octets > 0x0D))
-    word_starts = np.append(np.flatnonzero(np.diff(in_word, prepend=False))[::2], len(text))
+    word_starts = np.append(word_spans(text)[0], len(text))
     cuts = [0, *word_starts[spans], len(text)]
     kept = b"".join(text[start:stop] for start, stop in zip(cuts[::2], cuts[1::2]))
     kept = kept.rstrip() if covered[-2] else kept

@@ -12,17 +12,21 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from stallbook.functions.basics import ColumnOrName
+from stallbook.llm.arrays import mix
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 # Working arrays take some twenty times the text that they describe.
 CHUNK_BYTES = 4 << 20
 
+_SHORT_WORD_BYTES = 32
+
 
 def identified(docs: DataFrame) -> DataFrame:
     """The `doc_id` and `text` of the rows that have an id; no result could name the others."""
@@ -66,6 +70,27 @@ def as_bytes(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
     return texts.fill_null("").cast(pa.large_binary()).to_pylist()
 
 
+def word_spans(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The offsets at which a text's words start and stop."""
+    octets = np.frombuffer(text, np.uint8)
+    in_word = (octets != 0x20) & ((octets < 0x09) | (octets > 0x0D))
+    changes = np.flatnonzero(np.diff(in_word, prepend=False, append=False))
+    return changes[::2], changes[1::2]
+
+
+def hash_words(text: bytes, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each word. Short words are hashed all at once, eight bytes at a time."""
+    lengths, eights = stops - starts, np.ndarray(len(text), "<u8", text + bytes(8), strides=1)
+    hashes, unfinished = mix(lengths.view(np.uint64)), slice(None)
+    for done in range(0, _SHORT_WORD_BYTES, 8):
+        surplus = 8 * np.maximum(done + 8 - lengths[unfinished], 0).view(np.uint64)
+        own_bytes = eights[starts[unfinished] + done] << surplus
+        hashes[unfinished] = mix(hashes[unfinished] + own_bytes)
+        unfinished = np.flatnonzero(lengths > done + 8)
+    hashes[unfinished] = [xxhash.xxh3_64_intdigest(text[starts[n] : stops[n]]) for n in unfinished]
+    return hashes
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of some texts, end to end, as `codes` into `distinct`.

@@ -5,9 +5,11 @@ from collections import Counter
 
 import pytest
 
+from stallbook.llm import passages
 from stallbook.llm.queries import repeated_substrings
 from stallbook.llm.statements import REPEATED_SUBSTRINGS_SQL
 from stallbook.llm.substring_dedup import find_repeats, remove_repeats
+from stallbook.llm.texts import hash_words, word_spans
 from tests.llm.corpora import awkward_rows, edited, frame, prose, run_sql, with_ids
 from tests.support import assert_same_result, final_plan, values
 
@@ -28,6 +30,14 @@ def assert_like_plain(spark, rows, size, **limits):
     assert all(sum(span.stop - span.start for span in r.spans) == r.n_removed for r in found)
 
 
+def test_words_hash_alike_only_if_they_are_equal():
+    pads = [b"x" * length for length in range(40)]
+    words = [start + odd + end for start in pads for odd in (b"y", b"\0") for end in pads]
+    text = b" ".join(words) + b"\r\n" + b"\t".join(words[::-1])
+    hashes = list(hash_words(text, *word_spans(text)))
+    assert hashes == hashes[::-1] and len(set(hashes)) == len(words)
+
+
 def test_copies_forks_and_odd_texts_across_many_shards_and_automata(spark):
     start, end, long, monstrous = prose("a", 40), prose("z", 40), prose(0, 3000), "m" * 900_000
     texts = [
@@ -47,8 +57,9 @@ def test_copies_forks_and_odd_texts_across_many_shards_and_automata(spark):
     assert_like_plain(spark, awkward_rows(texts), 35, shard_bytes=20_000, automaton_bytes=5_000)
 
 
-@pytest.mark.parametrize("size", [2, 7, 12])
-def test_texts_of_two_words_in_which_everything_forks(spark, size):
+@pytest.mark.parametrize("size, gathered_rows", [(2, 1000), (7, 1000), (12, 1000), (12, 0)])
+def test_texts_of_two_words_in_which_everything_forks(spark, monkeypatch, size, gathered_rows):
+    monkeypatch.setattr(passages, "GATHERED_ROWS", gathered_rows)
     chance = random.Random(size)
     texts = [" ".join(chance.choices("ab", k=chance.randrange(4 * size))) for _ in range(8 * size)]
     assert_like_plain(spark, list(enumerate(texts)), size, shard_bytes=500)
