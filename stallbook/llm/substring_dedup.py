@@ -68,9 +68,17 @@ def find_repeats(
 
 
 def remove_repeats(docs: DataFrame, window_words: int = 35) -> DataFrame:
-    """`docs` with the texts that `find_repeats` leaves. Rows that lose all their words go."""
+    """`docs` with the texts that `find_repeats` leaves, and any `n_chars` of a cut text recounted.
+
+    Rows that lose all their words go, and rows that lose none stay exactly as they are.
+    """
     found = find_repeats(docs, window_words).where("n_removed = 0 OR n_removed < n_words")
-    return found.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+    row = F.col("row").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        recounted = F.length("text").cast(docs.schema["n_chars"].dataType)
+        is_cut = F.col("n_removed") > 0
+        row = row.withField("n_chars", F.when(is_cut, recounted).otherwise(F.col("row.n_chars")))
+    return found.select(row.alias("row")).select("row.*")
 
 
 def _family(words: Column) -> Column:
