@@ -8,7 +8,6 @@ counts as empty, and no documents give no documents.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stallbook.llm import queries
 from stallbook.llm.decontamination import drop_contaminated
@@ -33,9 +32,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out repeated passages and recount `n_chars`. A document that loses every word goes."""
-    kept = remove_repeats(docs, queries.WINDOW_WORDS)
-    recounted = {"n_chars": F.length("text").cast("bigint")} if "n_chars" in docs.columns else {}
-    return kept.withColumns(recounted)
+    return remove_repeats(docs, queries.WINDOW_WORDS)
 
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
