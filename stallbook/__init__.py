@@ -1,3 +1,3 @@
 """Load partitioned CSV deliveries of marketplace sales into keyed tables and report on them."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

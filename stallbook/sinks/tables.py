@@ -240,7 +240,10 @@ class RevisedTable(Table):
         return list(self.latest().folders)
 
     def _started(self) -> list[int]:
-        return sorted(map(_number_of, storage.glob(self.spark, self.location, "revision=*")))
+        folders = storage.glob(self.spark, self.location, "*=*")
+        if not all(folder.startswith("revision=") for folder in folders):
+            raise ValueError(f"{self.location} holds plain partitions; append them to a new table")
+        return sorted(map(_number_of, folders))
 
     def _latest_of(self, started: list[int]) -> Revision:
         for number in reversed(started):

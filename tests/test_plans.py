@@ -4,13 +4,15 @@ import re
 
 import pytest
 
-from stallbook.catalog import SALES_WEEKLY
+from stallbook.catalog import CATEGORY_TREE, SALES_WEEKLY
 from stallbook.operators.columns import coerce_types
 from stallbook.operators.joins import lookup
 from stallbook.operators.keys import new_keys
 from stallbook.plans import marts
 from stallbook.queries import sellers
 from stallbook.queries.registry import named_queries
+from stallbook.reports.categories import category_tree_check
+from stallbook.scratch import checkpoint
 from stallbook.sources.csv_files import attach_partitions, read_headers, scan_csv
 from stallbook.sources.listing import discover_files
 from stallbook.sources.snapshot import read_table, restore_tables
@@ -18,6 +20,12 @@ from tests.support import deliver, final_plan, sale
 
 REPORT_MODULES = ("categories", "products", "quality", "sellers")
 REPORTS = {name: f for name, f in named_queries().items() if f.__module__.endswith(REPORT_MODULES)}
+TINY_PARTITIONS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.shuffle.partitions": "40",
+}
 
 
 @pytest.fixture
@@ -81,15 +89,20 @@ def test_a_write_lists_only_the_partitions_it_touches(spark, small_snapshot, sal
     assert files and all(f"start_date={week}" in file for file in files)
 
 
+def test_the_tree_check_splits_a_parent_of_a_third_of_all_categories(spark, settings):
+    settings(TINY_PARTITIONS | {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    columns = {
+        "category_id": "id",
+        "preceding_category_id": "if(id % 3 = 0, 0, id - 1)",
+        "path_by_id": "md5(string(id))",
+    }
+    spelled = (f"{columns.get(name, 1)} AS {name}" for name in CATEGORY_TREE.declared)
+    tree = checkpoint(spark.range(0, 30_000, 1, 8).selectExpr(*spelled))
+    assert "skew=true" in final_plan(category_tree_check(tree))
+
+
 def test_a_lookup_splits_its_hot_key(spark, settings):
-    settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-            "spark.sql.shuffle.partitions": "40",
-        }
-    )
+    settings(TINY_PARTITIONS)
     rows = spark.range(0, 90_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS k", "md5(string(id))")
     sizes = rows.groupBy("k").count()
     assert "skew=true" not in final_plan(rows.join(sizes, "k"))

@@ -116,6 +116,12 @@ def test_an_update_by_row_writes_only_that_row_until_updates_pile_up(warehouse,
     assert table.read().count() == 100
 
 
+def test_plain_partitions_are_not_taken_for_an_empty_revised_table(spark, warehouse):
+    warehouse.table(ITEMS).append(items(spark, ("a", 1, None, 1)))
+    with pytest.raises(ValueError, match="plain partitions"):
+        warehouse.table(REVISED).read()
+
+
 def test_removing_all_rows_of_a_partition_removes_it(spark, warehouse):
     table = warehouse.table(REVISED)
     merge(table, ("a", 1, None, 1), ("b", 1, None, 1))
