@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from stallbook import storage
 from stallbook.llm.elias_fano import EliasFano
-from stallbook.llm.texts import CHUNK_BYTES, as_bytes, identified
+from stallbook.llm.texts import CHUNK_BYTES, identified, in_chunks
 from stallbook.llm.token_ids import Encoder
 from stallbook.operators.ranking import running_total
 from stallbook.sources.file_tasks import open_store
@@ -120,14 +120,15 @@ def read_token_files(spark: SparkSession, location: str) -> DataFrame:
 
 def _write_shards(
     location: str,
-    encode: Callable[[bytes], bytes],
+    encode: Callable[[pa.Array], pa.Array],
     id_bytes: int,
     shard_tokens: int,
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     (store, folder), task = open_store(location), TaskContext.get().partitionId()
     rows = chain.from_iterable(
-        zip(batch["doc_id"].to_pylist(), map(encode, as_bytes(batch["text"]))) for batch in batches
+        zip(batch["doc_id"].to_pylist(), encode(batch["text"]).to_pylist())
+        for batch in in_chunks(batches)
     )
     for number, first in enumerate(rows):
         name, doc_ids, boundaries = f"{task:07}-{number:04}-{uuid.uuid4().hex}", [], [0]

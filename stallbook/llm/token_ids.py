@@ -6,20 +6,23 @@ import struct
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from string import ascii_lowercase, ascii_uppercase
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
 from stallbook.functions.basics import ColumnOrName
 from stallbook.llm.arrays import per_worker
-from stallbook.llm.texts import as_bytes, map_texts
+from stallbook.llm.texts import Words, as_bytes, map_texts
 
 # A worker remembers the ids of this many words of up to this many bytes, in some 140 MB.
 KNOWN_WORDS, KNOWN_WORD_BYTES = 1_000_000, 32
 
 # A plain word is a run of Latin, Greek or Cyrillic letters and then perhaps of these marks.
-_LETTERS, _MARKS = list(filter(str.isalpha, map(chr, range(0x530)))), b".,;:!?"
+_LETTERS, _MARKS = list(filter(str.isalpha, map(chr, range(0x530)))), ".,;:!?"
 
 _ID_FORMATS = {2: "<%dH", 4: "<%dI"}
 
@@ -41,10 +44,10 @@ class Encoder:
         greatest = max(self.end_id, *Tokenizer.from_file(self.path).get_vocab().values())
         return 2 if greatest < 1 << 16 else 4
 
-    def for_tasks(self, spark: SparkSession, id_bytes: int = 4) -> Callable[[bytes], bytes]:
-        """A function from a UTF-8 text to all its ids, as little-endian unsigned integers.
+    def for_tasks(self, spark: SparkSession, id_bytes: int = 4) -> Callable[[pa.Array], pa.Array]:
+        """A function from texts to their ids, each text's as little-endian unsigned integers.
 
-        An empty text has just the end id. The tokenizer adds, pads and cuts nothing.
+        A null or empty text has just the end id. The tokenizer adds, pads and cuts nothing.
         """
         if id_bytes < self.id_bytes():
             raise ValueError(f"the ids of {self.path} do not fit into {id_bytes} bytes")
@@ -52,14 +55,13 @@ class Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         words = per_worker(spark, partial(_KnownWords, tokenizer, id_format))
-        encode = _KnownWords.encode_by_word if self.by_word else _KnownWords.encode
+        encode = _KnownWords.encode_by_word if self.by_word else _KnownWords.encode_whole
         end = struct.pack(id_format % 1, self.end_id)
-        return lambda text: encode(words(), text) + end
+        return lambda texts: pc.binary_join_element_wise(encode(words(), texts), end, b"")
 
     def ids(self, spark: SparkSession, text: ColumnOrName, id_bytes: int = 4) -> Column:
-        """The ids of `for_tasks` as one binary value. Null is the empty text."""
-        encode = self.for_tasks(spark, id_bytes)
-        return map_texts(text, lambda texts: pa.array(map(encode, as_bytes(texts))), pa.binary())
+        """The ids of `for_tasks` as a binary column."""
+        return map_texts(text, self.for_tasks(spark, id_bytes), pa.binary())
 
 
 class _KnownWords(dict):
@@ -78,33 +80,48 @@ class _KnownWords(dict):
             if len(pieces := tokenizer.pre_tokenizer.pre_tokenize_str(normalized)) == 1:
                 self._spellings[ord(letter)] = pieces[0][0]
         letters = "".join(map(chr, self._spellings))
-        shortcut = self._encode_letters(letters) + self.encode(_MARKS)
-        is_exact = shortcut == self.encode(letters.encode() + _MARKS)
-        self._letters = frozenset(letters if is_exact else ())
-
-    def encode(self, text: bytes) -> bytes:
-        """The tokenizer's ids for a text."""
-        encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
-        return struct.pack(self._id_format % len(encoding), *encoding.ids)
-
-    def encode_by_word(self, text: bytes) -> bytes:
-        """The ids of a text's words, end to end."""
-        return b"".join(map(self.__getitem__, text.split()))
+        shortcut = self._encode_letters(letters) + self._encode(_MARKS)
+        self._letters = frozenset(letters if shortcut == self._encode(letters + _MARKS) else ())
+        self._plain = f"^[{letters}]+$" if self._letters else "^$"
+        cases = {own.translate(self._spellings) for own in (ascii_lowercase, ascii_uppercase)}
+        self._ignores_case = len(cases) == 1
+
+    def encode_whole(self, texts: pa.Array) -> pa.Array:
+        """The tokenizer's ids for each text."""
+        decoded = (text.decode(errors="replace") for text in as_bytes(texts))
+        return pa.array(list(map(self._encode, decoded)), pa.binary())
+
+    def encode_by_word(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text's words. A plain word's letters and marks are looked up apart."""
+        words = Words.split(texts.cast(pa.string()))
+        spelled, stems = words.distinct, pc.ascii_rtrim(words.distinct, _MARKS)
+        is_plain = pc.match_substring_regex(stems, self._plain)
+        if self._ignores_case:
+            spelled = pc.if_else(is_plain, pc.ascii_lower(spelled), spelled)
+        heads = pc.binary_length(pc.if_else(is_plain, stems, spelled)).to_numpy()
+        lengths = np.stack([heads, pc.binary_length(spelled).to_numpy() - heads], axis=1)
+        cuts = pa.py_buffer(np.append(0, np.cumsum(lengths)).astype(np.int32))
+        buffers = [None, cuts, spelled.buffers()[2]]
+        halves = pa.Array.from_buffers(pa.binary(), lengths.size, buffers).dictionary_encode()
+        known = map(self.__getitem__, halves.dictionary.to_numpy(zero_copy_only=False))
+        ids = pa.array(list(known), pa.binary()).take(halves.indices)
+        return _joined(_joined(ids, np.arange(0, len(ids) + 1, 2)).take(words.codes), words.bounds)
 
     def __missing__(self, word: bytes) -> bytes:
-        stem, is_common = word.rstrip(_MARKS), True
-        letters = stem.decode("utf-8", "replace")
-        if not (letters and self._letters.issuperset(letters)):
-            ids = self.encode(word)
-        elif stem == word:
-            ids = self._encode_letters(letters)
-        else:
-            is_common = stem in self
-            ids = self[stem] + self[word[len(stem) :]]
-        if is_common and len(self) < KNOWN_WORDS and len(word) <= KNOWN_WORD_BYTES:
+        text = word.decode("utf-8", "replace")
+        ids = self._encode_letters(text) if self._letters.issuperset(text) else self._encode(text)
+        if len(self) < KNOWN_WORDS and len(word) <= KNOWN_WORD_BYTES:
             self[word] = ids
         return ids
 
+    def _encode(self, text: str) -> bytes:
+        encoding = self._tokenizer.encode(text, add_special_tokens=False)
+        return struct.pack(self._id_format % len(encoding), *encoding.ids)
+
     def _encode_letters(self, letters: str) -> bytes:
         tokens = self._model.tokenize(letters.translate(self._spellings))
         return struct.pack(self._id_format % len(tokens), *[token.id for token in tokens])
+
+
+def _joined(values: pa.Array, bounds: np.ndarray) -> pa.Array:
+    return pc.binary_join(pa.ListArray.from_arrays(bounds, values), b"")
