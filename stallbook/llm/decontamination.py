@@ -17,12 +17,15 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stallbook import storage
 from stallbook.llm.arrays import ranges, runs
 from stallbook.llm.texts import as_bytes, identified, map_texts
-from stallbook.scratch import save
+from stallbook.operators.joins import lookup
+from stallbook.scratch import new_location, save
 
 # Probes are indexed and broadcast in blocks of about this many, some 40 MB each.
 BLOCK_PROBES = 25_000
@@ -74,49 +77,21 @@ def normalize(text: bytes) -> str:
     return " ".join(text.decode(errors="replace").lower().split())
 
 
-def leaks(benchmark: DataFrame, matching: Matching = Matching()) -> Column:
-    """The probes of `benchmark` (`item_id`, `text`) that a row's `text` holds, as sorted `LEAK`s.
-
-    Each has the fewest `edits` with which it occurs, and the first `end` of such an occurrence in
-    the normalized text. Null and empty texts hold none, on either side.
-    """
-    probe = pa.struct({"item_start": pa.int64(), "probe": pa.string()})
-
-    def cut(texts: pa.Array) -> pa.Array:
-        return pa.array([matching.probes(normalize(t)) for t in as_bytes(texts)], pa.list_(probe))
-
-    pieces = F.inline(map_texts("text", cut, pa.list_(probe)))
-    probes = save(benchmark.select(F.col("item_id").cast("bigint"), pieces).distinct())
-    blocks = max(math.ceil(probes.count() / BLOCK_PROBES), 1)
-
-    def found_in(block: int) -> Column:
-        own = probes.where(F.pmod(F.xxhash64(*probes.columns), blocks) == block).toArrow()
-        shared = benchmark.sparkSession.sparkContext.broadcast(_index(own, matching))
-
-        def search(texts: pa.Array) -> pa.Array:
-            return _ProbeIndex(matching, **shared.value).search(texts)
-
-        return map_texts("text", search, pa.list_(LEAK), _CHUNK_BYTES)
-
-    return F.sort_array(F.concat(*map(found_in, range(blocks))))
-
-
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
     """Each row's `doc_id`, whether it is `contaminated`, by which `item_ids`, and its `leaks`.
 
-    Nothing is shuffled. Repeated rows stay repeated, and rows without an id are left out.
+    The leaks are the probes of `benchmark` (`item_id`, `text`) that the text holds, as sorted
+    `LEAK`s. Each has the fewest `edits` with which it occurs, and the first `end` of such an
+    occurrence in the normalized text. Null and empty texts hold none, on either side. Repeated rows
+    stay repeated, and rows without an id are left out.
     """
-    return (
-        identified(docs)
-        .withColumn("leaks", leaks(benchmark, matching))
-        .select(
-            "doc_id",
-            (F.size("leaks") > 0).alias("contaminated"),
-            F.array_distinct("leaks.item_id").alias("item_ids"),
-            "leaks",
-        )
+    return _with_leaks(identified(docs), benchmark, matching).select(
+        "row.doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.array_distinct("leaks.item_id").alias("item_ids"),
+        "leaks",
     )
 
 
@@ -124,7 +99,57 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
     """The rows without any leak, as they are. An empty benchmark removes nothing."""
-    return docs.where(F.size(leaks(benchmark, matching)) == 0)
+    return _with_leaks(docs, benchmark, matching).where(F.size("leaks") == 0).select("row.*")
+
+
+def _with_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """Each `row` of `docs` as a struct, with its `leaks`.
+
+    No process ever holds more than one block of probes. With a single block nothing is shuffled.
+    Of several, each makes its own pass and stores what it finds, which is then joined to the rows.
+    """
+    spark, row = docs.sparkSession, F.struct("*").alias("row")
+    probes = save(_cut_probes(benchmark, matching))
+    blocks = math.ceil(probes.count() / BLOCK_PROBES)
+    if blocks <= 1:
+        found = _search(_broadcast_index(probes, matching), matching)
+        return docs.select(row, F.sort_array(found).alias("leaks"))
+
+    rows = docs.select(row, "text", F.sha2("text", 256).alias("digest"))
+    location, block_of = new_location(spark, "leaks"), F.pmod(F.xxhash64(*probes.columns), blocks)
+    for block in range(blocks):
+        index = _broadcast_index(probes.where(block_of == block), matching)
+        hits = rows.select("digest", F.explode(_search(index, matching)).alias("leak"))
+        hits.distinct().write.mode("append").parquet(location)
+        index.destroy()
+    stored = spark.read.schema(hits.schema).parquet(storage.escape_glob(location))
+    by_text = stored.groupBy("digest").agg(F.sort_array(F.collect_list("leak")).alias("leaks"))
+    joined = lookup(rows, by_text, ["digest"], "left")
+    return joined.select("row", F.coalesce("leaks", F.array()).alias("leaks"))
+
+
+def _cut_probes(benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """Each distinct `probe` with its `item_id` and `item_start`."""
+    probes = pa.list_(pa.struct({"item_start": pa.int64(), "probe": pa.string()}))
+
+    def cut(texts: pa.Array) -> pa.Array:
+        return pa.array([matching.probes(normalize(text)) for text in as_bytes(texts)], probes)
+
+    pieces = F.inline(map_texts("text", cut, probes))
+    return benchmark.select(F.col("item_id").cast("bigint"), pieces).distinct()
+
+
+def _broadcast_index(block: DataFrame, matching: Matching) -> Broadcast:
+    return block.sparkSession.sparkContext.broadcast(_index(block.toArrow(), matching))
+
+
+def _search(index: Broadcast, matching: Matching) -> Column:
+    """The `LEAK`s of one block's probes in a row's `text`."""
+
+    def search(texts: pa.Array) -> pa.Array:
+        return _ProbeIndex(matching, **index.value).search(texts)
+
+    return map_texts("text", search, pa.list_(LEAK), _CHUNK_BYTES)
 
 
 def _code_points(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:

@@ -71,6 +71,28 @@ def test_only_contaminated_rows_are_dropped_however_late_the_leak(spark, items,
     assert clean.columns == docs.columns and values(clean, "doc_id") == kept
 
 
+def test_a_large_benchmark_is_held_one_block_at_a_time(spark, monkeypatch):
+    items = items_frame(spark, [(n, prose(n, 30)) for n in range(1, 5)])
+    leaking = [prose(1, 30), prose(1, 30), f"{prose(2, 30)} {prose(3, 30)}", prose(4, 30)]
+    docs = frame(spark, awkward_rows([*leaking, prose(5, 30)]))
+
+    def results():
+        operators = find_contamination, drop_contaminated
+        return [sorted(operator(docs, items).collect(), key=repr) for operator in operators]
+
+    def broadcast_alone(block, matching):
+        assert not any(earlier._jbroadcast.isValid() for earlier in sent)
+        sent.append(broadcast(block, matching))
+        return sent[-1]
+
+    found, kept = results()
+    sent, broadcast = [], decontamination._broadcast_index
+    monkeypatch.setattr(decontamination, "BLOCK_PROBES", 5)
+    monkeypatch.setattr(decontamination, "_broadcast_index", broadcast_alone)
+    assert results() == [found, kept] and len(sent) >= 4
+    assert kept and not {row.text for row in kept} & set(leaking)
+
+
 def test_the_query_flags_the_documents_that_quote_an_item(spark, sample_snapshot):
     items = list(map(normalized, read(sample_snapshot, "benchmark")["text"].to_pylist()))
     texts = {doc_id: normalized(text) for doc_id, text in sample_rows(sample_snapshot)}
