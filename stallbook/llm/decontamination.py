@@ -1,19 +1,26 @@
 """Find benchmark text in documents, even where some of its characters were changed.
 
-Benchmark items are cut into overlapping *probes*. By the q-gram lemma, text within `k` edits of a
-probe of `n` characters shares at least `n + 1 - q * (k + 1)` of its q-grams, on `k + 1` adjacent
-diagonals of the alignment matrix. Every such band is counted, and only those that reach the bound
-are aligned (Rasmussen et al., "Efficient q-gram filters", 2006). The filter loses no match.
+A *probe* starts at every character of a benchmark item. By the q-gram lemma, text within `k` edits
+of a probe of `n` characters shares at least `n + 1 - q * (k + 1)` of its q-grams, on `k + 1`
+adjacent diagonals of the alignment matrix. Every such band is counted, and only those that reach
+the bound are aligned (Rasmussen et al., "Efficient q-gram filters", 2006).
+
+Neighbouring probes share that work. Bands are counted for a whole *stretch* of an item, which has
+all the hits of each probe in it. A group of probes is then aligned one by one only if the *core*
+that they have in common is within `k` edits. Neither filter loses a match.
 
 Texts are compared in lower case, with each run of white space as one space.
 """
 
 from __future__ import annotations
 
+import heapq
 import math
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,17 +34,18 @@ from stallbook.llm.texts import as_bytes, identified, map_texts
 from stallbook.operators.joins import lookup
 from stallbook.scratch import new_location, save
 
-# Probes are indexed and broadcast in blocks of about this many, some 40 MB each.
+# Items are indexed and broadcast in blocks as long as about this many probes.
 BLOCK_PROBES = 25_000
 
-LEAK = pa.struct(
-    {"item_id": pa.int64(), "item_start": pa.int64(), "edits": pa.int64(), "end": pa.int64()}
-)
+LEAK = pa.struct(dict.fromkeys(["item_id", "item_start", "edits", "end", "length"], pa.int64()))
 
 _CHUNK_BYTES, _HITS_AT_ONCE, _BANDS_AT_ONCE = 1 << 20, 1 << 20, 4096
 _BASE = np.uint32(0x9E3779B1)
 _DIAGONAL_BITS = 36
 
+# The probes of one stretch, and of one group, start within so many characters.
+_STRETCH_STARTS, _GROUP_STARTS = 400, 25
+
 # No character; it stands outside every text.
 _NOTHING = 0xFFFFFFFF
 
@@ -46,30 +54,39 @@ _NOTHING = 0xFFFFFFFF
 class Matching:
     """What counts as a leak: a probe found with at most `error_rate` edits for each character.
 
-    An item of up to `probe_chars` is one probe. A longer one has a probe every half of that, so
-    any passage one and a half probes long holds one. Items under `least_chars` are too common to
-    tell a leak by. The budget of a short probe shrinks until the lemma promises `gram_chars` hits.
+    Every passage of `probe_chars` is a probe, wherever in its item it starts, and so is a whole
+    shorter item. So is every run of `probe_words` words that is shorter still. Text under
+    `least_chars` is too common to tell a leak by. The budget of a short probe shrinks until the
+    lemma promises `gram_chars` hits.
     """
 
     probe_chars: int = 100
     least_chars: int = 20
     gram_chars: int = 8
     error_rate: float = 0.1
+    probe_words: int = 13
 
     def __post_init__(self) -> None:
         if not 2 <= 2 * self.gram_chars <= self.least_chars <= self.probe_chars:
             raise ValueError("the shortest item must hold two q-grams and fit into a probe")
+        if self.probe_words < 1:
+            raise ValueError("a probe must hold a word")
 
     def budget(self, lengths: np.ndarray) -> np.ndarray:
         """The edits that probes of these lengths may have."""
         by_rate = np.floor(lengths * self.error_rate + 1e-9).astype(np.int64)
         return np.minimum(by_rate, (lengths + 1) // self.gram_chars - 2)
 
-    def probes(self, item: str) -> list[tuple[int, str]]:
-        """The probes of a normalized item, with their starts."""
-        last = max(len(item) - self.probe_chars, 0)
-        starts = [*range(0, last, self.probe_chars // 2), last] * (len(item) >= self.least_chars)
-        return [(start, item[start : start + self.probe_chars]) for start in starts]
+    def probes(self, item: str) -> Iterator[tuple[int, str]]:
+        """All probes of a normalized item, with their starts and in the order of these."""
+        width = min(len(item), self.probe_chars)
+        by_chars = ((start, start + width) for start in range(len(item) - width + 1))
+        words = [word.span() for word in re.finditer("[^ ]+", item)]
+        ends = zip(words, words[self.probe_words - 1 :])
+        by_words = ((start, stop) for (start, _), (_, stop) in ends if stop - start < width)
+        for start, stop in heapq.merge(by_chars, by_words):
+            if stop - start >= self.least_chars:
+                yield start, item[start:stop]
 
 
 def normalize(text: bytes) -> str:
@@ -83,9 +100,10 @@ def find_contamination(
     """Each row's `doc_id`, whether it is `contaminated`, by which `item_ids`, and its `leaks`.
 
     The leaks are the probes of `benchmark` (`item_id`, `text`) that the text holds, as sorted
-    `LEAK`s. Each has the fewest `edits` with which it occurs, and the first `end` of such an
-    occurrence in the normalized text. Null and empty texts hold none, on either side. Repeated rows
-    stay repeated, and rows without an id are left out.
+    `LEAK`s, so a long quote gives many. Each has its probe's `item_start` and `length`, the fewest
+    `edits` with which it occurs, and the first `end` of such an occurrence in the normalized text.
+    Null and empty texts hold none, on either side. Repeated rows stay repeated, and rows without an
+    id are left out. Equal leaks, from items that share an id, are listed once.
     """
     return _with_leaks(identified(docs), benchmark, matching).select(
         "row.doc_id",
@@ -109,16 +127,18 @@ def _with_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> Da
     Of several, each makes its own pass and stores what it finds, which is then joined to the rows.
     """
     spark, row = docs.sparkSession, F.struct("*").alias("row")
-    probes = save(_cut_probes(benchmark, matching))
-    blocks = math.ceil(probes.count() / BLOCK_PROBES)
+    stretches = save(_cut_stretches(benchmark, matching))
+    chars = stretches.agg(F.sum(F.length("stretch"))).first()[0] or 0
+    blocks = math.ceil(chars / (BLOCK_PROBES * matching.probe_chars))
     if blocks <= 1:
-        found = _search(_broadcast_index(probes, matching), matching)
+        found = _search(_broadcast_index(stretches, matching), matching)
         return docs.select(row, F.sort_array(found).alias("leaks"))
 
     rows = docs.select(row, "text", F.sha2("text", 256).alias("digest"))
-    location, block_of = new_location(spark, "leaks"), F.pmod(F.xxhash64(*probes.columns), blocks)
+    location = new_location(spark, "leaks")
+    block_of = F.pmod(F.xxhash64(*stretches.columns), blocks)
     for block in range(blocks):
-        index = _broadcast_index(probes.where(block_of == block), matching)
+        index = _broadcast_index(stretches.where(block_of == block), matching)
         hits = rows.select("digest", F.explode(_search(index, matching)).alias("leak"))
         hits.distinct().write.mode("append").parquet(location)
         index.destroy()
@@ -128,14 +148,24 @@ def _with_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> Da
     return joined.select("row", F.coalesce("leaks", F.array()).alias("leaks"))
 
 
-def _cut_probes(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """Each distinct `probe` with its `item_id` and `item_start`."""
-    probes = pa.list_(pa.struct({"item_start": pa.int64(), "probe": pa.string()}))
+def _stretches(item: str, matching: Matching) -> Iterator[tuple[int, str, np.ndarray, np.ndarray]]:
+    """Overlapping parts of an item, such that each probe belongs to one and lies in it whole."""
+    for _, probes in groupby(matching.probes(item), lambda probe: probe[0] // _STRETCH_STARTS):
+        starts, lengths = np.array([(start, len(probe)) for start, probe in probes], np.int32).T
+        first, stop = int(starts[0]), (starts + lengths).max()
+        yield first, item[first:stop], starts - first, lengths
+
+
+def _cut_stretches(benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """Each distinct `stretch` with `item_id`, `item_start` and its probes' `offsets`, `lengths`."""
+    probes = dict.fromkeys(["offsets", "lengths"], pa.list_(pa.int32()))
+    stretches = pa.list_(pa.struct({"item_start": pa.int64(), "stretch": pa.string()} | probes))
 
     def cut(texts: pa.Array) -> pa.Array:
-        return pa.array([matching.probes(normalize(text)) for text in as_bytes(texts)], probes)
+        items = map(normalize, as_bytes(texts))
+        return pa.array([list(_stretches(item, matching)) for item in items], stretches)
 
-    pieces = F.inline(map_texts("text", cut, probes))
+    pieces = F.inline(map_texts("text", cut, stretches))
     return benchmark.select(F.col("item_id").cast("bigint"), pieces).distinct()
 
 
@@ -166,28 +196,64 @@ def _gram_slots(chars: np.ndarray, gram_chars: int, slot_count: int) -> np.ndarr
     return hashes >> np.uint32(33 - slot_count.bit_length())
 
 
-def _index(probes: pa.Table, matching: Matching) -> dict:
+def _index(stretches: pa.Table, matching: Matching) -> dict:
     """The fields of a `_ProbeIndex`."""
-    chars, bounds = _code_points(probes["probe"].to_pylist())
-    gram_counts = np.diff(bounds) - matching.gram_chars + 1
-    starts, owners = ranges(bounds[:-1], gram_counts), np.arange(len(probes)).repeat(gram_counts)
+    chars, bounds = _code_points(stretches["stretch"].to_pylist())
+    counts = np.diff(bounds) - matching.gram_chars + 1
+    starts, owners = ranges(bounds[:-1], counts), np.arange(len(stretches)).repeat(counts)
     slot_count = min(32 << len(starts).bit_length(), 1 << 22)
     slots = _gram_slots(chars, matching.gram_chars, slot_count)[starts]
-    keys = (owners << _DIAGONAL_BITS) + matching.probe_chars - (starts - bounds[owners])
+    keys = (owners << _DIAGONAL_BITS) + bounds[owners + 1] - starts
     sizes = np.bincount(slots, minlength=slot_count)
     return {
-        "sources": probes.select(["item_id", "item_start"]),
+        "sources": stretches.select(["item_id", "item_start"]),
         "chars": chars,
         "bounds": bounds,
         "is_used": sizes > 0,
         "slot_bounds": np.append(0, np.cumsum(sizes)).astype(np.int32),
         "keys": keys[np.argsort(slots)],
+    } | _probe_fields(stretches, matching)
+
+
+def _probe_fields(stretches: pa.Table, matching: Matching) -> dict:
+    """The probes, their groups with each one's core, and the least that a stretch's band needs."""
+    lists = [stretches[name].combine_chunks() for name in ("offsets", "lengths")]
+    offsets, lengths = (values.flatten().to_numpy() for values in lists)
+    owners = lists[0].value_parent_indices().to_numpy()
+    firsts, sizes = runs(owners * _STRETCH_STARTS + offsets // _GROUP_STARTS)
+    core_offsets = np.maximum.reduceat(offsets, firsts)
+    core_lengths = np.maximum(np.minimum.reduceat(offsets + lengths, firsts) - core_offsets, 0)
+    budget, stretch_firsts = matching.budget(lengths), runs(owners)[0]
+    needed = lengths + 1 - matching.gram_chars * (budget + 1)
+    return {
+        "probes": np.stack([offsets, lengths]),
+        "groups": np.stack([firsts, sizes]),
+        "cores": np.stack([core_offsets, core_lengths]),
+        "group_bounds": owners[firsts].searchsorted(np.arange(len(stretches) + 1)),
+        "budget": np.maximum.reduceat(budget, stretch_firsts),
+        "needed": np.minimum.reduceat(needed, stretch_firsts),
     }
 
 
+def _spread(bands: np.ndarray, firsts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Each band once for every number in its range, which makes one more row."""
+    return np.vstack([np.repeat(bands, counts, axis=1), ranges(firsts, counts)])
+
+
+def _in_parts(rows: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(rows, rows.shape[1] // _BANDS_AT_ONCE + 1, axis=1)
+
+
+def _closest(matches: list[np.ndarray]) -> np.ndarray:
+    """Of rows of text, stretch, probe, edits and end, the least for each text and probe."""
+    found = np.hstack(matches)
+    found = found[:, np.lexsort(found[::-1])]
+    return found[:, np.diff(found[:3], prepend=-1).any(axis=0)]
+
+
 @dataclass(frozen=True)
 class _ProbeIndex:
-    """The probes' q-grams. One's key, plus its place in a text, gives its probe and diagonal."""
+    """The items' q-grams. One's key, plus its place in a text, gives its stretch and diagonal."""
 
     matching: Matching
     sources: pa.Table
@@ -196,25 +262,50 @@ class _ProbeIndex:
     is_used: np.ndarray
     slot_bounds: np.ndarray
     keys: np.ndarray
+    probes: np.ndarray
+    groups: np.ndarray
+    cores: np.ndarray
+    group_bounds: np.ndarray
+    budget: np.ndarray
+    needed: np.ndarray
 
     def search(self, texts: pa.Array) -> pa.Array:
         """The list of `LEAK`s of each text."""
         chars, bounds = _code_points(list(map(normalize, as_bytes(texts))))
-        bands = self._in_each_text(self._full_bands(chars), bounds)
-        parts = np.array_split(bands, bands.shape[1] // _BANDS_AT_ONCE + 1, axis=1)
-        found = np.hstack([self._align(chars, bounds, *part) for part in parts])
-        found = found[:, np.lexsort(found[::-1])]
-        text, probe, edits, end = found[:, runs(found[0] * len(self.bounds) + found[1])[0]]
-        sources = (column.combine_chunks() for column in self.sources.take(probe).columns)
-        leaked = pa.StructArray.from_arrays([*sources, edits, end], fields=list(LEAK))
-        return pa.ListArray.from_arrays(text.searchsorted(np.arange(len(bounds))), leaked)
+        held = [np.empty((5, 0), np.int64)]
+        for matches in self._matches(chars, bounds):
+            held.append(matches)
+            # Repetitive text matches the same probes on many diagonals, which must not pile up.
+            if len(held) > 8 + held[0].shape[1] // _BANDS_AT_ONCE:
+                held = [_closest(held)]
+        text, stretch, probe, edits, end = _closest(held)
+        item_id, start = self.sources.take(stretch).columns
+        offset, length = self.probes[:, probe].astype(np.int64)
+        names = ["text", *(field.name for field in LEAK)]
+        found = pa.table([text, item_id, start.to_numpy() + offset, edits, end, length], names)
+        # Two items under one id may have a probe in common.
+        found = found.group_by(names, use_threads=False).aggregate([]).sort_by("text")
+        text, *fields = (found[name].combine_chunks() for name in names)
+        leaked = pa.StructArray.from_arrays(fields, fields=list(LEAK))
+        return pa.ListArray.from_arrays(np.searchsorted(text, np.arange(len(bounds))), leaked)
+
+    def _matches(self, chars: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
+        """Rows of text, stretch, probe, edits and end for the probes found, a part at a time."""
+        for bands in _in_parts(self._in_each_text(self._full_bands(chars), bounds)):
+            first, stop = self.group_bounds[bands[1]], self.group_bounds[bands[1] + 1]
+            for *band, group in _in_parts(_spread(bands, first, stop - first)):
+                edits, _ = self._align(chars, bounds, *band, *self.cores[:, group])
+                first, sizes = self.groups[:, group]
+                candidates = _spread(band, first, sizes * (edits <= self.budget[band[1]]))
+                for text, stretch, diagonal, probe in _in_parts(candidates):
+                    offset, length = self.probes[:, probe]
+                    edits, end = self._align(chars, bounds, text, stretch, diagonal, offset, length)
+                    close = edits <= self.matching.budget(length)
+                    yield np.stack([text, stretch, probe, edits, end])[:, close]
 
     def _full_bands(self, chars: np.ndarray) -> np.ndarray:
         """The key of the lowest diagonal of each band that has the hits that the lemma asks for."""
-        gram_chars, lengths = self.matching.gram_chars, np.diff(self.bounds)
-        budget = self.matching.budget(lengths)
-        needed = lengths + 1 - gram_chars * (budget + 1)
-        slots = _gram_slots(chars, gram_chars, len(self.is_used))
+        slots = _gram_slots(chars, self.matching.gram_chars, len(self.is_used))
         places = np.flatnonzero(self.is_used[slots])
         firsts = self.slot_bounds[slots[places]]
         counts = self.slot_bounds[slots[places] + 1] - firsts
@@ -225,50 +316,51 @@ class _ProbeIndex:
             part = slice(start, places.searchsorted(reach))
             hits = self.keys[ranges(firsts[part], counts[part])] + places[part].repeat(counts[part])
             hits.sort()
-            probe = hits >> _DIAGONAL_BITS
-            last = np.arange(len(hits)) + needed[probe] - 1
-            within = (last < len(hits)) & (hits.take(last, mode="clip") - hits <= budget[probe])
-            bands.append(np.unique(hits[within]))
+            stretch = hits >> _DIAGONAL_BITS
+            last = np.arange(len(hits)) + self.needed[stretch] - 1
+            within = hits.take(last, mode="clip") - hits <= self.budget[stretch]
+            bands.append(np.unique(hits[within & (last < len(hits))]))
         return np.unique(np.concatenate(bands))
 
     def _in_each_text(self, bands: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Rows of text, probe and diagonal: each band once for every text that it touches."""
-        probe, diagonal = np.divmod(bands, 1 << _DIAGONAL_BITS)
-        diagonal -= self.matching.probe_chars
-        lengths, inner = np.diff(self.bounds)[probe], bounds[1:-1]
+        """Rows of text, stretch and diagonal: each band once for every text that it touches."""
+        stretch, stop = np.divmod(bands, 1 << _DIAGONAL_BITS)
+        diagonal, inner = stop - np.diff(self.bounds)[stretch], bounds[1:-1]
         first = inner.searchsorted(diagonal, side="right")
-        counts = inner.searchsorted(diagonal + lengths + self.matching.budget(lengths)) - first + 1
-        return np.stack([ranges(first, counts), probe.repeat(counts), diagonal.repeat(counts)])
+        counts = inner.searchsorted(stop + self.budget[stretch]) - first + 1
+        return np.stack([ranges(first, counts), stretch.repeat(counts), diagonal.repeat(counts)])
 
     def _align(
         self,
         chars: np.ndarray,
         bounds: np.ndarray,
         text: np.ndarray,
-        probe: np.ndarray,
+        stretch: np.ndarray,
         diagonal: np.ndarray,
-    ) -> np.ndarray:
-        """Rows of text, probe, edits and end for the bands that hold their whole probe.
+        offset: np.ndarray,
+        lengths: np.ndarray,
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The edits and end of each piece of a stretch in its band, exact if within the budget.
 
-        All bands are aligned at once, one probe character at a time. A match may start and end
-        anywhere in the text, and strays from the band's diagonal by no more than its edits.
+        All pieces are aligned at once, one character at a time. A match may start and end anywhere
+        in the text, and strays from the band's diagonal by no more than its probe's edits.
         """
-        lengths = np.diff(self.bounds)[probe]
-        budget = self.matching.budget(lengths)
-        slack, longest = budget.max(initial=0), lengths.max(initial=0)
-        places = diagonal - slack + np.arange(longest + 2 * slack)[:, None]
-        inside = (places >= bounds[text]) & (places < bounds[text + 1])
-        region = np.full(places.shape, _NOTHING, np.uint32)
-        region[inside] = chars[places[inside]]
-
-        cost = np.zeros((2 * slack + 1, len(probe)), np.int32)
-        final, across = cost.copy(), np.arange(len(cost), dtype=np.int32)[:, None]
+        slack, longest = int(self.budget[stretch].max(initial=0)), int(lengths.max(initial=0))
+        starts, lowest = self.bounds[stretch] + offset, diagonal + offset - slack
+        places = lowest + np.arange(longest + 2 * slack)[:, None]
+        region = chars.take(places, mode="clip")
+        region[(places < bounds[text]) | (places >= bounds[text + 1])] = _NOTHING
+
+        cost = np.zeros((2 * slack + 1, len(stretch)), np.min_scalar_type(longest + slack + 1))
+        # Any run of inserted characters that the budget allows is a sum of these.
+        final, gaps = cost.copy(), [1 << bit for bit in range(slack.bit_length())]
         for row in range(longest):
-            wanted = self.chars.take(self.bounds[probe] + row, mode="clip")
+            wanted = self.chars.take(starts + row, mode="clip")
             above, cost = cost, cost + (region[row : row + len(cost)] != wanted)
-            cost[:-1] = np.minimum(cost[:-1], above[1:] + 1)
-            cost = np.minimum.accumulate(cost - across) + across
-            np.copyto(final, cost, where=lengths == row + 1)
+            np.minimum(cost[:-1], above[1:] + 1, out=cost[:-1])
+            for gap in gaps:
+                np.minimum(cost[gap:], cost[:-gap] + gap, out=cost[gap:])
+            ending = np.flatnonzero(lengths == row + 1)
+            final[:, ending] = cost[:, ending]
 
-        edits, end = final.min(axis=0), diagonal - slack + lengths + final.argmin(axis=0)
-        return np.stack([text, probe, edits, end - bounds[text]])[:, edits <= budget]
+        return final.min(axis=0), lowest + lengths + final.argmin(axis=0) - bounds[text]

@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import chain
 
 import numpy as np
 import pytest
@@ -17,13 +18,17 @@ def normalized(text):
     return " ".join((text or "").lower().split())
 
 
-def fewest_edits(probe, text):
+def edits_by_end(probe, text):
     chars, steps = np.array(list(map(ord, text)), int), np.arange(len(text) + 1)
     cost = np.zeros(len(text) + 1, int)
     for row, char in enumerate(probe, 1):
         cost = np.append(row, np.minimum(cost[1:] + 1, cost[:-1] + (chars != ord(char))))
         cost = np.minimum.accumulate(cost - steps) + steps
-    return cost.min()
+    return cost
+
+
+def fewest_edits(probe, text):
+    return edits_by_end(probe, text).min()
 
 
 def corrupted(text, edits, chance):
@@ -64,6 +69,42 @@ def test_exactly_the_matches_within_the_edit_budget_are_found(spark, monkeypatch
     assert sorted(r.doc_id for r in found) == sorted(doc_id for doc_id, _ in with_ids(rows))
 
 
+@pytest.mark.parametrize("quote", [r"(?=(.{100}))", r"\b(?=(\w+( \w+){12}))"])
+def test_a_quote_is_found_wherever_it_starts_in_its_item(spark, quote):
+    item = prose("item", 220)
+    quotes = [(match.start(), match[1]) for match in re.finditer(quote, item)]
+    rows = [(start, f"{prose(start, 5)} {text} {prose(-start, 5)}") for start, text in quotes]
+    too_short = " ".join(item.split()[3:13])
+    docs, items = frame(spark, [*rows, (-1, too_short)]), items_frame(spark, [(1, item)])
+    assert values(drop_contaminated(docs, items), "doc_id") == [-1]
+    found = find_contamination(docs, items).collect()
+    verbatim = {(r.doc_id, leak.item_start) for r in found for leak in r.leaks if not leak.edits}
+    assert verbatim >= {(start, start) for start, _ in quotes}
+
+
+@pytest.mark.parametrize("width, gram_chars, budget", [(100, 8, 10), (31, 4, 3), (20, 8, 0)])
+def test_the_leaks_are_those_of_a_full_alignment_at_every_offset(spark, width, gram_chars, budget):
+    chance, item = random.Random(width), prose("item", 220)[: 5 * width + 20] + "."
+    items = [(1, item), (1, item[: 2 * width] + "?")]
+    starts = [0, 4 * width - 5, *(chance.randrange(4 * width) for _ in range(10))]
+    quotes = [item[start : start + width * 5 // 4] for start in starts]
+    texts = [corrupted(quote, n % (budget + 2), chance) for n, quote in enumerate(quotes)]
+    windows = {(n, text[n : n + width]) for _, text in items for n in range(len(text) - width + 1)}
+    phrases = (re.finditer(r"(?<!\S)(?=(\S+( \S+){12}))", text) for _, text in items)
+    windows |= {(match.start(), match[1]) for match in chain(*phrases) if len(match[1]) < width}
+    expected = {
+        (doc_id, 1, start, edits.min(), edits.argmin(), len(window))
+        for doc_id, text in enumerate(texts)
+        for start, window in windows
+        if (edits := edits_by_end(window, normalized(text))).min()
+        <= min(len(window) // 10, (len(window) + 1) // gram_chars - 2)
+    }
+    docs, matching = frame(spark, enumerate(texts), 1), Matching(width, gram_chars=gram_chars)
+    found = find_contamination(docs, items_frame(spark, items), matching).collect()
+    assert sorted((r.doc_id, *leak) for r in found for leak in r.leaks) == sorted(expected)
+    assert {edits for *_, edits, _, _ in expected} == set(range(budget + 1))
+
+
 @pytest.mark.parametrize("items, kept", [([], [1, 2, 3]), ([(None, prose(1))], [2, 3])])
 def test_only_contaminated_rows_are_dropped_however_late_the_leak(spark, items, kept):
     docs = frame(spark, [(1, f"{prose(0, 300_000)} {prose(1)}"), (2, prose(2)), (3, None)])
