@@ -64,3 +64,21 @@ def test_a_table_of_many_partitions_is_restored_partition_by_partition(spark, wa
     restored = warehouse.table(ITEMS).read()
     assert len(restored.inputFiles()) == 70
     assert values(restored) == values(rows)
+
+
+@pytest.mark.parametrize(("words", "most_passed"), [(1, 5000), (1 << 20, 510)])
+def test_sifting_misses_no_key_however_full_the_filter(spark, monkeypatch, words, most_passed):
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+    wanted = spark.range(0, 5000, 10).select(F.col("id").cast("int"))
+    passed, others = (values(part, "id") for part in joins.sift(spark.range(5000), wanted, ["id"]))
+    assert set(range(0, 5000, 10)) <= set(passed) and len(passed) <= most_passed
+    assert sorted(passed + others) == list(range(5000))
+
+
+def test_an_upsert_does_not_shuffle_untouched_rows(spark, warehouse, tmp_path, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table, changes = warehouse.table(ITEMS), items(spark, 8, note="new")
+    table.append(items(spark, 5000))
+    stages = stages_of(spark, str(tmp_path), lambda: upsert(table, changes, preserve=()))
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 100
+    assert values(table.read().groupBy("note").count()) == [("new", 8), ("old", 4992)]
