@@ -82,3 +82,37 @@ def test_an_upsert_does_not_shuffle_untouched_rows(spark, warehouse, tmp_path, s
     stages = stages_of(spark, str(tmp_path), lambda: upsert(table, changes, preserve=()))
     assert sum(stage.shuffleWriteRecords() for stage in stages) < 100
     assert values(table.read().groupBy("note").count()) == [("new", 8), ("old", 4992)]
+
+
+def test_only_key_columns_are_written_with_a_dictionary(spark, warehouse):
+    table = warehouse.table(ITEMS)
+    table.append(items(spark, 1000, shops=1).withColumn("item", F.col("item") % 2))
+    (file,) = Path(table.location.removeprefix("file:")).rglob("*.parquet")
+    group = pq.read_metadata(file).row_group(0)
+    assert [group.column(place).has_dictionary_page for place in range(2)] == [True, False]
+
+
+def test_many_small_files_are_opened_once(spark, landing):
+    paths = [f"items/shop=1/{number:03}.csv" for number in range(500)]
+    for path in paths:
+        write_file(landing, path, f'item,note\n1,"two\nlines"\n\n2,{path}')
+    records = scan_csv(discover_files(spark, str(landing), [ITEMS]), str(landing))
+    assert not any(name.endswith(".csv") for name in records.inputFiles())
+    written = [(path, 1, ["1", "two\nlines"]) for path in paths]
+    assert values(records) == sorted(written + [(path, 2, ["2", path]) for path in paths])
+
+
+def test_a_load_of_several_batches_searches_the_stored_keys_once(warehouse, landing, monkeypatch):
+    for week in range(3):
+        deliver(landing, f"{week}.csv", [sale("A", price=week), sale("B", week, price=week)])
+    searched, read = [], Table.read
+
+    def note_read(table, *args):
+        searched.append(table.spec)
+        return read(table, *args)
+
+    monkeypatch.setattr(Table, "read", note_read)
+    ingest.ingest_all(warehouse, str(landing), RUN_AT, [SALES_WEEKLY], LoadRules(files_per_batch=1))
+    assert searched.count(SALES_WEEKLY) == 1
+    stored = values(warehouse.table(SALES_WEEKLY).read(), "asin", "price")
+    assert stored == [("A", 0), ("B", 0), ("B", 1), ("B", 2)]
