@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from stallbook.catalog import FEEDS, SALES_WEEKLY, TABLES, WEEKLY_FACT, TableSpec
 from stallbook.functions.basics import first_label, text_array
 from stallbook.functions.money import total
+from stallbook.operators.joins import sift
 from stallbook.plans.ingest import IngestReport, carry_out, plan_run
 from stallbook.plans.loading import STANDARD, LoadRules
 from stallbook.plans.refresh import refresh_derived_tables
@@ -51,7 +52,8 @@ def gains_by_file(warehouse: Warehouse, report: IngestReport) -> DataFrame:
     """
     files = report.by_file().join(report.triage.files.select("path", "loaded_at"), "path")
     fact, key = warehouse.table(WEEKLY_FACT).read(), list(SALES_WEEKLY.key)
-    traced = (batch.added_keys.join(fact, key) for batch in report.stored[SALES_WEEKLY.name])
+    added = (load.added_keys for load in report.stored[SALES_WEEKLY.name])
+    traced = (keys.join(sift(fact, keys, key)[0], key) for keys in added)
     paths = (rows.select("path") for rows in (files.where(F.lit(False)), *traced))
     fact_rows = reduce(DataFrame.union, paths).groupBy("path").count()
     return files.join(fact_rows, "path", "left").select(

@@ -116,3 +116,16 @@ def test_a_load_of_several_batches_searches_the_stored_keys_once(warehouse, land
     assert searched.count(SALES_WEEKLY) == 1
     stored = values(warehouse.table(SALES_WEEKLY).read(), "asin", "price")
     assert stored == [("A", 0), ("B", 0), ("B", 1), ("B", 2)]
+
+
+def test_the_scan_that_finds_files_cut_short_names_them_all(warehouse, landing, monkeypatch):
+    files = {name: deliver(landing, f"{name}.csv", [sale(name)] * 1200) for name in "abc"}
+    plan = ingest.plan_run(warehouse, str(landing), RUN_AT, [SALES_WEEKLY])
+    # The damage is made up for this test.
+    files["a"].write_text("")
+    files["b"].write_text(files["b"].read_text()[:-20])
+    monkeypatch.setattr(loading, "unreadable_files", lambda *_: pytest.fail("searched again"))
+    ingest.carry_out(warehouse, str(landing), plan)
+    failures = warehouse.table(failures_of(SALES_WEEKLY)).read()
+    assert values(failures, "right(path, 5)") == ["a.csv", "b.csv"]
+    assert values(warehouse.table(SALES_WEEKLY).read(), "asin") == ["c"]
