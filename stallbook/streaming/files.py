@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
@@ -22,6 +23,9 @@ from stallbook.sources.listing import discover_files, file_batches
 from stallbook.streaming.runner import drain, parquet_stream
 from stallbook.warehouse import Warehouse
 
+# Every batch searches the stored keys, so a longer backlog makes larger batches and not more.
+MAX_BATCHES = 2
+
 _ARRIVED_FILES = TableSpec(
     name="arrived_files",
     fields=(
@@ -81,7 +85,8 @@ class FeedStream:
             quarantine_files(self.warehouse, self.landing, triage.files)
         if count := triage.to_load.get(self.feed.name):
             admitted = triage.admitted([self.feed])
-            for batch in file_batches(admitted, count, self.rules.files_per_batch, FILE_ORDER):
+            size = max(self.rules.files_per_batch, math.ceil(count / MAX_BATCHES))
+            for batch in file_batches(admitted, count, size, FILE_ORDER):
                 self._arrived.append(batch)
 
             def handle_batch(files: DataFrame, _name: str) -> None:

@@ -129,3 +129,12 @@ def test_the_scan_that_finds_files_cut_short_names_them_all(warehouse, landing,
     failures = warehouse.table(failures_of(SALES_WEEKLY)).read()
     assert values(failures, "right(path, 5)") == ["a.csv", "b.csv"]
     assert values(warehouse.table(SALES_WEEKLY).read(), "asin") == ["c"]
+
+
+def test_a_longer_backlog_makes_no_more_stream_batches(warehouse, landing, tmp_path):
+    for name in "ABC":
+        deliver(landing, f"{name}.csv", [sale(name)])
+    rules = LoadRules(files_per_batch=1)
+    stream_refresh(warehouse, str(landing), str(tmp_path / "progress"), rules)
+    assert warehouse.table(SALES_WEEKLY).latest().number == 2
+    assert values(warehouse.table(WEEKLY_FACT).read(), "asin") == list("ABC")
