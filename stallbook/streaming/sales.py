@@ -1,7 +1,8 @@
 """Keep tables up to date from a stream of typed sales rows.
 
 The stored keys of sales_weekly are the memory of what has been seen. Unlike a state store, that
-memory needs no expiry, and a batch reads only the weeks that it touches.
+memory needs no expiry, and a batch reads only the weeks that it touches. Of their keys, it shuffles
+and sorts only those that it may repeat.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from stallbook.catalog import (
 )
 from stallbook.functions.basics import all_filled, descending
 from stallbook.functions.money import totals
+from stallbook.operators.joins import sift
 from stallbook.operators.keys import new_keys
 from stallbook.plans.marts import build_weekly_fact, upsert_weekly
 from stallbook.scratch import staged
@@ -78,7 +80,7 @@ def _accept_batch(
 ) -> None:
     table, has_key = warehouse.table(SALES_WEEKLY), all_filled(SALES_WEEKLY.key)
     keyed, unkeyed = rows.where(has_key), rows.where(~has_key)
-    stored = table.read(table.partitions_touched_by(keyed))
+    stored, _ = sift(table.read(table.partitions_touched_by(keyed)), keyed, SALES_WEEKLY.key)
     fresh = new_keys(keyed, stored, SALES_WEEKLY.key, STAGED_ORDER).select(*SALES_WEEKLY.columns)
     with staged(fresh, weeks=F.collect_set(table.partition_name)) as (accepted, seen):
         weeks = seen["weeks"]

@@ -8,7 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from stallbook.catalog import SALES_WEEKLY, WEEKLY_FACT, Field, TableSpec, failures_of
+from stallbook.catalog import (
+    SALES_STAGED,
+    SALES_WEEKLY,
+    WEEKLY_FACT,
+    Field,
+    TableSpec,
+    failures_of,
+)
 from stallbook.operators import joins
 from stallbook.plans import ingest, loading
 from stallbook.plans.loading import LoadRules
@@ -18,7 +25,9 @@ from stallbook.sources.csv_files import scan_csv
 from stallbook.sources.listing import discover_files
 from stallbook.sources.snapshot import restore_table
 from stallbook.streaming.files import stream_refresh
-from tests.support import deliver, sale, values, write_file
+from stallbook.streaming.runner import staged_sales_stream
+from stallbook.streaming.sales import accept_sales
+from tests.support import deliver, frame, sale, values, write_file
 
 RUN_AT = datetime(2025, 1, 16)
 ITEMS = TableSpec(
@@ -138,3 +147,22 @@ def test_a_longer_backlog_makes_no_more_stream_batches(warehouse, landing, tmp_p
     stream_refresh(warehouse, str(landing), str(tmp_path / "progress"), rules)
     assert warehouse.table(SALES_WEEKLY).latest().number == 2
     assert values(warehouse.table(WEEKLY_FACT).read(), "asin") == list("ABC")
+
+
+def test_a_stream_batch_does_not_shuffle_unrelated_keys(spark, warehouse, tmp_path, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table, inbox = warehouse.table(SALES_WEEKLY), str(tmp_path / "inbox")
+    asins = F.expr("explode(cast(sequence(1, 5000) AS array<string>))")
+    table.append(frame(spark, [sale(price=1)]).withColumn("asin", asins))
+    frame(spark, [sale("7", price=2), sale("new", price=2)], SALES_STAGED).write.parquet(inbox)
+    groups = []
+
+    def note_group(*_):
+        groups.append(spark.sparkContext.getLocalProperty("spark.jobGroup.id"))
+
+    stream = staged_sales_stream(spark, inbox)
+    accept_sales(warehouse, stream, str(tmp_path / "progress"), [note_group])
+    stages = stages_of(spark, *groups, lambda: None)
+    assert 0 < sum(stage.shuffleWriteRecords() for stage in stages) < 100
+    assert values(table.read().groupBy("price").count()) == [(1, 5000), (2, 1)]
+    assert values(table.read().where("price = 2"), "asin") == ["new"]
