@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stallbook.catalog import (
+    LOAD_LEDGER,
     SALES_STAGED,
     SALES_WEEKLY,
     WEEKLY_FACT,
@@ -18,16 +19,17 @@ from stallbook.catalog import (
 )
 from stallbook.operators import joins
 from stallbook.plans import ingest, loading
+from stallbook.plans.ledger import pending_files, record_loads
 from stallbook.plans.loading import LoadRules
 from stallbook.sinks.tables import Table
-from stallbook.sinks.writes import upsert
+from stallbook.sinks.writes import append_new_keys, upsert
 from stallbook.sources.csv_files import scan_csv
 from stallbook.sources.listing import discover_files
 from stallbook.sources.snapshot import restore_table
 from stallbook.streaming.files import stream_refresh
 from stallbook.streaming.runner import staged_sales_stream
 from stallbook.streaming.sales import accept_sales
-from tests.support import deliver, frame, sale, values, write_file
+from tests.support import deliver, final_plan, frame, sale, values, write_file
 
 RUN_AT = datetime(2025, 1, 16)
 ITEMS = TableSpec(
@@ -149,6 +151,27 @@ def test_a_longer_backlog_makes_no_more_stream_batches(warehouse, landing, tmp_p
     assert values(warehouse.table(WEEKLY_FACT).read(), "asin") == list("ABC")
 
 
+@pytest.mark.parametrize("match_folder", [False, True])
+def test_no_task_holds_the_whole_ledger(spark, warehouse, landing, match_folder):
+    for name in ("old.csv", "new.csv"):
+        deliver(landing, name, [sale()])
+    files, ledger = discover_files(spark, str(landing)), warehouse.table(LOAD_LEDGER)
+    loaded = files.where("file_name = 'old.csv'").withColumn("loaded_at", F.col("modified_at"))
+    record_loads(ledger, loaded)
+    pending = pending_files(files, ledger.read(), match_folder)
+    assert "Broadcast" not in final_plan(pending)
+    assert values(pending, "file_name") == ["new.csv"]
+
+
+def test_no_task_of_an_append_holds_all_stored_keys(spark, warehouse, monkeypatch):
+    table = warehouse.table(ITEMS)
+    table.append(items(spark, 1000))
+    monkeypatch.setattr(table, "append", lambda rows: rows)
+    added = append_new_keys(table, items(spark, 1002))
+    assert "Broadcast" not in final_plan(added)
+    assert values(added, "item") == [1000, 1001]
+
+
 def test_a_stream_batch_does_not_shuffle_unrelated_keys(spark, warehouse, tmp_path, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     table, inbox = warehouse.table(SALES_WEEKLY), str(tmp_path / "inbox")
