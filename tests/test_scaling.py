@@ -29,6 +29,7 @@ from stallbook.sources.snapshot import restore_table
 from stallbook.streaming.files import stream_refresh
 from stallbook.streaming.runner import staged_sales_stream
 from stallbook.streaming.sales import accept_sales
+from stallbook.warehouse import Warehouse
 from tests.support import deliver, final_plan, frame, sale, values, write_file
 
 RUN_AT = datetime(2025, 1, 16)
@@ -172,6 +173,18 @@ def test_no_task_of_an_append_holds_all_stored_keys(spark, warehouse, monkeypatc
     assert values(added, "item") == [1000, 1001]
 
 
+def test_a_restore_heeds_the_sessions_own_limit_on_open_files(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxConcurrentOutputFileWriters", 0)
+    rows = items(spark, 2000).repartition(spark.sparkContext.defaultParallelism)
+    rows.write.parquet(str(tmp_path / "items.parquet"))
+    warehouse = Warehouse(session, str(tmp_path / "warehouse"))
+    restore_table(warehouse, str(tmp_path), ITEMS)
+    restored = warehouse.table(ITEMS).read()
+    assert len(restored.inputFiles()) == 4
+    assert values(restored) == values(rows)
+
+
 def test_a_stream_batch_does_not_shuffle_unrelated_keys(spark, warehouse, tmp_path, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     table, inbox = warehouse.table(SALES_WEEKLY), str(tmp_path / "inbox")
