@@ -16,6 +16,7 @@ from stallbook.catalog import (
     Field,
     TableSpec,
     failures_of,
+    rejects_of,
 )
 from stallbook.operators import joins
 from stallbook.plans import ingest, loading
@@ -23,6 +24,7 @@ from stallbook.plans.ledger import pending_files, record_loads
 from stallbook.plans.loading import LoadRules
 from stallbook.sinks.tables import Table
 from stallbook.sinks.writes import append_new_keys, upsert
+from stallbook.sources import csv_files
 from stallbook.sources.csv_files import scan_csv
 from stallbook.sources.listing import discover_files
 from stallbook.sources.snapshot import restore_table
@@ -143,6 +145,53 @@ def test_the_scan_that_finds_files_cut_short_names_them_all(warehouse, landing,
     assert values(warehouse.table(SALES_WEEKLY).read(), "asin") == ["c"]
 
 
+@pytest.mark.parametrize(("keeps_changing", "scans"), [(False, 1), (True, 2)])
+def test_a_file_cut_short_costs_the_others_a_second_scan_only_if_it_keeps_changing(
+    warehouse, landing, monkeypatch, keeps_changing, scans
+):
+    # The odd records and the damage are made up for this test.
+    odd = [sale("A", name="two\nlines"), sale("A"), sale("\\N"), sale("B", end_date="soon")]
+    cut = deliver(landing, "a.csv", [sale("A", name="lost"), *odd, sale("C", name="cut\noff")])
+    deliver(landing, "b.csv", odd)
+    deliver(landing, "c.csv", [])
+    plan = ingest.plan_run(warehouse, str(landing), RUN_AT, [SALES_WEEKLY])
+    cut.write_text(cut.read_text().partition("off")[0])
+    scanned = []
+
+    def note_scan(files, *args):
+        scanned.append(files)
+        try:
+            return scan_csv(files, *args)
+        finally:
+            if keeps_changing:
+                cut.write_text("other\n" * 100)
+
+    monkeypatch.setattr(loading, "scan_csv", note_scan)
+    ingest.carry_out(warehouse, str(landing), plan)
+    stored = values(warehouse.table(SALES_WEEKLY).read(), "asin", "name")
+    assert stored == [("", None), ("A", "two\nlines")]
+    rejects = warehouse.table(rejects_of(SALES_WEEKLY)).read()
+    assert values(rejects, "right(path, 5)", "record_no") == [("b.csv", 4)]
+    assert values(warehouse.table(failures_of(SALES_WEEKLY)).read(), "right(path, 5)") == ["a.csv"]
+    assert values(warehouse.table(LOAD_LEDGER).read(), "file_name") == ["b.csv", "c.csv"]
+    assert len(scanned) == scans
+
+
+@pytest.mark.parametrize(("per_scan", "emptied", "kept"), [(2, "a", ["b", "c"]), (3, "abc", [])])
+def test_every_whole_file_loads_wherever_the_scan_breaks_off(
+    warehouse, landing, monkeypatch, per_scan, emptied, kept
+):
+    monkeypatch.setattr(csv_files, "BROADCAST_FILES", per_scan)
+    files = {name: deliver(landing, f"{name}.csv", [sale(name)]) for name in "abc"}
+    plan = ingest.plan_run(warehouse, str(landing), RUN_AT, [SALES_WEEKLY])
+    # The damage is made up for this test.
+    for name in emptied:
+        files[name].write_text("")
+    ingest.carry_out(warehouse, str(landing), plan)
+    assert values(warehouse.table(SALES_WEEKLY).read(), "asin") == kept
+    assert values(warehouse.table(LOAD_LEDGER).read(), "left(file_name, 1)") == kept
+
+
 def test_a_longer_backlog_makes_no_more_stream_batches(warehouse, landing, tmp_path):
     for name in "ABC":
         deliver(landing, f"{name}.csv", [sale(name)])
