@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 from datetime import datetime
 from functools import reduce
 
@@ -14,7 +15,7 @@ from stallbook.functions.basics import first_label, text_array
 from stallbook.functions.money import total
 from stallbook.operators.joins import sift
 from stallbook.plans.ingest import IngestReport, carry_out, plan_run
-from stallbook.plans.loading import STANDARD, LoadRules
+from stallbook.plans.loading import STANDARD, LoadRules, Stored
 from stallbook.plans.refresh import refresh_derived_tables
 from stallbook.warehouse import Warehouse
 
@@ -41,19 +42,26 @@ def finish_run(
 ) -> IngestReport:
     """Load what a plan admits, and refresh the derived tables from whatever could be stored."""
     report = carry_out(warehouse, landing, plan, rules)
+    fact_before = warehouse.table(WEEKLY_FACT).latest().number
     refresh_derived_tables(warehouse)
-    return report
+    return replace(report, fact_before=fact_before)
 
 
 def gains_by_file(warehouse: Warehouse, report: IngestReport) -> DataFrame:
     """Each pending file's outcome, and the rows that its table and the weekly fact got from it.
 
-    `report` is that of a run that has just finished and whose rules asked to count records.
+    `report` is that of a run that has just finished and whose rules asked to count records. The
+    fact is read only in the weeks that the run loaded, and not in folders from before the run.
     """
-    files = report.by_file().join(report.triage.files.select("path", "loaded_at"), "path")
-    fact, key = warehouse.table(WEEKLY_FACT).read(), list(SALES_WEEKLY.key)
-    added = (load.added_keys for load in report.stored[SALES_WEEKLY.name])
-    traced = (keys.join(sift(fact, keys, key)[0], key) for keys in added)
+    files = report.by_file(carry=["loaded_at"])
+    table, key = warehouse.table(WEEKLY_FACT), list(SALES_WEEKLY.key)
+    fact = table.read_folders(table.latest().folders_written_after(report.fact_before))
+
+    def trace(load: Stored) -> DataFrame:
+        weeks = fact.where(table.partition_name.isin(sorted(load.partitions)))
+        return load.added_keys.join(sift(weeks, load.added_keys, key)[0], key)
+
+    traced = map(trace, report.stored[SALES_WEEKLY.name])
     paths = (rows.select("path") for rows in (files.where(F.lit(False)), *traced))
     fact_rows = reduce(DataFrame.union, paths).groupBy("path").count()
     return files.join(fact_rows, "path", "left").select(

@@ -22,6 +22,8 @@ from stallbook.operators import joins
 from stallbook.plans import ingest, loading
 from stallbook.plans.ledger import pending_files, record_loads
 from stallbook.plans.loading import LoadRules
+from stallbook.plans.marts import upsert_weekly
+from stallbook.schedule import finish_run, gains_by_file
 from stallbook.sinks.tables import Table
 from stallbook.sinks.writes import append_new_keys, upsert
 from stallbook.sources import csv_files
@@ -35,6 +37,7 @@ from stallbook.warehouse import Warehouse
 from tests.support import deliver, final_plan, frame, sale, values, write_file
 
 RUN_AT = datetime(2025, 1, 16)
+COUNTING = LoadRules(count_records=True)
 ITEMS = TableSpec(
     "items",
     (Field("shop", "bigint"), Field("item", "bigint"), Field("note", "string")),
@@ -50,6 +53,11 @@ def items(spark, count, shops=4, note="old"):
     return spark.range(count).selectExpr(f"id % {shops} AS shop", "id AS item", f"'{note}' AS note")
 
 
+def many_sales(spark, count, weeks_later=0):
+    asins = F.expr(f"explode(cast(sequence(1, {count}) AS array<string>))")
+    return frame(spark, [sale(weeks_later=weeks_later)]).withColumn("asin", asins)
+
+
 def stages_of(spark, group, work):
     """The figures that Spark has kept for each stage of some work."""
     context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
@@ -251,3 +259,22 @@ def test_a_stream_batch_does_not_shuffle_unrelated_keys(spark, warehouse, tmp_pa
     assert 0 < sum(stage.shuffleWriteRecords() for stage in stages) < 100
     assert values(table.read().groupBy("price").count()) == [(1, 5000), (2, 1)]
     assert values(table.read().where("price = 2"), "asin") == ["new"]
+
+
+def test_a_runs_gains_are_found_without_reading_the_history(spark, warehouse, landing, tmp_path):
+    upsert_weekly(warehouse, many_sales(spark, 5000))
+    warehouse.table(SALES_WEEKLY).append(many_sales(spark, 5000, weeks_later=-1))
+    # The run overwrites this backfilled row, so its week is rewritten instead of appended to.
+    upsert_weekly(warehouse, frame(spark, [sale("B", 1, week="02", seller_id_mode="X")]))
+    deliver(landing, "a.csv", [sale("A", seller_id_mode="X|Y|X"), sale("A"), sale("\\N")])
+    deliver(landing, "b.csv", [sale("A"), sale("B", 1, seller_id_mode="X|Y")])
+    deliver(landing, "c.csv", [])
+    plan = ingest.plan_run(warehouse, str(landing), RUN_AT, rules=COUNTING)
+    gains = gains_by_file(warehouse, finish_run(warehouse, str(landing), plan, COUNTING))
+    assert values(gains, "run_at", "right(path, 5)", "rows_added", "fact_rows_added") == [
+        (RUN_AT, "a.csv", 2, 3),
+        (RUN_AT, "b.csv", 1, 2),
+        (RUN_AT, "c.csv", 0, 0),
+    ]
+    stages = stages_of(spark, str(tmp_path), gains.collect)
+    assert sum(stage.inputRecords() for stage in stages) < 100
