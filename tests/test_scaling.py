@@ -23,6 +23,7 @@ from stallbook.plans import ingest, loading
 from stallbook.plans.ledger import pending_files, record_loads
 from stallbook.plans.loading import LoadRules
 from stallbook.plans.marts import upsert_weekly
+from stallbook.queries.loads import LATER_RUN, NEXT_RUN, resume_interrupted_load
 from stallbook.schedule import finish_run, gains_by_file
 from stallbook.sinks.tables import Table
 from stallbook.sinks.writes import append_new_keys, upsert
@@ -34,7 +35,16 @@ from stallbook.streaming.files import stream_refresh
 from stallbook.streaming.runner import staged_sales_stream
 from stallbook.streaming.sales import accept_sales
 from stallbook.warehouse import Warehouse
-from tests.support import deliver, final_plan, frame, sale, values, write_file
+from tests.support import (
+    LOADED,
+    deliver,
+    final_plan,
+    frame,
+    sale,
+    values,
+    write_file,
+    write_snapshot,
+)
 
 RUN_AT = datetime(2025, 1, 16)
 COUNTING = LoadRules(count_records=True)
@@ -278,3 +288,24 @@ def test_a_runs_gains_are_found_without_reading_the_history(spark, warehouse, la
     ]
     stages = stages_of(spark, str(tmp_path), gains.collect)
     assert sum(stage.inputRecords() for stage in stages) < 100
+
+
+def test_a_restart_finds_its_gains_without_shuffling_the_table(spark, landing, tmp_path):
+    # The repeated rows and the incomplete keys are made up for this test.
+    stored = [sale("old"), sale("old"), sale(None), sale(None), sale("undated", start_date=None)]
+    files = [
+        deliver(landing, "a.csv", [sale("old", price=1), sale("A", price=1)]),
+        deliver(landing, "b.csv", []),
+        deliver(landing, "c.csv", [sale("A", price=2), sale("B", price=2), sale("B", price=3)]),
+    ]
+    packed = [{"path": str(own.relative_to(landing)), "content": own.read_text()} for own in files]
+    snapshot = write_snapshot(tmp_path, {"sales_weekly": stored, "landing_files": packed})
+    gained = resume_interrupted_load(spark, snapshot)
+    assert values(gained, "asin", "price", "created_datetime") == [
+        (None, None, LOADED),
+        (None, None, LOADED),
+        ("A", 1, NEXT_RUN),
+        ("B", 2, LATER_RUN),
+        ("undated", None, LOADED),
+    ]
+    assert "Exchange" not in final_plan(gained)
