@@ -309,3 +309,28 @@ def test_a_restart_finds_its_gains_without_shuffling_the_table(spark, landing, t
         ("undated", None, LOADED),
     ]
     assert "Exchange" not in final_plan(gained)
+
+
+def test_counting_records_does_not_scan_the_stored_keys_again(spark, warehouse, landing, tmp_path):
+    # The repeated rows and the incomplete keys are made up for this test.
+    table = warehouse.table(SALES_WEEKLY)
+    table.append(many_sales(spark, 5000).union(frame(spark, [sale("7"), sale(None)])))
+    deliver(landing, "a.csv", [sale("7"), sale("A"), sale("A"), sale("\\N")])
+    deliver(landing, "b.csv", [sale("A"), sale("8")])
+    deliver(landing, "c.csv", [sale("B", end_date="soon")])
+    deliver(landing, "d.csv", [])
+    plan, reports = ingest.plan_run(warehouse, str(landing), RUN_AT, [SALES_WEEKLY]), []
+
+    def load():
+        reports.append(ingest.carry_out(warehouse, str(landing), plan, COUNTING))
+
+    stages = stages_of(spark, str(tmp_path), load)
+    columns = "right(path, 5)", "records", "rejected", "duplicates", "added"
+    assert values(reports[0].by_file(), *columns) == [
+        ("a.csv", 4, 0, 2, 2),
+        ("b.csv", 2, 0, 2, 0),
+        ("c.csv", 1, 1, 0, 0),
+        ("d.csv", 0, 0, 0, 0),
+    ]
+    assert table.read().count() == 5004
+    assert 5000 < sum(stage.inputRecords() for stage in stages) < 6000
