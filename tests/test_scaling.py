@@ -334,3 +334,18 @@ def test_counting_records_does_not_scan_the_stored_keys_again(spark, warehouse,
     ]
     assert table.read().count() == 5004
     assert 5000 < sum(stage.inputRecords() for stage in stages) < 6000
+
+
+def test_the_counts_of_all_files_take_one_shuffle_and_no_join(warehouse, landing, monkeypatch):
+    deliver(landing, "a.csv", [sale("A"), sale("A"), sale("B", end_date="soon")])
+    plans, checkpoint = [], loading.checkpoint
+
+    def note_plan(rows):
+        if "duplicates" in rows.columns:
+            plans.append(final_plan(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(loading, "checkpoint", note_plan)
+    report = ingest.ingest_all(warehouse, str(landing), RUN_AT, [SALES_WEEKLY], COUNTING)
+    assert values(report.by_file().drop("path", "table_name")) == [("loaded", 3, 1, 1, 1)]
+    assert [(plan.count("Exchange"), plan.count("Join")) for plan in plans] == [(1, 0)]
